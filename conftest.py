@@ -1,0 +1,3 @@
+"""Makes the shared fixtures, and the detailed assertions of the shared helpers, available to all tests."""
+
+pytest_plugins = ["tests.support", "tests.fixtures"]

@@ -1,0 +1,50 @@
+"""The Spark session and the data folders that tests share."""
+
+import os
+
+import pytest
+
+from tests.awkward import awkward_tables, write_tables
+from tillfold.session import build_session
+from tillfold.sinks.scratch import CHECKPOINT_SETTING
+
+
+@pytest.fixture(scope="session", autouse=True)
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        # Tiny inputs run faster without the optimising compiler and with small memory pages.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+        # This zone's clocks jump on 2025-03-09, within the data, and no result may notice.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("tillfold-tests", settings)
+    if not session.conf.get(CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

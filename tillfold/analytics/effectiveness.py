@@ -1,23 +1,13 @@
 """Planned promotions against what the tills then sold."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.analytics.promotions import lines_by_code
 from tillfold.domain import MONEY_TOTAL
 from tillfold.functions.numbers import money_total, or_zero, quantity_total, ratio, ratio_or_null
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import item_periods, planned_items
-
-
-def trading_days(lines: DataFrame) -> Column:
-    """The sorted array of all days with receipt lines, as a scalar subquery. The calendar bounds its size."""
-    return lines.select("oper_day").distinct().agg(F.sort_array(F.collect_list("oper_day"))).scalar()
-
-
-def days_between(days: str, first: Column, last: Column) -> Column:
-    """Those of an array of days that lie from `first` to `last`, which may be far-off placeholders."""
-    return F.filter(days, lambda day: day.between(first, last))
+from tillfold.plans.schedule import days_between, item_periods, planned_items, trading_days
 
 
 def promo_plan_vs_actual(journal: DataFrame, lines: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -78,3 +68,22 @@ def promo_uplift(journal: DataFrame, lines: DataFrame, days_before: int = 28, da
         .where("promo_days > 0 AND base_days > 0")
         .withColumn("uplift", ratio_or_null("promo_rate", "base_rate"))
     )
+
+
+def placement_uplift(journal: DataFrame, lines: DataFrame) -> DataFrame:
+    """Which spots in the shop lift sales most: the `promo_uplift` of the items placed there, pooled.
+
+    `uplift` is the units they sold on promotion over the units that their base rates would have given.
+    An item with several placements counts under each.
+    """
+    placed = journal.select("journal_id", "item_id", "placement").dropna().distinct()
+    return (
+        join_on(placed, promo_uplift(journal, lines), ("item_id", "journal_id"))
+        .groupBy("placement")
+        .agg(
+            F.count("*").alias("items"),
+            F.sum(F.col("promo_rate") * F.col("promo_days")).alias("promo_units"),
+            F.sum(F.col("base_rate") * F.col("promo_days")).alias("base_units"),
+        )
+        .withColumn("uplift", ratio_or_null("promo_units", "base_units"))
+    )

@@ -42,6 +42,12 @@ def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return effectiveness.promo_uplift(tables.journal, tables.lines)
 
 
+def placement_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much promotions lift sales by the spot in the shop where their items are placed."""
+    tables = Tables(spark, data_dir)
+    return effectiveness.placement_uplift(tables.journal, tables.lines)
+
+
 def ticket_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the repeat-purchase ticket brings card holders back sooner than visits without it."""
     return loyalty.ticket_repeat_purchase(Tables(spark, data_dir).discounts)

@@ -93,6 +93,14 @@ GROUP BY journal_id, item_id
 HAVING promo_days > 0 AND base_days > 0
 """
 
+PLACEMENT_UPLIFT = f"""
+SELECT placement, count(*) AS items, sum(promo_rate * promo_days) AS promo_units,
+       sum(base_rate * promo_days) AS base_units, if(base_units > 0, promo_units / base_units, NULL) AS uplift
+FROM (SELECT DISTINCT journal_id, item_id, placement FROM promo_journal WHERE placement IS NOT NULL)
+JOIN ({PROMO_UPLIFT}) USING (journal_id, item_id)
+GROUP BY placement
+"""
+
 TICKET_REPEAT_PURCHASE = """
 WITH visits AS (
     SELECT card_number, sale_time::DATE AS day, coalesce(bool_or(promo_code = 'TICKET'), false) AS used_ticket

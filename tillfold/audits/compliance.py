@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tillfold.domain import TILL_CODES
 from tillfold.functions.dates import day_of
-from tillfold.functions.numbers import money_total
+from tillfold.functions.numbers import money_total, or_zero
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import journal_periods, planned_items
+from tillfold.plans.schedule import (
+    days_between,
+    item_periods,
+    journal_periods,
+    planned_items,
+    released,
+    trading_days,
+)
 
 
 def discounts_outside_plan(discounts: DataFrame, journal: DataFrame) -> DataFrame:
@@ -40,6 +47,57 @@ def discounts_outside_plan(discounts: DataFrame, journal: DataFrame) -> DataFram
     )
 
 
+def missed_promo_discounts(journal: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per journal and shop, the lines that the plan entitled to a discount but that got none at all.
+
+    A line is entitled if a released journal lists its goods, runs on its day and allows its quantity. A shop
+    that misses all its entitled lines has probably not received the promotion.
+    """
+    undiscounted = or_zero("line_discount") == 0
+    sold = (
+        lines.where(F.col("line_qty") > 0)
+        .groupBy(F.col("goods_code").alias("item_id"), "oper_day", "shop", "line_qty")
+        .agg(
+            F.count("*").alias("entitled_lines"),
+            F.count_if(undiscounted).alias("missed_lines"),
+            F.sum(F.when(undiscounted, F.col("line_amount"))).alias("missed_sales"),
+        )
+    )
+    offers = (
+        item_periods(released(journal))
+        .withColumn("trading_days", trading_days(lines))
+        .withColumn("oper_day", F.explode(days_between("trading_days", F.col("first_day"), F.col("last_day"))))
+    )
+    quantity, most = F.col("line_qty"), or_zero("qty_max")
+    return (
+        join_on(sold, offers, ("item_id", "oper_day"))
+        .where((quantity >= or_zero("qty_min")) & ((most <= 0) | (quantity <= most)))
+        .groupBy("journal_id", "shop")
+        .agg(
+            F.sum("entitled_lines").alias("entitled_lines"),
+            F.sum("missed_lines").alias("missed_lines"),
+            money_total("missed_sales").alias("missed_sales"),
+        )
+        .where(F.col("missed_lines") > 0)
+    )
+
+
+def mistyped_promo_codes(discounts: DataFrame, journal: DataFrame) -> DataFrame:
+    """Unknown codes that are a known one but for case and outer spaces, with the discounts they hide.
+
+    The report counts such discounts as unpromoted. `intended_code` is what to replace them by.
+    """
+    till_codes = journal.sparkSession.range(1).select(F.explode(F.lit(list(TILL_CODES))))
+    known = journal.select(F.col("journal_id").alias("promo_code")).union(till_codes).distinct()
+    spelling = F.upper(F.trim("promo_code")).alias("spelling")
+    intended = known.groupBy(spelling).agg(F.min("promo_code").alias("intended_code"))
+    used = discounts.groupBy("promo_code").agg(
+        spelling, F.count("*").alias("discount_rows"), money_total("discount_amount").alias("discount")
+    )
+    mistyped = used.join(known, "promo_code", "left_anti").join(intended, "spelling")
+    return mistyped.select("promo_code", "intended_code", "discount_rows", "discount")
+
+
 def previous_price_check(journal: DataFrame, lines: DataFrame, days_before: int = 30) -> DataFrame:
     """Each advertised previous price beside the shelf prices charged in the days before its promotion.
 

@@ -1,6 +1,6 @@
 """Audits of the discount feed against the receipt lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.domain import LINE_KEY, RECEIPT_KEY, SHOP_DAY_KEY
@@ -37,16 +37,19 @@ def lost_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     'after_midnight': its line is on the operating day before. 'line_missing': its receipt is there, on its
     date or the day before, but not its line. 'receipt_missing': neither is.
     """
-
-    def found(keys: tuple[str, ...], day: Column, flag: str) -> DataFrame:
-        dated = lines.where(F.col("oper_day").isNotNull()).withColumn("oper_day", day)
-        return dated.select(*keys).distinct().withColumn(flag, F.lit(True))
-
-    next_day = F.date_add("oper_day", 1)
-    lost = join_by_line(align_discounts(discounts), lines, "left_anti")
-    lost = join_by_line(lost, found(LINE_KEY, next_day, "line_day_before"), "left")
-    receipts = found(RECEIPT_KEY, F.explode(F.array("oper_day", next_day)), "receipt_there")
-    reason = F.when(F.col("line_day_before"), "after_midnight").when(F.col("receipt_there"), "line_missing")
+    known_lines = lines.select(*LINE_KEY).distinct().withColumn("line_there", F.lit(True))
+    lost = join_by_line(align_discounts(discounts), known_lines, "left").where("line_there IS NULL")
+    # From here on `oper_day` is the day before the discount's date. Both joins share one shuffle of the lines.
+    lost = lost.drop("line_there").withColumn("oper_day", F.date_sub("oper_day", 1))
+    lost = join_by_line(lost, known_lines, "left")
+    receipts = (
+        lines.where(F.col("oper_day").isNotNull())
+        .withColumn("oper_day", F.explode(F.array("oper_day", F.date_sub("oper_day", 1))))
+        .select(*RECEIPT_KEY)
+        .distinct()
+        .withColumn("receipt_there", F.lit(True))
+    )
+    reason = F.when(F.col("line_there"), "after_midnight").when(F.col("receipt_there"), "line_missing")
     return join_on(lost, receipts, RECEIPT_KEY, "left").select(
         *("sale_time", "shop", "till", "shift", "receipt_no", "line_no", "goods_code"),
         *("promo_code", "discount_amount", reason.otherwise("receipt_missing").alias("reason")),

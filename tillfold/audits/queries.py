@@ -21,6 +21,11 @@ def receipt_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.receipt_number_gaps(Tables(spark, data_dir).lines)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their operating day each shop's receipts arrive."""
+    return receipts.delivery_lateness(Tables(spark, data_dir).lines)
+
+
 def discount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount that receipts show against the discounts that the discount feed explains."""
     tables = Tables(spark, data_dir)
@@ -50,6 +55,18 @@ def discounts_outside_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.discounts_outside_plan(tables.discounts, tables.journal)
 
 
+def missed_promo_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a running promotion covered but that were sold at full price, per journal and shop."""
+    tables = Tables(spark, data_dir)
+    return compliance.missed_promo_discounts(tables.journal, tables.lines)
+
+
+def mistyped_promo_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion codes that differ from a known one only in case or outer spaces."""
+    tables = Tables(spark, data_dir)
+    return compliance.mistyped_promo_codes(tables.discounts, tables.journal)
+
+
 def previous_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertised previous prices against the shelf prices of the 30 days before each promotion."""
     tables = Tables(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import MONEY_TOTAL, RECEIPT_KEY
+from tillfold.functions.dates import day_of
 from tillfold.functions.numbers import money_total, or_zero
 from tillfold.functions.predicates import all_present, ascending_key
 from tillfold.operators.joins import join_on
@@ -48,6 +49,29 @@ def fiscal_number_reuse(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lateness(lines: DataFrame) -> DataFrame:
+    """Per shop, how many receipts first arrived how many days after their operating day.
+
+    `arrived_share` is the share of the shop's receipts that were there by then, which tells how long a day's
+    report stays incomplete. `redelivered` counts those that came again later.
+    """
+    receipts = (
+        lines.where(F.col("oper_day").isNotNull())
+        .groupBy(*RECEIPT_KEY)
+        .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+    )
+    shop = Window.partitionBy("shop")
+    arrived_share = F.sum("receipts").over(shop.orderBy("days_late")) / F.sum("receipts").over(shop)
+    return (
+        receipts.groupBy("shop", F.datediff(day_of("first_load"), "oper_day").alias("days_late"))
+        .agg(
+            F.count("*").alias("receipts"),
+            F.count_if(F.col("last_load") > F.col("first_load")).alias("redelivered"),
+        )
+        .withColumn("arrived_share", arrived_share)
+    )
+
+
 def receipt_number_gaps(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     """Runs of receipt numbers that are absent between two present ones of a till's shift.
 

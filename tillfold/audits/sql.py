@@ -32,6 +32,15 @@ FROM (SELECT *, lag(receipt_no) OVER (PARTITION BY shop, till, shift ORDER BY re
 WHERE receipt_no > before + 1
 """
 
+DELIVERY_LATENESS = f"""
+SELECT shop, days_late, count(*) AS receipts, count(*) FILTER (loads > 1) AS redelivered, arrived_share
+FROM (SELECT *, cume_dist() OVER (PARTITION BY shop ORDER BY days_late) AS arrived_share
+      FROM (SELECT shop, (min(loaded_at)::DATE - oper_day)::INT AS days_late,
+                   count(DISTINCT loaded_at) AS loads
+            FROM receipt_lines WHERE oper_day IS NOT NULL GROUP BY {RECEIPT}))
+GROUP BY ALL
+"""
+
 DISCOUNT_RECONCILIATION = f"""
 SELECT coalesce(l.oper_day, d.oper_day) AS oper_day, coalesce(l.shop, d.shop) AS shop, count(*) AS lines,
        count(*) FILTER (coalesce(l.amount, 0) <> coalesce(d.amount, 0)) AS differing_lines,
@@ -103,6 +112,34 @@ GROUP BY 1, 2, 3
 HAVING reason IS NOT NULL
 """
 
+MISSED_PROMO_DISCOUNTS = """
+WITH released AS (SELECT * FROM promo_journal WHERE posted5 IS DISTINCT FROM 0)
+SELECT journal_id, shop, count(*) AS entitled_lines, count(*) FILTER (missed) AS missed_lines,
+       coalesce(sum(line_amount) FILTER (missed), 0)::DECIMAL(28,2) AS missed_sales
+FROM (SELECT journal_id, item_id, max(qty_min) AS qty_min, max(qty_max) AS qty_max FROM released GROUP BY ALL)
+JOIN (SELECT journal_id, min(journal_from)::DATE AS first_day, max(journal_to)::DATE AS last_day
+      FROM released GROUP BY ALL) USING (journal_id)
+JOIN (SELECT *, coalesce(line_discount, 0) = 0 AS missed FROM receipt_lines)
+  ON goods_code = item_id AND oper_day BETWEEN first_day AND last_day
+WHERE line_qty > 0 AND (line_qty < qty_min OR qty_max > 0 AND line_qty > qty_max) IS NOT TRUE
+GROUP BY journal_id, shop
+HAVING missed_lines > 0
+"""
+
+MISTYPED_PROMO_CODES = """
+WITH known AS (
+    SELECT journal_id AS code FROM promo_journal UNION SELECT unnest(['ROUND', 'TICKET', 'MARKDOWN'])
+)
+SELECT promo_code,
+       (SELECT min(code) FROM known WHERE upper(trim(code, ' ')) = upper(trim(promo_code, ' ')))
+           AS intended_code,
+       discount_rows, discount
+FROM (SELECT promo_code, count(*) AS discount_rows,
+             coalesce(sum(discount_amount), 0)::DECIMAL(28,2) AS discount
+      FROM line_discounts WHERE promo_code NOT IN (FROM known) GROUP BY promo_code)
+WHERE upper(trim(promo_code, ' ')) IN (SELECT upper(trim(code, ' ')) FROM known)
+"""
+
 PREVIOUS_PRICE_CHECK = """
 SELECT journal_id, item_id, start_date, claimed_price, min(unit_price) AS lowest_price,
        max(unit_price) AS highest_price, first(unit_price ORDER BY oper_day DESC, unit_price DESC) AS last_price,

@@ -7,13 +7,12 @@ from pyspark.sql.types import DecimalType
 from tillfold.domain import MONEY, MONEY_TOTAL, QUANTITY, QUANTITY_TOTAL
 from tillfold.functions import ColumnOrName, as_column
 
-# The exponent is kept short because rescaling a value such as 1e-999999999 would stall the task.
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*$"
-
 
 def _parse_decimal(text: ColumnOrName, decimal: DecimalType) -> Column:
     text = as_column(text)
-    return F.when(text.rlike(_NUMBER), text).try_cast(decimal)
+    # Rescaling a value such as 1e-999999999 would stall the task. The cheap test spares most values the other.
+    absurd = text.contains("-") & text.rlike(r"[eE]-\d{4}")
+    return F.when(~absurd, text).try_cast(decimal)
 
 
 def parse_money(text: ColumnOrName) -> Column:
@@ -30,7 +29,8 @@ def parse_id(text: ColumnOrName) -> Column:
     """Text as a whole number: '007' is 7 and '12.0' is 12, while '12.5' and 'SET-A' are null."""
     text = as_column(text)
     number = _parse_decimal(text, DecimalType(38, 19))
-    return F.when(text.rlike(r"^\d+$"), text.try_cast("long")).when(number % 1 == 0, number.try_cast("long"))
+    plain = F.when(~text.contains("."), text).try_cast("long")
+    return F.coalesce(plain, F.when(number % 1 == 0, number.try_cast("long")))
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -76,7 +76,8 @@ def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 def round_half_even(value: ColumnOrName, decimals: int = 2) -> Column:
     """Scale, take the nearest integer with halves to even, and scale back: 0.125 gives 0.12.
 
-    This is how NumPy rounds. Spark's `bround` works on the decimal digits instead and differs at 1.015.
+    A value that is a half but for floating-point noise counts as one, so that the order in which a mean was
+    summed cannot decide which way it goes.
     """
     scale = 10**decimals
-    return F.rint(as_column(value) * scale) / scale
+    return F.rint(F.round(as_column(value) * scale, 9)) / scale

@@ -1,11 +1,12 @@
-"""The two things that the feeds need from XML and Spark's own functions cannot give.
+"""What the feeds need from XML and Spark's own functions cannot give.
 
 `from_xml` fixes every element's path and name in its schema, and `xpath` fails the task on a malformed
 document. The tills put elements at any depth, add attributes unannounced and send broken files, so these
 Arrow functions hand each text to the standard library's parser. They return attribute text only; splitting,
-flattening and typing are left to Spark. Both are nested functions, which reach executors by value.
+flattening and typing are left to Spark. All are nested functions, which reach executors by value.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from xml.etree import ElementTree
@@ -18,6 +19,27 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tillfold.functions import ColumnOrName, as_column
 
 
+def xml_as_text(content: ColumnOrName) -> Column:
+    """A file's bytes as text, by its byte order mark or XML declaration, and as UTF-8 if it has neither.
+
+    Bytes that do not fit their encoding are passed on as they are, for the readers to deal with.
+    """
+
+    def as_utf8(data: bytes) -> bytes:
+        declared = re.match(rb"""<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""", data)
+        encoding = "utf-16" if data[:2] in (b"\xff\xfe", b"\xfe\xff") else declared and declared[1].decode()
+        try:
+            return data.decode(encoding or "utf-8").encode()
+        except (LookupError, UnicodeError):
+            return data
+
+    @F.arrow_udf("binary")
+    def recode(contents: pa.Array) -> pa.Array:
+        return pa.array([as_utf8(data) for data in contents.to_pylist()], pa.binary())
+
+    return recode(content).cast("string")
+
+
 def xml_records(
     xml: ColumnOrName, tag: str, attributes: Sequence[str], child_path: str, child_attributes: Sequence[str]
 ) -> Column:

@@ -13,10 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.analytics.effectiveness import days_between, trading_days
 from tillfold.functions.numbers import or_zero, quantity_total, ratio, ratio_or_null
 from tillfold.functions.predicates import all_present
-from tillfold.plans.schedule import item_periods
+from tillfold.plans.schedule import days_between, item_periods, released, trading_days
 from tillfold.sinks.scratch import materialize
 
 _DIP_DAYS = 7
@@ -85,11 +84,13 @@ def _article_days(lines: DataFrame, journal: DataFrame, start: date) -> DataFram
     cut = 1 - ratio_or_null("promo_value", "previous_price")
     depth = F.round(F.least(F.greatest(cut, F.lit(0)), F.lit(1)), 2)
     offer = F.struct(depth.alias("depth"), (or_zero("qty_min") > 1).alias("bundle"), "journal_id")
-    released = item_periods(journal.where(~F.col("posted5").eqNullSafe(0))).withColumn("calendar", calendar)
-    planned = released.withColumn(
-        "oper_day", F.explode(days_between("calendar", first, F.date_add(last, _DIP_DAYS)))
-    ).select(
-        F.col("item_id").alias("goods_code"), day, F.when(day <= last, offer).alias("offer"), (day > last).alias("dip")
+    affected_days = days_between("calendar", first, F.date_add(last, _DIP_DAYS))
+    planned = (
+        item_periods(released(journal))
+        .withColumn("calendar", calendar)
+        .withColumn("oper_day", F.explode(affected_days))
+        .withColumns({"offer": F.when(day <= last, offer), "dip": day > last})
+        .select(F.col("item_id").alias("goods_code"), day, "offer", "dip")
     )
 
     stacked = sold.select("goods_code", day, "line_qty")

@@ -7,7 +7,8 @@ nor in the days after a promotion. Against that baseline a promotion has four ef
 - stocking up: their change, mostly a dip, in the days after it;
 - cannibalisation: what quiet articles of the same department lose, at the rate at which that department's
   quiet sales fall as its promoted sales rise from day to day;
-- basket effect: the unpromoted spend that goes with its articles, less what usually goes with them.
+- basket effect: how much more unpromoted spend in other departments goes with its lines than with
+  unpromoted lines of the same department, as far as that is more than chance.
 
 Promotions that share an article's day, or a receipt, share its effect equally. These are estimates from
 observation, not from an experiment.
@@ -16,16 +17,17 @@ observation, not from an experiment.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.analytics.effectiveness import days_between
 from tillfold.domain import LINE_KEY, MONEY_TOTAL, RECEIPT_KEY, TILL_CODES
 from tillfold.functions.numbers import count_keys, or_zero, ratio, ratio_or_null
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import item_periods
+from tillfold.plans.schedule import days_between, item_periods
 from tillfold.report.enrichment import align_discounts, join_by_line
 from tillfold.sinks.scratch import materialize
 
 _ITEM_DAY = ("goods_code", "oper_day")
+# Basket totals vary widely, so a difference counts only beyond this many standard errors.
+_NOISE_ERRORS = 2
 
 
 def net_incremental_effect(
@@ -117,25 +119,34 @@ def _cannibalisation_rates(item_days: DataFrame) -> DataFrame:
 
 
 def _basket_effects(lines: DataFrame, given: DataFrame) -> DataFrame:
-    """Per journal, the unpromoted spend on its receipts beyond what goes with its articles when unpromoted."""
+    """Per journal, the extra unpromoted spend in other departments, over its share of its receipts."""
     marked = join_by_line(lines, given.distinct(), "left")
-    marked = materialize(marked.select(*RECEIPT_KEY, "goods_code", "journal_id", "line_amount"), "lines")
+    marked = materialize(marked.select(*RECEIPT_KEY, "depart_number", "journal_id", "line_amount"), "lines")
     unpromoted = F.col("journal_id").isNull()
-    amount = or_zero("line_amount").cast("double")
-    receipts = marked.groupBy(*RECEIPT_KEY).agg(
-        F.sum(F.when(unpromoted, amount).otherwise(0)).alias("other_spend"), F.count("journal_id").alias("uses")
-    )
-    weight = F.when(unpromoted, 1).otherwise(1 / F.col("uses"))
-    companion_spend = F.col("other_spend") - F.when(unpromoted, amount).otherwise(0)
+    spend = or_zero(F.sum(F.when(unpromoted, F.col("line_amount")))).cast("double")
+    in_department = (*RECEIPT_KEY, "depart_number")
+    departments = marked.groupBy(*in_department).agg(spend.alias("department_spend"))
+    receipts = marked.groupBy(*RECEIPT_KEY).agg(spend.alias("spend"), F.count("journal_id").alias("uses"))
+
+    # Both means are taken over lines, so that large baskets weigh the same on either side.
+    elsewhere = F.col("spend") - F.col("department_spend")
     companions = (
-        join_on(marked, receipts, RECEIPT_KEY)
-        .groupBy("goods_code", "journal_id")
-        .agg(F.sum(weight).alias("baskets"), F.sum(weight * companion_spend).alias("spend"))
+        join_on(marked, join_on(departments, receipts, RECEIPT_KEY), in_department)
+        .groupBy("depart_number", "journal_id")
+        .agg(
+            F.avg(elsewhere).alias("mean"),
+            F.stddev_pop(elsewhere).alias("spread"),
+            F.count("*").alias("lines"),
+            F.sum(ratio(F.lit(1), "uses")).alias("receipts"),
+        )
     )
     companions = materialize(companions, "companions")
-    usual = companions.where(unpromoted).select("goods_code", ratio("spend", "baskets").alias("usual_spend"))
+    usual = companions.where(unpromoted).select("depart_number", F.struct("mean", "spread", "lines").alias("usual"))
+    difference = F.col("mean") - F.col("usual.mean")
+    noise = _NOISE_ERRORS * F.col("usual.spread") * F.sqrt(1 / F.col("receipts") + 1 / F.col("usual.lines"))
+    beyond_noise = F.signum(difference) * F.greatest(F.abs(difference) - noise, F.lit(0))
     return (
-        join_on(companions.where(~unpromoted), usual, ["goods_code"])
+        join_on(companions.where(~unpromoted), usual, ["depart_number"])
         .groupBy("journal_id")
-        .agg(F.sum(F.col("spend") - F.col("baskets") * F.col("usual_spend")).alias("basket_sales"))
+        .agg(F.sum(beyond_noise * F.col("receipts")).alias("basket_sales"))
     )

@@ -15,7 +15,7 @@ from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.scratch import materialize
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
 
 def _items_after(items: str, place: str) -> Column:

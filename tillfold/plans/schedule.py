@@ -40,6 +40,21 @@ def item_periods(journal: DataFrame) -> DataFrame:
     return join_on(planned_items(journal), journal_periods(journal).where(has_period()), ["journal_id"])
 
 
+def released(journal: DataFrame) -> DataFrame:
+    """The rows of journals that are not marked as held back from the tills."""
+    return journal.where(~F.col("posted5").eqNullSafe(0))
+
+
+def trading_days(lines: DataFrame) -> Column:
+    """The sorted array of all days with receipt lines, as a scalar subquery. The calendar bounds its size."""
+    return lines.select("oper_day").distinct().agg(F.sort_array(F.collect_list("oper_day"))).scalar()
+
+
+def days_between(days: str, first: Column, last: Column) -> Column:
+    """Those of an array of days that lie from `first` to `last`, which may be far-off placeholders."""
+    return F.filter(days, lambda day: day.between(first, last))
+
+
 def daily_promo_load(journal: DataFrame, year: int) -> DataFrame:
     """How many projects, journals and items are on promotion on each day of the year, per sales channel."""
     in_year = {

@@ -79,14 +79,28 @@ def promoted_only(rows: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
     return rows.where(F.col(rules.promo_col).isNotNull())
 
 
+def attach_named_discounts(lines: DataFrame, discounts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The rows of `attach_discounts` followed by `attach_promo_names`, shuffling the lines only once.
+
+    The dictionary grows with the assortment, so it meets the narrow discounts rather than the wide lines.
+    Those then need only its few entries without a code, which name goods that are sold unpromoted.
+    """
+    has_code = F.col("promo_code").isNotNull()
+    named = attach_promo_names(discounts, dictionary.where(has_code))
+    rows = attach_discounts(lines, named, ("promo_code", "promo_qty", *DICTIONARY_NAMES))
+    uncoded = dictionary.where(~has_code).select(*DICTIONARY_KEY, F.struct(*DICTIONARY_NAMES).alias("uncoded"))
+    names = {name: F.coalesce(name, f"uncoded.{name}") for name in DICTIONARY_NAMES}
+    return join_on(rows, uncoded, DICTIONARY_KEY, "left").withColumns(names).drop("uncoded")
+
+
 def enrich(
     lines: DataFrame, discounts: DataFrame, dictionary: DataFrame | None, rules: ReportRules = BY_NAME
 ) -> DataFrame:
     """Lines with their discounts and, given a dictionary, their names; without excluded promotions."""
-    rows = attach_discounts(lines.select(*REPORTED_LINE_COLUMNS), discounts)
-    if dictionary is not None:
-        rows = attach_promo_names(rows, dictionary)
-    return exclude_rounding(rows, rules)
+    lines = lines.select(*REPORTED_LINE_COLUMNS)
+    if dictionary is None:
+        return exclude_rounding(attach_discounts(lines, discounts), rules)
+    return exclude_rounding(attach_named_discounts(lines, discounts, dictionary), rules)
 
 
 def counted_rows(enriched: DataFrame, rules: ReportRules, per_promotion: bool = False) -> DataFrame:

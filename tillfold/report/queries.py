@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfold.report import metrics, rankings, summaries, totals
+from tillfold.report import detail, metrics, rankings, summaries, totals
 from tillfold.report.enrichment import enrich
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.sinks.scratch import materialize
@@ -41,6 +41,16 @@ def corrected_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_lines(spark, data_dir, BY_NAME.corrected())
 
 
+def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's 24-column detail table for the whole loaded history."""
+    return detail.detail_report(metric_lines(spark, data_dir))
+
+
+def distinct_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shops that appear in the report, with their labels."""
+    return summaries.distinct_shops(enriched_lines(spark, data_dir))
+
+
 def promo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each promotion sold, on how many receipts and at what discount."""
     return summaries.promo_summary(enriched_lines(spark, data_dir))

@@ -46,7 +46,7 @@ WHERE shop IS NOT NULL AND oper_day IS NOT NULL
 GROUP BY ALL
 """
 
-METRIC_LINES = f"""
+_WITH_TOTALS = """
 SELECT *,
        if(item_sales > 0, item_discount::DOUBLE / item_sales::DOUBLE, 0) AS discount_share,
        if(shop_sales > 0, promo_sales::DOUBLE / shop_sales::DOUBLE, 0) AS promo_share_of_shop,
@@ -64,13 +64,60 @@ FROM (
            coalesce(item_qty, 0) AS item_qty, coalesce(promo_sales, 0) AS promo_sales,
            coalesce(promo_receipts, 0) AS promo_receipts, coalesce(shop_sales, 0) AS shop_sales,
            coalesce(shop_receipts, 0) AS shop_receipts
-    FROM ({ENRICHED_LINES})
-    LEFT JOIN ({ITEM_DAY_TOTALS}) USING (oper_day, shop, goods_code)
-    LEFT JOIN ({PROMO_DAY_TOTALS}) USING (oper_day, shop, promo_name)
-    LEFT JOIN ({SHOP_DAY_TOTALS}) USING (oper_day, shop)
+    FROM enriched
+    LEFT JOIN items USING (oper_day, shop, goods_code)
+    LEFT JOIN promotions USING (oper_day, shop, promo_name)
+    LEFT JOIN shops USING (oper_day, shop)
 )
 """
 
+METRIC_LINES = f"""
+WITH enriched AS ({ENRICHED_LINES}), items AS ({ITEM_DAY_TOTALS}), promotions AS ({PROMO_DAY_TOTALS}),
+     shops AS ({SHOP_DAY_TOTALS})
+{_WITH_TOTALS}
+"""
+
+_LINE_VERSIONS = """
+promo_name, fiscal_doc, receipt_amount, line_qty, unit_price, line_discount, net_unit_price, line_amount
+"""
+
+CORRECTED_METRIC_LINES = f"""
+WITH enriched AS ({ENRICHED_LINES}), items AS (
+    SELECT oper_day, shop, goods_code, sum(line_amount)::DECIMAL(28,2) AS item_sales,
+           count(DISTINCT ({RECEIPT})) AS item_receipts, sum(line_discount)::DECIMAL(28,2) AS item_discount,
+           sum(line_qty)::DECIMAL(28,3) AS item_qty
+    FROM (FROM enriched QUALIFY row_number() OVER (PARTITION BY {LINE} ORDER BY {_LINE_VERSIONS}) = 1)
+    GROUP BY ALL
+), promotions AS (
+    SELECT oper_day, shop, promo_name, sum(line_amount)::DECIMAL(28,2) AS promo_sales,
+           count(DISTINCT ({RECEIPT})) AS promo_receipts
+    FROM (FROM enriched
+          QUALIFY row_number() OVER (PARTITION BY {LINE}, promo_name ORDER BY {_LINE_VERSIONS}) = 1)
+    GROUP BY ALL
+), shops AS (
+    SELECT oper_day, shop, sum(receipt_amount)::DECIMAL(28,2) AS shop_sales, count(*) AS shop_receipts
+    FROM (FROM enriched
+          QUALIFY row_number() OVER (PARTITION BY {RECEIPT} ORDER BY line_no, receipt_amount) = 1)
+    GROUP BY ALL
+)
+{_WITH_TOTALS}
+"""
+
+DETAIL_REPORT = f"""
+SELECT strftime(oper_day, '%d-%m-%Y') AS oper_day, shop, coalesce(promo_name, 'no promotion') AS promo_name,
+       coalesce(mechanic, 'mechanic not given') AS mechanic, fiscal_doc, receipt_amount, goods_code,
+       coalesce(product_name, 'product without promotion') AS product_name, line_qty, unit_price,
+       line_discount, net_unit_price, line_amount, item_sales, item_receipts, item_qty, promo_sales,
+       promo_receipts, shop_sales, shop_receipts, discount_share, promo_share_of_shop, item_share_of_promo,
+       avg_promo_price
+FROM ({METRIC_LINES})
+"""
+
+DISTINCT_SHOPS = f"""
+SELECT DISTINCT coalesce(shop, 0) AS shop, left('Shop_' || coalesce(shop, 0), 31) AS shop_label
+FROM ({ENRICHED_LINES})
+"""
+
 PROMO_SUMMARY = f"""
 SELECT promo_name, mechanic, coalesce(sum(line_amount), 0)::DECIMAL(28,2) AS sales,
        count(DISTINCT [fiscal_doc]) AS receipts, coalesce(sum(line_discount), 0)::DECIMAL(28,2) AS discount
@@ -80,8 +127,8 @@ GROUP BY ALL
 
 PRODUCT_SUMMARY = f"""
 SELECT product_name, sum(line_amount)::DECIMAL(28,2) AS sales, sum(promo_qty)::DECIMAL(28,3) AS qty,
-       round_even(avg(avg_promo_price) * 100, 0) / 100 AS mean_price,
-       round_even(avg(discount_share) * 100, 0) / 100 AS mean_discount_share
+       round_even(round(favg(avg_promo_price) * 100, 9), 0) / 100 AS mean_price,
+       round_even(round(favg(discount_share) * 100, 9), 0) / 100 AS mean_discount_share
 FROM ({METRIC_LINES})
 GROUP BY ALL
 """

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import LINE_KEY, RECEIPT_KEY
-from tillfold.functions.numbers import count_keys, money_total, quantity_total, ratio_or_zero, round_half_even
+from tillfold.functions.numbers import (
+    count_keys,
+    money_total,
+    or_zero,
+    quantity_total,
+    ratio_or_zero,
+    round_half_even,
+)
 from tillfold.functions.predicates import all_present
 from tillfold.functions.text import shop_label
 from tillfold.operators.ranking import first_per_group
@@ -73,6 +80,12 @@ def product_summary(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFr
     )
 
 
+def distinct_shops(enriched: DataFrame) -> DataFrame:
+    """The shops that the report has a slice for, with their labels. Lines without a shop form shop 0."""
+    shops = enriched.select(or_zero("shop").alias("shop")).distinct()
+    return shops.withColumn("shop_label", shop_label("shop"))
+
+
 def shop_summary(metrics: DataFrame) -> DataFrame:
     """The shops present in the metric lines, each with its label, rows, days, sales and discount."""
     return metrics.groupBy("shop").agg(

@@ -1,4 +1,4 @@
-"""Writing a run's outputs. Each writer returns the written table, so that later steps read it back."""
+"""Writing a run's outputs. Writers return the written table, so that later steps read it back."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,13 +15,13 @@ from tillfold.functions.dates import run_stamp
 T = TypeVar("T")
 
 
-def write_table(
+def save(
     rows: DataFrame,
     path: str,
     split_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     keep_other_splits: bool = False,
-) -> DataFrame:
+) -> None:
     """Write Parquet, replacing the table or, with `keep_other_splits`, only the folders that `rows` have.
 
     With `split_by`, there is one folder per value. The rows are rebalanced first: small values share a task,
@@ -32,6 +32,11 @@ def write_table(
         arranged = arranged.sortWithinPartitions(*split_by, *sort_by)
     writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_other_splits else "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(split_by))
+
+
+def write_table(rows: DataFrame, path: str, **layout) -> DataFrame:
+    """`save` the rows, with its options as `layout`, and return the whole written table."""
+    save(rows, path, **layout)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -64,8 +69,7 @@ def publish_shops(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_shop(spark: SparkSession, folder: str, shop: int) -> DataFrame:
     """One shop's rows from a folder written by `write_by_shop` or `publish_shops`."""
-    shops = spark.read.parquet(f"{folder}/by_shop")
-    return shops.where(F.col("shop") == shop).withColumn("shop", F.col("shop").cast("long"))
+    return spark.read.parquet(f"{folder}/by_shop/shop={shop:d}").withColumn("shop", F.lit(shop).cast("long"))
 
 
 def write_snapshot(rows: DataFrame, folder: str, run_date: date) -> DataFrame:

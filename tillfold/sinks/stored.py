@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillfold.operators.joins import join_on
 from tillfold.sinks.files import Location, OwnFolder
-from tillfold.sinks.outputs import write_table
+from tillfold.sinks.outputs import save, write_table
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SEEDED = "_SEEDED"
@@ -61,7 +61,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows from somewhere else."""
-        write_table(rows.select(*self.schema.names), self.path, self._splits)
+        save(rows.select(*self.schema.names), self.path, self._splits)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without days."""
@@ -73,7 +73,7 @@ class StoredTable:
 
     def put(self, rows: DataFrame) -> None:
         """Overwrite the days that `rows` hold, or a table without days, with rows from somewhere else."""
-        write_table(rows.select(*self.schema.names), self.path, self._splits, keep_other_splits=True)
+        save(rows.select(*self.schema.names), self.path, self._splits, keep_other_splits=True)
 
     def rewrite(
         self,
@@ -91,7 +91,7 @@ class StoredTable:
         self.put(changed)
         if days is not None:
             for emptied in set(days) - days_in(changed, self.day_col):
-                write_table(changed.drop(self.day_col).limit(0), self._day_folder(emptied).path)
+                save(changed.drop(self.day_col).limit(0), self._day_folder(emptied).path)
         stage.remove(marker=_READY)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:

@@ -36,14 +36,16 @@ def heavy_promo_goods(discounts: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     tracked = F.lit(8 * one_in)
     pair = F.concat_ws(" ", F.col("goods_code").cast("string"), "promo_code")
-    groups = (
+    accumulated = F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch")
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    merged = (
         discounts.where(all_present("promo_code", "goods_code"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch"), F.count("*").alias("rows"))
-    )
-    merged = groups.agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("rows").alias("total_rows")
+        .agg(accumulated, F.count("*").alias("rows"))
+        # Spark fails on combining no sketches at all; with a key, an empty input gives no group.
+        .groupBy(F.lit("all"))
+        .agg(combined, F.sum("rows").alias("total_rows"))
     )
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     parts = F.split("item", " ", 2)

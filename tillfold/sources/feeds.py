@@ -18,12 +18,12 @@ _DELIVERY = ("file_id", "file_name", "received_at")
 # Comments and CDATA sections, inside which no tag counts.
 HIDDEN_TEXT = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>)"
 
-# A purchase is self-closed, or runs to its end tag, the next purchase or the end of the file. Every
-# repetition is possessive, so matching neither backtracks nor recurses, however long the purchase is.
+# A purchase is self-closed, or runs to its end tag, the next purchase or the end of the file. Groups repeat
+# possessively, so matching neither backtracks nor recurses, however long the purchase is.
 _STARTS = r"purchase[ \t\r\n/>]"
 _ENDS = r"/purchase[ \t\r\n]*>"
 _SELF_CLOSED = rf"""(?:[^<>"'/]++|"(?:[^<"]++|<(?!{_STARTS}))*+"|'(?:[^<']++|<(?!{_STARTS}))*+')*+/>"""
-_WITH_CONTENT = rf"(?:[^<]++|{HIDDEN_TEXT}|<(?!{_STARTS}|{_ENDS}))*+(?:<{_ENDS})?"
+_WITH_CONTENT = rf"(?:[^<]+|{HIDDEN_TEXT}|<(?!{_STARTS}|{_ENDS}))*+(?:<{_ENDS})?"
 _PURCHASE = rf"{HIDDEN_TEXT}|(<(?={_STARTS})(?:{_SELF_CLOSED}|{_WITH_CONTENT}))"
 
 

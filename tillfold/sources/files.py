@@ -3,28 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfold.functions.xml import xml_as_text
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _as_deliveries(files: DataFrame, encoding: str) -> DataFrame:
-    # A cast lets stray bytes through to the XML parser, which rejects that text instead of failing the job.
-    text = F.col("content").cast("string") if encoding.upper() == "UTF-8" else F.decode("content", encoding)
+def _as_deliveries(files: DataFrame) -> DataFrame:
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        text.alias("xml_text"),
+        xml_as_text("content").alias("xml_text"),
     )
 
 
-def read_feed_files(spark: SparkSession, pattern: str, encoding: str = "UTF-8") -> DataFrame:
+def read_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per non-empty file under a folder or glob. A file's id is a hash of its path and time."""
-    return _as_deliveries(spark.read.format("binaryFile").load(pattern), encoding)
+    return _as_deliveries(spark.read.format("binaryFile").load(pattern))
 
 
-def watch_feed_files(
-    spark: SparkSession, pattern: str, encoding: str = "UTF-8", files_per_batch: int = 10_000
-) -> DataFrame:
+def watch_feed_files(spark: SparkSession, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """The same rows as a stream of files as they arrive."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(pattern), encoding)
+    return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(pattern))

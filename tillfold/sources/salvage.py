@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillfold.domain import MONEY_TOTAL
 from tillfold.functions.numbers import or_zero, parse_money
+from tillfold.sinks.scratch import materialize
 from tillfold.sources.feeds import HIDDEN_TEXT
 from tillfold.sources.layouts import RECEIPTS, FeedLayout
 
@@ -55,7 +56,8 @@ def salvage_receipts(damaged: DataFrame, layout: FeedLayout = RECEIPTS) -> DataF
     `salvaged_lines` counts a purchase's lines. `missing_amount` is the part of its header total that they
     do not explain: at 0 the receipt is whole again and can be loaded without asking the shop to resend it.
     """
-    purchases = damaged.withColumn("purchase", F.get(layout.read(_rebuilt(F.col("fragment")))["records"], 0))
+    rebuilt = materialize(damaged.withColumn("fragment", _rebuilt(F.col("fragment"))), "rebuilt")
+    purchases = rebuilt.withColumn("xml", layout.read("fragment")).withColumn("purchase", F.get("xml.records", 0))
     children = F.col("purchase.children")
     lines_amount = F.aggregate(
         children,

@@ -22,26 +22,36 @@ def start_discount_match(
     discounts: DataFrame,
     folder: str,
     wait_hours: int = MAX_DELAY_HOURS,
+    salts: int = 1,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Append each line with each discount loaded within `wait_hours` of it, or alone once that wait is over.
+    """Append each line with each discount loaded within `wait_hours` of it, or alone once that is over.
 
     Both streams must arrive in the order of `loaded_at`. Rows are forgotten when they can no longer match.
+    Spark does not split hot keys in streams. If a feed repeats one line very often, `salts` spreads the
+    copies over that many tasks, at the price of keeping each waiting discount as many times.
     """
     # Structs compare null fields as equal, which makes this one key null-safe.
     line = F.struct(*LINE_KEY)
-    waiting_lines = with_watermark(lines, "loaded_at", name="line_loaded").select(
-        line.alias("line"), "line_amount", "loaded_at", "line_loaded"
+    waiting_lines = with_watermark(lines, "loaded_at", name="line_time").select(
+        line.alias("line"),
+        F.floor(F.rand(seed=0) * salts).cast("int").alias("salt"),
+        *("line_amount", "loaded_at", "line_time"),
     )
-    waiting_discounts = with_watermark(align_discounts(discounts), "loaded_at", name="discount_loaded").select(
-        line.alias("discounted_line"), "promo_code", "promo_qty", "discount_loaded"
+    waiting_discounts = with_watermark(align_discounts(discounts), "loaded_at", name="discount_time").select(
+        line.alias("discount_line"),
+        F.explode(F.lit(list(range(salts)))).alias("discount_salt"),
+        F.col("loaded_at").alias("discount_loaded_at"),
+        *("promo_code", "promo_qty", "discount_time"),
     )
-    wait = f"INTERVAL {wait_hours:d} HOURS"
-    matches = F.expr(
-        f"line = discounted_line AND discount_loaded >= line_loaded - {wait}"
-        f" AND discount_loaded <= line_loaded + {wait}"
-    )
-    matched = waiting_lines.join(waiting_discounts, matches, "left")
+    # The wall times decide. The event times only tell Spark what to forget, with slack because it adds
+    # intervals to them in the session's zone, across clock changes.
+    wait, memory = (f"INTERVAL {hours:d} HOURS" for hours in (wait_hours, wait_hours + 2))
+    matches = f"""
+        line = discount_line AND salt = discount_salt AND abs(discount_loaded_at - loaded_at) <= {wait}
+        AND discount_time >= line_time - {memory} AND discount_time <= line_time + {memory}
+    """
+    matched = waiting_lines.join(waiting_discounts, F.expr(matches), "left")
     return start_appending(
         matched.select("line.*", "line_amount", "loaded_at", "promo_code", "promo_qty"), folder, trigger
     )

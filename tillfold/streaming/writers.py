@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillfold.sinks.outputs import write_table
+from tillfold.sinks.outputs import save
 from tillfold.sinks.stored import StoredTable
 
 # Arguments of `DataStreamWriter.trigger`. The default works off what has arrived and stops, which suits a
@@ -28,9 +28,9 @@ class BatchTable(StoredTable):
         """Store the rows of one batch."""
         rows = rows.withColumn("batch_id", F.lit(batch_id)).select(*self.schema.names)
         if self.day_col:
-            write_table(rows, self.path, (self.day_col, "batch_id"), keep_other_splits=True)
+            save(rows, self.path, (self.day_col, "batch_id"), keep_other_splits=True)
         else:
-            write_table(rows.drop("batch_id"), f"{self.path}/batch_id={batch_id}")
+            save(rows.drop("batch_id"), f"{self.path}/batch_id={batch_id}")
 
 
 def start_appending(stream: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
