@@ -112,7 +112,8 @@ def _sales(chance: random.Random) -> tuple[list[dict], list[dict]]:
         day = _START + timedelta(days=chance.randrange(0, 44, pick([2, 8])))
         paid = day + timedelta(minutes=pick([150, 720, 735, 750, 780, 1445]))
         loaded = paid + timedelta(hours=pick([-1, 0, 15, 15, 15, 72, 73, 200]))
-        receipt = {"shop": pick([0, 1, 1, 2, None]), "till": 1, "shift": pick([1, 2]), "receipt_no": chance.randrange(40)}
+        shop = pick([0, 1, 1, 2, None])
+        receipt = {"shop": shop, "till": 1, "shift": pick([1, 2]), "receipt_no": chance.randrange(40)}
         header = {"fiscal_doc": pick(["", "7", "007", str(chance.randrange(200))]), "receipt_amount": pick(_AMOUNTS)}
         card = pick(["", "A", "A", "A", "a", "B", "C", "D", None])
         for line_no, goods in enumerate(chance.sample(_GOODS, pick([1, 3, 8, 9])), 1):

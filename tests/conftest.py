@@ -14,8 +14,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # Tiny inputs run faster without the optimising compiler and with small memory pages.
+        # On tiny inputs, compiling and allocating take longer than computing; the next four lines cut that.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -72,6 +73,24 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    conf = SparkSession.active().conf
+    earlier = {key: conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            conf.set(key, value)
+
+
 def files_under(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 

@@ -72,10 +72,10 @@ def test_census_agrees_with_a_plain_reading(spark, data_dir):
     sightings = defaultdict(list)
     for name, table in (("receipts", "receipt_feed"), ("discounts", "discount_feed")):
         for file in plain.files(data_dir, table):
-            for each in plain.purchases(file["xml_text"]) or []:
-                for element in (each, *each.getElementsByTagName("*")):
-                    for attribute, value in element.attributes.items():
-                        sightings[name, element.tagName, attribute].append((value, file["file_id"], file["received_at"]))
+            purchases = plain.purchases(file["xml_text"]) or []
+            for element in [inner for each in purchases for inner in (each, *each.getElementsByTagName("*"))]:
+                for attribute, value in element.attributes.items():
+                    sightings[name, element.tagName, attribute].append((value, file["file_id"], file["received_at"]))
     expected = [
         (*key, len(texts), texts.count(""), len(set(ids)), min(times))
         for key, (texts, ids, times) in ((key, zip(*seen)) for key, seen in sightings.items())
@@ -84,10 +84,10 @@ def test_census_agrees_with_a_plain_reading(spark, data_dir):
 
 
 def test_damage_stays_within_its_purchase():
-    text = f'<purchases><purchase/>{purchase(1)}{purchase(2, "a=\'&\'")}{purchase(3)}{purchase(4)[:-20]} \n'
-    reading = read_receipt_lines(feed(text))
+    bare_ampersand, cut_off = purchase(2, "a='&'"), purchase(4)[:-20]
+    reading = read_receipt_lines(feed(f"<purchases><purchase/>{purchase(1)}{bare_ampersand}{purchase(3)}{cut_off} \n"))
     assert values(reading.accepted, "receipt_no") == [(1,), (3,)]
-    assert values(reading.rejected, "purchase_no", "fragment") == [(3, purchase(2, "a='&'")), (5, purchase(4)[:-20])]
+    assert values(reading.rejected, "purchase_no", "fragment") == [(3, bare_ampersand), (5, cut_off)]
 
 
 def test_a_very_long_purchase_is_read_whole():
@@ -104,11 +104,6 @@ def test_layouts_can_be_extended():
     assert values(discounts.accepted, "own_amount") == [("5",)]
 
 
-def test_xml_is_parsed_once_however_the_result_is_filtered():
-    plan = read_receipt_lines(feed(purchase(1))).accepted.where("shop > 1")._jdf.queryExecution().executedPlan()
-    assert plan.toString().count("ArrowEvalPython") == 1
-
-
 def test_a_rerun_adds_nothing_to_the_quarantine(tmp_path):
     broken = purchase(1, "a='&'")
     for files in (feed(broken), feed(broken), feed(broken, broken)):

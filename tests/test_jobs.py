@@ -29,7 +29,7 @@ from tillfold.jobs.journal import profile_journal, publish_calendar, refresh_dic
 from tillfold.jobs.late_data import refresh_item_totals
 from tillfold.jobs.promo_export import export_promotions, read_promotion
 from tillfold.report import sql
-from tillfold.report.detail import DETAIL_BY_CODE, DETAIL_BY_NAME
+from tillfold.report.detail import DETAIL_BY_CODE
 from tillfold.report.rules import BY_CODE
 from tillfold.sinks.stored import StoredTable
 from tillfold.sources.layouts import DISCOUNTS, RECEIPTS
@@ -41,7 +41,7 @@ RANKINGS = ("top_promos_by_share", "top_promos_by_receipts", "top_promos_by_disc
 
 def plain_lines(data_dir):
     return [
-        {**dict(zip(RECEIPTS.columns, row)), "date_commit": None, "loaded_at": file["received_at"], "file": file["file_id"]}
+        dict(zip(RECEIPTS.columns, row), date_commit=None, loaded_at=file["received_at"], file=file["file_id"])
         for file in plain.files(data_dir, "receipt_feed")
         for row in plain.line_rows(file["xml_text"])
     ]
@@ -168,7 +168,7 @@ def test_backfill_resumes_and_replaces_a_half_written_day(tmp_path, stop_before_
     stop_before_recording(lambda: backfill_daily_summaries(*inputs, days_per_step=1))
     for _ in range(2):
         finished = backfill_daily_summaries(*inputs)
-        assert [row[1:] for row in values(finished, "oper_day", "sales", "attempt")] == [(5, 1), *[(5, 2)] * 3]
+        assert [row[1:] for row in values(finished, "oper_day", "sales", "attempt")] == [(5, 1), *[(5, 3)] * 3]
     assert first_day <= files_under(tmp_path / "summaries")
 
 

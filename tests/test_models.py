@@ -162,17 +162,21 @@ def test_a_code_never_learns_from_its_own_entry():
 
 
 def test_planted_promotion_effects_are_recovered():
-    """Tea (1) sells 3 instead of 1 for a week, coffee (2) loses a third of that, and cake (3) comes along."""
+    """Tea (1) sells 3 instead of 1 for a week, coffee (2) loses 30% of that gain, and cake (3) comes along."""
     start = date(2025, 3, 1)
     sold, given = [], []
     for n in range(35):
         day = {"oper_day": start + timedelta(n)}
         promoted, stocked_up = 14 <= n < 21, 21 <= n < 23
         units = 3 if promoted else 0 if stocked_up else 1
-        basket = [(1, "drinks", units, 80 * units if promoted else 100 * units), (3, "bakery", 1, 40 + 10 * promoted)]
-        sold += [dict(zip(("goods_code", "depart_number", "line_qty", "line_amount"), line), **day) for line in basket]
-        sold.append({**day, "receipt_no": 2, "goods_code": 2, "depart_number": "drinks", "line_amount": 200 - 42 * promoted})
-        sold.append({**day, "receipt_no": 2, "goods_code": 3, "depart_number": "bakery", "line_amount": 40})
+        columns = ("receipt_no", "goods_code", "depart_number", "line_qty", "line_amount")
+        rung_up = [
+            (1, 1, "drinks", units, units * (80 if promoted else 100)),
+            (1, 3, "bakery", 1, 40 + 10 * promoted),
+            (2, 2, "drinks", 1, 200 - 42 * promoted),
+            (2, 3, "bakery", 1, 40),
+        ]
+        sold += [dict(zip(columns, line), **day) for line in rung_up]
         given += [{"sale_time": f"{day['oper_day']} 12:00", "goods_code": 1, "promo_code": "J"}] * 2 * promoted
     terms = {"item_id": 1, "previous_price": 100, "promo_cost": 50, "last_cost": 60}
     plan = journal(

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import lines, table, values
+from tests.support import lines, settings, table, values
 from tillfold.audits.receipts import receipt_number_gaps
 from tillfold.operators.graph import connected_components, page_rank
 from tillfold.operators.intervals import daily_counts, overlapping_periods
@@ -23,14 +23,11 @@ def chance():
     return random.Random(7)
 
 
-def test_running_totals_carry_across_ranges(spark, chance):
+def test_running_totals_carry_across_ranges(chance):
     numbers = chance.sample(range(1000), 300)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        rows = table("n int", zip(numbers))
+    rows = table("n int", zip(numbers))
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         summed = with_running_totals(rows, [F.desc("n")], {"place": F.lit(1), "total": F.col("n")})
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     falling = sorted(numbers, reverse=True)
     assert len(summed.inputFiles()) > 1
     assert values(summed, "place", "n", "total") == list(zip(range(1, 301), falling, accumulate(falling)))
@@ -40,7 +37,8 @@ def test_running_totals_carry_across_ranges(spark, chance):
 @pytest.mark.parametrize(("min_support", "block_size"), [(4, 1000), (4, 5), (2, 3)])
 def test_frequent_sets_do_not_depend_on_which_baskets_count_as_large(chance, min_support, block_size):
     baskets = [chance.choices(range(14), k=chance.choice([1, 3, 4, 5, 9])) for _ in range(60)] + [range(20)] * 3
-    counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(set(basket)), size))
+    distinct = [sorted(set(basket)) for basket in baskets]
+    counts = Counter(items for basket in distinct for size in (2, 3, 4) for items in combinations(basket, size))
     rows = table("basket int, item int", [(no or None, item) for no, basket in enumerate(baskets) for item in basket])
     found = Baskets.of(rows, min_support, block_size).frequent_sets(4)
     assert values(found) == sorted((list(items), count) for items, count in counts.items() if count >= min_support)
@@ -92,7 +90,8 @@ def test_one_edit_pairs_are_complete_and_listed_once():
 @pytest.fixture
 def periods(chance):
     starts = [date(2025, 3, 1) + timedelta(chance.randrange(20)) for _ in range(40)]
-    return [(chance.choice([1, None]), no, start, start + timedelta(chance.choice([0, 1, 5]))) for no, start in enumerate(starts)]
+    ends = [start + timedelta(chance.choice([0, 1, 5])) for start in starts]
+    return [(chance.choice([1, None]), no, *days) for no, days in enumerate(zip(starts, ends))]
 
 
 def test_overlaps_agree_with_comparing_all_pairs(periods):
@@ -102,7 +101,9 @@ def test_overlaps_agree_with_comparing_all_pairs(periods):
 
 
 def test_daily_counts_agree_with_listing_every_day(periods):
-    days = Counter((key, first + timedelta(n)) for key, _, first, last in periods for n in range((last - first).days + 1))
+    days = Counter(
+        (key, first + timedelta(n)) for key, _, first, last in periods for n in range((last - first).days + 1)
+    )
     found = daily_counts(table("key int, id int, first_day date, last_day date", periods), ["key"])
     assert {(key, day): count for key, day, count in found.collect()} == days
 

@@ -128,7 +128,8 @@ def test_a_discount_after_midnight_misses_its_line():
 
 def test_naming_discounts_first_gives_the_same_rows_as_naming_lines(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    stepwise = enrichment.attach_promo_names(enrichment.attach_discounts(tables.lines, tables.discounts), tables.dictionary)
+    discounted = enrichment.attach_discounts(tables.lines, tables.discounts)
+    stepwise = enrichment.attach_promo_names(discounted, tables.dictionary)
     at_once = enrichment.attach_named_discounts(tables.lines, tables.discounts, tables.dictionary)
     assert not at_once.where(F.col("promo_code").isNull() & F.col("promo_name").isNotNull()).isEmpty()
     assert_same_table(at_once.toArrow(), stepwise.toArrow())

@@ -34,7 +34,8 @@ def test_overlap_is_close_to_the_exact_audiences(spark, data_dir):
            GROUP BY promo_code ORDER BY count(*) DESC, promo_code LIMIT 20""",
         data_dir,
     )
-    exact = [(a, b, len({*of_a, *of_b}), len({*of_a} & {*of_b})) for (a, of_a), (b, of_b) in combinations(sorted(audiences), 2)]
+    pairs = combinations(sorted(audiences), 2)
+    exact = [(a, b, len({*of_a} | {*of_b}), len({*of_a} & {*of_b})) for (a, of_a), (b, of_b) in pairs]
     assert values(queries.approx_promo_audience_overlap(spark, data_dir).drop("overlap")) == exact
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import dictionary, discounts, lines, table, values
+from tests.support import dictionary, discounts, lines, settings, table, values
 from tillfold.sources import schemas
 from tillfold.streaming.card_bursts import read_card_bursts, start_card_bursts
 from tillfold.streaming.current_receipts import read_current_receipts, start_current_receipts
@@ -39,11 +39,11 @@ class Rehearsal:
         self._run_once(start, inboxes, idle_batches=True)
 
     def _run_once(self, start, inboxes, idle_batches=False):
-        self.spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", idle_batches)
-        started = start(*[watch_deliveries(self.spark, *inbox) for inbox in inboxes.items()], folder=self.folder)
-        queries = started if isinstance(started, tuple) else (started,)
-        for query in queries:
-            query.awaitTermination()
+        with settings({"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches}):
+            started = start(*[watch_deliveries(self.spark, *inbox) for inbox in inboxes.items()], folder=self.folder)
+            queries = started if isinstance(started, tuple) else (started,)
+            for query in queries:
+                query.awaitTermination()
         self.state_rows = sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
 
     def _forget_last_commit(self):
@@ -143,12 +143,13 @@ def test_the_latest_delivery_of_a_receipt_wins_in_any_order(spark, job):
 def test_a_late_row_joins_two_sessions_and_a_full_gap_parts_them(spark, job):
     def used(time, receipt_no, loaded_day=4, card="C"):
         paid = at(4, time) if time < "01" else at(3, time)
-        return {"card_number": card, "sale_time": paid, "receipt_no": receipt_no, "loaded_at": at(loaded_day), "discount_amount": 1}
+        times = {"sale_time": paid, "loaded_at": at(loaded_day)}
+        return {"card_number": card, "receipt_no": receipt_no, "discount_amount": 1, **times}
 
     job.run(
         start_card_bursts,
-        discounts(used("23:20", 1), used("23:20", 1), used("00:10", None), used("00:40", 4), used("23:20", 1, card="D")),
-        discounts(used("23:45", 2, loaded_day=6), used("23:21", 1, loaded_day=6, card="D")),
+        discounts(used("23:20", 1), used("23:20", 1), used("00:10", None), used("00:40", 4)),
+        discounts(used("23:45", 2, loaded_day=6), *[used("23:21", 1, loaded_day=6, card="D")] * 2),
         discounts(used("00:25", 5, loaded_day=8)),
     )
     assert values(read_card_bursts(spark, job.folder)) == [("C", 1, at(3, "23:20"), at(4, "00:10"), 3, 4)]

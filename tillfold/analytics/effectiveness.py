@@ -7,7 +7,7 @@ from tillfold.analytics.promotions import lines_by_code
 from tillfold.domain import MONEY_TOTAL
 from tillfold.functions.numbers import money_total, or_zero, quantity_total, ratio, ratio_or_null
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import days_between, item_periods, planned_items, trading_days
+from tillfold.plans.schedule import item_periods, on_trading_days, planned_items
 
 
 def promo_plan_vs_actual(journal: DataFrame, lines: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -42,10 +42,8 @@ def promo_uplift(journal: DataFrame, lines: DataFrame, days_before: int = 28, da
     """
     first, last, day = F.col("first_day"), F.col("last_day"), F.col("oper_day")
     item_day = ("item_id", "oper_day")
-    periods = item_periods(journal).withColumn("trading_days", trading_days(lines))
-    promoted = periods.select(
-        "item_id", F.explode(days_between("trading_days", first, last)).alias("oper_day"), F.lit(1).alias("journals")
-    )
+    periods = item_periods(journal)
+    promoted = on_trading_days(periods, lines).select(*item_day, F.lit(1).alias("journals"))
     sold = lines.select(F.col("goods_code").alias("item_id"), "oper_day", "line_qty")
     item_days = (
         sold.unionByName(promoted, allowMissingColumns=True)
@@ -53,8 +51,7 @@ def promo_uplift(journal: DataFrame, lines: DataFrame, days_before: int = 28, da
         .agg(F.sum("line_qty").alias("units"), F.sum("journals").alias("journals"))
     )
 
-    watched = days_between("trading_days", F.date_sub(first, days_before), F.date_add(last, days_after))
-    observed = join_on(periods.withColumn("oper_day", F.explode(watched)), item_days, item_day, "left")
+    observed = join_on(on_trading_days(periods, lines, days_before, days_after), item_days, item_day, "left")
     free = F.col("journals").isNull()
     phases = {"promo": day.between(first, last), "base": free & (day < first), "after": free & (day > last)}
     day_counts = [F.count_if(within).cast("int").alias(f"{phase}_days") for phase, within in phases.items()]

@@ -141,7 +141,8 @@ FROM (SELECT a.item AS goods_a, b.item AS goods_b, count(*) AS together, a.baske
 
 _GROWN = """
 SELECT basket, list_append(s.items, i.item) AS items, count(*) OVER (PARTITION BY s.items, i.item) AS baskets
-FROM {sets} s JOIN members i USING (basket) WHERE i.item > s.items[-1] QUALIFY count(*) OVER (PARTITION BY s.items, i.item) >= 20
+FROM {sets} s JOIN members i USING (basket) WHERE i.item > s.items[-1]
+QUALIFY count(*) OVER (PARTITION BY s.items, i.item) >= 20
 """
 
 FREQUENT_BASKETS = f"""

@@ -7,14 +7,8 @@ from tillfold.domain import TILL_CODES
 from tillfold.functions.dates import day_of
 from tillfold.functions.numbers import money_total, or_zero
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import (
-    days_between,
-    item_periods,
-    journal_periods,
-    planned_items,
-    released,
-    trading_days,
-)
+from tillfold.plans.schedule import item_periods, journal_periods, on_trading_days, planned_items, released
+from tillfold.sources.literals import literal_table
 
 
 def discounts_outside_plan(discounts: DataFrame, journal: DataFrame) -> DataFrame:
@@ -63,11 +57,7 @@ def missed_promo_discounts(journal: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum(F.when(undiscounted, F.col("line_amount"))).alias("missed_sales"),
         )
     )
-    offers = (
-        item_periods(released(journal))
-        .withColumn("trading_days", trading_days(lines))
-        .withColumn("oper_day", F.explode(days_between("trading_days", F.col("first_day"), F.col("last_day"))))
-    )
+    offers = on_trading_days(item_periods(released(journal)), lines)
     quantity, most = F.col("line_qty"), or_zero("qty_max")
     return (
         join_on(sold, offers, ("item_id", "oper_day"))
@@ -87,7 +77,7 @@ def mistyped_promo_codes(discounts: DataFrame, journal: DataFrame) -> DataFrame:
 
     The report counts such discounts as unpromoted. `intended_code` is what to replace them by.
     """
-    till_codes = journal.sparkSession.range(1).select(F.explode(F.lit(list(TILL_CODES))))
+    till_codes = literal_table(journal.sparkSession, "promo_code string", TILL_CODES)
     known = journal.select(F.col("journal_id").alias("promo_code")).union(till_codes).distinct()
     spelling = F.upper(F.trim("promo_code")).alias("spelling")
     intended = known.groupBy(spelling).agg(F.min("promo_code").alias("intended_code"))

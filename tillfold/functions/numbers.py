@@ -38,6 +38,16 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
+    """The value kept within the bounds; `lowest` in place of null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
+def sum_if(condition: ColumnOrName, value: ColumnOrName) -> Column:
+    """Aggregate: the sum of the values on rows that meet the condition, 0 for a group without any."""
+    return or_zero(F.sum(F.when(as_column(condition), as_column(value))))
+
+
 def money_total(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of amounts, 0 for a group without any."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)

@@ -10,7 +10,9 @@ from tillfold.functions.dates import on_days
 from tillfold.report.enrichment import align_discounts, enrich
 from tillfold.report.rules import BY_NAME, ReportRules
 from tillfold.report.summaries import promo_summary
+from tillfold.sinks.files import Location
 from tillfold.sinks.stored import StoredTable, days_in
+from tillfold.sources.literals import literal_table
 
 _SUMMARIES = """
     oper_day date, promo_name string, mechanic string,
@@ -37,19 +39,24 @@ def backfill_daily_summaries(
     spark = lines.sparkSession
     summaries = StoredTable(spark, f"{folder}/summaries", _SUMMARIES, day_col="oper_day")
     ledger = StoredTable(spark, f"{folder}/finished_days", _FINISHED_DAYS)
-    finished = dict(ledger.read().collect())
-    attempt = F.lit(max(finished.values(), default=0) + 1)
+    pending = days_in(lines, "oper_day") - days_in(ledger.read(), "oper_day")
+    attempt = F.lit(_begin_attempt(Location(spark, f"{folder}/attempts")))
     discounts = align_discounts(discounts)
 
-    for days in _steps(days_in(lines, "oper_day") - finished.keys(), before, days_per_step):
+    for days in _steps(pending, before, days_per_step):
         in_step = on_days("oper_day", days)
         enriched = enrich(lines.where(in_step), discounts.where(in_step), dictionary, rules)
         summaries.put(promo_summary(enriched, rules, per=["oper_day"]).withColumn("attempt", attempt))
-        done = F.explode(F.lit(days).cast("array<date>"))
-        ledger.append(spark.range(0, 1, numPartitions=1).withColumns({"oper_day": done, "attempt": attempt}))
+        ledger.append(literal_table(spark, "oper_day date", days).withColumn("attempt", attempt))
     return summaries.read()
 
 
+def _begin_attempt(attempts: Location) -> int:
+    number = len(attempts.children()) + 1
+    (attempts / str(number)).touch()
+    return number
+
+
 def _steps(pending: set[date | None], before: date | None, size: int) -> Iterator[list[date | None]]:
     days = sorted(day for day in pending if day and (before is None or day < before))
     for start in range(0, len(days), size):

@@ -16,7 +16,8 @@ _TOTALS = """
     oper_day date, shop bigint, goods_code bigint, item_sales decimal(28,2), item_receipts bigint,
     item_discount decimal(28,2), item_qty decimal(28,3), refreshed boolean
 """
-_RUNS = "run_no bigint, loaded_through timestamp_ntz"
+_RUNS = "lines_through timestamp_ntz, discounts_through timestamp_ntz"
+_MARKS = ("lines_through", "discounts_through")
 
 
 def refresh_item_totals(
@@ -25,19 +26,20 @@ def refresh_item_totals(
     """Redo the shop-days touched by rows loaded since the last run, and return the stored totals.
 
     A touched shop-day is worked out anew from all its rows, because distinct counts cannot be added to and a
-    late rounding discount can take a line away. The load time is recorded last, so a stopped run is simply
-    repeated. `refreshed` marks rows written after the first run.
+    late rounding discount can take a line away. Each feed's latest load time is recorded, as one may lag
+    behind the other, and recorded last, so that a stopped run is simply repeated. `refreshed` marks rows
+    written after the first run.
     """
     spark = lines.sparkSession
     totals = StoredTable(spark, f"{folder}/item_day_totals", _TOTALS, day_col="oper_day")
     runs = StoredTable(spark, f"{folder}/runs", _RUNS)
-    earlier_runs, last_load = runs.read().agg(F.count("*"), F.max("loaded_through").cast("string")).first()
-    current_through = F.lit(last_load).cast("timestamp_ntz")
+    earlier_runs, *marks = runs.read().agg(F.count("*"), *[F.max(mark).cast("string") for mark in _MARKS]).first()
     discounts = align_discounts(discounts)
 
-    loads = lines.select(*SHOP_DAY_KEY, "loaded_at").union(discounts.select(*SHOP_DAY_KEY, "loaded_at"))
-    new_loads = loads.where(F.col("loaded_at") > current_through) if last_load else loads
-    arrivals = materialize(new_loads.groupBy(*SHOP_DAY_KEY).agg(F.max("loaded_at").alias("loaded_at")), "loads")
+    new_lines, new_discounts = map(_loaded_since, (lines, discounts), marks, _MARKS)
+    latest_loads = [F.max(mark).alias(mark) for mark in _MARKS]
+    arrivals = new_lines.unionByName(new_discounts, allowMissingColumns=True).groupBy(*SHOP_DAY_KEY)
+    arrivals = materialize(arrivals.agg(*latest_loads), "arrivals")
     touched = arrivals.select(*SHOP_DAY_KEY).where(all_present(*SHOP_DAY_KEY))
     touched_days = on_days("oper_day", days_in(touched, "oper_day"))
 
@@ -50,8 +52,11 @@ def refresh_item_totals(
         totals.replace_groups(touched, redone)
     else:
         totals.overwrite(redone)
-    loaded_through = F.coalesce(F.max("loaded_at"), current_through)
-    runs.append(
-        arrivals.agg(F.lit(earlier_runs + 1).cast("long").alias("run_no"), loaded_through.alias("loaded_through"))
-    )
+    runs.append(arrivals.agg(*latest_loads))
     return totals.read()
+
+
+def _loaded_since(rows: DataFrame, mark: str | None, name: str) -> DataFrame:
+    """The shop-day of each row loaded after `mark`, with its load time under `name`."""
+    new = rows.where(F.col("loaded_at") > F.lit(mark).cast("timestamp_ntz")) if mark else rows
+    return new.select(*SHOP_DAY_KEY, F.col("loaded_at").alias(name))

@@ -13,10 +13,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.functions.numbers import or_zero, quantity_total, ratio, ratio_or_null
+from tillfold.functions.numbers import clamp, or_zero, quantity_total, ratio, ratio_or_null
 from tillfold.functions.predicates import all_present
-from tillfold.plans.schedule import days_between, item_periods, released, trading_days
+from tillfold.operators.joins import join_on
+from tillfold.plans.schedule import item_periods, on_trading_days, released, trading_days
 from tillfold.sinks.scratch import materialize
+from tillfold.sources.literals import literal_table
 
 _DIP_DAYS = 7
 _MIN_QUIET_DAYS = 7
@@ -24,6 +26,7 @@ _HALF_LIFE_DAYS = 21
 # How many units of evidence a promotion's own days need in order to weigh as much as the article's level.
 _PRIOR_UNITS = 10
 _NAIVE_MEAN_DAYS = 49
+_ARTICLE_DAY = ("goods_code", "oper_day")
 _CONDITIONS = ("weekday", "promoted", "depth", "bundle", "dip")
 
 FORECASTS = {"model": "forecast_units", "week_before": "week_before_units", "mean": "mean_units"}
@@ -73,41 +76,39 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _article_days(lines: DataFrame, journal: DataFrame, start: date) -> DataFrame:
     """Units and planned conditions of each article sold before `start`, on each trading and forecast day."""
-    end = start + timedelta(days=6)
-    day, first, last = F.col("oper_day"), F.col("first_day"), F.col("last_day")
-    sold = lines.where(all_present("goods_code") & (F.col("line_qty") > 0) & (day <= end))
-    past = sold.where(day < start)
-    calendar = F.concat(trading_days(past), F.sequence(F.lit(start), F.lit(end)))
-    known = past.select("goods_code").distinct().withColumn("calendar", calendar)
-    blanks = known.select("goods_code", F.explode("calendar").alias("oper_day"), F.lit(True).alias("known"))
-
-    cut = 1 - ratio_or_null("promo_value", "previous_price")
-    depth = F.round(F.least(F.greatest(cut, F.lit(0)), F.lit(1)), 2)
-    offer = F.struct(depth.alias("depth"), (or_zero("qty_min") > 1).alias("bundle"), "journal_id")
-    affected_days = days_between("calendar", first, F.date_add(last, _DIP_DAYS))
-    planned = (
-        item_periods(released(journal))
-        .withColumn("calendar", calendar)
-        .withColumn("oper_day", F.explode(affected_days))
-        .withColumns({"offer": F.when(day <= last, offer), "dip": day > last})
-        .select(F.col("item_id").alias("goods_code"), day, "offer", "dip")
-    )
-
-    stacked = sold.select("goods_code", day, "line_qty")
-    for rows in (blanks, planned):
-        stacked = stacked.unionByName(rows, allowMissingColumns=True)
-    days = stacked.groupBy("goods_code", day).agg(
-        quantity_total("line_qty").alias("units"),
-        *[F.max(name).alias(name) for name in ("known", "offer", "dip")],
+    week = [start + timedelta(days=ahead) for ahead in range(7)]
+    sold = lines.where(all_present("goods_code") & (F.col("line_qty") > 0) & (F.col("oper_day") <= week[-1]))
+    past = sold.where(F.col("oper_day") < start)
+    calendar = past.select("oper_day").union(literal_table(lines.sparkSession, "oper_day date", week))
+    days = (
+        past.select("goods_code")
+        .distinct()
+        .withColumn("calendar", trading_days(calendar))
+        .select("goods_code", F.explode("calendar").alias("oper_day"))
     )
-    promoted = F.col("offer").isNotNull()
-    return days.where("known").select(
-        *("goods_code", day, "units", "offer.journal_id"),
-        F.weekday(day).alias("weekday"),
-        promoted.alias("promoted"),
+    units = sold.groupBy(*_ARTICLE_DAY).agg(quantity_total("line_qty").alias("units"))
+    days = join_on(join_on(days, units, _ARTICLE_DAY, "left"), _planned_days(journal, calendar), _ARTICLE_DAY, "left")
+    return days.select(
+        *_ARTICLE_DAY,
+        or_zero("units").alias("units"),
+        "offer.journal_id",
+        F.weekday("oper_day").alias("weekday"),
+        F.col("offer").isNotNull().alias("promoted"),
         or_zero("offer.depth").alias("depth"),
         F.col("offer.bundle").eqNullSafe(True).alias("bundle"),
-        (F.col("dip").eqNullSafe(True) & ~promoted).alias("dip"),
+        F.col("dip").eqNullSafe(True).alias("dip"),
+    )
+
+
+def _planned_days(journal: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per article and day, the deepest `offer` that is running, or else that it is in the `dip` after one."""
+    depth = F.round(clamp(1 - ratio_or_null("promo_value", "previous_price"), 0, 1), 2)
+    offer = F.struct(depth.alias("depth"), (or_zero("qty_min") > 1).alias("bundle"), "journal_id")
+    return (
+        on_trading_days(item_periods(released(journal)), calendar, days_after=_DIP_DAYS)
+        .groupBy(F.col("item_id").alias("goods_code"), "oper_day")
+        .agg(F.max(F.when(F.col("oper_day") <= F.col("last_day"), offer)).alias("offer"))
+        .withColumn("dip", F.col("offer").isNull())
     )
 
 

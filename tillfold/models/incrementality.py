@@ -14,18 +14,19 @@ Promotions that share an article's day, or a receipt, share its effect equally.
 observation, not from an experiment.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import LINE_KEY, MONEY_TOTAL, RECEIPT_KEY, TILL_CODES
-from tillfold.functions.numbers import count_keys, or_zero, ratio, ratio_or_null
+from tillfold.functions.numbers import clamp, count_keys, or_zero, ratio, ratio_or_null, sum_if
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import days_between, item_periods
+from tillfold.plans.schedule import item_periods, on_trading_days
 from tillfold.report.enrichment import align_discounts, join_by_line
 from tillfold.sinks.scratch import materialize
 
 _ITEM_DAY = ("goods_code", "oper_day")
+_EFFECTS = ("uplift_sales", "stock_up_sales", "cannibalised_sales", "basket_sales")
 # Basket totals vary widely, so a difference counts only beyond this many standard errors.
 _NOISE_ERRORS = 2
 
@@ -35,102 +36,128 @@ def net_incremental_effect(
 ) -> DataFrame:
     """Per journal that gave discounts: the four effects on sales, their sum `net_sales`, and `net_margin`.
 
-    `items` counts the articles that have a baseline and so enter the estimate. Their margin uses the plan's
-    purchase prices; that of other goods, and of articles without such prices, uses the plan's mean margin.
+    `items` counts the articles that have a baseline and so enter the estimate; a journal without any has no
+    row. Their margin uses the plan's purchase prices. That of other goods, and of articles without such
+    prices, uses the plan's mean margin.
     """
     lines = lines.where(all_present(*_ITEM_DAY))
     given = align_discounts(discounts).where(~F.col("promo_code").isin(*TILL_CODES))
     given = given.select(*LINE_KEY, F.col("promo_code").alias("journal_id"))
     plan = join_on(item_periods(journal), given.select("journal_id").distinct(), ["journal_id"], "left_semi")
-    plan = materialize(plan.withColumnRenamed("item_id", "goods_code"), "plan")
-    traffic = lines.groupBy("oper_day").agg(count_keys(*RECEIPT_KEY).alias("receipts"))
-    traffic = materialize(traffic, "traffic")
-
-    affected = days_between("days", F.col("first_day"), F.date_add("last_day", days_after))
     plan_days = (
-        plan.withColumn("days", traffic.agg(F.collect_list("oper_day")).scalar())
-        .withColumn("oper_day", F.explode(affected))
+        on_trading_days(plan, lines, days_after=days_after)
+        .withColumnRenamed("item_id", "goods_code")
         .withColumn("running", F.col("oper_day") <= F.col("last_day"))
     )
-    item_days = materialize(_against_baseline(lines, traffic, plan_days), "item-days")
-    priced = plan.where(all_present("last_cost", "previous_price"))
-    margin_rate = or_zero(priced.agg(1 - ratio_or_null(F.sum("last_cost"), F.sum("previous_price"))).scalar())
-
-    running = F.col("running")
-    extra_sales = F.col("extra_sales") / F.col("journals")
-    unit_cost = F.when(running, F.coalesce("promo_cost", "last_cost")).otherwise(F.col("last_cost"))
-    extra_cost = (F.col("units") * unit_cost - F.col("base_units") * F.col("last_cost")) / F.col("journals")
-    own_days = join_on(plan_days, item_days, (*_ITEM_DAY, "running")).withColumn("margin_rate", margin_rate)
-    on_articles = (
-        join_on(own_days, _cannibalisation_rates(item_days), ["department"], "left")
-        .groupBy("journal_id")
-        .agg(
-            F.count_distinct("goods_code").alias("items"),
-            or_zero(F.sum(F.when(running, extra_sales))).alias("uplift_sales"),
-            or_zero(F.sum(F.when(~running, extra_sales))).alias("stock_up_sales"),
-            or_zero(F.sum(F.when(running, extra_sales * F.col("rate")))).alias("cannibalised_sales"),
-            F.sum(F.coalesce(extra_sales - extra_cost, extra_sales * F.col("margin_rate"))).alias("own_margin"),
-        )
-    )
+    plan_days = materialize(plan_days.withColumn("margin_rate", _mean_margin_rate(journal)), "plan-days")
+    item_days = materialize(_against_baseline(lines, plan_days), "item-days")
 
+    effects = join_on(_article_effects(plan_days, item_days), _basket_effects(lines, given), ["journal_id"], "left")
     on_other_goods = F.col("cannibalised_sales") + or_zero("basket_sales")
     amounts = {
-        **{name: or_zero(name) for name in ("uplift_sales", "stock_up_sales", "cannibalised_sales", "basket_sales")},
+        **{name: or_zero(name) for name in _EFFECTS},
         "net_sales": F.col("uplift_sales") + F.col("stock_up_sales") + on_other_goods,
-        "net_margin": F.col("own_margin") + margin_rate * on_other_goods,
+        "net_margin": F.col("own_margin") + F.col("margin_rate") * on_other_goods,
     }
-    return join_on(on_articles, _basket_effects(lines, given), ["journal_id"], "left").select(
-        "journal_id", "items", *[amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()]
-    )
+    in_money = [amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()]
+    return effects.select("journal_id", "items", *in_money)
 
 
-def _against_baseline(lines: DataFrame, traffic: DataFrame, plan_days: DataFrame) -> DataFrame:
-    """Each article's trading days, beside its baseline. `running` is false just after a promotion, null if quiet."""
-    sold = lines.groupBy(*_ITEM_DAY).agg(
-        F.sum("line_amount").cast("double").alias("sales"), F.sum("line_qty").cast("double").alias("units")
-    )
-    promotions = F.count_if("running")
+def _mean_margin_rate(journal: DataFrame) -> Column:
+    priced = journal.select("item_id", "last_cost", "previous_price").dropna().distinct()
+    return priced.agg(or_zero(1 - ratio_or_null(F.sum("last_cost"), F.sum("previous_price")))).scalar()
+
+
+def _against_baseline(lines: DataFrame, plan_days: DataFrame) -> DataFrame:
+    """Each article's trading days with its `extra_sales` and `base_units`, if it has a baseline.
+
+    `running` is true during a promotion, false in the days after one and null on quiet days. `journals`
+    counts the promotions that share the day.
+    """
+    sold = lines.groupBy(*_ITEM_DAY).agg(F.sum("line_amount").alias("sales"), F.sum("line_qty").alias("units"))
     phases = plan_days.groupBy(*_ITEM_DAY).agg(
         F.bool_or("running").alias("running"),
-        F.when(promotions > 0, promotions).otherwise(F.count("*")).alias("journals"),
+        F.when(F.bool_or("running"), F.count_if("running")).otherwise(F.count("*")).alias("journals"),
+    )
+    traffic = lines.groupBy("oper_day").agg(count_keys(*RECEIPT_KEY).alias("receipts"))
+    days = (
+        lines.groupBy("goods_code")
+        .agg(F.mode("depart_number", deterministic=True).alias("department"))
+        .withColumn("calendar", traffic.agg(F.collect_list(F.struct("oper_day", "receipts"))).scalar())
+        .select("goods_code", "department", F.inline("calendar"))
     )
-    articles = lines.groupBy("goods_code").agg(F.mode("depart_number", deterministic=True).alias("department"))
-    calendar = traffic.agg(F.collect_list(F.struct("oper_day", "receipts"))).scalar()
-    days = articles.withColumn("calendar", calendar).select("goods_code", "department", F.inline("calendar"))
-    days = join_on(join_on(days, sold, _ITEM_DAY, "left"), phases, _ITEM_DAY, "left")
-    days = days.fillna(0.0, ["sales", "units"])
 
-    def baseline(measure: str):
-        quiet = [F.sum(F.when(F.col("running").isNull(), F.col(name))) for name in (measure, "receipts")]
-        return F.col("receipts") * ratio(*[total.over(Window.partitionBy("goods_code")) for total in quiet])
+    def on_quiet_days(measure: str) -> Column:
+        return F.sum(F.when(F.col("running").isNull(), or_zero(measure))).over(Window.partitionBy("goods_code"))
 
-    compared = days.withColumns({"extra_sales": F.col("sales") - baseline("sales"), "base_units": baseline("units")})
-    return compared.where(F.col("extra_sales").isNotNull())
+    def baseline(measure: str) -> Column:
+        return F.col("receipts") * ratio(on_quiet_days(measure), on_quiet_days("receipts"))
+
+    return (
+        join_on(join_on(days, sold, _ITEM_DAY, "left"), phases, _ITEM_DAY, "left")
+        .withColumns({"extra_sales": or_zero("sales") - baseline("sales"), "base_units": baseline("units")})
+        .where(F.col("extra_sales").isNotNull())
+    )
 
 
 def _cannibalisation_rates(item_days: DataFrame) -> DataFrame:
     """Per department, the change in quiet articles' sales per unit of uplift, from -1 to 0."""
     department_days = item_days.groupBy("department", "oper_day").agg(
-        or_zero(F.sum(F.when(F.col("running"), F.col("extra_sales")))).alias("promoted"),
-        F.sum(F.when(F.col("running").isNull(), F.col("extra_sales"))).alias("quiet"),
+        sum_if("running", "extra_sales").alias("promoted"),
+        sum_if(F.col("running").isNull(), "extra_sales").alias("quiet"),
     )
     slope = or_zero(F.regr_slope("quiet", "promoted"))
-    return department_days.groupBy("department").agg(F.greatest(F.least(slope, F.lit(0)), F.lit(-1)).alias("rate"))
+    return department_days.groupBy("department").agg(clamp(slope, -1, 0).alias("rate"))
+
+
+def _article_effects(plan_days: DataFrame, item_days: DataFrame) -> DataFrame:
+    """Per journal, the effects that follow from its share of its own articles' extra sales."""
+    running = F.col("running")
+    sales = F.col("extra_sales") / F.col("journals")
+    unit_cost = F.when(running, F.coalesce("promo_cost", "last_cost")).otherwise(F.col("last_cost"))
+    cost = (or_zero("units") * unit_cost - F.col("base_units") * F.col("last_cost")) / F.col("journals")
+    own_days = join_on(plan_days, item_days, (*_ITEM_DAY, "running"))
+    return (
+        join_on(own_days, _cannibalisation_rates(item_days), ["department"])
+        .groupBy("journal_id", "margin_rate")
+        .agg(
+            F.count_distinct("goods_code").alias("items"),
+            sum_if(running, sales).alias("uplift_sales"),
+            sum_if(~running, sales).alias("stock_up_sales"),
+            sum_if(running, sales * F.col("rate")).alias("cannibalised_sales"),
+            F.sum(F.coalesce(sales - cost, sales * F.col("margin_rate"))).alias("own_margin"),
+        )
+    )
 
 
 def _basket_effects(lines: DataFrame, given: DataFrame) -> DataFrame:
     """Per journal, the extra unpromoted spend in other departments, over its share of its receipts."""
-    marked = join_by_line(lines, given.distinct(), "left")
-    marked = materialize(marked.select(*RECEIPT_KEY, "depart_number", "journal_id", "line_amount"), "lines")
+    companions = materialize(_companion_spend(lines, given), "companions")
     unpromoted = F.col("journal_id").isNull()
-    spend = or_zero(F.sum(F.when(unpromoted, F.col("line_amount")))).cast("double")
+    usual = companions.where(unpromoted).select("depart_number", F.struct("mean", "spread", "lines").alias("usual"))
+    difference = F.col("mean") - F.col("usual.mean")
+    noise = _NOISE_ERRORS * F.col("usual.spread") * F.sqrt(1 / F.col("receipts") + 1 / F.col("usual.lines"))
+    beyond_noise = F.signum(difference) * F.greatest(F.abs(difference) - noise, F.lit(0))
+    return (
+        join_on(companions.where(~unpromoted), usual, ["depart_number"])
+        .groupBy("journal_id")
+        .agg(F.sum(beyond_noise * F.col("receipts")).alias("basket_sales"))
+    )
+
+
+def _companion_spend(lines: DataFrame, given: DataFrame) -> DataFrame:
+    """Per department and journal, or null for no journal: the unpromoted spend elsewhere on a line's receipt.
+
+    Means are taken over lines, so that large baskets weigh the same with and without a promotion.
+    """
     in_department = (*RECEIPT_KEY, "depart_number")
+    marked = join_by_line(lines, given.distinct(), "left").select(*in_department, "journal_id", "line_amount")
+    marked = materialize(marked, "lines")
+    spend = sum_if(F.col("journal_id").isNull(), "line_amount").cast("double")
     departments = marked.groupBy(*in_department).agg(spend.alias("department_spend"))
     receipts = marked.groupBy(*RECEIPT_KEY).agg(spend.alias("spend"), F.count("journal_id").alias("uses"))
-
-    # Both means are taken over lines, so that large baskets weigh the same on either side.
     elsewhere = F.col("spend") - F.col("department_spend")
-    companions = (
+    return (
         join_on(marked, join_on(departments, receipts, RECEIPT_KEY), in_department)
         .groupBy("depart_number", "journal_id")
         .agg(
@@ -140,13 +167,3 @@ def _basket_effects(lines: DataFrame, given: DataFrame) -> DataFrame:
             F.sum(ratio(F.lit(1), "uses")).alias("receipts"),
         )
     )
-    companions = materialize(companions, "companions")
-    usual = companions.where(unpromoted).select("depart_number", F.struct("mean", "spread", "lines").alias("usual"))
-    difference = F.col("mean") - F.col("usual.mean")
-    noise = _NOISE_ERRORS * F.col("usual.spread") * F.sqrt(1 / F.col("receipts") + 1 / F.col("usual.lines"))
-    beyond_noise = F.signum(difference) * F.greatest(F.abs(difference) - noise, F.lit(0))
-    return (
-        join_on(companions.where(~unpromoted), usual, ["depart_number"])
-        .groupBy("journal_id")
-        .agg(F.sum(beyond_noise * F.col("receipts")).alias("basket_sales"))
-    )

@@ -7,7 +7,7 @@ label out by subtracting it, so every prediction for a known code is a true test
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.numbers import ratio
+from tillfold.functions.numbers import ratio, sum_if
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.sinks.scratch import materialize
@@ -57,8 +57,8 @@ def infer_mechanics(discounts: DataFrame, dictionary: DataFrame) -> DataFrame:
         join_on(shown, counts, ["trait"])
         .groupBy("promo_code", "mechanic")
         .agg(
-            F.sum(F.when(F.col("trait").isNull(), others)).alias("examples"),
-            F.sum(F.when(F.col("trait").isNull(), 0).otherwise(F.log1p(others / _SMOOTHING))).alias("evidence"),
+            sum_if(F.col("trait").isNull(), others).alias("examples"),
+            sum_if(F.col("trait").isNotNull(), F.log1p(others / _SMOOTHING)).alias("evidence"),
         )
         .where(F.col("examples") > 0)
     )

@@ -61,7 +61,8 @@ def _shelves(had: DataFrame, as_of: date) -> DataFrame:
     goods = had.groupBy("goods_code").agg(
         F.sum(recency.cast("decimal(8,7)")).cast("double").alias("popularity"), F.min("range").alias("range")
     )
-    shelved = goods.select("goods_code", "popularity", F.explode(F.array_union(F.array("range"), F.array(F.lit(None)))).alias("shelf"))
+    shelf = F.explode(F.array_distinct(F.array("range", F.lit(None))))
+    shelved = goods.select("goods_code", "popularity", shelf.alias("shelf"))
     order = [*ascending("shelf"), F.desc("popularity"), "goods_code"]
     return with_running_totals(shelved, order, {"slot": F.lit(1)})
 

@@ -29,7 +29,7 @@ def return_propensity(discounts: DataFrame, as_of: date, horizon_days: int = 14)
         regression = GeneralizedLinearRegression(
             family="binomial", regParam=1e-2, tol=1e-3, predictionCol="probability"
         )
-        model = regression.fit(examples.select(features.alias("features"), F.col("returned").cast("double").alias("label")))
+        model = regression.fit(examples.withColumns({"features": features, "label": F.col("returned").cast("double")}))
         scored = model.transform(cards.withColumn("features", features))
     return scored.select("card_number", "visits", "days_since_last", "returned", "probability")
 

@@ -104,9 +104,9 @@ class Baskets:
         visitors = blocks.where(F.col("block") < F.col("blocks") - 1).select(
             "basket", F.col("items").alias("visiting"), F.explode(later_blocks).alias("block")
         )
-        # Tiles are small but costly, so their number of tasks must not be chosen from their size.
+        # Tiles are small but many and costly, so neither the join nor its tasks may be chosen by their size.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = join_on(visitors, blocks, ["basket", "block"]).repartition(tasks)
+        tiles = join_on(visitors.hint("merge"), blocks, ["basket", "block"]).repartition(tasks)
         across = tiles.withColumn("one", F.explode("items")).withColumn("other", F.explode("visiting"))
         return _pairs_within(blocks).union(across.select(F.least("one", "other"), F.greatest("one", "other")))
 

@@ -17,7 +17,8 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     texts = materialize(texts.toDF("text").withColumn("id", F.monotonically_increasing_id()), "texts")
     places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text"))))
     remainder = F.xxhash64(F.overlay("text", F.lit(""), "place", F.lit(1)))
-    deletions = places.select(F.col("id").alias("id_a"), "place", remainder.alias("remainder"))
+    # The planner takes exploded rows to be as small as their table and would broadcast them without the hint.
+    deletions = places.select(F.col("id").alias("id_a"), "place", remainder.alias("remainder")).hint("merge")
     wholes = texts.select(F.col("id").alias("id_b"), F.xxhash64("text").alias("remainder"))
 
     replaced = deletions.join(deletions.withColumnRenamed("id_a", "id_b"), ["remainder", "place"])

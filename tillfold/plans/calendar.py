@@ -72,11 +72,10 @@ def project_overview(journal: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def project_items(journal: DataFrame) -> DataFrame:
-    """Each project's offers per item, with every spot where the project places that item.
-
-    A filter on `project_id` gives one project's page and is pushed down to the scan.
-    """
+def project_items(journal: DataFrame, project_id: str | None = None) -> DataFrame:
+    """The offers per item of one project, or of all, with every spot where the project places that item."""
+    if project_id is not None:
+        journal = journal.where(F.col("project_id") == project_id)
     item = ("project_id", "item_name")
     previous = F.when(is_n_plus_one(), F.col("description")).otherwise(F.col("previous_price").cast("string"))
     offers = journal.select(

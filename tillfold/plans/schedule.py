@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import day_of
-from tillfold.functions.numbers import or_zero
+from tillfold.functions.numbers import sum_if
 from tillfold.operators.intervals import daily_counts, merge_periods, overlapping_periods
 from tillfold.operators.joins import join_on
 
@@ -46,13 +46,23 @@ def released(journal: DataFrame) -> DataFrame:
 
 
 def trading_days(lines: DataFrame) -> Column:
-    """The sorted array of all days with receipt lines, as a scalar subquery. The calendar bounds its size."""
-    return lines.select("oper_day").distinct().agg(F.sort_array(F.collect_list("oper_day"))).scalar()
+    """The array of all days with receipt lines, as a scalar subquery. The calendar bounds its size."""
+    return lines.select("oper_day").distinct().agg(F.collect_list("oper_day")).scalar()
 
 
-def days_between(days: str, first: Column, last: Column) -> Column:
-    """Those of an array of days that lie from `first` to `last`, which may be far-off placeholders."""
-    return F.filter(days, lambda day: day.between(first, last))
+def on_trading_days(periods: DataFrame, lines: DataFrame, days_before: int = 0, days_after: int = 0) -> DataFrame:
+    """Each period once for every `oper_day` of the lines that lies in it, or that near before or after it.
+
+    This turns a range condition into a join key, and a period that runs until 2099 costs no more than its
+    trading days.
+    """
+    first, last = F.date_sub("first_day", days_before), F.date_add("last_day", days_after)
+    days = F.filter("trading_days", lambda day: day.between(first, last))
+    return (
+        periods.withColumn("trading_days", trading_days(lines))
+        .withColumn("oper_day", F.explode(days))
+        .drop("trading_days")
+    )
 
 
 def daily_promo_load(journal: DataFrame, year: int) -> DataFrame:
@@ -75,7 +85,7 @@ def daily_promo_load(journal: DataFrame, year: int) -> DataFrame:
     return (
         daily_counts(spells, ("channel", "kind"))
         .groupBy(F.col("day").alias("calendar_day"), "channel")
-        .agg(*[or_zero(F.sum(F.when(F.col("kind") == kind, F.col("periods")))).alias(kind) for kind in counted])
+        .agg(*[sum_if(F.col("kind") == kind, "periods").alias(kind) for kind in counted])
     )
 
 

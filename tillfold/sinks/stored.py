@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillfold.operators.joins import join_on
 from tillfold.sinks.files import Location, OwnFolder
 from tillfold.sinks.outputs import save, write_table
+from tillfold.sources.literals import empty_table
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SEEDED = "_SEEDED"
@@ -17,11 +18,6 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows."""
-    return spark.read.schema(schema).parquet().limit(0)
-
-
 def days_in(rows: DataFrame, day_col: str) -> set[date | None]:
     """The distinct days of the rows, None included. The calendar bounds their number."""
     return {day for (day,) in rows.select(day_col).distinct().collect()}

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfold.functions.numbers import sum_if
 from tillfold.functions.xml import xml_attribute_counts, xml_records
 from tillfold.operators.joins import join_on
 from tillfold.operators.partitioning import spread
@@ -55,7 +56,7 @@ def attribute_census(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
     return counts.groupBy("feed", "element", "attribute").agg(
         F.sum("occurrences").alias("occurrences"),
-        F.sum(F.when(F.col("is_empty"), F.col("occurrences")).otherwise(0)).alias("empty_values"),
+        sum_if("is_empty", "occurrences").alias("empty_values"),
         F.count_distinct("file_id").alias("files"),
         F.min("received_at").alias("first_received"),
     )

@@ -10,7 +10,7 @@ from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.sinks.stored import days_in
 from tillfold.streaming.deliveries import MAX_DELAY_HOURS, loaded_on_time, with_watermark
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 _HOLDER = ("card_number", "shop")
 _RECEIPT = ("till", "shift", "receipt_no")
@@ -53,6 +53,7 @@ def start_card_bursts(
     )
     uses = discounts.where(usable).select(*_HOLDER, "sale_time", *_RECEIPT, day_of("sale_time").alias("sale_day"))
 
+    @computed_once
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored_uses = BatchTable(spark, f"{folder}/uses", _USES, day_col="sale_day")

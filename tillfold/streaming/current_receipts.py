@@ -8,6 +8,7 @@ from tillfold.domain import RECEIPT_KEY
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import first_per_group
+from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.stored import StoredTable, days_in
 from tillfold.streaming.deliveries import without_heartbeats
 from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
@@ -36,16 +37,14 @@ def start_current_receipts(lines: DataFrame, folder: str, trigger: Trigger = AVA
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = _current(spark, folder)
+        rejected = BatchTable(spark, f"{folder}/rejected", batch.schema)
         identified = all_present(*RECEIPT_KEY, "line_no")
-        BatchTable(spark, f"{folder}/rejected", batch.schema).add(batch.where(~identified), batch_id)
         arrived = batch.where(identified).select(*table.schema.names)
-        receipts = arrived.select(*RECEIPT_KEY).distinct()
-
-        def merge(stored: DataFrame) -> DataFrame:
-            contested = join_on(stored, receipts, RECEIPT_KEY, "left_semi")
-            return join_on(stored, receipts, RECEIPT_KEY, "left_anti").union(current_lines(contested.union(arrived)))
-
-        table.rewrite(merge, days_in(arrived, "oper_day"))
+        steps = {
+            "merge": lambda: table.rewrite(lambda stored: _merged(stored, arrived), days_in(arrived, "oper_day")),
+            "reject": lambda: rejected.add(batch.where(~identified), batch_id),
+        }
+        side_by_side(spark, steps)
 
     return start_batches(without_heartbeats(lines), folder, store, trigger)
 
@@ -55,5 +54,11 @@ def read_current_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder).read()
 
 
+def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    receipts = arrived.select(*RECEIPT_KEY).distinct()
+    contested = join_on(stored, receipts, RECEIPT_KEY, "left_semi")
+    return join_on(stored, receipts, RECEIPT_KEY, "left_anti").union(current_lines(contested.union(arrived)))
+
+
 def _current(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/current", _CURRENT_LINES, day_col="oper_day")

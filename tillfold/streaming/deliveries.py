@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import as_instant
+from tillfold.sources.literals import literal_table
 
 # How long after a sale its rows may be loaded and still count as on time.
 MAX_DELAY_HOURS = 72
@@ -17,17 +18,19 @@ MAX_DELAY_HOURS = 72
 LOAD_ORDER_TOLERANCE_HOURS = 1
 
 
-def watch_deliveries(spark: SparkSession, path: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the rows and heartbeats that arrive under a folder, given the rows' schema as DDL."""
-    reader = spark.readStream.schema(f"{schema}, heartbeat boolean")
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(path)
+def watch_deliveries(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream of the rows and heartbeats that arrive under a folder, given the rows' schema as DDL.
+
+    A batch takes all files that have arrived. Taking only some could let a delivery's later rows move the
+    watermark past its earlier ones.
+    """
+    return spark.readStream.schema(f"{schema}, heartbeat boolean").parquet(path, recursiveFileLookup=True)
 
 
 def send_heartbeat(spark: SparkSession, path: str, loaded_through: datetime) -> None:
     """Tell the streams that watch a folder that everything loaded up to this wall time has been delivered."""
-    loaded_at = F.lit(loaded_through.isoformat()).cast("timestamp_ntz")
-    beat = spark.range(0, 1, numPartitions=1).select(loaded_at.alias("loaded_at"), F.lit(True).alias("heartbeat"))
-    beat.write.parquet(path, mode="append")
+    beat = literal_table(spark, "loaded_at timestamp_ntz", [loaded_through.isoformat()])
+    beat.withColumn("heartbeat", F.lit(True)).write.parquet(path, mode="append")
 
 
 def _is_heartbeat(stream: DataFrame) -> Column:

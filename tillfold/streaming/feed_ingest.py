@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfold.sinks.stored import empty_table
 from tillfold.sources import schemas
 from tillfold.sources.feeds import read_receipt_lines
 from tillfold.sources.layouts import RECEIPTS, FeedLayout
+from tillfold.sources.literals import empty_table
 from tillfold.streaming.deliveries import without_heartbeats
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 
 def start_feed_ingest(
@@ -25,6 +25,7 @@ def start_feed_ingest(
     digested = without_heartbeats(files).withColumn("digest", F.unhex(F.sha2("xml_text", 256)))
     reading = read_receipt_lines(digested.dropDuplicates(["file_name", "digest"]), layout)
 
+    @computed_once
     def store(outcomes: DataFrame, batch_id: int) -> None:
         batch = replace(reading, outcomes=outcomes)
         for name, rows in (("lines", batch.accepted), ("damaged_purchases", batch.rejected)):

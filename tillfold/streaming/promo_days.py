@@ -15,7 +15,7 @@ from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.report.enrichment import attach_promo_names, exclude_rounding, promoted_only
 from tillfold.sinks.stored import StoredTable, days_in
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 _GROUP = ("sale_day", "shop", "promo_name")
 _RECEIPT = ("till", "shift", "receipt_no")
@@ -31,6 +31,7 @@ def start_promo_day_discounts(
         *_GROUP, *_RECEIPT, F.col("discount_amount").alias("discount"), F.col("promo_qty").alias("qty")
     )
 
+    @computed_once
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sums = [money_total("discount").alias("discount"), quantity_total("qty").alias("qty")]

@@ -10,12 +10,14 @@ from tillfold.analytics.promotions import is_promotion
 from tillfold.domain import MONEY_TOTAL
 from tillfold.functions.numbers import money_total, or_zero
 from tillfold.operators.joins import join_on
+from tillfold.operators.ranking import first_per_group
+from tillfold.sinks.stored import StoredTable
 from tillfold.streaming.deliveries import with_watermark
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 SPEND_LEVELS = (1_000, 10_000, 100_000)
 _ALERTS = "promo_code string, spend_level bigint, reached_at timestamp_ntz, spend decimal(28,2)"
-_BALANCES = "promo_code string, spend decimal(28,2), peak decimal(28,2)"
+_BALANCES = "promo_code string, spend decimal(28,2), peak decimal(28,2), batch_id bigint"
 
 
 def start_spend_alerts(
@@ -33,29 +35,24 @@ def start_spend_alerts(
         .agg(money_total("discount_amount").alias("amount"))
     )
 
+    @computed_once
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        balances = BatchTable(spark, f"{folder}/balances", _BALANCES)
-        opening = (
-            balances.read()
-            .where(F.col("batch_id") < batch_id)
-            .groupBy("promo_code")
-            .agg(F.max_by("spend", "batch_id").alias("opening"), F.max("peak").alias("earlier_peak"))
-        )
-        so_far = Window.partitionBy("promo_code").orderBy("loaded_at")
-        spend = (or_zero("opening") + F.sum("amount").over(so_far)).cast(MONEY_TOTAL)
-        steps = join_on(batch, opening, ["promo_code"], "left").withColumn("spend", spend)
-        alerts = (
-            steps.withColumn("spend_level", F.explode(F.lit(list(levels)).cast("array<bigint>")))
-            .where("spend >= spend_level AND (earlier_peak IS NULL OR earlier_peak < spend_level)")
-            .groupBy("promo_code", "spend_level")
-            .agg(F.min("loaded_at").alias("reached_at"), F.min_by("spend", "loaded_at").alias("spend"))
-        )
-        closing = steps.groupBy("promo_code").agg(
-            F.max_by("spend", "loaded_at").alias("spend"), F.max("spend").alias("peak")
-        )
-        _alerts(spark, folder).add(alerts, batch_id)
-        balances.add(closing, batch_id)
+
+        def settle(balances: DataFrame) -> DataFrame:
+            earlier = balances.where(F.col("batch_id") < batch_id)
+            opening = first_per_group(earlier, ["promo_code"], [F.desc("batch_id")])
+            steps = _running_spend(batch, opening)
+            _alerts(spark, folder).add(_first_crossings(steps, levels), batch_id)
+            closing = steps.groupBy("promo_code").agg(
+                F.max_by("spend", "loaded_at").alias("spend"),
+                F.max(F.greatest("spend", "peak")).alias("peak"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+            )
+            # The opening balances are kept for one more batch, in case this one is run again.
+            return opening.unionByName(closing)
+
+        StoredTable(spark, f"{folder}/balances", _BALANCES).rewrite(settle)
 
     return start_batches(loads, folder, store, trigger)
 
@@ -65,5 +62,21 @@ def read_spend_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return _alerts(spark, folder).read().drop("batch_id")
 
 
+def _running_spend(loads: DataFrame, opening: DataFrame) -> DataFrame:
+    """Each code's `spend` after each of its loads, beside the `peak` of its earlier batches."""
+    so_far = F.sum("amount").over(Window.partitionBy("promo_code").orderBy("loaded_at"))
+    spend = (or_zero("spend") + so_far).cast(MONEY_TOTAL)
+    return join_on(loads, opening, ["promo_code"], "left").withColumn("spend", spend)
+
+
+def _first_crossings(steps: DataFrame, levels: Sequence[int]) -> DataFrame:
+    return (
+        steps.withColumn("spend_level", F.explode(F.lit(list(levels)).cast("array<bigint>")))
+        .where("spend >= spend_level AND (peak IS NULL OR peak < spend_level)")
+        .groupBy("promo_code", "spend_level")
+        .agg(F.min("loaded_at").alias("reached_at"), F.min_by("spend", "loaded_at").alias("spend"))
+    )
+
+
 def _alerts(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/alerts", _ALERTS)

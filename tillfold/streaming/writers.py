@@ -16,6 +16,8 @@ from tillfold.sinks.stored import StoredTable
 Trigger = Mapping[str, bool | str]
 AVAILABLE_NOW: Trigger = MappingProxyType({"availableNow": True})
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 class BatchTable(StoredTable):
     """A table to which each micro-batch adds its own folder, so a repeated batch replaces its first try."""
@@ -40,15 +42,17 @@ def start_appending(stream: DataFrame, folder: str, trigger: Trigger) -> Streami
 
 
 def start_batches(
-    stream: DataFrame,
-    folder: str,
-    store: Callable[[DataFrame, int], None],
-    trigger: Trigger,
-    output_mode: str = "append",
+    stream: DataFrame, folder: str, store: BatchWriter, trigger: Trigger, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Pass each batch that has rows to `store`, which may read it often and must bear being called again."""
+    """Pass each batch and its id to `store`, which must bear being called again with the same batch."""
+    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.outputMode(output_mode).foreachBatch(store).start()
+
 
-    def computed_once(batch: DataFrame, batch_id: int) -> None:
+def computed_once(store: BatchWriter) -> BatchWriter:
+    """For a writer that reads a costly batch several times: cache the batch, and skip it if it is empty."""
+
+    def cached_store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if batch.count():
@@ -56,5 +60,4 @@ def start_batches(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.outputMode(output_mode).foreachBatch(computed_once).start()
+    return cached_store
