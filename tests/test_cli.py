@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import values
+from tests.support import discounts, values
 from tillfold.cli import main
+from tillfold.streaming.spend_alerts import read_spend_alerts
 
 RECEIPTS = """<purchases><purchase operDay="2025-04-29+03:00" shop="1" cash="1" shift="1" number="1"
     amount="230.00" fiscalDocNum="F1"><positions>
@@ -37,6 +38,15 @@ def test_following_a_folder_loads_only_new_files(spark, run, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out/lines/rows"), "receipt_no") == [(1,), (1,), (2,), (2,)]
 
 
+def test_a_heartbeat_releases_what_a_followed_job_holds_back(spark, run, tmp_path):
+    discounts({"promo_code": "A", "discount_amount": 1000}).write.parquet(f"{tmp_path}/in/discounts")
+    run("follow --job spend-alerts --inbox IN/")
+    assert read_spend_alerts(spark, f"{tmp_path}/out").isEmpty()
+    main(["heartbeat", "--inbox", f"{tmp_path}/in", "--loaded-through", "2025-03-05T00:00"])
+    run("follow --job spend-alerts --inbox IN/")
+    assert values(read_spend_alerts(spark, f"{tmp_path}/out"), "spend_level") == [(1000,)]
+
+
 def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
     run(f"query --name project_overview --data {awkward_dir}")
     assert spark.read.parquet(f"{tmp_path}/out/project_overview").count() == 3

@@ -83,9 +83,8 @@ def receipt_number_gaps(lines: DataFrame, block_bits: int = 16) -> DataFrame:
         .groupBy(*_SHIFT_KEY, F.shiftright("receipt_no", block_bits).alias("block"))
         .agg(F.sort_array(F.collect_set("receipt_no")).alias("numbers"))
     )
-    within_blocks = numbers.select("*", F.posexplode("numbers").alias("place", "after")).select(
-        *_SHIFT_KEY, F.get("numbers", F.col("place") - 1).alias("before"), "after"
-    )
+    successive = F.arrays_zip("numbers", F.slice("numbers", 2, F.size("numbers")))
+    within_blocks = numbers.select(*_SHIFT_KEY, F.inline(successive).alias("before", "after"))
     ends = numbers.select(*_SHIFT_KEY, F.array_min("numbers").alias("after"), F.array_max("numbers").alias("last"))
     before = F.lag("last").over(Window.partitionBy(*_SHIFT_KEY).orderBy("after"))
     neighbours = within_blocks.union(ends.select(*_SHIFT_KEY, before.alias("before"), "after"))

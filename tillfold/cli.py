@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,29 @@ from tillfold.report.queries import metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.session import build_session
 from tillfold.sinks import outputs
+from tillfold.sources import schemas
 from tillfold.sources.exports import read_promo_dictionary, read_promo_journal
 from tillfold.sources.files import read_feed_files, watch_feed_files
 from tillfold.sources.tables import Tables
+from tillfold.streaming.card_bursts import start_card_bursts
+from tillfold.streaming.current_receipts import start_current_receipts
+from tillfold.streaming.deliveries import send_heartbeat, watch_deliveries
+from tillfold.streaming.discount_match import start_discount_match
 from tillfold.streaming.feed_ingest import start_feed_ingest
-from tillfold.streaming.writers import AVAILABLE_NOW
+from tillfold.streaming.hourly_sales import start_hourly_sales
+from tillfold.streaming.promo_days import start_promo_day_discounts
+from tillfold.streaming.spend_alerts import start_spend_alerts
+from tillfold.streaming.writers import AVAILABLE_NOW, Trigger, wait_for
+
+# Each streaming job, with the inputs that it takes before its folder.
+_STREAM_JOBS = {
+    "discount-match": (start_discount_match, "lines", "discounts"),
+    "promo-days": (start_promo_day_discounts, "discounts", "dictionary"),
+    "hourly-sales": (start_hourly_sales, "lines"),
+    "current-receipts": (start_current_receipts, "lines"),
+    "card-bursts": (start_card_bursts, "discounts"),
+    "spend-alerts": (start_spend_alerts, "discounts"),
+}
 
 # A command's options are its function's parameters; those without a default are required.
 _OPTIONS = {
@@ -31,14 +49,18 @@ _OPTIONS = {
     "discounts": {"help": "discount XML files: a folder or glob, or a .parquet table of deliveries"},
     "dictionary": {"help": "promotion dictionary: CSV files or a .parquet table"},
     "export": {"help": "journal export: CSV files or a .parquet table"},
+    "job": {"help": "the streaming job", "choices": _STREAM_JOBS},
+    "inbox": {"help": "folder in whose `lines` and `discounts` Parquet files arrive"},
     "output": {"help": "folder to write into"},
     "run_date": {"help": "yyyy-mm-dd; names the run's outputs", "type": date.fromisoformat},
     "as_of": {"help": "yyyy-mm-dd; the day that countdowns start from", "type": date.fromisoformat},
     "before": {"help": "yyyy-mm-dd; stop short of this day", "type": date.fromisoformat},
+    "loaded_through": {"help": "yyyy-mm-ddThh:mm; all earlier loads have arrived", "type": datetime.fromisoformat},
     "exclude": {"help": "promotions to remove before any total (default: cash rounding)", "nargs": "*"},
     "unranked": {"help": "promotions to leave out of the rankings (default: the ticket)", "nargs": "*"},
     "corrected": {"help": "count each line once, and receipts by their full key", "action": "store_true"},
     "only_promoted": {"help": "leave unpromoted rows out of the detail", "action": "store_true"},
+    "csv": {"help": "write CSV for spreadsheets instead of Parquet", "action": "store_true"},
     "strict": {"help": "fail if any file is refused", "action": "store_true"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
 }
@@ -54,11 +76,16 @@ def _rules(rules: ReportRules, exclude: list | None, unranked: list | None, corr
     return rules.corrected() if corrected else rules
 
 
-def query(spark, name, data, output=None):
+def _trigger(every: str | None) -> Trigger:
+    return {"processingTime": every} if every else AVAILABLE_NOW
+
+
+def query(spark, name, data, output=None, csv=False):
     """Run a query; show its first rows, or write it to <output>/<name>."""
     result = all_queries()[name](spark, data)
     if output:
-        outputs.save(result, f"{output}/{name}")
+        save = outputs.save_csv if csv else outputs.save
+        save(result, f"{output}/{name}")
     else:
         result.show()
 
@@ -92,8 +119,26 @@ def ingest_discounts(spark, discounts, output, strict=False):
 
 def follow_receipts(spark, receipts, output, every=None):
     """Load the receipt files that have arrived since the last time, each exactly once."""
-    trigger = {"processingTime": every} if every else AVAILABLE_NOW
-    start_feed_ingest(watch_feed_files(spark, receipts), output, trigger=trigger).awaitTermination()
+    wait_for(start_feed_ingest(watch_feed_files(spark, receipts), output, trigger=_trigger(every)))
+
+
+def follow(spark, job, inbox, output, dictionary=None, every=None):
+    """Run a streaming job on the lines and discounts that have arrived since the last time."""
+    start, *needed = _STREAM_JOBS[job]
+    if "dictionary" in needed and not dictionary:
+        raise SystemExit(f"{job} needs --dictionary")
+    inputs = {
+        "lines": lambda: watch_deliveries(spark, f"{inbox}/lines", schemas.RECEIPT_LINES),
+        "discounts": lambda: watch_deliveries(spark, f"{inbox}/discounts", schemas.LINE_DISCOUNTS),
+        "dictionary": lambda: _read(spark, dictionary, read_promo_dictionary),
+    }
+    wait_for(start(*[inputs[name]() for name in needed], output, trigger=_trigger(every)))
+
+
+def heartbeat(spark, inbox, loaded_through):
+    """Tell the streaming jobs how far loading has got, so that they release what they are holding back."""
+    for stream in ("lines", "discounts"):
+        send_heartbeat(spark, f"{inbox}/{stream}", loaded_through)
 
 
 def merge_receipts(spark, receipts, output, data=None):
@@ -148,6 +193,8 @@ _COMMANDS = (
     ingest_receipts,
     ingest_discounts,
     follow_receipts,
+    follow,
+    heartbeat,
     merge_receipts,
     profile_journal,
     publish_calendar,

@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillfold.functions import ColumnOrName, as_column
 
+# Parsed XML takes many times the memory of its text, so only this many texts are held that way at a time.
+_TEXTS_AT_ONCE = 32
+
 
 def xml_as_text(content: ColumnOrName) -> Column:
     """A file's bytes as text, by its byte order mark or XML declaration, and as UTF-8 if it has neither.
@@ -41,7 +44,11 @@ def xml_as_text(content: ColumnOrName) -> Column:
 
 
 def xml_records(
-    xml: ColumnOrName, tag: str, attributes: Sequence[str], child_path: str, child_attributes: Sequence[str]
+    xml: ColumnOrName,
+    tag: str,
+    attributes: Sequence[str] = (),
+    child_path: str = "*",
+    child_attributes: Sequence[str] = (),
 ) -> Column:
     """Read a document as `struct<error, records: array<struct<own, children>>>`.
 
@@ -67,7 +74,8 @@ def xml_records(
 
     @F.arrow_udf(from_arrow_type(document))
     def read_xml(texts: pa.Array) -> pa.Array:
-        return pa.array([read(text) for text in texts.to_pylist()], document)
+        chunks = (texts.slice(start, _TEXTS_AT_ONCE).to_pylist() for start in range(0, len(texts), _TEXTS_AT_ONCE))
+        return pa.chunked_array([pa.array(map(read, chunk), document) for chunk in chunks], document).combine_chunks()
 
     # Marked so that the optimizer does not copy the call into a filter and parse every text twice.
     return read_xml.asNondeterministic()(as_column(xml).cast("binary"))

@@ -11,7 +11,7 @@ from tillfold.functions.dates import run_stamp
 from tillfold.jobs.ingest import report_refused_files
 from tillfold.report import rankings, summaries
 from tillfold.report.detail import DETAIL_BY_CODE, detail_report
-from tillfold.report.enrichment import attach_discounts, enrich, exclude_rounding, promoted_only
+from tillfold.report.enrichment import attach_discounts, enrich, exclude_rounding, promoted_only, use_promo_names
 from tillfold.report.metrics import metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.sinks.outputs import side_by_side, write_by_shop, write_table
@@ -46,8 +46,8 @@ def report_by_name(
     """
     run_folder = f"{folder}/{run_stamp(run_date)}"
     lines, discounts = _parse_feeds(receipt_files, discount_files)
-    enriched = enrich(lines.accepted, discounts.accepted, dictionary, rules).drop("promo_code")
-    enriched = materialize(enriched, "enriched")
+    enriched = enrich(lines.accepted, discounts.accepted, dictionary, rules)
+    enriched = materialize(use_promo_names(enriched), "enriched")
     steps = {
         "by_shop": lambda: write_by_shop(metric_lines(enriched, rules), run_folder),
         **_digest_steps(_DIGESTS_BY_NAME, enriched, rules, run_folder),

@@ -64,6 +64,11 @@ def attach_promo_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return join_on(rows, dictionary.select(*DICTIONARY_KEY, *DICTIONARY_NAMES), DICTIONARY_KEY, "left")
 
 
+def use_promo_names(rows: DataFrame) -> DataFrame:
+    """Let the name alone stand for a promotion, so that codes which share a name become one."""
+    return rows.drop("promo_code")
+
+
 def exclude_rounding(rows: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
     """Remove the rows of excluded promotions, even a line's only row. Unpromoted rows stay."""
     return rows.where(none_of(rules.promo_col, rules.excluded))

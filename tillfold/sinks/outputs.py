@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import run_stamp
+from tillfold.sources.exports import CSV_DIALECT
 
 T = TypeVar("T")
 
@@ -40,6 +41,12 @@ def write_table(rows: DataFrame, path: str, **layout) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Write UTF-8 CSV files with headers, which spreadsheets open and `sources.exports` reads back unchanged."""
+    options = {**CSV_DIALECT, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    rows.write.options(**options).csv(path, mode="overwrite")
+
+
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps as concurrent Spark jobs, so that small ones use the cores that others leave."""
     with ThreadPoolExecutor(len(steps)) as pool:

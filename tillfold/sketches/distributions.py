@@ -12,7 +12,7 @@ _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MERGE_GROUPS = 256
 
 
-def receipt_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def receipt_quantiles(lines: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Percentiles of receipt totals per shop, with and without a discount, to a rank error of 1/`accuracy`."""
     receipts = (
         lines.where(F.col("shop").isNotNull())

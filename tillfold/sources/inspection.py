@@ -30,7 +30,7 @@ def check_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
         "received_at",
         F.octet_length("xml_text").cast("long").alias("size_bytes"),
         F.sha2("xml_text", 256).alias("digest"),
-        xml_records("xml_text", PURCHASE_TAG, ["number"], PURCHASE_TAG, ["number"]).alias("xml"),
+        xml_records("xml_text", PURCHASE_TAG).alias("xml"),
     )
     status = F.when(F.col("size_bytes") == 0, "empty").when(F.col("xml.error").isNotNull(), "malformed")
     verdicts = {"status": status.otherwise("ok"), "purchases": F.array_size("xml.records").cast("long")}
