@@ -5,8 +5,9 @@ oversized basket, such as all the lines that lost their receipt number, is never
 It stays one row per item and is looked up for the combinations that other baskets suggest.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +19,6 @@ from tillfold.sinks.scratch import materialize
 BLOCK_SIZE = 512
 
 
-def _items_after(items: str, place: str) -> Column:
-    return F.slice(items, F.col(place) + 2, F.size(items))
-
-
-def _pairs_within(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.select("items", F.posexplode("items").alias("place", "item_a"))
-    return firsts.select("item_a", F.explode(_items_after("items", "place")).alias("item_b"))
-
-
 @dataclass(frozen=True)
 class Baskets:
     """Baskets prepared for finding what occurs in at least `min_support` of them. Make them with `of`.
@@ -113,34 +105,21 @@ class Baskets:
     def frequent_sets(self, max_size: int) -> DataFrame:
         """Each frequent set of 2 to `max_size` sorted `items` with the number of `baskets` that hold it.
 
-        Sets grow an item at a time, and only frequent ones grow further (Apriori).
+        Sets grow an item at a time within each basket, and only frequent ones grow further (Apriori).
         """
         pairs = materialize(self.frequent_pairs(), "frequent-pairs")
         levels = [pairs.select(F.array("item_a", "item_b").alias("items"), "baskets")]
-        singles = self.small.select("items", F.posexplode("items").alias("place", "item"))
-        singles = singles.select(F.array("item").alias("items"), _items_after("items", "place").alias("rest"))
-        growers = [(self._grow_in_place, singles)]
-        if self.large is not None:
-            partners = self._commoner_partners(pairs)
-            singles = self.large.select("basket", "item", F.array("item").alias("items"))
-            growers.append((lambda sets: self._grow_by_lookup(sets, partners), singles))
-
-        growers = [(grow, grow(singles)) for grow, singles in growers]
+        partners = None if self.large is None else self._commoner_partners(pairs)
         for _ in range(3, max_size + 1):
-            frequent = levels[-1].select("items")
-            growers = [(grow, grow(sets.join(frequent, "items", "left_semi"))) for grow, sets in growers]
-            occurrences = reduce(DataFrame.union, [sets.select("items") for _, sets in growers])
-            counts = occurrences.groupBy("items").agg(F.count("*").alias("baskets"))
+            candidates = _grown_through(levels, _singles_in_place(self.small), _grow_in_place)
+            if self.large is not None:
+                singles = self.large.select("basket", "item", F.array("item").alias("items"))
+                grow = partial(_grow_by_lookup, partners=partners, contents=self.large)
+                candidates = candidates.union(_grown_through(levels, singles, grow))
+            counts = candidates.groupBy("items").agg(F.count("*").alias("baskets"))
             levels.append(materialize(counts.where(F.col("baskets") >= self.min_support), "frequent-sets"))
         return reduce(DataFrame.union, levels)
 
-    @staticmethod
-    def _grow_in_place(sets: DataFrame) -> DataFrame:
-        """Extend each set by each item of the `rest` of its basket."""
-        return sets.select("*", F.posexplode("rest").alias("place", "item")).select(
-            F.concat("items", F.array("item")).alias("items"), _items_after("rest", "place").alias("rest")
-        )
-
     def _commoner_partners(self, pairs: DataFrame) -> DataFrame:
         """Frequent pairs pointing from the rarer `item` to its `partner`, so that staples have few partners."""
         supports = self.item_supports()
@@ -150,11 +129,42 @@ class Baskets:
         ordered = F.when(a_is_rarer, F.array("item_a", "item_b")).otherwise(F.array("item_b", "item_a"))
         return materialize(pairs.select(ordered[0].alias("item"), ordered[1].alias("partner")), "partners")
 
-    def _grow_by_lookup(self, sets: DataFrame, partners: DataFrame) -> DataFrame:
-        """Extend each set by those partners of its newest `item` that its `basket` holds too."""
-        proposed = join_on(sets, partners, ["item"]).select(
-            "basket",
-            F.col("partner").alias("item"),
-            F.sort_array(F.concat("items", F.array("partner"))).alias("items"),
-        )
-        return join_on(proposed, self.large, ["item", "basket"], "left_semi")
+
+def _items_after(items: str, place: str) -> Column:
+    return F.slice(items, F.col(place) + 2, F.size(items))
+
+
+def _pairs_within(blocks: DataFrame) -> DataFrame:
+    firsts = blocks.select("items", F.posexplode("items").alias("place", "item_a"))
+    return firsts.select("item_a", F.explode(_items_after("items", "place")).alias("item_b"))
+
+
+def _grown_through(levels: list[DataFrame], singles: DataFrame, grow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per basket and set that is one item larger than the last level and was frequent at every level."""
+    sets = grow(singles)
+    for frequent in levels:
+        sets = grow(sets.join(frequent, "items", "left_semi"))
+    return sets.select("items")
+
+
+def _singles_in_place(baskets: DataFrame) -> DataFrame:
+    """Each item as a set of one, with the `rest` of its basket after it."""
+    items = baskets.select("items", F.posexplode("items").alias("place", "item"))
+    return items.select(F.array("item").alias("items"), _items_after("items", "place").alias("rest"))
+
+
+def _grow_in_place(sets: DataFrame) -> DataFrame:
+    """Extend each set by each item of the `rest` of its basket."""
+    return sets.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.concat("items", F.array("item")).alias("items"), _items_after("rest", "place").alias("rest")
+    )
+
+
+def _grow_by_lookup(sets: DataFrame, partners: DataFrame, contents: DataFrame) -> DataFrame:
+    """Extend each set by those partners of its newest `item` that are in the contents of its `basket` too."""
+    proposed = join_on(sets, partners, ["item"]).select(
+        "basket",
+        F.col("partner").alias("item"),
+        F.sort_array(F.concat("items", F.array("partner"))).alias("items"),
+    )
+    return join_on(proposed, contents, ["item", "basket"], "left_semi")
