@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_feeds as plain
 from tests.support import feed, values
@@ -95,6 +96,13 @@ def test_a_very_long_purchase_is_read_whole():
     assert read_receipt_lines(feed(text)).accepted.count() == 30_000
 
 
+def test_a_large_file_is_parsed_by_many_tasks(monkeypatch):
+    monkeypatch.setattr("tillfold.sources.feeds.LARGE_FILE_BYTES", 1000)
+    lines = read_receipt_lines(feed(purchase(1) * 4, purchase(2) * 100)).accepted
+    tasks = lines.select("file_id", F.spark_partition_id().alias("task")).groupBy("file_id")
+    assert values(tasks.agg(F.count("*"), F.count_distinct("task") > 1)) == [(1, 4, False), (2, 100, True)]
+
+
 def test_layouts_can_be_extended():
     layout = RECEIPTS.extended(Attribute("lot", "lot.mark", carrier=Carrier.EITHER))
     files = feed(purchase(1, 'lot.mark="a"') + purchase(2, 'lot.mark="a"', 'lot.mark=""') + purchase(3))

@@ -25,7 +25,8 @@ WITH described AS (
                 ELSE lower(column_type) END AS data_type
     FROM (DESCRIBE promo_journal)
 ), filled AS (
-    UNPIVOT (SELECT count(if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR = 'nan', NULL, COLUMNS(*)))
+    UNPIVOT (SELECT count(if(typeof(COLUMNS(*)) = 'DOUBLE' AND isnan(try_cast(COLUMNS(*) AS DOUBLE)),
+                             NULL, COLUMNS(*)))
              FROM promo_journal)
     ON COLUMNS(*) INTO NAME column_name VALUE non_null
 )

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether the rows come from fewer files than there are cores."""
+    return not rows.isStreaming and 0 < len(rows.inputFiles()) < _cores(rows)
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Share the rows equally among all cores."""
+    return rows.repartition(_cores(rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if they come from fewer files than there are cores.
-
-    A table of many files is already read in parallel and is not shuffled; nor is a stream.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Deal out a table of few files. One of many files is already read in parallel and is not shuffled."""
+    return deal_out(rows) if has_few_files(rows) else rows

@@ -1,25 +1,32 @@
-"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
+"""A Spark session with the settings that suit these jobs. They affect speed, not results."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins carry no hints: adaptive execution broadcasts what it measures as small and splits hot keys.
+    # Recording where each column expression was written slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+RECOMMENDED_SETTINGS = {
+    # Joins of large tables carry no hints: adaptive execution broadcasts what it measures as small, hashes
+    # what it measures to fit in memory, and splits hot keys even where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash joins instead of sorts wherever every partition of the lookup side is measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A hot card's rows are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "tillfold", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Get or create a session. `settings` and the cluster's own configuration override the recommended ones."""
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

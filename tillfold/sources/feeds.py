@@ -9,11 +9,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.operators.partitioning import spread
+from tillfold.operators.partitioning import deal_out, has_few_files, spread
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.layouts import DISCOUNTS, RECEIPT_HEADERS, RECEIPTS, FeedLayout
 
 _DELIVERY = ("file_id", "file_name", "received_at")
+LARGE_FILE_BYTES = 8 * 2**20
 
 # Comments and CDATA sections, inside which no tag counts.
 HIDDEN_TEXT = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>)"
@@ -69,7 +70,7 @@ def cut_purchases(files: DataFrame) -> DataFrame:
 
 def read_receipt_lines(files: DataFrame, layout: FeedLayout = RECEIPTS) -> FeedReading:
     """One row per position, carrying its purchase's header. A damaged purchase is rejected by itself."""
-    purchases = spread(cut_purchases(files)).withColumn("xml", layout.read("fragment"))
+    purchases = _shared_out_purchases(files).withColumn("xml", layout.read("fragment"))
     purchase = F.get("xml.records", 0)
     positions = purchases.select(
         *_DELIVERY,
@@ -99,6 +100,16 @@ def read_discounts(files: DataFrame, layout: FeedLayout = DISCOUNTS) -> FeedRead
     return FeedReading(_flatten(discounts, layout), tuple(layout.columns), _DELIVERY)
 
 
+def _shared_out_purchases(files: DataFrame) -> DataFrame:
+    """The files' purchases, with those of large files dealt out to all cores and the others left in place."""
+    if files.isStreaming or has_few_files(files):
+        return deal_out(cut_purchases(files))
+    # Files read from storage know their size, which lets each of the two scans skip the other's files unread.
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("xml_text")
+    is_large = size > LARGE_FILE_BYTES
+    return cut_purchases(files.where(~is_large)).union(deal_out(cut_purchases(files.where(is_large))))
+
+
 def _whole_file_purchases(files: DataFrame, layout: FeedLayout) -> DataFrame:
     """A row with `own` and `children` per purchase; a file without any, or with a `reason`, gives one row."""
     documents = spread(files).withColumn("xml", layout.read("xml_text"))

@@ -14,6 +14,7 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         xml_as_text("content").alias("xml_text"),
+        F.col("length").alias("size_bytes"),
     )
 
 
