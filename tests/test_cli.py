@@ -52,6 +52,28 @@ def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/project_overview").count() == 3
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("report-by-code --receipts {0}/receipt_feed.parquet --discounts IN/discounts_1.xml --corrected", "detail"),
+        ("ingest-receipts --receipts IN/receipts_*.xml", "lines"),
+        ("ingest-discounts --discounts IN/discounts_*.xml --strict", "discounts"),
+        ("merge-receipts --receipts IN/receipts_*.xml", "lines/rows"),
+        ("profile-journal --export {0}/promo_journal.parquet", "profile"),
+        ("publish-calendar --export {0}/promo_journal.parquet --as-of 2025-04-29", "project_outline"),
+        ("publish-shops --data {0}", "by_shop"),
+        ("snapshot --data {0} --run-date 2025-04-29", "29_04_2025"),
+        ("backfill --data {0} --before 2025-03-02", "summaries/rows"),
+        ("refresh-totals --data {0}", "item_day_totals/rows"),
+        ("refresh-dictionary --data {0}", "dictionary/rows"),
+        ("query --name approx_promo_reach --data {0}", "reach_sketches"),
+    ],
+)
+def test_a_job_writes_its_table(spark, run, awkward_dir, tmp_path, command, table):
+    run(command.format(awkward_dir))
+    assert not spark.read.parquet(f"{tmp_path}/out/{table}").isEmpty()
+
+
 def test_queries_are_listed_and_unknown_ones_refused(capsys):
     main(["list"])
     assert "promo_summary: How much each promotion sold" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -21,12 +22,29 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected test's query. Tiny queries leave cores idle, so several run at once."""
+
+    def run(name, data_dir):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
+        for name, tables in ((case["name"], case.get("tables", "empty")) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_table(all_queries()[name](spark, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir))
+def test_query_agrees_with_its_sql(request, results, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(f"{tables}_dir"))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    rows = all_queries()[name](spark, empty_dir).collect()
-    assert len(rows) == (97 if name == "journal_profile" else 0)
+def test_query_copes_with_empty_tables(results, name):
+    assert results[name, "empty"].result().num_rows == (97 if name == "journal_profile" else 0)

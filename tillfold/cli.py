@@ -81,8 +81,10 @@ def _trigger(every: str | None) -> Trigger:
 
 
 def query(spark, name, data, output=None, csv=False):
-    """Run a query; show its first rows, or write it to <output>/<name>."""
-    result = all_queries()[name](spark, data)
+    """Run a query; show its first rows, or write it to <output>/<name>, beside any tables that it saves."""
+    run = all_queries()[name]
+    saves_tables = "folder" in inspect.signature(run).parameters
+    result = run(spark, data, folder=output) if saves_tables else run(spark, data)
     if output:
         save = outputs.save_csv if csv else outputs.save
         save(result, f"{output}/{name}")
@@ -231,4 +233,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query {options['name']!r}; see `tillfold list`")
     else:
         logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+        logging.getLogger("tillfold").setLevel(logging.INFO)
         command(SparkSession.getActiveSession() or build_session(), **options)

@@ -1,24 +1,28 @@
 """The batch jobs run over a data folder.
 
 Each writes to `folder`, or else to a scratch folder that lasts as long as the application, and returns what
-it reads back from there.
+it reads back from there. Jobs that build on their own earlier runs are taken through the history in stages.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.domain import RECEIPT_KEY
+from tillfold.functions.dates import day_of
 from tillfold.functions.numbers import money_total
 from tillfold.jobs import history, ingest, journal, reports
+from tillfold.jobs.backfill import backfill_daily_summaries
+from tillfold.jobs.late_data import refresh_item_totals
 from tillfold.jobs.promo_export import export_promotions
 from tillfold.plans.profiling import JOURNAL_ORDER
 from tillfold.plans.queries import REPORT_DATE
 from tillfold.report.queries import enriched_lines, metric_lines
 from tillfold.report.summaries import shop_summary
-from tillfold.sinks.outputs import write_by_shop
-from tillfold.sinks.scratch import scratch_folder
+from tillfold.sinks.outputs import publish_shops, read_snapshots, write_by_shop, write_snapshot
+from tillfold.sinks.scratch import materialize, scratch_folder
 from tillfold.sources.feeds import read_receipt_lines
 from tillfold.sources.layouts import RECEIPT_HEADERS
 from tillfold.sources.tables import Tables
@@ -118,3 +122,64 @@ def dictionary_refresh_from_journal(spark: SparkSession, data_dir: str, folder:
     tables = Tables(spark, data_dir)
     folder = folder or scratch_folder(spark, "dictionary")
     return journal.refresh_dictionary(tables.dictionary, tables.journal, folder)
+
+
+def publish_shop_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None, second_run_from: date = date(2025, 3, 24)
+) -> DataFrame:
+    """Publish the metric lines as an earlier and a later run; return which run each shop is left with."""
+    folder = folder or scratch_folder(spark, "publish")
+    run_no = F.when(F.col("oper_day") >= second_run_from, 2).otherwise(1)
+    runs = materialize(metric_lines(spark, data_dir).withColumn("run_no", run_no), "runs")
+    publish_shops(runs.where("run_no = 1"), folder)
+    target = publish_shops(runs.where("run_no = 2"), folder)
+    return target.groupBy("shop", "run_no").agg(
+        F.count("*").alias("row_count"),
+        money_total("line_amount").alias("sales"),
+        F.min("oper_day").alias("first_day"),
+        F.max("oper_day").alias("last_day"),
+    )
+
+
+def daily_report_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None, pause_before: date = date(2025, 3, 17)
+) -> DataFrame:
+    """Store every day's promotion summary in two attempts, the second resuming the first; return them all."""
+    tables = Tables(spark, data_dir)
+    inputs = (tables.lines, tables.discounts, tables.dictionary, folder or scratch_folder(spark, "backfill"))
+    backfill_daily_summaries(*inputs, before=pause_before)
+    return backfill_daily_summaries(*inputs)
+
+
+def dated_snapshot_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    run_dates: Sequence[date] = (date(2025, 3, 17), date(2025, 4, 14)),
+) -> DataFrame:
+    """Snapshot the lines loaded by each run date, then rerun the last with all; return their totals by day."""
+    lines = Tables(spark, data_dir).lines
+    folder = folder or scratch_folder(spark, "snapshots")
+    for run_date in run_dates:
+        write_snapshot(_loaded_before(lines, run_date), folder, run_date)
+    write_snapshot(lines, folder, run_dates[-1])
+    return (
+        read_snapshots(spark, folder)
+        .groupBy("run_stamp", "oper_day")
+        .agg(F.count("*").alias("row_count"), money_total("line_amount").alias("sales"))
+    )
+
+
+def late_data_totals_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first_run: date = date(2025, 4, 7)
+) -> DataFrame:
+    """Store the article totals as they stood on an earlier day, refresh them with the rest, and return them."""
+    tables = Tables(spark, data_dir)
+    folder = folder or scratch_folder(spark, "totals")
+    loaded_then = [_loaded_before(rows, first_run) for rows in (tables.lines, tables.discounts)]
+    refresh_item_totals(*loaded_then, tables.dictionary, folder)
+    return refresh_item_totals(tables.lines, tables.discounts, tables.dictionary, folder)
+
+
+def _loaded_before(rows: DataFrame, day: date) -> DataFrame:
+    return rows.where(day_of("loaded_at") < day)

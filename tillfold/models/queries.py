@@ -1,5 +1,6 @@
 """The models over a data folder. Predictions are made as of a past date, beside what then happened."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tillfold.sinks.outputs import write_table
 from tillfold.sinks.scratch import scratch_folder
 from tillfold.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 FORECAST_START = date(2025, 4, 7)
 CAMPAIGN_START = date(2025, 3, 31)
 
@@ -28,7 +31,8 @@ def promo_demand_forecast(
     tables = Tables(spark, data_dir)
     folder = folder or scratch_folder(spark, "forecast")
     week = write_table(forecast.forecast_demand(tables.lines, tables.journal, start), f"{folder}/forecast")
-    write_table(forecast.forecast_errors(week), f"{folder}/forecast_errors")
+    for method, rmse, mae in write_table(forecast.forecast_errors(week), f"{folder}/forecast_errors").collect():
+        log.info("Forecast by %s: RMSE %.3f, MAE %.3f", method, rmse, mae)
     return week.select("goods_code", "oper_day", "actual_units", "forecast_units")
 
 

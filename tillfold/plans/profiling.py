@@ -55,6 +55,10 @@ def head_sample(
     table: DataFrame, order: Sequence[str] = JOURNAL_ORDER, size: int = 5000, preview: int = 10
 ) -> DataFrame:
     """The first `size` rows in `order`, numbered from 0 in `sample_no`; `in_preview` marks the first few."""
+    # The leading column alone tells where the sample ends, so most wide rows need be neither read nor sorted.
+    leading = table.select(order[0]).dropna().orderBy(order[0]).limit(size)
+    if leading.count() == size:
+        table = table.where(F.col(order[0]) <= leading.agg(F.max(order[0])).scalar())
     head = top_k(table, ascending(*order), size)
     return head.select(
         (F.col("rank") - 1).alias("sample_no"), "*", (F.col("rank") <= preview).alias("in_preview")

@@ -61,7 +61,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without days."""
-        rows.select(*self.schema.names).write.parquet(self._rows.path, mode="append")
+        rows.select(*self.schema.names).write.parquet(self.path, mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a rerun adds no second copies."""
