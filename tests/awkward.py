@@ -26,8 +26,8 @@ _GOODS = [0, 1, 2, 3, 4, 5, 6, 70, 2**40]
 _JOURNALS = ["J1", "J2", "J3", "J4", "J5", "J6", "J7", "J8"]
 _CODES = [*_JOURNALS[:6], "j1", "J1 ", "", "ROUND", "TICKET", "MARKDOWN"]
 _NAMES = [
-    *("Tea", "tea ", "Tee", "Te", "Чай", "Чаи\N{COMBINING BREVE}", "Ча\N{NO-BREAK SPACE}й"),
-    *("\N{TEACUP WITHOUT HANDLE}", "\N{WINE GLASS}", "a/b=%c", 'x,"y"\\\r\nz', "", " "),
+    "Tea", "tea ", "Tee", "Te", "Чай", "Чаи\N{COMBINING BREVE}", "Ча\N{NO-BREAK SPACE}й",
+    "\N{TEACUP WITHOUT HANDLE}", "\N{WINE GLASS}", "a/b=%c", 'x,"y"\\\r\nz', "", " ",
 ]
 _AMOUNTS = ["-10.01", "0.00", "0.01", "9.99", "10.00", "33.33", "700.00"]
 

@@ -10,7 +10,6 @@ from xml.parsers.expat import ExpatError
 import pyarrow.parquet as pq
 
 _BOUNDARY = re.compile(r"<!--.*?-->|<!\[CDATA\[.*?]]>|(?P<start><purchase(?=[\s/>]))|(?P<end></purchase\s*>)", re.S)
-_SELF_CLOSED = re.compile(r"""<purchase(\s+[\w-]+=("[^"]*"|'[^']*'))*\s*/>""")
 
 
 def files(data_dir: str, feed: str) -> list[dict]:
@@ -25,17 +24,25 @@ def purchases(text: str) -> list[minidom.Element] | None:
         return None
 
 
+def _start_tag(text: str) -> str:
+    """The text up to its first bracket outside quotes, or up to a slash and what follows it."""
+    quote = None
+    for place, letter in enumerate(text[1:], 1):
+        if quote or letter in "'\"":
+            quote = None if letter == quote else quote or letter
+        elif letter in "<>/":
+            return text[: place + 1 + (letter == "/")]
+    return ""
+
+
 def fragments(text: str) -> Iterator[str]:
-    marks = [mark for mark in _BOUNDARY.finditer(text) if mark.lastgroup]
-    for mark, following in zip(marks, [*marks[1:], None]):
-        if mark.lastgroup != "start":
-            continue
-        if whole := _SELF_CLOSED.match(text, mark.start()):
-            yield whole[0]
-        elif following:
-            yield text[mark.start() : following.end() if following["end"] else following.start()].rstrip()
-        else:
-            yield text[mark.start() :].rstrip()
+    marks = list(_BOUNDARY.finditer(text))
+    starts = [mark.start() for mark in marks if mark["start"]]
+    ends = [mark.end() for mark in marks if mark["end"]]
+    for start, limit in zip(starts, [*starts[1:], len(text)]):
+        tag = _start_tag(text[start:limit])
+        end = min((end for end in ends if start < end <= limit), default=limit)
+        yield tag if tag.endswith("/>") else text[start:end].rstrip()
 
 
 def _number(text: str | None) -> Decimal | None:

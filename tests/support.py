@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -63,7 +63,8 @@ def journal(*rows: Mapping) -> DataFrame:
 
 def feed(*texts: str) -> DataFrame:
     """Files numbered from 1 that arrive in the given order."""
-    files = [(no, f"{no}.xml", datetime(2025, 4, 15, 3, no), text) for no, text in enumerate(texts, 1)]
+    start = datetime(2025, 4, 15)
+    files = [(no, f"{no}.xml", start + timedelta(minutes=no), text) for no, text in enumerate(texts, 1)]
     return table(schemas.FEED_FILES, files)
 
 

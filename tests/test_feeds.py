@@ -1,5 +1,6 @@
 """The XML readers against a plain reading of the same files. All damaged XML here is made up for the test."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -91,6 +92,26 @@ def test_damage_stays_within_its_purchase():
     assert values(reading.rejected, "purchase_no", "fragment") == [(3, bare_ampersand), (5, cut_off)]
 
 
+def test_random_damage_is_cut_as_a_plain_reading_cuts_it():
+    chance = random.Random(3)
+    whole = "<purchases>" + "\n".join(purchase(no, "note='a>b'", f'order="{no}"') for no in range(6)) + "</purchases>"
+    splinters = ["", "&", "<", ">", "'", '"', "</purchase>", "<purchase/>", "<purchase ", "<!--", "-->", "\x01", "я"]
+    texts = []
+    for _ in range(500):
+        text = whole
+        for place in chance.sample(range(len(whole)), 3):
+            text = text[:place] + chance.choice(splinters) + text[place + chance.choice([0, 0, 1, 12, 999]) :]
+        texts.append(text)
+
+    reading = read_receipt_lines(feed(*texts)).parsed_once()
+    files = list(enumerate(texts, 1))
+    damaged = [(no, part) for no, text in files for part in plain.fragments(text) if plain.purchases(part) is None]
+    assert values(reading.rejected, "file_id", "fragment") == sorted(damaged)
+    expected = Counter((no, *row) for no, text in files for row in plain.line_rows(text))
+    assert counted(reading.accepted.drop("received_at")) == expected
+    assert salvage_receipts(reading.rejected).select("file_id", "purchase_no").distinct().count() == len(damaged)
+
+
 def test_a_very_long_purchase_is_read_whole():
     text = "<purchase><positions>" + '<position amount="1"/><!-- -->' * 30_000 + "</positions></purchase>"
     assert read_receipt_lines(feed(text)).accepted.count() == 30_000

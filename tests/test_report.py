@@ -15,8 +15,8 @@ from tillfold.sinks.scratch import materialize
 from tillfold.sources.tables import Tables
 
 LINE_COLUMNS = (
-    *("shop", "till", "receipt_no", "fiscal_doc", "receipt_amount", "line_no", "goods_code"),
-    *("line_qty", "unit_price", "line_discount", "line_amount"),
+    "shop", "till", "receipt_no", "fiscal_doc", "receipt_amount", "line_no", "goods_code",
+    "line_qty", "unit_price", "line_discount", "line_amount",
 )
 LINES = [
     (1, 1, 1, "F1", 230, 1, 100, 2, 100, 20, 180),

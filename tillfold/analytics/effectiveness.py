@@ -28,7 +28,7 @@ def promo_plan_vs_actual(journal: DataFrame, lines: DataFrame, discounts: DataFr
         "item_id",
         F.col("promo_value").alias("planned_price"),
         F.col("promo_cost").alias("unit_cost"),
-        *("qty", "sales", "shops"),
+        "qty", "sales", "shops",
         ratio_or_null("sales", "qty").alias("actual_price"),
         margin.cast(MONEY_TOTAL).alias("margin"),
     )

@@ -56,7 +56,7 @@ def goods_abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95
     ahead = (F.col("sales_so_far") - F.col("sales")) * 100
     abc_class = F.when(ahead < total * a_percent, "A").when(ahead < total * b_percent, "B").otherwise("C")
     return ranked.select(
-        *("goods_code", "rank", "sales", "discount"),
+        "goods_code", "rank", "sales", "discount",
         ratio("sales_so_far", total).alias("cumulative_share"),
         abc_class.alias("abc_class"),
         ratio("discount", "sales").alias("discount_share"),

@@ -91,8 +91,8 @@ def stacked_promo_attribution(lines: DataFrame, discounts: DataFrame) -> DataFra
     zero = F.lit(0).cast("long")
     entries = F.stack(
         F.lit(2),
-        *("promo_code", "line_rows", "stacked_rows", "amount"),
-        *("heaviest", zero, zero, F.when(~is_heaviest, -F.col("amount"))),
+        "promo_code", "line_rows", "stacked_rows", "amount",
+        "heaviest", zero, zero, F.when(~is_heaviest, -F.col("amount")),
     )
     return (
         credits.select(entries.alias("promo_code", "line_rows", "stacked_rows", "amount"))

@@ -51,6 +51,6 @@ def lost_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("line_there"), "after_midnight").when(F.col("receipt_there"), "line_missing")
     return join_on(lost, receipts, RECEIPT_KEY, "left").select(
-        *("sale_time", "shop", "till", "shift", "receipt_no", "line_no", "goods_code"),
-        *("promo_code", "discount_amount", reason.otherwise("receipt_missing").alias("reason")),
+        "sale_time", "shop", "till", "shift", "receipt_no", "line_no", "goods_code",
+        "promo_code", "discount_amount", reason.otherwise("receipt_missing").alias("reason"),
     )

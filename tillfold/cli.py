@@ -80,7 +80,7 @@ def _trigger(every: str | None) -> Trigger:
     return {"processingTime": every} if every else AVAILABLE_NOW
 
 
-def query(spark, name, data, output=None, csv=False):
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, csv: bool = False) -> None:
     """Run a query; show its first rows, or write it to <output>/<name>, beside any tables that it saves."""
     run = all_queries()[name]
     saves_tables = "folder" in inspect.signature(run).parameters
@@ -93,8 +93,16 @@ def query(spark, name, data, output=None, csv=False):
 
 
 def report_by_name(
-    spark, receipts, discounts, dictionary, output, run_date, exclude=None, unranked=None, corrected=False
-):
+    spark: SparkSession,
+    receipts: str,
+    discounts: str,
+    dictionary: str,
+    output: str,
+    run_date: date,
+    exclude: list[str] | None = None,
+    unranked: list[str] | None = None,
+    corrected: bool = False,
+) -> None:
     """Write the main report from both feeds and the dictionary."""
     feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
     names = _read(spark, dictionary, read_promo_dictionary)
@@ -102,29 +110,38 @@ def report_by_name(
 
 
 def report_by_code(
-    spark, receipts, discounts, output, exclude=None, unranked=None, corrected=False, only_promoted=False
-):
+    spark: SparkSession,
+    receipts: str,
+    discounts: str,
+    output: str,
+    exclude: list[str] | None = None,
+    unranked: list[str] | None = None,
+    corrected: bool = False,
+    only_promoted: bool = False,
+) -> None:
     """Write the report by promotion code from both feeds."""
     feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
     reports.report_by_code(*feeds, output, _rules(BY_CODE, exclude, unranked, corrected), only_promoted)
 
 
-def ingest_receipts(spark, receipts, output):
+def ingest_receipts(spark: SparkSession, receipts: str, output: str) -> None:
     """Turn receipt files into typed lines and a quarantine of damaged purchases."""
     ingest.ingest_receipts(_read(spark, receipts, read_feed_files), output)
 
 
-def ingest_discounts(spark, discounts, output, strict=False):
+def ingest_discounts(spark: SparkSession, discounts: str, output: str, strict: bool = False) -> None:
     """Turn discount files into typed discounts and a list of refused files."""
     ingest.ingest_discounts(_read(spark, discounts, read_feed_files), output, fail_on_refusal=strict)
 
 
-def follow_receipts(spark, receipts, output, every=None):
+def follow_receipts(spark: SparkSession, receipts: str, output: str, every: str | None = None) -> None:
     """Load the receipt files that have arrived since the last time, each exactly once."""
     wait_for(start_feed_ingest(watch_feed_files(spark, receipts), output, trigger=_trigger(every)))
 
 
-def follow(spark, job, inbox, output, dictionary=None, every=None):
+def follow(
+    spark: SparkSession, job: str, inbox: str, output: str, dictionary: str | None = None, every: str | None = None
+) -> None:
     """Run a streaming job on the lines and discounts that have arrived since the last time."""
     start, *needed = _STREAM_JOBS[job]
     if "dictionary" in needed and not dictionary:
@@ -137,52 +154,52 @@ def follow(spark, job, inbox, output, dictionary=None, every=None):
     wait_for(start(*[inputs[name]() for name in needed], output, trigger=_trigger(every)))
 
 
-def heartbeat(spark, inbox, loaded_through):
+def heartbeat(spark: SparkSession, inbox: str, loaded_through: datetime) -> None:
     """Tell the streaming jobs how far loading has got, so that they release what they are holding back."""
     for stream in ("lines", "discounts"):
         send_heartbeat(spark, f"{inbox}/{stream}", loaded_through)
 
 
-def merge_receipts(spark, receipts, output, data=None):
+def merge_receipts(spark: SparkSession, receipts: str, output: str, data: str | None = None) -> None:
     """Merge new and corrected receipts into the line history, which may start from the loaded lines."""
     if data:
         history.line_history(spark, output).seed(Tables(spark, data).lines)
     history.merge_receipts(_read(spark, receipts, read_feed_files), output)
 
 
-def profile_journal(spark, export, output):
+def profile_journal(spark: SparkSession, export: str, output: str) -> None:
     """Save the journal export's column profile and a sample."""
     journal.profile_journal(_read(spark, export, read_promo_journal), output)
 
 
-def publish_calendar(spark, export, output, as_of):
+def publish_calendar(spark: SparkSession, export: str, output: str, as_of: date) -> None:
     """Publish the promotion calendar from the journal export."""
     journal.publish_calendar(_read(spark, export, read_promo_journal), output, as_of)
 
 
-def publish_shops(spark, data, output):
+def publish_shops(spark: SparkSession, data: str, output: str) -> None:
     """Replace this run's shops in a standing table of metric lines."""
     outputs.publish_shops(metric_lines(spark, data), output)
 
 
-def snapshot(spark, data, output, run_date):
+def snapshot(spark: SparkSession, data: str, output: str, run_date: date) -> None:
     """Keep the receipt lines as they are on the run date."""
     outputs.write_snapshot(Tables(spark, data).lines, output, run_date)
 
 
-def backfill(spark, data, output, before=None):
+def backfill(spark: SparkSession, data: str, output: str, before: date | None = None) -> None:
     """Write the promotion summary of every day that does not have one yet."""
     tables = Tables(spark, data)
     backfill_daily_summaries(tables.lines, tables.discounts, tables.dictionary, output, before)
 
 
-def refresh_totals(spark, data, output):
+def refresh_totals(spark: SparkSession, data: str, output: str) -> None:
     """Bring the stored article totals up to date with new and late deliveries."""
     tables = Tables(spark, data)
     refresh_item_totals(tables.lines, tables.discounts, tables.dictionary, output)
 
 
-def refresh_dictionary(spark, data, output):
+def refresh_dictionary(spark: SparkSession, data: str, output: str) -> None:
     """Add the journal's missing entries and names to the stored dictionary."""
     tables = Tables(spark, data)
     journal.refresh_dictionary(tables.dictionary, tables.journal, output)

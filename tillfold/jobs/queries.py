@@ -76,7 +76,7 @@ def receipt_history_merge(spark: SparkSession, data_dir: str, folder: str | None
     history.line_history(spark, folder).seed(tables.lines)
     return history.merge_receipts(tables.receipt_files, folder).select(
         *RECEIPT_KEY,
-        *("fiscal_doc", "receipt_amount", "line_no", "goods_code", "line_qty", "line_amount", "loaded_at"),
+        "fiscal_doc", "receipt_amount", "line_no", "goods_code", "line_qty", "line_amount", "loaded_at",
     )
 
 

@@ -1,6 +1,6 @@
 """The two end-to-end promotion reports, from delivered XML files to written tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -10,7 +10,7 @@ from tillfold.domain import LINE_KEY
 from tillfold.functions.dates import run_stamp
 from tillfold.jobs.ingest import report_refused_files
 from tillfold.report import rankings, summaries
-from tillfold.report.detail import DETAIL_BY_CODE, detail_report
+from tillfold.report.detail import DETAIL_BY_CODE, DETAIL_BY_NAME, MISSING_LABELS, detail_report
 from tillfold.report.enrichment import attach_discounts, enrich, exclude_rounding, promoted_only, use_promo_names
 from tillfold.report.metrics import metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
@@ -38,11 +38,13 @@ def report_by_name(
     folder: str,
     run_date: date,
     rules: ReportRules = BY_NAME,
+    labels: Mapping[str, str] = MISSING_LABELS,
+    headings: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the main report to `<folder>/<dd_MM_yyyy>`, replacing that date's, and return its tables by name.
 
     It holds the metric lines `by_shop`, the `detail`, two summaries, three rankings, and the XML that was
-    set aside. `rules` names the excluded promotions.
+    set aside. `rules` names the excluded promotions; `labels` and `headings` word the detail for its readers.
     """
     run_folder = f"{folder}/{run_stamp(run_date)}"
     lines, discounts = _parse_feeds(receipt_files, discount_files)
@@ -54,7 +56,8 @@ def report_by_name(
         **_set_aside_steps(lines, discounts, run_folder),
     }
     tables = side_by_side(enriched.sparkSession, steps)
-    return {**tables, "detail": write_table(detail_report(tables["by_shop"]), f"{run_folder}/detail")}
+    detail = detail_report(tables["by_shop"], DETAIL_BY_NAME, labels, headings)
+    return {**tables, "detail": write_table(detail, f"{run_folder}/detail")}
 
 
 def report_by_code(
@@ -63,12 +66,13 @@ def report_by_code(
     folder: str,
     rules: ReportRules = BY_CODE,
     only_promoted: bool = False,
+    headings: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write the report that needs no dictionary, replacing the folder's, and return its tables by name.
 
     It holds the `joined` rows before any filter, the `detail`, four rankings, and the XML that was set
     aside. `rules` names the excluded codes. `only_promoted` leaves unpromoted rows out of the detail,
-    though not out of its totals.
+    though not out of its totals, and `headings` renames its columns.
     """
     lines, discounts = _parse_feeds(receipt_files, discount_files)
     discount_columns = [column for column in discounts.accepted_columns if column not in LINE_KEY]
@@ -79,7 +83,7 @@ def report_by_code(
     def write_detail() -> DataFrame:
         metrics = metric_lines(enriched, rules)
         shown = promoted_only(metrics, rules) if only_promoted else metrics
-        return write_table(detail_report(shown, DETAIL_BY_CODE), f"{folder}/detail")
+        return write_table(detail_report(shown, DETAIL_BY_CODE, headings=headings), f"{folder}/detail")
 
     steps = {
         "detail": write_detail,

@@ -15,9 +15,9 @@ from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import with_running_totals
 
 CALENDAR_COLUMNS = (
-    *("project_id", "project_name", "project_group", "buyer_group", "channel", "from_date", "to_date"),
-    *("journal_id", "journal_from", "description", "qty_min", "qty_max", "promo_value"),
-    *("offer_name", "item_name", "previous_price", "placement"),
+    "project_id", "project_name", "project_group", "buyer_group", "channel", "from_date", "to_date",
+    "journal_id", "journal_from", "description", "qty_min", "qty_max", "promo_value",
+    "offer_name", "item_name", "previous_price", "placement",
 )
 
 

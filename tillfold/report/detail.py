@@ -20,14 +20,14 @@ _TOTALS = (
 _RATIOS = ("discount_share", "promo_share_of_shop", "item_share_of_promo", "avg_promo_price")
 
 DETAIL_BY_NAME = (
-    *("oper_day", "shop", "promo_name", "mechanic", "fiscal_doc", "receipt_amount"),
-    *("goods_code", "product_name"),
+    "oper_day", "shop", "promo_name", "mechanic", "fiscal_doc", "receipt_amount",
+    "goods_code", "product_name",
     *_LINE_VALUES,
     *_TOTALS,
     *_RATIOS,
 )
 DETAIL_BY_CODE = (
-    *("oper_day", "shop", "till", "receipt_amount", "receipt_discount", "goods_code"),
+    "oper_day", "shop", "till", "receipt_amount", "receipt_discount", "goods_code",
     *_LINE_VALUES,
     "promo_code",
     *_TOTALS,

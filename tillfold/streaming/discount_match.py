@@ -36,13 +36,13 @@ def start_discount_match(
     waiting_lines = with_watermark(lines, "loaded_at", name="line_time").select(
         line.alias("line"),
         F.floor(F.rand(seed=0) * salts).cast("int").alias("salt"),
-        *("line_amount", "loaded_at", "line_time"),
+        "line_amount", "loaded_at", "line_time",
     )
     waiting_discounts = with_watermark(align_discounts(discounts), "loaded_at", name="discount_time").select(
         line.alias("discount_line"),
         F.explode(F.lit(list(range(salts)))).alias("discount_salt"),
         F.col("loaded_at").alias("discount_loaded_at"),
-        *("promo_code", "promo_qty", "discount_time"),
+        "promo_code", "promo_qty", "discount_time",
     )
     # The wall times decide. The event times only tell Spark what to forget, with slack because it adds
     # intervals to them in the session's zone, across clock changes.
