@@ -14,6 +14,7 @@ from tillfold.audits.receipts import receipt_number_gaps
 from tillfold.operators.graph import connected_components, page_rank
 from tillfold.operators.intervals import daily_counts, overlapping_periods
 from tillfold.operators.itemsets import Baskets
+from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import with_running_totals
 from tillfold.operators.similarity import one_edit_apart
 
@@ -23,6 +24,18 @@ def chance():
     return random.Random(7)
 
 
+@pytest.mark.parametrize("right_type", ["int", "bigint"])
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_long_keys_match_exactly_whatever_their_hashes_and_types(monkeypatch, hashes_collide, right_type):
+    if hashes_collide:
+        monkeypatch.setattr("tillfold.operators.joins.key_hash", lambda *columns: F.isnull(columns[0]))
+    keys = list(product([0, 1, None], repeat=3))
+    left = table("a int, b int, c int, x int", [(*key, no) for no, key in enumerate(keys)][1:])
+    right = table(f"a int, b int, c {right_type}, y int", [(*key, no) for no, key in enumerate(keys)][:-1])
+    expected = [(*key, no or None, no if no < len(keys) - 1 else None) for no, key in enumerate(keys)]
+    assert values(join_on(left, right, ["a", "b", "c"], "full")) == expected
+
+
 def test_running_totals_carry_across_ranges(chance):
     numbers = chance.sample(range(1000), 300)
     rows = table("n int", zip(numbers))

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfold.functions.numbers import key_hash
+
+_MIN_HASHED_KEYS = 3
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on like-named `keys`, where null matches null; the result has each key once.
@@ -12,10 +16,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Use it also to attach an aggregate to the rows it came from. A plain join would reuse the aggregate's
     shuffle, and adaptive execution splits a hot key only if both sides were shuffled for the join itself,
     which null-safe keys ensure.
+
+    A long key is shuffled and sorted by its hash, which is one number, and compared in full only on a hit.
     """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if len(keys) >= _MIN_HASHED_KEYS and _hash_alike(left, right, keys):
+        # `least` of booleans is their AND, in a form that the planner does not turn back into join keys.
+        matches = [key_hash(*keys) == key_hash(*aliases.values()), F.least(*matches)]
     joined = left.join(right.withColumnsRenamed(aliases), matches, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())
+
+
+def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Equal values have equal hashes only if they have the same type."""
+    return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)

@@ -44,8 +44,7 @@ def align_discounts(discounts: DataFrame) -> DataFrame:
 
 def join_by_line(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two tables on the seven columns that identify a line."""
-    # A sort compares the first key's prefix before whole rows, so the most varied key leads.
-    return join_on(left, right, LINE_KEY[::-1], how)
+    return join_on(left, right, LINE_KEY, how)
 
 
 def attach_discounts(
