@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillfold.functions.numbers import or_zero
 from tillfold.operators.joins import join_on
-from tillfold.sinks.scratch import materialize
+from tillfold.sinks.scratch import WorkingTable, materialize
 
 _STEPS_PER_TABLE = 5
 
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node <> root").distinct(), "links")
+    state = WorkingTable("links")
+    links = state.replace(links.where("node <> root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+        links = state.replace(_small_star(_large_star(links)).distinct())
     return links
 
 
@@ -64,6 +65,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 
     uniform = base_score = 1 / max(node_count, 1)
     scores = nodes.select("source", F.lit(uniform).alias("score"))
+    state = WorkingTable("scores")
     for step in range(1, iterations + 1):
         base_score = uniform * (1 - damping + damping * base_score * (node_count - linked_count))
         received = F.sum(F.col("score") * F.col("share"))
@@ -73,7 +75,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
             .agg((base_score + damping * received).alias("score"))
         )
         if step % _STEPS_PER_TABLE == 0 and step < iterations:
-            scores = materialize(scores, "scores")
+            scores = state.replace(scores)
     return join_on(nodes, scores, ["source"], "left").select(
         F.col("source").alias("node"),
         or_zero("neighbours").alias("neighbours"),

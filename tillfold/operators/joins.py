@@ -1,4 +1,4 @@
-"""The join used throughout the library."""
+"""The joins used throughout the library."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.numbers import key_hash
+from tillfold.operators.partitioning import shuffle_tasks
 
 _MIN_HASHED_KEYS = 3
+_SALTS_PER_TASK = 4
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,6 +32,20 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_on` that splits a hot key of `rows` among tasks by their columns `by`, without adaptive execution.
+
+    A key's `lookup` rows are copied only to the salts that its rows really have, so a rare key is not copied
+    at all. `rows` are read twice. `how` is inner, left, left_semi or left_anti.
+    """
+    salts = _SALTS_PER_TASK * shuffle_tasks(rows)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), F.lit(salts)))
+    copies = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     """Equal values have equal hashes only if they have the same type."""
     return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)

@@ -7,6 +7,11 @@ def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_few_files(rows: DataFrame) -> bool:
     """Whether the rows come from fewer files than there are cores."""
     return not rows.isStreaming and 0 < len(rows.inputFiles()) < _cores(rows)

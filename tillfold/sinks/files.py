@@ -20,6 +20,10 @@ class Location:
         file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return getattr(file_system, method)(path, *arguments)
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same to Spark and to other readers."""
+        return self._call("makeQualified").toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._call("exists")
@@ -45,9 +49,10 @@ class OwnFolder(Location):
         location._call("mkdirs")
         return cls(location.spark, location.path)
 
-    def remove(self, marker: str) -> None:
+    def remove(self, marker: str | None = None) -> None:
         """Remove the folder, its `marker` first, so that a half-removed folder is never taken for whole."""
-        (self / marker)._call("delete", False)
+        if marker:
+            (self / marker)._call("delete", False)
         self._call("delete", True)
 
     def remove_at_exit(self) -> None:

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfold.sinks.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,20 +23,72 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder.create(Location(spark, _shared_folder(spark)) / f"tillfold-{label}-{uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
 
+def _write(rows: DataFrame, folder: OwnFolder, **options: str) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, now, and return them as a table without lineage.
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts until the application ends."""
+    return _new_folder(spark, label).path
+
+
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute the rows once, now, and return them as a table without lineage. `options` go to the writer.
 
     Unlike a cache, the table survives the loss of executors, lets each reader prune columns, and gives the
     planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _new_folder(rows.sparkSession, label), **options)
+
+
+class WorkingTable:
+    """Room for the state of an iteration: each step's table replaces that of the step before.
+
+    Used as a context manager, it removes the last table as well.
+    """
+
+    def __init__(self, label: str, **options: str):
+        self._label = label
+        self._options = options
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the rows, which may be computed from the previous table, and then remove that table."""
+        folder = _new_folder(rows.sparkSession, self._label)
+        written = _write(rows, folder, **self._options)
+        self._release()
+        self._folder = folder
+        return written
+
+    def _release(self) -> None:
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
+    def __enter__(self) -> "WorkingTable":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not whenever the plan is garbage-collected.
+
+    A job whose steps hand over through written tables then needs the disk of its largest step, not of all.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
