@@ -1,0 +1,427 @@
+"""A Katz back-off language model (Katz, 1987) over all the n-grams of a corpus, without count cut-offs.
+
+    P(w | h) = d(c) c / C(h)        if w followed the history h, c times
+             = a(h) P(w | h')       otherwise, where h' is h without its oldest word
+
+d are the Good-Turing discounts, and a(h) is the weight that makes each history's probabilities add up to 1.
+What the unigrams give up is the probability of an unknown word. Where discounting frees nothing, C(h) is
+raised by one, so that no text has probability 0.
+
+Each order is a table partitioned by the hash of the history. A frequent history is spread over all
+partitions by its next word instead, and its total and weight are broadcast. To be scored, a token is sent to
+its partition of the highest order, and on to the next lower order only if its n-gram is not there.
+
+In all records a history comes newest word first and is followed by the predicted word.
+"""
+
+import json
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillfold.llm.arrays import list_runs, mix, offsets_of, owners_of, ranges, run_sums, runs_of
+from tillfold.llm.blocks import BLOCKS, RECORDS_AT_ONCE, add_up, by_shard, deal, pack, totals_by_shard, unpack
+from tillfold.llm.storage import output_folder, read_file, read_shard, write_file
+from tillfold.llm.tasks import map_batches, slices, tuples_of
+from tillfold.llm.vocabulary import BOUNDARY, WordCounts, build_vocabulary, encode_words
+from tillfold.sinks.files import Location
+from tillfold.sinks.outputs import write_table
+from tillfold.sinks.scratch import WorkingTable, materialize, releasing_shuffles
+
+MAX_HOT_HISTORIES = 1 << 20
+
+# Log probabilities are added as integers of this unit, so that no sum depends on the order of its terms.
+_UNIT = 2.0**-32
+_ROWS_PER_SUM_SHARD = 4096
+_SUMS = 0
+_TABLE = (
+    "shard long, histories binary, ngrams binary, "
+    "hot array<long>, total array<long>, freed array<double>, lower_mass array<double>"
+)
+
+
+def good_turing_discounts(count_of_counts: np.ndarray) -> np.ndarray:
+    """Katz's discount ratio for each count from 0 to k + 1, given how many n-grams have each of those counts.
+
+    Counts above k are trusted. So is a count whose ratio is undefined or outside (0, 1), as in tiny corpora.
+    """
+    n = count_of_counts.astype(float)
+    counts = np.arange(1, len(n) - 1)
+    with np.errstate(all="ignore"):
+        trusted_share = (len(n) - 1) * n[-1] / n[1]
+        ratios = ((counts + 1) * n[2:] / (counts * n[1:-1]) - trusted_share) / (1 - trusted_share)
+    return np.r_[1, np.where((ratios > 0) & (ratios < 1 - 1e-9), ratios, 1), 1]
+
+
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return counts * discounts.take(counts, mode="clip")
+
+
+def _normalise(totals: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """C(h) and log10 a(h), from what discounts freed and the lower order's probability of the seen words."""
+    extra = freed == 0
+    return totals + extra, np.log10((freed + extra) / (totals + extra) / (1 - lower_mass))
+
+
+def _hash(words: np.ndarray) -> np.ndarray:
+    return reduce(lambda hashed, word: mix(hashed ^ word).view(np.int64), words, 0)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among the sorted keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+
+
+@dataclass(frozen=True)
+class _Unigrams:
+    words: WordCounts
+    discounts: np.ndarray
+    total: int
+    freed: float
+
+    @classmethod
+    def of(cls, words: WordCounts, max_discounted: int) -> "_Unigrams":
+        having = [words.step_sizes[words.counts == count].sum() for count in range(max_discounted + 2)]
+        discounts = good_turing_discounts(np.array(having))
+        freed = float((words.counts - _discounted(words.counts, discounts)) @ words.step_sizes)
+        return cls(words, discounts, words.tokens + (not freed), freed or 1.0)
+
+    def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        counts = self.words[ids]
+        return np.log10(np.where(counts > 0, _discounted(counts, self.discounts), self.freed) / self.total)
+
+
+@dataclass(frozen=True)
+class _Order:
+    """What every task knows about the table of `n`-grams. `hot` are the sorted hashes of frequent histories."""
+
+    n: int
+    table: str
+    shards: int
+    hot: np.ndarray
+    discounts: np.ndarray | None = None
+    hot_totals: np.ndarray | None = None
+    hot_weights: np.ndarray | None = None
+
+    def route(self, records: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """Deal records that start with an n-gram out to the partitions of the table."""
+        homes = _hash(records[: self.n - 1])
+        is_hot = _find(self.hot, homes) >= 0
+        homes[is_hot] = _hash([homes[is_hot] ^ records[self.n - 1][is_hot]])
+        return deal(records, homes % self.shards, self.n)
+
+
+class _Partition:
+    """One partition of an order's table, opened by a task. Each array ends with the value for "not found"."""
+
+    def __init__(self, order: _Order, shard: int, id_count: int):
+        self.order, self.id_count = order, id_count
+        stored = read_shard(order.table, shard)
+        if stored is None:
+            histories, ngrams = np.zeros((order.n + 1, 0), np.int64), np.zeros((3, 0), np.int64)
+        else:
+            histories, ngrams = (unpack(stored[name][0].as_py()) for name in ("histories", "ngrams"))
+        self.totals = np.append(histories[-2], 1)
+        self.weights = np.append(histories[-1].view(np.float64), 0)
+        self.counts = np.append(ngrams[2], 0)
+        self.ngram_keys = ngrams[0] * id_count + ngrams[1]
+        self.history_keys, parents = [], 0
+        for words in histories[:-2]:
+            keys = parents * id_count + words
+            starts, lengths = runs_of([keys])
+            self.history_keys.append(keys[starts])
+            parents = owners_of(lengths)
+
+    def look_up(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram was seen, and the log10 of its probability if so, else of its back-off weight."""
+        order, history = self.order, 0
+        for keys, words in zip(self.history_keys, records):
+            history = _find(keys, history * self.id_count + words)
+        counts = self.counts[_find(self.ngram_keys, history * self.id_count + records[order.n - 1])]
+        totals, logs = self.totals[history], self.weights[history]
+        hot = _find(order.hot, _hash(records[: order.n - 1]))
+        is_hot, seen = hot >= 0, counts > 0
+        totals[is_hot], logs[is_hot] = order.hot_totals[hot[is_hot]], order.hot_weights[hot[is_hot]]
+        logs[seen] = np.log10(_discounted(counts[seen], order.discounts) / totals[seen])
+        return seen, logs
+
+
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of encoded documents, each with all its tokens, ends included, and their number per document."""
+    for batch in batches:
+        for part in slices(batch["word_ids"].value_lengths().to_numpy() + 1, RECORDS_AT_ONCE):
+            ids, lengths = list_runs(batch["word_ids"][part])
+            yield batch[part], np.insert(ids, offsets_of(lengths)[1:], BOUNDARY), lengths + 1
+
+
+def _ngram_records(tokens: np.ndarray, lengths: np.ndarray, n: int, last_field: np.ndarray | int) -> np.ndarray:
+    records = np.empty((n + 1, len(tokens)), np.int64)
+    places = ranges(np.zeros_like(lengths), lengths)
+    for back in range(1, n):
+        records[back - 1] = np.where(places >= back, np.roll(tokens, back), BOUNDARY)
+    records[n - 1], records[n] = tokens, last_field
+    return records
+
+
+def _together(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("shard").sortWithinPartitions("shard")
+
+
+def _first_blocks(encoded: DataFrame, bigrams: _Order, top: int) -> DataFrame:
+    """The n-grams of the `top` order, counted per slice and sent to the partition of their last two words.
+
+    On the way up through the orders a record is: the n-gram, the older words, the count and C(h) of the next
+    lower order (from trigrams on), and the count of the whole.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(bigrams)
+
+    def count(batches: Iterator[pa.RecordBatch]):
+        for _, tokens, lengths in _token_slices(batches):
+            records = _ngram_records(tokens, lengths, top, 1)[[0, top - 1, *range(1, top - 1), top]]
+            yield shared.value.route(add_up(records, top))
+
+    return map_batches(encoded.select("word_ids"), count, BLOCKS)
+
+
+def _count(blocks: DataFrame, n: int, top: int, max_discounted: int, hot_count: int) -> DataFrame:
+    """Each shard's merged records, how many of its n-grams have each small count, and its `hot` n-grams."""
+
+    def merge(batches: Iterator[pa.RecordBatch]):
+        for shard, records in totals_by_shard(batches, top):
+            starts, lengths = runs_of(records[:n])
+            counts = run_sums(records[-1], lengths)
+            having = np.bincount(counts[counts < max_discounted + 2], minlength=max_discounted + 2)
+            as_histories = np.roll(records[:n, starts[counts > hot_count]], 1, axis=0)
+            yield [shard], [pack(records)], [having], [_hash(as_histories)]
+
+    return map_batches(_together(blocks), merge, f"{BLOCKS}, having array<long>, hot array<long>")
+
+
+def _write_order(counted: DataFrame, order: _Order, lower_discounts: np.ndarray, unigrams: _Unigrams) -> None:
+    """Store an order's n-grams and normalised histories, and each partition's share of the hot histories' sums."""
+    shared = counted.sparkSession.sparkContext.broadcast((order, unigrams))
+    n = order.n
+
+    def estimate(batches: Iterator[pa.RecordBatch]):
+        order, unigrams = shared.value
+        for shard, block in tuples_of(batches):
+            ngrams = unpack(block)
+            starts, lengths = runs_of(ngrams[:n])
+            counts, ngrams = run_sums(ngrams[-1], lengths), ngrams[:-1].take(starts, axis=1)
+            lower_counts, lower_totals = (unigrams.words[ngrams[1]], unigrams.total) if n == 2 else ngrams[-2:]
+            starts, lengths = runs_of(ngrams[: n - 1])
+            sums = [
+                run_sums(counts, lengths),
+                run_sums(counts - _discounted(counts, order.discounts), lengths),
+                run_sums(_discounted(lower_counts, lower_discounts) / lower_totals, lengths),
+            ]
+            totals, weights = _normalise(*sums)
+            histories = ngrams[: n - 1, starts]
+            hashes = _hash(histories)
+            is_hot = _find(order.hot, hashes) >= 0
+            yield (
+                [shard],
+                [pack([*histories, totals, weights.view(np.int64)])],
+                [pack([owners_of(lengths), ngrams[n - 1], counts])],
+                *[[values[is_hot]] for values in (hashes, *sums)],
+            )
+
+    map_batches(counted.select("shard", "block"), estimate, _TABLE).write.parquet(order.table, partitionBy="shard")
+
+
+def _with_hot_weights(spark: SparkSession, order: _Order) -> _Order:
+    """Normalise the hot histories, whose next words lie in many partitions."""
+    shares = spark.read.schema(_TABLE).parquet(order.table)
+    shares = shares.select(F.inline(F.arrays_zip("hot", "total", "freed", "lower_mass")))
+    hashes, *found = shares.groupBy("hot").sum("total", "freed", "lower_mass").toArrow().columns
+    sums = np.zeros((3, len(order.hot)))
+    sums[:, _find(order.hot, hashes.to_numpy())] = [column.to_numpy() for column in found]
+    totals, weights = _normalise(*sums)
+    return replace(order, hot_totals=totals.astype(np.int64), hot_weights=weights)
+
+
+def _promote(counted: DataFrame, order: _Order, higher: _Order, top: int) -> DataFrame:
+    """Send the records on to the next order, with the count and C(h) that they have in this one."""
+    shared = counted.sparkSession.sparkContext.broadcast((order, higher))
+    n = order.n
+
+    def promote(batches: Iterator[pa.RecordBatch]):
+        order, higher = shared.value
+        for (block,) in tuples_of(batches):
+            records = unpack(block)
+            _, per_ngram = runs_of(records[:n])
+            starts, per_history = runs_of(records[: n - 1])
+            counts = np.repeat(run_sums(records[-1], per_ngram), per_ngram)
+            frees_nothing = run_sums(_discounted(counts, order.discounts) < counts, per_history) == 0
+            totals = run_sums(records[-1], per_history) + frees_nothing
+            hot = _find(order.hot, _hash(records[: n - 1, starts]))
+            totals[hot >= 0] = order.hot_totals[hot[hot >= 0]]
+            words = [*records[: n - 1], records[n], records[n - 1], *records[n + 1 : top]]
+            yield higher.route(np.stack([*words, counts, np.repeat(totals, per_history), records[-1]]))
+
+    return map_batches(counted.select("block"), promote, BLOCKS)
+
+
+@dataclass(frozen=True)
+class KatzModel:
+    """A trained model, whose tables lie in `folder`. Get one from `fit`, `fit_encoded` or `load`."""
+
+    folder: str
+    vocabulary: DataFrame
+    unigrams: _Unigrams
+    orders: tuple[_Order, ...]
+
+    @classmethod
+    def fit(cls, docs: DataFrame, folder: str | None = None, **options) -> "KatzModel":
+        """Train on the `text` of all documents, with the options of `fit_encoded`."""
+        vocabulary = build_vocabulary(docs)
+        return cls.fit_encoded(encode_words(docs, vocabulary), vocabulary, folder, **options)
+
+    @classmethod
+    def fit_encoded(
+        cls,
+        encoded: DataFrame,
+        vocabulary: DataFrame,
+        folder: str | None = None,
+        order: int = 3,
+        max_discounted: int = 5,
+        shard_tokens: int = 1_000_000,
+    ) -> "KatzModel":
+        """Train on the encoded documents that `vocabulary` was built from. Repeated rows count each time.
+
+        A model of no documents knows no word and gives every token probability 1.
+
+        Args:
+            folder: An empty folder on shared storage; by default one that lasts until the application ends.
+            order: The length of the longest n-grams, at least 2.
+            max_discounted: The highest count that is discounted.
+            shard_tokens: The training tokens per partition. It bounds a task's memory and changes no score.
+        """
+        if order < 2:
+            raise ValueError("A back-off model needs an order of at least 2")
+        spark = encoded.sparkSession
+        folder = output_folder(spark, folder, "katz")
+        vocabulary = write_table(vocabulary, f"{folder}/vocabulary")
+        texts = encoded.count()
+        words = WordCounts.of(vocabulary, texts)
+        unigrams = _Unigrams.of(words, max_discounted)
+        shards = max(math.ceil(words.tokens / shard_tokens), spark.sparkContext.defaultParallelism)
+        hot_count = max(words.tokens // min(16 * shards, MAX_HOT_HISTORIES), 1)
+        is_hot = words.counts > hot_count
+        hot = _hash([ranges(words.first_ids[is_hot], words.step_sizes[is_hot])])
+
+        orders, counted = [], None
+        with releasing_shuffles(spark), WorkingTable("ngrams") as working:
+            for n in range(2, order + 1):
+                text_start = _hash(np.full((n - 1, 1), BOUNDARY))
+                current = _Order(n, f"{folder}/order={n}", shards, np.union1d(hot, text_start))
+                if orders:
+                    blocks = _promote(counted, orders[-1], current, order)
+                else:
+                    blocks = _first_blocks(encoded, current, order)
+                counted = working.replace(_count(blocks, n, order, max_discounted, hot_count))
+                having = [F.sum(F.col("having")[count]) for count in range(max_discounted + 2)]
+                hot, *having = counted.agg(F.flatten(F.collect_list("hot")), *having).first()
+                hot = np.array(hot, np.int64)
+                current = replace(current, discounts=good_turing_discounts(np.array([size or 0 for size in having])))
+                _write_order(counted, current, (orders[-1] if orders else unigrams).discounts, unigrams)
+                orders.append(_with_hot_weights(spark, current))
+
+        settings = {"texts": texts, "max_discounted": max_discounted, "shards": shards}
+        settings["orders"] = [{"hot": each.hot.tolist(), "discounts": each.discounts.tolist()} for each in orders]
+        write_file(f"{folder}/model.json", json.dumps(settings).encode())
+        return cls(folder, vocabulary, unigrams, tuple(orders))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """Open a model whose training has finished."""
+        folder = Location(spark, folder).address()
+        settings = json.loads(read_file(f"{folder}/model.json"))
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        unigrams = _Unigrams.of(WordCounts.of(vocabulary, settings["texts"]), settings["max_discounted"])
+        orders = [
+            _Order(n, f"{folder}/order={n}", settings["shards"], np.array(each["hot"]), np.array(each["discounts"]))
+            for n, each in enumerate(settings["orders"], 2)
+        ]
+        return cls(folder, vocabulary, unigrams, tuple(_with_hot_weights(spark, each) for each in orders))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """`score_encoded` for documents with a `doc_id` and a `text`."""
+        return self.score_encoded(encode_words(docs, self.vocabulary))
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """One row per input row, whether or not its `doc_id` is null or repeats.
+
+        `score` is the log10 probability of the words and the end, so an empty text has one token. `n_tokens`
+        counts them and `n_known` those seen in training. `base_score` is the same probability under add-one
+        unigrams over the `train_tokens`, as a yardstick.
+        """
+        top, sums = self.orders[-1], []
+        shared = encoded.sparkSession.sparkContext.broadcast(top)
+
+        def ask(batches: Iterator[pa.RecordBatch]):
+            for batch, tokens, lengths in _token_slices(batches):
+                rows = np.repeat(batch["row"].to_numpy(), lengths)
+                yield shared.value.route(_ngram_records(tokens, lengths, shared.value.n, rows))
+
+        def add(batches: Iterator[pa.RecordBatch]):
+            for _, (rows, units) in totals_by_shard(batches, 1):
+                yield rows, units * _UNIT
+
+        waiting = map_batches(encoded.select("row", "word_ids"), ask, BLOCKS)
+        with releasing_shuffles(encoded.sparkSession):
+            for order in reversed(self.orders):
+                answers = materialize(self._evaluate(waiting, order), "answers")
+                sums.append(answers.where(F.col("bound_for") == _SUMS).drop("bound_for"))
+                waiting = answers.where(F.col("bound_for") == order.n - 1).drop("bound_for")
+        scores = map_batches(_together(reduce(DataFrame.union, sums)), add, "row long, score double")
+        return self._yardstick(encoded).join(scores, "row").drop("row")
+
+    def _evaluate(self, tokens: DataFrame, order: _Order) -> DataFrame:
+        """One step of the recursion: blocks of per-document sums, and of the tokens that back off further."""
+        shared = tokens.sparkSession.sparkContext.broadcast((order, self.unigrams))
+
+        def evaluate(batches: Iterator[pa.RecordBatch]):
+            order, unigrams = shared.value
+            for shard, portions in by_shard(batches):
+                partition = _Partition(order, shard, unigrams.words.id_count)
+                for records in portions:
+                    seen, logs = partition.look_up(records)
+                    shortened = np.delete(records[:, ~seen], order.n - 2, axis=0)
+                    if order.n == 2:
+                        logs[~seen] += unigrams.log_probabilities(shortened[0])
+                    else:
+                        shards, blocks = lower.value.route(shortened)
+                        yield np.full(len(shards), order.n - 1), shards, blocks
+                    totals = add_up(np.stack([records[-1], np.rint(logs / _UNIT).astype(np.int64)]), 1)
+                    shards, blocks = deal(totals, totals[0] // _ROWS_PER_SUM_SHARD, 0)
+                    yield np.full(len(shards), _SUMS), shards, blocks
+
+        lower = tokens.sparkSession.sparkContext.broadcast(self.orders[order.n - 3] if order.n > 2 else None)
+        # Any task can open any partition, so the tokens of a frequent n-gram may be split among many.
+        tokens = tokens.hint("rebalance", "shard").sortWithinPartitions("shard")
+        return map_batches(tokens, evaluate, f"bound_for long, {BLOCKS}")
+
+    def _yardstick(self, encoded: DataFrame) -> DataFrame:
+        shared = encoded.sparkSession.sparkContext.broadcast(self.unigrams.words)
+
+        def measure(batches: Iterator[pa.RecordBatch]):
+            words = shared.value
+            for batch, tokens, lengths in _token_slices(batches):
+                counts = words[tokens]
+                base = run_sums(np.log10((counts + 1) / (words.tokens + words.types + 1)), lengths)
+                known = run_sums(counts > 0, lengths)
+                yield batch["doc_id"], batch["row"], lengths, known, np.full(len(batch), words.tokens), base
+
+        added = StructType.fromDDL("row long, n_tokens long, n_known long, train_tokens long, base_score double")
+        return map_batches(encoded, measure, StructType([encoded.schema["doc_id"], *added]))
