@@ -5,8 +5,8 @@ therefore the loss on unlabelled text less the prior times the loss on toxic tex
 estimate below zero by memorising; the non-negative estimator (Kiryo, Niu, du Plessis and Sugiyama, 2017)
 stops at zero and steps back.
 
-The classifier is logistic. Its terms are words and word beginnings, and each has two features: whether a text
-has it, and how densely.
+The classifier is logistic. Its terms are words and word beginnings, and each has two features: how often a text
+has it, and how densely. A toxic passage thus shows in a long text, while a single chance match there does not.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,8 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6, 7)
 
 _MAX_TERM_LENGTH = 40
-# A term that comes once in this many words has density 1.
+# A term's features reach their full value at so many uses, and at one use in so many words.
+_FULL_COUNT = 4
 _DENSITY_SPAN = 100
 _PRIOR_MARGIN = 1.08
 _CONFIRMED, _UNLABELLED = "confirmed", "unlabelled"
@@ -98,7 +99,8 @@ def _features(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.nda
     found, repeats = words.refine(known).bags()
     density = np.minimum(repeats * _DENSITY_SPAN / np.repeat(words.lengths, found.lengths), 1)
     numbers = np.c_[2 * found.codes, 2 * found.codes + 1]
-    return numbers.ravel(), np.c_[np.ones_like(density), np.sqrt(density)].ravel(), 2 * found.lengths
+    values = np.c_[np.minimum(repeats / _FULL_COUNT, 1), np.sqrt(density)]
+    return numbers.ravel(), values.ravel(), 2 * found.lengths
 
 
 def non_negative_risk(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
