@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support import files_under, table, values
 from tillfold.sinks import outputs
-from tillfold.sinks.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tillfold.sinks.files import Location
+from tillfold.sinks.scratch import CHECKPOINT_SETTING, WorkingTable, materialize, scratch_folder
 from tillfold.sinks.stored import StoredTable
 
 SHOPS = "shop bigint, sales int"
 DAYS = "day date, key int, value int"
+SHOP_DAYS = "day date, shop bigint, value int"
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
 
 
@@ -75,13 +77,67 @@ def test_a_change_that_stops_while_overwriting_is_finished_by_the_next(stored, t
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "put", stop_halfway)
+        patch.setattr(StoredTable, "_publish", stop_halfway)
         replace(stored, (MONDAY, 1, 11))
     replace(stored, (MONDAY, 3, 50))
     replace(stored, (TUESDAY, 1, 31))
     assert values(stored.read(), "value") == [(11,), (20,), (31,), (40,), (50,)]
 
 
+@pytest.fixture
+def bucketed(spark, tmp_path):
+    shops = StoredTable(spark, str(tmp_path), SHOP_DAYS, "day", shop_buckets=3)
+    shops.seed(table(SHOP_DAYS, [(MONDAY, shop, 0) for shop in (1, 2, 3, 4, None)]))
+    return shops
+
+
+def correct(stored, value, *shops):
+    changed = table(SHOP_DAYS, [(MONDAY, shop, value) for shop in shops])
+    stored.replace_groups(changed.select("day", "shop"), changed)
+
+
+def test_a_correction_writes_its_shop_bucket_once_and_no_other(bucketed, tmp_path, monkeypatch):
+    before, writes = files_under(tmp_path / "rows"), []
+    monkeypatch.setattr("tillfold.sinks.stored.save", lambda *given: writes.append(outputs.save(*given)))
+    correct(bucketed, 9, 4)
+    assert values(bucketed.read(), "shop", "value") == [(1, 0), (2, 0), (3, 0), (4, 9), (None, 0)]
+    assert {path.parent.name for path in before ^ files_under(tmp_path / "rows")} == {"shop_bucket=1"}
+    assert len(writes) == 1 and len(files_under(tmp_path / "superseded")) == 1
+
+
+@pytest.mark.parametrize("moves", [1, 2, 3])
+def test_a_change_can_stop_between_any_two_moves(bucketed, monkeypatch, moves):
+    allowed, move = iter(range(moves)), Location.move_to
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        correct(bucketed, 8, 1, 2)
+    correct(bucketed, 9, None)
+    assert values(bucketed.read(), "shop", "value") == [(1, 8), (2, 8), (3, 0), (4, 0), (None, 9)]
+
+
+def test_a_working_table_keeps_only_its_latest_step(spark):
+    def exists(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    with WorkingTable("test") as state:
+        first = state.replace(spark.range(3))
+        second = state.replace(first.where("id > 0"))
+        assert second.count() == 2 and not exists(first)
+    assert not exists(second)
+
+
+def test_no_csv_file_is_longer_than_a_spreadsheet(spark, tmp_path):
+    outputs.save_csv(spark.range(0, 7, numPartitions=1).select(F.array("id").alias("a.b")), str(tmp_path), max_rows=4)
+    files = [path.read_text().split() for path in sorted(tmp_path.glob("*.csv"))]
+    assert list(map(len, files)) == [4, 4, 2] and files[-1] == ['"a.b"', '"[6]"']
+
+
 def test_a_failed_check_leaves_the_table_as_it_was(stored):
     def refuse(_):
         raise ValueError

@@ -10,7 +10,7 @@ from tillfold.report.enrichment import align_discounts, enrich
 from tillfold.report.rules import BY_NAME, ReportRules
 from tillfold.report.totals import item_day_totals
 from tillfold.sinks.scratch import materialize
-from tillfold.sinks.stored import StoredTable, days_in
+from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable, days_in
 
 _TOTALS = """
     oper_day date, shop bigint, goods_code bigint, item_sales decimal(28,2), item_receipts bigint,
@@ -31,7 +31,7 @@ def refresh_item_totals(
     written after the first run.
     """
     spark = lines.sparkSession
-    totals = StoredTable(spark, f"{folder}/item_day_totals", _TOTALS, day_col="oper_day")
+    totals = StoredTable(spark, f"{folder}/item_day_totals", _TOTALS, "oper_day", SHOP_BUCKETS)
     runs = StoredTable(spark, f"{folder}/runs", _RUNS)
     earlier_runs, *marks = runs.read().agg(F.count("*"), *[F.max(mark).cast("string") for mark in _MARKS]).first()
     discounts = align_discounts(discounts)

@@ -1,6 +1,8 @@
 """The few file system calls that the writers need, on whatever storage Hadoop can reach."""
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +17,18 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def _call(self, method: str, *arguments):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path, *arguments)
+        file_system = self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return getattr(file_system, method)(self._hadoop_path, *arguments)
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
     def address(self) -> str:
         """The absolute path with its scheme, which means the same to Spark and to other readers."""
@@ -33,10 +43,31 @@ class Location:
         entries = self._call("listStatus") if self.exists() else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def modified_at(self) -> datetime:
+        """When the file was last written."""
+        return datetime.fromtimestamp(self._call("getFileStatus").getModificationTime() / 1000, timezone.utc)
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._call("open")
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._call("createNewFile")
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._call("mkdirs")
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a place that is free, in a folder that exists."""
+        if target.exists() or not self._call("rename", target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
 
 class OwnFolder(Location):
     """A folder that this run has created. Nothing else is ever removed by the library."""
@@ -46,7 +77,7 @@ class OwnFolder(Location):
         """Create the folder, which must be new."""
         if location.exists():
             raise FileExistsError(location.path)
-        location._call("mkdirs")
+        location.make_folder()
         return cls(location.spark, location.path)
 
     def remove(self, marker: str | None = None) -> None:

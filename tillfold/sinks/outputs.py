@@ -15,6 +15,8 @@ from tillfold.sources.exports import CSV_DIALECT
 
 T = TypeVar("T")
 
+SPREADSHEET_ROWS = 1_048_576
+
 
 def save(
     rows: DataFrame,
@@ -41,10 +43,16 @@ def write_table(rows: DataFrame, path: str, **layout) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV files with headers, which spreadsheets open and `sources.exports` reads back unchanged."""
+def save_csv(rows: DataFrame, path: str, max_rows: int = SPREADSHEET_ROWS) -> None:
+    """Write UTF-8 CSV files, which spreadsheets open and `sources.exports` reads back unchanged.
+
+    Each file starts with a heading row and has at most `max_rows` rows in all. Lists are written as JSON.
+    """
+    places = rows.toDF(*[f"_{place}" for place in range(len(rows.columns))])
+    cells = [F.to_json(name) if kind.startswith("array") else name for name, kind in places.dtypes]
+    rows = places.select(cells).toDF(*rows.columns)
     options = {**CSV_DIALECT, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.options(**options).csv(path, mode="overwrite")
+    rows.write.options(**options, maxRecordsPerFile=max_rows - 1).csv(path, mode="overwrite")
 
 
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

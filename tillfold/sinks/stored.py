@@ -1,21 +1,30 @@
 """Standing Parquet tables that jobs add to and merge into, one writer at a time."""
 
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillfold.operators.joins import join_on
 from tillfold.sinks.files import Location, OwnFolder
-from tillfold.sinks.outputs import save, write_table
+from tillfold.sinks.outputs import save
 from tillfold.sources.literals import empty_table
 
+# Into how many parts the tables of lines and totals divide each day. It must not change once a table has rows.
+SHOP_BUCKETS = 4
+
+Change = Callable[[DataFrame], DataFrame]
+
+_BUCKET = "shop_bucket"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SEEDED = "_SEEDED"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+_RENAMES_AT_ONCE = 8
 
 
 def days_in(rows: DataFrame, day_col: str) -> set[date | None]:
@@ -24,30 +33,39 @@ def days_in(rows: DataFrame, day_col: str) -> set[date | None]:
 
 
 class StoredTable:
-    """A plain Parquet table in `<folder>/rows`, with one subfolder per day if it has a `day_col`.
+    """A plain Parquet table in `<folder>/rows`, in parts by `day_col` and by `shop_buckets` if it has those.
 
-    A change that builds on the stored rows is written in full to `<folder>/staged` before it overwrites
-    them. If the overwrite stops halfway, the next change first finishes it from that copy.
+    A change that builds on the stored rows writes the parts that it touches once, to `<folder>/staged`, and then
+    moves them into place. If that stops halfway, the next change first moves the rest. The parts that were
+    replaced are kept in `<folder>/superseded`, which nothing reads and the storage's retention rule may expire.
+    A table without days is small, and is simply overwritten from the staged copy.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, day_col: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        day_col: str | None = None,
+        shop_buckets: int = 0,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_col = day_col
+        self._shop_buckets = shop_buckets
         self._folder = Location(spark, folder)
         self._rows = self._folder / "rows"
         self._staged = self._folder / "staged"
-        self._splits = [day_col] if day_col else []
+        self._splits = [day_col, _BUCKET][: bool(day_col) + bool(day_col and shop_buckets)]
         self.path = self._rows.path
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """All stored rows, or those of some days without listing the others. A new table is empty."""
-        places = [self._rows] if days is None else map(self._day_folder, days)
-        paths = [place.path for place in places if place.exists()]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._read(self._rows, None if days is None else [(day,) for day in days])
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the parts that the days and shops of `rows` lie in."""
+        return self._read(self._rows, self._parts_of(rows))
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless that has been done before."""
@@ -57,7 +75,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows from somewhere else."""
-        save(rows.select(*self.schema.names), self.path, self._splits)
+        save(self._laid_out(rows), self.path, self._splits)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to a table without days."""
@@ -68,42 +86,103 @@ class StoredTable:
         self.append(join_on(rows, self.read().select(*keys), keys, "left_anti"))
 
     def put(self, rows: DataFrame) -> None:
-        """Overwrite the days that `rows` hold, or a table without days, with rows from somewhere else."""
-        save(rows.select(*self.schema.names), self.path, self._splits, keep_other_splits=True)
+        """Overwrite the parts that `rows` hold, or a table without days, with rows from somewhere else."""
+        save(self._laid_out(rows), self.path, self._splits, keep_other_splits=True)
 
     def rewrite(
         self,
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         days: Collection[date | None] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace the stored rows, or those of `days`, by `change(rows)`, unless `check` raises on them."""
+        self._rewrite(change, None if days is None else [(day,) for day in days], check)
+
+    def rewrite_around(self, rows: DataFrame, change: Change) -> None:
+        """`rewrite` just the parts that the days and shops of `rows` lie in. The change must keep to them."""
+        if parts := self._parts_of(rows):
+            self._rewrite(change, parts)
+
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows that match `groups` on its columns and insert `rows` in their place."""
+        rows = self._conformed(rows)
+        self.rewrite_around(groups, lambda old: join_on(old, groups, groups.columns, "left_anti").unionByName(rows))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows. A list column that they lack is empty."""
+        lists = [field for field in self.schema if isinstance(field.dataType, ArrayType)]
+        lacking = {field.name: F.array().cast(field.dataType) for field in lists if field.name not in rows.columns}
+        return rows.withColumns(lacking).select(*self.schema.names)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self._shop_buckets:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(F.coalesce("shop", F.lit(0)), F.lit(self._shop_buckets)))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return self._with_bucket(self._conformed(rows))
+
+    def _parts_of(self, rows: DataFrame) -> list[tuple]:
+        """The calendar and the number of buckets bound these."""
+        return self._with_bucket(rows).select(*self._splits).distinct().collect()
+
+    def _part_folder(self, root: Location, part: tuple) -> Location:
+        names = [f"{split}={_NULL_FOLDER if value is None else value}" for split, value in zip(self._splits, part)]
+        return root / "/".join(names)
+
+    def _read(self, root: Location, parts: Collection[tuple] | None) -> DataFrame:
+        places = [root] if parts is None else [self._part_folder(root, part) for part in parts]
+        paths = [place.path for place in places if place.exists()]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", root.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def _rewrite(self, change: Change, parts: Collection[tuple] | None, check: Callable | None = None) -> None:
         self._finish_stopped_change()
-        stage = OwnFolder.create(self._staged / uuid4().hex)
-        changed = write_table(change(self.read(days)).select(*self.schema.names), (stage / "rows").path)
+        # The name tells whoever finishes the change at which depth its parts lie; 0 is the whole table.
+        depth = 0 if parts is None else max(map(len, parts), default=1)
+        stage = OwnFolder.create(self._staged / f"{depth}-{uuid4().hex}")
+        save(self._laid_out(change(self._read(self._rows, parts))), (stage / "rows").path, self._splits)
         if check:
-            check(changed)
+            check(self._read(stage / "rows", None))
+        # A part that has lost all its rows is replaced too, by an empty folder.
+        for part in parts or ():
+            self._part_folder(stage / "rows", part).make_folder()
         (stage / _READY).touch()
-        self.put(changed)
-        if days is not None:
-            for emptied in set(days) - days_in(changed, self.day_col):
-                save(changed.drop(self.day_col).limit(0), self._day_folder(emptied).path)
+        self._publish(stage)
         stage.remove(marker=_READY)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match `groups` on its columns and insert `rows` in their place.
-
-        Only the days of `groups` are read and rewritten.
-        """
-        days = days_in(groups, self.day_col)
-        if days:
-            self.rewrite(lambda old: join_on(old, groups, groups.columns, "left_anti").unionByName(rows), days)
-
-    def _day_folder(self, day: date | None) -> Location:
-        return self._rows / f"{self.day_col}={day or _NULL_FOLDER}"
+    def _publish(self, stage: Location) -> None:
+        depth = int(stage.name.partition("-")[0])
+        if not depth:
+            self.overwrite(self._read(stage / "rows", None))
+            return
+        roots = stage / "rows", self._rows, self._folder / "superseded" / stage.name
+        for root in roots:
+            root.make_folder()
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda day: _swap_in(*[root / day for root in roots], depth - 1), _parts_under(roots[0])))
 
     def _finish_stopped_change(self) -> None:
         for stage in self._staged.children():
             if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
-                self.put(self.spark.read.schema(self.schema).parquet((stage / "rows").path))
+                self._publish(stage)
                 (stage / _PUBLISHED).touch()
+
+
+def _parts_under(folder: Location) -> list[str]:
+    return [child.name for child in folder.children() if "=" in child.name]
+
+
+def _swap_in(new: Location, current: Location, superseded: Location, depth: int) -> None:
+    """Put a staged folder, or those `depth` levels below it, in place. It can stop and be repeated at any point."""
+    if depth:
+        current.make_folder()
+        superseded.make_folder()
+        for name in _parts_under(new):
+            _swap_in(new / name, current / name, superseded / name, depth - 1)
+        return
+    if current.exists():
+        current.move_to(superseded)
+    new.move_to(current)

@@ -9,7 +9,7 @@ from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import first_per_group
 from tillfold.sinks.outputs import side_by_side
-from tillfold.sinks.stored import StoredTable, days_in
+from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 from tillfold.streaming.deliveries import without_heartbeats
 from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
 
@@ -31,7 +31,7 @@ def start_current_receipts(lines: DataFrame, folder: str, trigger: Trigger = AVA
     """Merge each batch into `current`; rows without a full receipt key or line number go to `rejected`.
 
     A batch's receipts compete with their stored lines under one rule, so arrival order does not matter and
-    a repeated batch changes nothing. Only the days that it has are rewritten.
+    a repeated batch changes nothing. Only the days and shop buckets that it has are rewritten.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -41,7 +41,7 @@ def start_current_receipts(lines: DataFrame, folder: str, trigger: Trigger = AVA
         identified = all_present(*RECEIPT_KEY, "line_no")
         arrived = batch.where(identified).select(*table.schema.names)
         steps = {
-            "merge": lambda: table.rewrite(lambda stored: _merged(stored, arrived), days_in(arrived, "oper_day")),
+            "merge": lambda: table.rewrite_around(arrived, lambda stored: _merged(stored, arrived)),
             "reject": lambda: rejected.add(batch.where(~identified), batch_id),
         }
         side_by_side(spark, steps)
@@ -61,4 +61,4 @@ def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/current", _CURRENT_LINES, day_col="oper_day")
+    return StoredTable(spark, f"{folder}/current", _CURRENT_LINES, "oper_day", SHOP_BUCKETS)
