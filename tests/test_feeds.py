@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_feeds as plain
+from tests.awkward import write_tables
 from tests.support import feed, values
 from tillfold.jobs import ingest
 from tillfold.jobs import queries as jobs
@@ -119,7 +120,8 @@ def test_a_very_long_purchase_is_read_whole():
 
 def test_a_large_file_is_parsed_by_many_tasks(monkeypatch):
     monkeypatch.setattr("tillfold.sources.feeds.LARGE_FILE_BYTES", 1000)
-    lines = read_receipt_lines(feed(purchase(1) * 4, purchase(2) * 100)).accepted
+    files = feed(purchase(1) * 4, purchase(2) * 100).withColumn("size_bytes", F.octet_length("xml_text"))
+    lines = read_receipt_lines(files).accepted
     tasks = lines.select("file_id", F.spark_partition_id().alias("task")).groupBy("file_id")
     assert values(tasks.agg(F.count("*"), F.count_distinct("task") > 1)) == [(1, 4, False), (2, 100, True)]
 
@@ -149,6 +151,61 @@ def test_refused_files_are_reported_or_stop_the_job(spark, tmp_path, caplog):
         ingest.ingest_discounts(files, str(tmp_path), fail_on_refusal=True)
 
 
+def test_an_empty_file_on_storage_is_refused(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sound 1.xml").write_text("<purchase><discount/></purchase>")
+    (tmp_path / "in" / "lost 50%.xml").touch()
+    files = read_feed_files(spark, f"{tmp_path}/in")
+    assert values(read_discounts(files).rejected, "file_name") == [("lost 50%.xml",)]
+    with pytest.raises(ingest.RefusedFilesError):
+        ingest.ingest_discounts(files, str(tmp_path), fail_on_refusal=True)
+
+
+@pytest.fixture(scope="module")
+def namespaced_dirs(tmp_path_factory):
+    """One document in three spellings: plain, in a default namespace, and with prefixes that only the root declares."""
+    body = """<{p}purchases{root}><{p}purchase number="1" x:note="a"{own}><{p}discount quantity="2"/><{p}positions>
+        <{p}position amount="5"/></{p}positions></{p}purchase><{p}purchase number="2"{own}/></{p}purchases>"""
+    spellings = [("", "", ""), ("", ' xmlns="urn:a"', ' xmlns="urn:b"'), ("t:", ' xmlns:t="urn:a" xmlns:x="urn:x"', "")]
+    folders = []
+    for prefix, root, own in spellings:
+        files = [row.asDict() for row in feed(body.format(p=prefix, root=root, own=own)).collect()]
+        folders.append(write_tables(tmp_path_factory.mktemp("xml"), {"receipt_feed": files, "discount_feed": files}))
+    return folders
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (jobs.receipt_feed_ingest, 1),
+        (jobs.receipt_feed_quarantine, 0),
+        (jobs.receipt_feed_strict_read, 2),
+        (jobs.discount_feed_ingest, 1),
+        (queries.feed_delivery_check, 2),
+        (queries.feed_attribute_census, 8),
+    ],
+)
+def test_namespaces_change_no_row(spark, namespaced_dirs, query, rows):
+    plain_xml, default, prefixed = (values(query(spark, folder).drop("size_bytes")) for folder in namespaced_dirs)
+    assert plain_xml == default == prefixed and len(plain_xml) == rows
+
+
+def test_extras_agree_with_a_plain_reading_in_either_day_format(spark, data_dir):
+    declared = {each.name for each in RECEIPTS.attributes}
+    expected = Counter(
+        (plain.header(each, position)[0], tuple(sorted(f"{name}={position[name]}" for name in position.keys() - declared)))
+        for file in plain.files(data_dir, "receipt_feed")
+        for fragment in plain.fragments(file["xml_text"])
+        for each in plain.purchases(fragment) or []
+        for position in plain.positions(each)
+    )
+    files = Tables(spark, data_dir).receipt_files
+    turned = files.withColumn("xml_text", F.regexp_replace("xml_text", r"(operDay=.)(\d{4})-(\d\d)-(\d\d)", "$1$4.$3.$2"))
+    for written, day_format in ((files, "yyyy-MM-dd"), (turned, "dd.MM.yyyy")):
+        lines = read_receipt_lines(written, RECEIPTS.adapted(day_format, keep_extras=True)).accepted
+        assert Counter((line.oper_day, tuple(line.line_extras)) for line in lines.collect()) == expected
+
+
 def test_files_are_read_in_their_declared_encoding(spark, tmp_path):
     text = '<?xml version="1.0" encoding="{}"?><purchase><discount advertType="Чай"/></purchase>'
     for encoding in ("UTF-8", "UTF-16", "windows-1251"):

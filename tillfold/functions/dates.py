@@ -1,5 +1,6 @@
 """Days, weeks and hours. Till timestamps are wall time, so nothing here depends on the session's zone."""
 
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -8,10 +9,23 @@ from pyspark.sql import functions as F
 
 from tillfold.functions import ColumnOrName, as_column
 
+ISO_DAY = "yyyy-MM-dd"
 
-def parse_day(text: ColumnOrName) -> Column:
-    """The leading yyyy-MM-dd of the text as a date, ignoring any time or offset; null if it is no date."""
-    return F.regexp_substr(text, F.lit(r"^\d{4}-\d{2}-\d{2}")).try_cast("date")
+
+def parse_day(text: ColumnOrName, day_format: str = ISO_DAY) -> Column:
+    """The day that the text starts with, ignoring any time or offset; null if it is no date.
+
+    `day_format` has `yyyy`, `MM` and `dd` in any order, with any separators.
+    """
+    parts = re.split("(yyyy|MM|dd)", day_format)
+    fields = parts[1::2]
+    if sorted(fields) != ["MM", "dd", "yyyy"]:
+        raise ValueError(f"The day format {day_format!r} must have yyyy, MM and dd once each")
+    day = "".join(rf"(\d{{{len(part)}}})" if part in fields else re.escape(part) for part in parts)
+    leading = F.regexp_substr(text, F.lit(f"^{day}"))
+    if day_format != ISO_DAY:
+        leading = F.regexp_replace(leading, day, "-".join(f"${fields.index(name) + 1}" for name in ISO_DAY.split("-")))
+    return leading.try_cast("date")
 
 
 def parse_wall_time(text: ColumnOrName) -> Column:

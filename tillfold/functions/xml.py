@@ -4,12 +4,16 @@
 document. The tills put elements at any depth, add attributes unannounced and send broken files, so these
 Arrow functions hand each text to the standard library's parser. They return attribute text only; splitting,
 flattening and typing are left to Spark. All are nested functions, which reach executors by value.
+
+Namespaces are ignored: an element is known by its name without prefix, whether or not the prefix is declared,
+and declarations do not count as attributes. A purchase therefore reads the same inside and outside its file.
 """
 
 import re
 from collections import Counter
-from collections.abc import Sequence
-from xml.etree import ElementTree
+from collections.abc import Callable, Collection, Sequence
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers.expat import ExpatError, ParserCreate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,6 +24,8 @@ from tillfold.functions import ColumnOrName, as_column
 
 # Parsed XML takes many times the memory of its text, so only this many texts are held that way at a time.
 _TEXTS_AT_ONCE = 32
+# The field for a child's undeclared attributes. No attribute can have this name.
+EXTRAS = "other attributes"
 
 
 def xml_as_text(content: ColumnOrName) -> Column:
@@ -43,34 +49,57 @@ def xml_as_text(content: ColumnOrName) -> Column:
     return recode(content).cast("string")
 
 
+def _tree_reader() -> Callable[[bytes | None], Element]:
+    """A function that gives the root of a UTF-8 document, or raises `ExpatError`."""
+    prefixed_tag = re.compile(rb"<[^\s<>/!?:]+:")
+
+    def read_tree(text: bytes | None) -> Element:
+        builder, parser = TreeBuilder(), ParserCreate("utf-8")
+        parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+        parser.Parse(text or b"", True)
+        root = builder.close()
+        if b"xmlns" in text or prefixed_tag.search(text):
+            for element in root.iter():
+                element.tag = element.tag.rpartition(":")[2]
+                element.attrib = {name: value for name, value in element.items() if name.partition(":")[0] != "xmlns"}
+        return root
+
+    return read_tree
+
+
 def xml_records(
     xml: ColumnOrName,
     tag: str,
     attributes: Sequence[str] = (),
     child_path: str = "*",
     child_attributes: Sequence[str] = (),
+    extras_but: Collection[str] | None = None,
 ) -> Column:
     """Read a document as `struct<error, records: array<struct<own, children>>>`.
 
     There is one record per `tag` element at any depth. `own` holds its declared `attributes`, and `children`
     the declared `child_attributes` of each element that `child_path` finds under it. Absent attributes are
-    null. A text that is not well-formed has the parser's message in `error` and null `records`.
+    null. Given `extras_but`, a child's field `EXTRAS` lists its attributes other than those and the declared
+    ones, as sorted `name=value` texts. A text that is not well-formed has the parser's message in `error` and
+    null `records`.
     """
-    own, child = (pa.struct(dict.fromkeys(names, pa.string())) for names in (attributes, child_attributes))
-    record = pa.struct({"own": own, "children": pa.list_(child)})
+    own, child = (dict.fromkeys(names, pa.string()) for names in (attributes, child_attributes))
+    extras = {} if extras_but is None else {EXTRAS: pa.list_(pa.string())}
+    record = pa.struct({"own": pa.struct(own), "children": pa.list_(pa.struct(child | extras))})
     document = pa.struct({"error": pa.string(), "records": pa.list_(record)})
+    read_tree, known = _tree_reader(), {*child_attributes, *(extras_but or ())}
+
+    def with_extras(found: Element) -> dict:
+        return {**found.attrib, EXTRAS: sorted(f"{name}={value}" for name, value in found.items() if name not in known)}
+
+    def children(element: Element) -> list[dict]:
+        return [with_extras(found) if extras else found.attrib for found in element.iterfind(child_path)]
 
     def read(text: bytes | None) -> dict:
         try:
-            root = ElementTree.fromstring(text or b"", ElementTree.XMLParser(encoding="utf-8"))
-        except ElementTree.ParseError as error:
+            return {"records": [{"own": each.attrib, "children": children(each)} for each in read_tree(text).iter(tag)]}
+        except ExpatError as error:
             return {"error": str(error)}
-        return {
-            "records": [
-                {"own": element.attrib, "children": [found.attrib for found in element.iterfind(child_path)]}
-                for element in root.iter(tag)
-            ]
-        }
 
     @F.arrow_udf(from_arrow_type(document))
     def read_xml(texts: pa.Array) -> pa.Array:
@@ -89,11 +118,12 @@ def xml_attribute_counts(xml: ColumnOrName, tag: str) -> Column:
     entry = pa.struct(
         {"element": pa.string(), "attribute": pa.string(), "is_empty": pa.bool_(), "occurrences": pa.int64()}
     )
+    read_tree = _tree_reader()
 
     def count(text: bytes | None) -> list[tuple]:
         try:
-            root = ElementTree.fromstring(text or b"", ElementTree.XMLParser(encoding="utf-8"))
-        except ElementTree.ParseError:
+            root = read_tree(text)
+        except ExpatError:
             return []
         elements = {inner for outer in root.iter(tag) for inner in outer.iter()}
         seen = Counter((each.tag, name, not value) for each in elements for name, value in each.items())

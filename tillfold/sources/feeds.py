@@ -18,11 +18,13 @@ LARGE_FILE_BYTES = 8 * 2**20
 
 # Comments and CDATA sections, inside which no tag counts.
 HIDDEN_TEXT = r"(?s:<!--.*?-->|<!\[CDATA\[.*?\]\]>)"
+# The namespace prefix that an element's name may have.
+PREFIX = r"(?:[\w.-]++:)?+"
 
 # A purchase is self-closed, or runs to its end tag, the next purchase or the end of the file. Groups repeat
 # possessively, so matching neither backtracks nor recurses, however long the purchase is.
-_STARTS = r"purchase[ \t\r\n/>]"
-_ENDS = r"/purchase[ \t\r\n]*>"
+_STARTS = rf"{PREFIX}purchase[ \t\r\n/>]"
+_ENDS = rf"/{PREFIX}purchase[ \t\r\n]*>"
 _SELF_CLOSED = rf"""(?:[^<>"'/]++|"(?:[^<"]++|<(?!{_STARTS}))*+"|'(?:[^<']++|<(?!{_STARTS}))*+')*+/>"""
 _WITH_CONTENT = rf"(?:[^<]+|{HIDDEN_TEXT}|<(?!{_STARTS}|{_ENDS}))*+(?:<{_ENDS})?"
 _PURCHASE = rf"{HIDDEN_TEXT}|(<(?={_STARTS})(?:{_SELF_CLOSED}|{_WITH_CONTENT}))"
@@ -101,12 +103,16 @@ def read_discounts(files: DataFrame, layout: FeedLayout = DISCOUNTS) -> FeedRead
 
 
 def _shared_out_purchases(files: DataFrame) -> DataFrame:
-    """The files' purchases, with those of large files dealt out to all cores and the others left in place."""
+    """The files' purchases, reading each file's text once.
+
+    Those of few files are dealt out to all cores. So are those of large ones, if a `size_bytes` column tells
+    them from the rest unread. All others are parsed by the task that reads them.
+    """
     if files.isStreaming or has_few_files(files):
         return deal_out(cut_purchases(files))
-    # Files read from storage know their size, which lets each of the two scans skip the other's files unread.
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("xml_text")
-    is_large = size > LARGE_FILE_BYTES
+    if "size_bytes" not in files.columns:
+        return cut_purchases(files)
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
     return cut_purchases(files.where(~is_large)).union(deal_out(cut_purchases(files.where(is_large))))
 
 

@@ -1,9 +1,14 @@
 """XML files on storage as the table of deliveries that the feed readers take."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.xml import xml_as_text
+from tillfold.sinks.files import Location
+from tillfold.sources.literals import empty_table
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -18,12 +23,24 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The listed files that the scan passes over, which are those without a single byte."""
+    spark = files.sparkSession
+    listed = spark.createDataFrame(pa.table({"address": pa.array(files.inputFiles(), pa.string())}))
+    skipped = listed.subtract(files.select(F.input_file_name()))
+    # These are a part of the listing that Spark already holds in order to plan the scan.
+    places = [Location(spark, unquote(address)) for (address,) in skipped.collect()]
+    rows = [(place.address(), place.modified_at(), 0, b"") for place in places]
+    return spark.createDataFrame(rows, _BINARY_FILES) if rows else empty_table(spark, _BINARY_FILES)
+
+
 def read_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per non-empty file under a folder or glob. A file's id is a hash of its path and time."""
-    return _as_deliveries(spark.read.format("binaryFile").load(pattern))
+    """One row per file, even an empty one, under a folder or glob. A file's id is a hash of its path and time."""
+    files = spark.read.format("binaryFile").load(pattern)
+    return _as_deliveries(files.union(_empty_files(files)))
 
 
 def watch_feed_files(spark: SparkSession, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The same rows as a stream of files as they arrive."""
+    """The same rows as a stream of files as they arrive, but for empty files, which hold no purchase."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
     return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(pattern))

@@ -1,20 +1,22 @@
 """The declared schemas of the two XML feeds: which attribute becomes which typed column.
 
 Both feeds hold `purchase` elements with children, which are positions or discounts. To keep an attribute
-that the tills have begun to send, pass a reader `RECEIPTS.extended(Attribute("lot_mark", "lotMark"))`.
+that the tills have begun to send, pass a reader `RECEIPTS.extended(Attribute("lot_mark", "lotMark"))`. To keep
+all such attributes without naming them, pass `RECEIPTS.adapted(keep_extras=True)`.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Flag, auto
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillfold.functions import ColumnOrName, as_column
-from tillfold.functions.dates import parse_day
+from tillfold.functions.dates import ISO_DAY, parse_day
 from tillfold.functions.numbers import parse_id, parse_money, parse_quantity
-from tillfold.functions.xml import xml_records
+from tillfold.functions.xml import EXTRAS, xml_records
 
 PURCHASE_TAG = "purchase"
 
@@ -39,19 +41,31 @@ class Attribute:
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """Where a feed's purchases keep their children, and the attributes to read from both."""
+    """Where a feed's purchases keep their children, and the attributes to read from both.
+
+    With `keep_extras`, a child's other attributes, but for the `ignored` ones, are listed in `extras_column`.
+    """
 
     child_path: str
     attributes: tuple[Attribute, ...]
+    extras_column: str
+    ignored: tuple[str, ...] = ()
+    keep_extras: bool = False
 
     def extended(self, *attributes: Attribute) -> "FeedLayout":
         """This layout with more attributes."""
         return replace(self, attributes=(*self.attributes, *attributes))
 
+    def adapted(self, day_format: str = ISO_DAY, keep_extras: bool = False) -> "FeedLayout":
+        """This layout for a feed that has drifted: it writes days otherwise, or has undeclared attributes."""
+        parse = partial(parse_day, day_format=day_format)
+        attributes = [replace(each, parse=parse) if each.column == "oper_day" else each for each in self.attributes]
+        return replace(self, attributes=tuple(attributes), keep_extras=keep_extras)
+
     @property
     def columns(self) -> list[str]:
-        """The names of the typed columns."""
-        return [attribute.column for attribute in self.attributes]
+        """The names of a child's typed columns."""
+        return [attribute.column for attribute in self.attributes] + [self.extras_column] * self.keep_extras
 
     def _carried_by(self, carrier: Carrier) -> list[Attribute]:
         return [attribute for attribute in self.attributes if carrier in attribute.carrier]
@@ -60,7 +74,8 @@ class FeedLayout:
         """The declared attributes of a text's purchases, or its error; see `xml_records`."""
         of_purchase = [attribute.name for attribute in self._carried_by(Carrier.PURCHASE)]
         of_child = [attribute.name for attribute in self._carried_by(Carrier.CHILD)]
-        return xml_records(xml, PURCHASE_TAG, of_purchase, self.child_path, of_child)
+        extras_but = self.ignored if self.keep_extras else None
+        return xml_records(xml, PURCHASE_TAG, of_purchase, self.child_path, of_child, extras_but)
 
     def typed(self, purchase: Column, child: Column | None = None) -> list[Column]:
         """The typed columns of one child of a purchase or, without a child, of the purchase alone."""
@@ -73,6 +88,8 @@ class FeedLayout:
             ]
             if texts:
                 columns.append(attribute.parse(F.coalesce(*texts)).alias(attribute.column))
+        if self.keep_extras and child is not None:
+            columns.append(child.getField(EXTRAS).alias(self.extras_column))
         return columns
 
 
@@ -92,6 +109,7 @@ RECEIPT_HEADERS = FeedLayout(
         Attribute("receipt_amount", "amount", parse_money, Carrier.PURCHASE),
         Attribute("receipt_discount", "discountAmount", parse_money, Carrier.EITHER),
     ),
+    extras_column="line_extras",
 )
 
 RECEIPTS = RECEIPT_HEADERS.extended(
@@ -125,4 +143,6 @@ DISCOUNTS = FeedLayout(
         Attribute("advert_act_discount_type", "AdvertActDiscountType"),
         Attribute("is_discount_purchase", "isDiscountPurchase"),
     ),
+    extras_column="discount_extras",
+    ignored=("amount",),
 )

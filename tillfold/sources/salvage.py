@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillfold.domain import MONEY_TOTAL
 from tillfold.functions.numbers import or_zero, parse_money
 from tillfold.sinks.scratch import materialize
-from tillfold.sources.feeds import HIDDEN_TEXT
+from tillfold.sources.feeds import HIDDEN_TEXT, PREFIX, FeedReading
 from tillfold.sources.layouts import RECEIPTS, FeedLayout
 
 # The inside of a start tag. A value counts as one only if its closing quote is followed by a separator.
@@ -39,6 +39,7 @@ def _readable_attributes(tag: Column) -> Column:
 def _rebuilt(fragment: Column) -> Column:
     """A well-formed purchase made of the fragment's header and of the positions in its `positions`."""
     text = F.regexp_replace(fragment, f"{HIDDEN_TEXT}|{_FORBIDDEN}", "")
+    text = F.regexp_replace(text, f"(</?){PREFIX}(?=purchase|position)", "$1")
     header = F.regexp_substr(text, F.lit(f"^<purchase{_TAG_BODY}"))
     tags = _matches(F.array_join(_matches(text, _POSITIONS_BLOCK), ""), rf"<position(?=\s){_TAG_BODY}")
     readable = F.array_remove(F.transform(tags, _readable_attributes), "")
@@ -53,8 +54,9 @@ def _rebuilt(fragment: Column) -> Column:
 def salvage_receipts(damaged: DataFrame, layout: FeedLayout = RECEIPTS) -> DataFrame:
     """The readable lines of quarantined purchases; a purchase without any gives one row with its header.
 
-    `salvaged_lines` counts a purchase's lines. `missing_amount` is the part of its header total that they
-    do not explain: at 0 the receipt is whole again and can be loaded without asking the shop to resend it.
+    `position_no` numbers a purchase's lines from 1 and is 0 on a mere header. `salvaged_lines` counts them.
+    `missing_amount` is the part of its header total that they do not explain: at 0 the receipt is whole again
+    and can be loaded without asking the shop to resend it.
     """
     rebuilt = materialize(damaged.withColumn("fragment", _rebuilt(F.col("fragment"))), "rebuilt")
     purchases = rebuilt.withColumn("xml", layout.read("fragment")).withColumn("purchase", F.get("xml.records", 0))
@@ -70,11 +72,21 @@ def salvage_receipts(damaged: DataFrame, layout: FeedLayout = RECEIPTS) -> DataF
             "missing_amount": (parse_money("purchase.own.amount") - lines_amount).cast(MONEY_TOTAL),
         }
     )
-    return checked.withColumn("child", F.explode_outer(children)).select(
+    return checked.select("*", F.posexplode_outer(children).alias("place", "child")).select(
         "file_id",
         "purchase_no",
+        *[name for name in damaged.columns if name == "received_at"],
+        or_zero(F.col("place") + 1).alias("position_no"),
         *layout.typed(F.col("purchase.own"), F.col("child")),
         "salvaged_lines",
         "missing_amount",
         F.col("reason").alias("damage"),
     )
+
+
+def with_recovered_lines(reading: FeedReading, layout: FeedLayout = RECEIPTS) -> DataFrame:
+    """The accepted lines of a reading and, marked as `recovered`, those salvaged from its damaged purchases."""
+    damaged = reading.outcomes.where(F.col("reason").isNotNull())
+    salvaged = salvage_receipts(damaged.select("received_at", *reading.rejected.columns), layout)
+    salvaged = salvaged.where(F.col("position_no") > 0).select(*reading.accepted.columns)
+    return reading.accepted.withColumn("recovered", F.lit(False)).union(salvaged.withColumn("recovered", F.lit(True)))
