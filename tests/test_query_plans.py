@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import assert_same_table, plan_of, settings
 from tillfold.audits.discounts import lost_discounts
 from tillfold.catalog import queries_of
 from tillfold.functions.dates import on_days
@@ -13,6 +13,7 @@ from tillfold.operators.joins import join_on
 from tillfold.plans.calendar import project_items
 from tillfold.report import queries
 from tillfold.report.enrichment import align_discounts
+from tillfold.sinks.scratch import materialize
 from tillfold.sources.feeds import read_receipt_lines
 from tillfold.sources.tables import Tables
 
@@ -64,6 +65,30 @@ def test_xml_is_cut_and_parsed_once_however_the_result_is_filtered(tables):
     assert (plan.count("regexp_extract_all"), plan.count("ArrowEvalPython")) == (1, 1)
 
 
+def test_a_table_of_many_xml_files_is_scanned_once_and_not_shuffled(tables):
+    plan = plan_of(read_receipt_lines(materialize(tables.receipt_files.repartition(8), "test")).accepted)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
+
+
+def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir):
+    with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
+        plan = plan_of(queries.metric_lines(spark, awkward_dir))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (10, 1)
+    # The unpromoted lines enter at the union, above the only join on the promotion.
+    promotion_join = re.search(r"Union\n.*\n.*SortMergeJoin .*promo_name", plan)
+    assert promotion_join and len(re.findall("Join .*promo_name", plan)) == 1
+    assert "IsNotNull(promo_name)" in re.search("FileScan.*", plan[promotion_join.end() :])[0]
+
+
+def test_too_many_shop_days_are_joined_instead_of_broadcast(spark, awkward_dir, monkeypatch):
+    broadcast = queries.metric_lines(spark, awkward_dir).toArrow()
+    monkeypatch.setattr("tillfold.report.metrics.MAX_BROADCAST_SHOP_DAYS", 5)
+    with settings(NO_BROADCASTS):
+        joined = queries.metric_lines(spark, awkward_dir)
+        assert "Broadcast" not in plan_of(joined)
+    assert_same_table(joined.toArrow(), broadcast)
+
+
 def test_a_choice_of_days_reaches_the_scan_of_sale_times(tables):
     chosen = align_discounts(tables.discounts).where(on_days("oper_day", [date(2025, 3, 1), date(2025, 3, 5)]))
     assert "GreaterThanOrEqual(sale_time" in plan_of(chosen)

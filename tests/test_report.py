@@ -10,7 +10,7 @@ from tests.support import assert_same_table, dictionary, discounts, lines, value
 from tillfold.report import enrichment, rankings, summaries, totals
 from tillfold.report.detail import DETAIL_BY_NAME, detail_report
 from tillfold.report.metrics import metric_lines
-from tillfold.report.rules import BY_NAME
+from tillfold.report.rules import BY_CODE, BY_NAME
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.tables import Tables
 
@@ -133,3 +133,17 @@ def test_naming_discounts_first_gives_the_same_rows_as_naming_lines(spark, awkwa
     at_once = enrichment.attach_named_discounts(tables.lines, tables.discounts, tables.dictionary)
     assert not at_once.where(F.col("promo_code").isNull() & F.col("promo_name").isNotNull()).isEmpty()
     assert_same_table(at_once.toArrow(), stepwise.toArrow())
+
+
+@pytest.mark.parametrize("rules", [BY_NAME.corrected(), BY_CODE.corrected()])
+def test_corrected_rules_take_the_latest_delivery_and_keep_a_rounded_line(rules):
+    redelivered = {"line_amount": 9, "loaded_at": "2025-03-09 03:00"}
+    sold = lines({"line_amount": 5}, redelivered, redelivered, {"line_amount": 20}, {"goods_code": 200, "line_amount": 3})
+    given = discounts({"promo_code": "A"}, {"promo_code": "TICKET"}, {"goods_code": 200, "promo_code": "ROUND"})
+    names = dictionary(*NAMES) if rules.promo_col == "promo_name" else None
+    metrics = metric_lines(materialize(enrichment.enrich(sold, given, names, rules), "test"), rules)
+    assert values(metrics, "goods_code", "promo_code", "item_sales", "promo_sales") == [
+        (100, "A", 9, 9),
+        (100, "TICKET", 9, 9),
+        (200, None, 3, 0),
+    ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions.dates import display_day
+from tillfold.report.enrichment import OPTIONAL_DISCOUNT_COLUMNS, OPTIONAL_LINE_COLUMNS
 
 _LINE_VALUES = ("line_qty", "unit_price", "line_discount", "net_unit_price", "line_amount")
 _TOTALS = (
@@ -55,6 +56,10 @@ def detail_report(
     labels: Mapping[str, str] = MISSING_LABELS,
     headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The `columns` of the metric lines, with readable days, `labels` for missing names and own `headings`."""
+    """The `columns` of the metric lines, with readable days, `labels` for missing names and own `headings`.
+
+    Extra attributes and the mark of recovered lines follow, if the lines have them.
+    """
+    optional = [name for name in (*OPTIONAL_LINE_COLUMNS, *OPTIONAL_DISCOUNT_COLUMNS) if name in metrics.columns]
     shown = label_missing(metrics, labels).withColumn("oper_day", display_day("oper_day"))
-    return shown.select(*columns).withColumnsRenamed(dict(headings or {}))
+    return shown.select(*columns, *optional).withColumnsRenamed(dict(headings or {}))

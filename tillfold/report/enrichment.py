@@ -1,7 +1,7 @@
 """From lines, discounts and the dictionary to the fact table behind every report.
 
-Nothing is deduplicated: a line with n discounts or dictionary entries becomes n rows, each with the line's
-full amounts. Null keys match each other, and text compares exactly.
+By default nothing is deduplicated: a line with n discounts or dictionary entries becomes n rows, each with the
+line's full amounts. Null keys match each other, and text compares exactly.
 """
 
 from collections.abc import Collection
@@ -33,6 +33,11 @@ REPORTED_LINE_COLUMNS = (
     "net_unit_price",
     "line_amount",
 )
+# Columns that only some readers add, and that then stay with their line or discount.
+OPTIONAL_LINE_COLUMNS = ("line_extras", "recovered")
+OPTIONAL_DISCOUNT_COLUMNS = ("discount_extras",)
+# What makes one version of a line later than another, and then what breaks a tie.
+_RECENCY = ("loaded_at", "received_at", "file_id", "line_amount", "line_discount", "line_qty")
 
 
 def align_discounts(discounts: DataFrame) -> DataFrame:
@@ -55,7 +60,8 @@ def attach_discounts(
     Discounts without a line are lost, as are those given after midnight on the previous operating day;
     `tillfold.audits.discounts.lost_discounts` lists them.
     """
-    return join_by_line(lines, align_discounts(discounts).select(*LINE_KEY, *columns), "left")
+    rows = join_by_line(lines, align_discounts(discounts).select(*LINE_KEY, *columns), "left")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in OPTIONAL_DISCOUNT_COLUMNS if name in columns})
 
 
 def attach_promo_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -83,28 +89,61 @@ def promoted_only(rows: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
     return rows.where(F.col(rules.promo_col).isNotNull())
 
 
-def attach_named_discounts(lines: DataFrame, discounts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Each line once, as it was last delivered; of several versions in that delivery, the greatest."""
+    order = [name for name in dict.fromkeys((*_RECENCY, *REPORTED_LINE_COLUMNS)) if name not in LINE_KEY]
+    # A sort compares the first key's prefix before whole rows, so the most varied key leads.
+    return first_per_group(lines, LINE_KEY[::-1], [F.desc(name) for name in _present(lines, order)])
+
+
+def attach_named_discounts(
+    lines: DataFrame, discounts: DataFrame, dictionary: DataFrame, rules: ReportRules = BY_NAME
+) -> DataFrame:
     """The rows of `attach_discounts` followed by `attach_promo_names`, shuffling the lines only once.
 
     The dictionary grows with the assortment, so it meets the narrow discounts rather than the wide lines.
     Those then need only its few entries without a code, which name goods that are sold unpromoted.
     """
     has_code = F.col("promo_code").isNotNull()
-    named = attach_promo_names(discounts, dictionary.where(has_code))
-    rows = attach_discounts(lines, named, ("promo_code", "promo_qty", *DICTIONARY_NAMES))
-    uncoded = dictionary.where(~has_code).select(*DICTIONARY_KEY, F.struct(*DICTIONARY_NAMES).alias("uncoded"))
+    named = _attachable(attach_promo_names(discounts, dictionary.where(has_code)), rules)
+    rows = attach_discounts(lines, named, (*_discount_columns(discounts), *DICTIONARY_NAMES))
+    uncoded = _attachable(dictionary.where(~has_code), rules)
+    uncoded = uncoded.select(*DICTIONARY_KEY, F.struct(*DICTIONARY_NAMES).alias("uncoded"))
     names = {name: F.coalesce(name, f"uncoded.{name}") for name in DICTIONARY_NAMES}
     return join_on(rows, uncoded, DICTIONARY_KEY, "left").withColumns(names).drop("uncoded")
 
 
 def enrich(
-    lines: DataFrame, discounts: DataFrame, dictionary: DataFrame | None, rules: ReportRules = BY_NAME
+    lines: DataFrame,
+    discounts: DataFrame,
+    dictionary: DataFrame | None,
+    rules: ReportRules = BY_NAME,
+    line_columns: Collection[str] = REPORTED_LINE_COLUMNS,
 ) -> DataFrame:
-    """Lines with their discounts and, given a dictionary, their names; without excluded promotions."""
-    lines = lines.select(*REPORTED_LINE_COLUMNS)
+    """Lines with their discounts and, given a dictionary, their names; without excluded promotions.
+
+    If lines are to count once, each appears in its latest delivery only, and one that has none but excluded
+    discounts is unpromoted rather than lost.
+    """
+    lines = latest_lines(lines) if rules.count_lines_once else lines
+    lines = lines.select(*line_columns, *_present(lines, OPTIONAL_LINE_COLUMNS))
     if dictionary is None:
-        return exclude_rounding(attach_discounts(lines, discounts), rules)
-    return exclude_rounding(attach_named_discounts(lines, discounts, dictionary), rules)
+        rows = attach_discounts(lines, _attachable(discounts, rules), _discount_columns(discounts))
+    else:
+        rows = attach_named_discounts(lines, discounts, dictionary, rules)
+    return exclude_rounding(rows, rules)
+
+
+def _present(rows: DataFrame, columns: Collection[str]) -> list[str]:
+    return [name for name in columns if name in rows.columns]
+
+
+def _discount_columns(discounts: DataFrame) -> list[str]:
+    return ["promo_code", "promo_qty", *_present(discounts, OPTIONAL_DISCOUNT_COLUMNS)]
+
+
+def _attachable(promotions: DataFrame, rules: ReportRules) -> DataFrame:
+    return exclude_rounding(promotions, rules) if rules.count_lines_once else promotions
 
 
 def counted_rows(enriched: DataFrame, rules: ReportRules, per_promotion: bool = False) -> DataFrame:

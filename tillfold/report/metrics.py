@@ -1,15 +1,23 @@
 """Metric lines: every enriched line beside the totals of its article, promotion and shop, and four ratios."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillfold.domain import SHOP_DAY_KEY
-from tillfold.functions.numbers import or_zero, ratio_or_zero
+from tillfold.functions.numbers import key_hash, or_zero, ratio_or_zero
+from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.report.rules import BY_NAME, ReportRules
 from tillfold.report.totals import ITEM_DAY_KEY, item_day_totals, promo_day_totals, shop_day_totals
 
-_ITEM_TOTALS = ("item_discount", "item_sales", "item_receipts", "item_qty")
+MAX_BROADCAST_SHOP_DAYS = 1_000_000
+
+_TOTALS = (
+    "item_discount", "item_sales", "item_receipts", "item_qty",
+    "promo_sales", "promo_receipts",
+    "shop_sales", "shop_receipts",
+)
 
 
 def discount_share() -> Column:
@@ -33,15 +41,20 @@ def avg_promo_price() -> Column:
 
 
 def attach_totals(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
-    """Put the day's article, promotion and shop totals on every row; null where a key is null."""
+    """Put the day's article, promotion and shop totals on every row; null where a key is null.
+
+    Only the article totals shuffle all rows. Unpromoted rows, which are most, go around the promotion totals,
+    and shop totals are broadcast unless there are too many shop-days.
+    """
     promo_day_key = (*SHOP_DAY_KEY, rules.promo_col)
-    # Shop totals ride along with the promotion totals, which spares the lines a third shuffle.
-    unpromoted = enriched.where(enriched[rules.promo_col].isNull()).select(*promo_day_key).distinct()
-    promotions = promo_day_totals(enriched, rules).unionByName(unpromoted, allowMissingColumns=True)
-    promotions_and_shops = join_on(promotions, shop_day_totals(enriched, rules), SHOP_DAY_KEY, "left")
-    items = item_day_totals(enriched, rules).select(*ITEM_DAY_KEY, *_ITEM_TOTALS)
-    with_items = join_on(enriched, items, ITEM_DAY_KEY, "left")
-    return join_on(with_items, promotions_and_shops, promo_day_key, "left")
+    has_promo_total = all_present(*promo_day_key)
+    rows = join_on(enriched.where(has_promo_total), promo_day_totals(enriched, rules), promo_day_key, "left")
+    rows = rows.unionByName(enriched.where(~has_promo_total), allowMissingColumns=True)
+    rows = join_on(rows, item_day_totals(enriched, rules), ITEM_DAY_KEY, "left")
+    shops = shop_day_totals(enriched, rules)
+    if enriched.agg(F.approx_count_distinct(key_hash(*SHOP_DAY_KEY))).first()[0] <= MAX_BROADCAST_SHOP_DAYS:
+        shops = F.broadcast(shops)
+    return join_on(rows, shops, SHOP_DAY_KEY, "left").select(*enriched.columns, *_TOTALS)
 
 
 def fill_missing(rows: DataFrame) -> DataFrame:

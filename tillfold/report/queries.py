@@ -9,10 +9,10 @@ from tillfold.sinks.scratch import materialize
 from tillfold.sources.tables import Tables
 
 
-def enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_lines(spark: SparkSession, data_dir: str, rules: ReportRules = BY_NAME) -> DataFrame:
     """Receipt lines with their discounts and promotion names, without cash rounding."""
     tables = Tables(spark, data_dir)
-    return enrich(tables.lines, tables.discounts, tables.dictionary)
+    return enrich(tables.lines, tables.discounts, tables.dictionary, rules)
 
 
 def item_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def shop_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_lines(spark: SparkSession, data_dir: str, rules: ReportRules = BY_NAME) -> DataFrame:
     """Every enriched line with its article, promotion and shop totals and the four report ratios."""
-    enriched = materialize(use_promo_names(enriched_lines(spark, data_dir)), "enriched")
+    enriched = materialize(use_promo_names(enriched_lines(spark, data_dir, rules)), "enriched")
     return metrics.metric_lines(enriched, rules)
 
 

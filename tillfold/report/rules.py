@@ -17,7 +17,7 @@ class ReportRules:
         unranked: Promotions left out of the promotion rankings only, such as the repeat-purchase ticket.
         receipt_key: The columns that tell receipts apart.
         qty_col: The quantity to total: discounted units (`promo_qty`) or all units (`line_qty`).
-        count_lines_once: Whether a line with several discounts counts once, or once for each.
+        count_lines_once: Whether every line counts once, as last delivered, or once per delivery and discount.
     """
 
     promo_col: str = "promo_name"

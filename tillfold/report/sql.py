@@ -77,27 +77,37 @@ WITH enriched AS ({ENRICHED_LINES}), items AS ({ITEM_DAY_TOTALS}), promotions AS
 {_WITH_TOTALS}
 """
 
-_LINE_VERSIONS = """
-promo_name, fiscal_doc, receipt_amount, line_qty, unit_price, line_discount, net_unit_price, line_amount
-"""
-
 CORRECTED_METRIC_LINES = f"""
-WITH enriched AS ({ENRICHED_LINES}), items AS (
+WITH latest AS (
+    FROM receipt_lines QUALIFY row_number() OVER (
+        PARTITION BY {LINE} ORDER BY loaded_at DESC, line_amount DESC, line_discount DESC, line_qty DESC,
+        fiscal_doc DESC, receipt_amount DESC, unit_price DESC, net_unit_price DESC) = 1
+), named AS (
+    SELECT d.*, n.promo_name, n.mechanic, n.product_name
+    FROM {KEYED_DISCOUNTS} d
+    LEFT JOIN promo_dictionary n ON d.goods_code IS NOT DISTINCT FROM n.goods_code AND d.promo_code = n.promo_code
+    WHERE n.promo_name IS DISTINCT FROM 'Rounding'
+), enriched AS (
+    SELECT l.*, d.promo_qty, coalesce(d.promo_name, n.promo_name) AS promo_name,
+           coalesce(d.mechanic, n.mechanic) AS mechanic, coalesce(d.product_name, n.product_name) AS product_name
+    FROM latest l
+    LEFT JOIN named d ON {SAME_LINE}
+    LEFT JOIN (FROM promo_dictionary WHERE promo_code IS NULL AND promo_name IS DISTINCT FROM 'Rounding') n
+           ON l.goods_code IS NOT DISTINCT FROM n.goods_code AND d.promo_code IS NOT DISTINCT FROM n.promo_code
+), items AS (
     SELECT oper_day, shop, goods_code, sum(line_amount)::DECIMAL(28,2) AS item_sales,
            count(DISTINCT ({RECEIPT})) AS item_receipts, sum(line_discount)::DECIMAL(28,2) AS item_discount,
            sum(line_qty)::DECIMAL(28,3) AS item_qty
-    FROM (FROM enriched QUALIFY row_number() OVER (PARTITION BY {LINE} ORDER BY {_LINE_VERSIONS}) = 1)
+    FROM latest
     GROUP BY ALL
 ), promotions AS (
     SELECT oper_day, shop, promo_name, sum(line_amount)::DECIMAL(28,2) AS promo_sales,
            count(DISTINCT ({RECEIPT})) AS promo_receipts
-    FROM (FROM enriched
-          QUALIFY row_number() OVER (PARTITION BY {LINE}, promo_name ORDER BY {_LINE_VERSIONS}) = 1)
+    FROM (SELECT DISTINCT {LINE}, promo_name, line_amount FROM enriched)
     GROUP BY ALL
 ), shops AS (
     SELECT oper_day, shop, sum(receipt_amount)::DECIMAL(28,2) AS shop_sales, count(*) AS shop_receipts
-    FROM (FROM enriched
-          QUALIFY row_number() OVER (PARTITION BY {RECEIPT} ORDER BY line_no, receipt_amount) = 1)
+    FROM (FROM latest QUALIFY row_number() OVER (PARTITION BY {RECEIPT} ORDER BY line_no, receipt_amount) = 1)
     GROUP BY ALL
 )
 {_WITH_TOTALS}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.domain import LINE_KEY, RECEIPT_KEY
+from tillfold.domain import LINE_KEY, RECEIPT_KEY, SHOP_DAY_KEY
 from tillfold.functions.numbers import (
     count_keys,
     money_total,
@@ -16,13 +16,13 @@ from tillfold.functions.numbers import (
 )
 from tillfold.functions.predicates import all_present
 from tillfold.functions.text import shop_label
-from tillfold.operators.ranking import first_per_group
 from tillfold.report.enrichment import (
     align_discounts,
     attach_promo_names,
     counted_rows,
     exclude_rounding,
     join_by_line,
+    latest_lines,
     promoted_only,
 )
 from tillfold.report.metrics import avg_promo_price, discount_share
@@ -80,6 +80,21 @@ def product_summary(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFr
     )
 
 
+def recovered_sales(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
+    """Each promotion's totals per shop and day, and how much of them comes from `recovered` lines."""
+    return (
+        counted_rows(enriched, rules, per_promotion=True)
+        .groupBy(*SHOP_DAY_KEY, rules.promo_col)
+        .agg(
+            money_total("line_amount").alias("sales"),
+            money_total("line_discount").alias("discount"),
+            F.count_distinct(*rules.receipt_key).alias("receipts"),
+            F.count_if("recovered").alias("recovered_rows"),
+            money_total(F.when(F.col("recovered"), F.col("line_amount"))).alias("recovered_sales"),
+        )
+    )
+
+
 def distinct_shops(enriched: DataFrame) -> DataFrame:
     """The shops that the report has a slice for, with their labels. Lines without a shop form shop 0."""
     shops = enriched.select(or_zero("shop").alias("shop")).distinct()
@@ -103,12 +118,9 @@ def promo_summary_counted_once(lines: DataFrame, discounts: DataFrame, dictionar
     Each line counts once, in its latest delivery, under each of its promotion names or else under null.
     A line whose only discount is cash rounding is unpromoted rather than lost.
     """
-    latest_first = [F.desc(name) for name in ("loaded_at", "line_amount", "line_discount", "line_qty")]
-    # A sort compares the first key's prefix before whole rows, so the most varied key leads.
-    latest = first_per_group(lines, LINE_KEY[::-1], latest_first)
     named = promoted_only(exclude_rounding(attach_promo_names(align_discounts(discounts), dictionary)))
     return (
-        join_by_line(latest, named.select(*LINE_KEY, "promo_name").distinct(), "left")
+        join_by_line(latest_lines(lines), named.select(*LINE_KEY, "promo_name").distinct(), "left")
         .groupBy("promo_name")
         .agg(
             F.count("*").alias("lines"),
