@@ -186,15 +186,46 @@ def test_planted_promotion_effects_are_recovered():
     effect = net_incremental_effect(lines(*sold, {"goods_code": None}), discounts(*given), plan)
     uplift, stock_up, cannibalised, basket = 7 * 140, 2 * -100, 7 * -42, 7 * 10
     margin = 7 * (3 * 30 - 40) + 2 * -40 + 0.4 * (cannibalised + basket)
-    [(journal_id, items, *amounts)] = values(effect)
-    assert (journal_id, items) == ("J", 1)
+    [(journal_id, items, *amounts, status)] = values(effect)
+    assert (journal_id, items, status) == ("J", 1, "estimated")
     effects = [uplift, stock_up, cannibalised, basket]
-    assert list(map(float, amounts)) == approx([*effects, sum(effects), margin])
+    assert list(map(float, amounts)) == approx([*effects, sum(effects), margin, 0, 0])
+
+
+def test_journals_without_a_period_or_quiet_days_are_estimated_and_say_so():
+    days = [date(2025, 3, 1) + timedelta(n) for n in range(20)]
+    sold = [{"oper_day": day, "goods_code": 1, "line_amount": 40 if day == days[-1] else 10} for day in days]
+    sold += [{"oper_day": day, "goods_code": 2, "line_amount": 13} for day in days]
+    given = [{"sale_time": str(days[-1]), "goods_code": no, "promo_code": f"J{no}"} for no in (1, 2, 3)]
+    always = {"journal_from": "2025-01-01", "journal_to": "2099-12-31"}
+    plan = journal(*[{"journal_id": f"J{no}", "item_id": no, **(always if no > 1 else {})} for no in (1, 2, 3)])
+    assert values(net_incremental_effect(lines(*sold), discounts(*given), plan), "journal_id", "uplift_sales", "status") == [
+        ("J1", 30, "observed_period"),
+        ("J2", 20 * 3, "department_baseline"),
+        ("J3", None, "no_baseline"),
+    ]
 
 
-def test_net_effects_add_up_on_awkward_data(spark, awkward_dir):
-    effects = queries.promo_net_incremental_effect(spark, awkward_dir).collect()
-    assert effects
+def test_every_journal_that_gave_discounts_has_effects_that_add_up(spark, data_dir):
+    effects = queries.promo_net_incremental_effect(spark, data_dir).collect()
+    used = "SELECT DISTINCT journal_id FROM promo_journal SEMI JOIN line_discounts ON promo_code = journal_id ORDER BY 1"
+    assert sorted(row[:1] for row in effects) == sql_rows(used, data_dir)
+    assert np.mean([row.basket_sales != 0 for row in effects]) > 0.8
     for row in effects:
-        assert None not in row
-        assert float(row.net_sales) == approx(float(sum(row[2:6])), abs=0.03)
+        if row.status != "no_baseline":
+            assert None not in row[:8]
+            assert float(row.net_sales) == approx(float(sum(row[2:6])), abs=0.03)
+
+
+@pytest.mark.parametrize(("min_quiet_days", "method"), [(3, "poisson_regression"), (4, "level_only")])
+def test_the_forecast_says_how_it_was_fitted(caplog, min_quiet_days, method):
+    sold = lines(*[{"oper_day": FORECAST_START - timedelta(n)} for n in (1, 2, 3)])
+    assert forecast_demand(sold, journal(), FORECAST_START, min_quiet_days).first().fitted_by == method
+    assert ("No article has 4 quiet days" in caplog.text) == (method == "level_only")
+
+
+@pytest.mark.parametrize(("min_examples", "method"), [(1, "logistic_regression"), (2, "visit_rate")])
+def test_the_propensity_says_how_it_was_fitted(caplog, min_examples, method):
+    given = discounts({"card_number": "A"}, {"card_number": "B"}, {"card_number": "B", "sale_time": "2025-03-20"})
+    assert return_propensity(given, CAMPAIGN_START, min_examples=min_examples).first().fitted_by == method
+    assert ("visit rate is used" in caplog.text) == (method == "visit_rate")

@@ -6,6 +6,7 @@ level is the article's recent sales with those effects divided out. Where the pr
 has already begun, its own days pull the level toward what they sold.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -20,8 +21,9 @@ from tillfold.plans.schedule import item_periods, on_trading_days, released, tra
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.literals import literal_table
 
+log = logging.getLogger(__name__)
+
 _DIP_DAYS = 7
-_MIN_QUIET_DAYS = 7
 _HALF_LIFE_DAYS = 21
 # How many units of evidence a promotion's own days need in order to weigh as much as the article's level.
 _PRIOR_UNITS = 10
@@ -32,10 +34,12 @@ _CONDITIONS = ("weekday", "promoted", "depth", "bundle", "dip")
 FORECASTS = {"model": "forecast_units", "week_before": "week_before_units", "mean": "mean_units"}
 
 
-def forecast_demand(lines: DataFrame, journal: DataFrame, start: date) -> DataFrame:
+def forecast_demand(lines: DataFrame, journal: DataFrame, start: date, min_quiet_days: int = 7) -> DataFrame:
     """For the seven days from `start`: each known article's `actual_units` and the `FORECASTS`.
 
-    Sales from `start` on appear as actual units and affect no forecast.
+    Sales from `start` on appear as actual units and affect no forecast. The day effects are fitted on the articles
+    with `min_quiet_days` of history outside promotions. `fitted_by` is "poisson_regression", or "level_only" if
+    there is no such article and every day counts alike.
     """
     days = materialize(_article_days(lines, journal, start), "article-days")
     age = F.datediff(F.lit(start), "oper_day")
@@ -55,12 +59,13 @@ def forecast_demand(lines: DataFrame, journal: DataFrame, start: date) -> DataFr
         "week_before_units": or_zero(F.sum(units).over(week_before)),
         "mean_units": or_zero(F.sum(F.when(age <= _NAIVE_MEAN_DAYS, units)).over(article)) / _NAIVE_MEAN_DAYS,
     }
+    effect, method = _fit_day_effect(days.where(age > 0), min_quiet_days)
     return (
-        days.withColumn("effect", _fit_day_effect(days.where(age > 0)))
+        days.withColumns({"effect": effect, "fitted_by": F.lit(method)})
         .withColumns(from_article)
         .withColumn("forecast_units", or_zero(level * F.col("effect")))
         .where(age <= 0)
-        .select("goods_code", "oper_day", F.col("units").alias("actual_units"), *FORECASTS.values())
+        .select("goods_code", "oper_day", F.col("units").alias("actual_units"), *FORECASTS.values(), "fitted_by")
     )
 
 
@@ -112,8 +117,8 @@ def _planned_days(journal: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _fit_day_effect(history: DataFrame) -> Column:
-    """The factor by which a day's conditions multiply an article's usual units.
+def _fit_day_effect(history: DataFrame, min_quiet_days: int) -> tuple[Column, str]:
+    """The factor by which a day's conditions multiply an article's usual units, and the method that gave it.
 
     Days with equal conditions are summed first, which leaves a Poisson fit unchanged and its input small.
     """
@@ -125,14 +130,15 @@ def _fit_day_effect(history: DataFrame) -> Column:
         history.withColumns(
             {"usual": F.avg(quiet_units).over(article), "quiet_days": F.count(quiet_units).over(article)}
         )
-        .where((F.col("quiet_days") >= _MIN_QUIET_DAYS) & (F.col("usual") > 0))
+        .where((F.col("quiet_days") >= min_quiet_days) & (F.col("usual") > 0))
         .groupBy(*_CONDITIONS)
         .agg(F.sum("units").cast("double").alias("label"), F.log(F.sum("usual")).alias("offset"))
     )
     cells = materialize(cells, "conditions")
     if cells.isEmpty():
-        return F.lit(1.0)
+        log.warning("No article has %d quiet days, so weekdays and promotions are left out", min_quiet_days)
+        return F.lit(1.0), "level_only"
     regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-4, tol=1e-3)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     terms = [feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist())]
-    return F.exp(sum(terms, F.lit(model.intercept)))
+    return F.exp(sum(terms, F.lit(model.intercept))), "poisson_regression"

@@ -8,27 +8,25 @@ nor in the days after a promotion. Against that baseline a promotion has four ef
 - cannibalisation: what quiet articles of the same department lose, at the rate at which that department's
   quiet sales fall as its promoted sales rise from day to day;
 - basket effect: how much more unpromoted spend in other departments goes with its lines than with
-  unpromoted lines of the same department, as far as that is more than chance.
+  unpromoted lines of the same department.
 
 Promotions that share an article's day, or a receipt, share its effect equally. These are estimates from
-observation, not from an experiment.
+observation, not from an experiment. None is trimmed; the two noisy ones come with their standard errors.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import LINE_KEY, MONEY_TOTAL, RECEIPT_KEY, TILL_CODES
-from tillfold.functions.numbers import clamp, count_keys, or_zero, ratio, ratio_or_null, sum_if
+from tillfold.functions.numbers import count_keys, or_zero, ratio, ratio_or_null, sum_if
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import item_periods, on_trading_days
+from tillfold.plans.schedule import has_period, journal_periods, on_trading_days, planned_items
 from tillfold.report.enrichment import align_discounts, join_by_line
 from tillfold.sinks.scratch import materialize
 
 _ITEM_DAY = ("goods_code", "oper_day")
 _EFFECTS = ("uplift_sales", "stock_up_sales", "cannibalised_sales", "basket_sales")
-# Basket totals vary widely, so a difference counts only beyond this many standard errors.
-_NOISE_ERRORS = 2
 
 
 def net_incremental_effect(
@@ -36,14 +34,20 @@ def net_incremental_effect(
 ) -> DataFrame:
     """Per journal that gave discounts: the four effects on sales, their sum `net_sales`, and `net_margin`.
 
-    `items` counts the articles that have a baseline and so enter the estimate; a journal without any has no
-    row. Their margin uses the plan's purchase prices. That of other goods, and of articles without such
-    prices, uses the plan's mean margin.
+    `cannibalised_error` and `basket_error` are standard errors; an effect within about two of them may be chance.
+    `items` counts the articles in the estimate. Their margin uses the plan's purchase prices. That of other goods,
+    and of articles without such prices, uses the plan's mean margin. `status` is the first of these that applies:
+
+    - "no_baseline": none of its articles traded in a department with quiet days, so only the basket effect is known;
+    - "observed_period": the plan gives no period, so it is taken to run from its first discount to its last;
+    - "department_baseline": some article is never quiet and is held against its department's mean article;
+    - "estimated".
     """
     lines = lines.where(all_present(*_ITEM_DAY))
     given = align_discounts(discounts).where(~F.col("promo_code").isin(*TILL_CODES))
     given = given.select(*LINE_KEY, F.col("promo_code").alias("journal_id"))
-    plan = join_on(item_periods(journal), given.select("journal_id").distinct(), ["journal_id"], "left_semi")
+    periods = materialize(_periods(journal, given), "periods")
+    plan = join_on(planned_items(journal), periods.drop("observed"), ["journal_id"])
     plan_days = (
         on_trading_days(plan, lines, days_after=days_after)
         .withColumnRenamed("item_id", "goods_code")
@@ -52,15 +56,32 @@ def net_incremental_effect(
     plan_days = materialize(plan_days.withColumn("margin_rate", _mean_margin_rate(journal)), "plan-days")
     item_days = materialize(_against_baseline(lines, plan_days), "item-days")
 
-    effects = join_on(_article_effects(plan_days, item_days), _basket_effects(lines, given), ["journal_id"], "left")
-    on_other_goods = F.col("cannibalised_sales") + or_zero("basket_sales")
+    effects = join_on(periods, _article_effects(plan_days, item_days), ["journal_id"], "left")
+    effects = join_on(effects, _basket_effects(lines, given), ["journal_id"], "left").fillna({"basket_sales": 0})
+    on_other_goods = F.col("cannibalised_sales") + F.col("basket_sales")
     amounts = {
-        **{name: or_zero(name) for name in _EFFECTS},
+        **{name: F.col(name) for name in _EFFECTS},
         "net_sales": F.col("uplift_sales") + F.col("stock_up_sales") + on_other_goods,
         "net_margin": F.col("own_margin") + F.col("margin_rate") * on_other_goods,
+        **{name: F.col(name) for name in ("cannibalised_error", "basket_error")},
     }
-    in_money = [amount.cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()]
-    return effects.select("journal_id", "items", *in_money)
+    status = (
+        F.when(F.isnull("items"), "no_baseline")
+        .when(F.col("observed"), "observed_period")
+        .when(F.col("borrowed"), "department_baseline")
+        .otherwise("estimated")
+    )
+    in_money = [amount.try_cast(MONEY_TOTAL).alias(name) for name, amount in amounts.items()]
+    return effects.select("journal_id", or_zero("items").alias("items"), *in_money, status.alias("status"))
+
+
+def _periods(journal: DataFrame, given: DataFrame) -> DataFrame:
+    """The planned period of each journal that gave discounts, or else the `observed` one."""
+    seen = given.groupBy("journal_id").agg(F.min("oper_day").alias("first_seen"), F.max("oper_day").alias("last_seen"))
+    observed = ~has_period().eqNullSafe(True)
+    ends = [F.when(observed, F.col(f"{end}_seen")).otherwise(F.col(f"{end}_day")) for end in ("first", "last")]
+    periods = join_on(journal_periods(journal), seen, ["journal_id"]).select("journal_id", *ends, observed)
+    return periods.toDF("journal_id", "first_day", "last_day", "observed")
 
 
 def _mean_margin_rate(journal: DataFrame) -> Column:
@@ -72,7 +93,7 @@ def _against_baseline(lines: DataFrame, plan_days: DataFrame) -> DataFrame:
     """Each article's trading days with its `extra_sales` and `base_units`, if it has a baseline.
 
     `running` is true during a promotion, false in the days after one and null on quiet days. `journals`
-    counts the promotions that share the day.
+    counts the promotions that share the day. An article without quiet days has `borrowed` its department's.
     """
     sold = lines.groupBy(*_ITEM_DAY).agg(F.sum("line_amount").alias("sales"), F.sum("line_qty").alias("units"))
     phases = plan_days.groupBy(*_ITEM_DAY).agg(
@@ -86,28 +107,36 @@ def _against_baseline(lines: DataFrame, plan_days: DataFrame) -> DataFrame:
         .withColumn("calendar", traffic.agg(F.collect_list(F.struct("oper_day", "receipts"))).scalar())
         .select("goods_code", "department", F.inline("calendar"))
     )
-
-    def on_quiet_days(measure: str) -> Column:
-        return F.sum(F.when(F.col("running").isNull(), or_zero(measure))).over(Window.partitionBy("goods_code"))
-
-    def baseline(measure: str) -> Column:
-        return F.col("receipts") * ratio(on_quiet_days(measure), on_quiet_days("receipts"))
-
-    return (
-        join_on(join_on(days, sold, _ITEM_DAY, "left"), phases, _ITEM_DAY, "left")
-        .withColumns({"extra_sales": or_zero("sales") - baseline("sales"), "base_units": baseline("units")})
-        .where(F.col("extra_sales").isNotNull())
+    days = join_on(join_on(days, sold, _ITEM_DAY, "left"), phases, _ITEM_DAY, "left")
+    days = materialize(days, "article-days")
+
+    def quiet_rates(key: str, name: str) -> DataFrame:
+        rates = [ratio(F.sum(or_zero(measure)), F.sum("receipts")).alias(measure) for measure in ("sales", "units")]
+        return days.where(F.isnull("running")).groupBy(key).agg(F.struct(*rates).alias(name))
+
+    articles = days.select("goods_code", "department").distinct()
+    articles = join_on(articles, quiet_rates("department", "usual"), ["department"])
+    articles = join_on(articles, quiet_rates("goods_code", "own"), ["goods_code"], "left").drop("department")
+    rate = F.coalesce("own", "usual")
+    return join_on(days, articles, ["goods_code"]).select(
+        *days.columns,
+        (or_zero("sales") - F.col("receipts") * rate["sales"]).alias("extra_sales"),
+        (F.col("receipts") * rate["units"]).alias("base_units"),
+        F.isnull("own").alias("borrowed"),
     )
 
 
 def _cannibalisation_rates(item_days: DataFrame) -> DataFrame:
-    """Per department, the change in quiet articles' sales per unit of uplift, from -1 to 0."""
+    """Per department, the change in quiet articles' sales per unit of uplift, and its standard error."""
     department_days = item_days.groupBy("department", "oper_day").agg(
-        sum_if("running", "extra_sales").alias("promoted"),
+        F.round(sum_if("running", "extra_sales"), 2).alias("promoted"),
         sum_if(F.col("running").isNull(), "extra_sales").alias("quiet"),
     )
-    slope = or_zero(F.regr_slope("quiet", "promoted"))
-    return department_days.groupBy("department").agg(clamp(slope, -1, 0).alias("rate"))
+    pair = ("quiet", "promoted")
+    slope = F.regr_slope(*pair)
+    unexplained = F.abs(F.regr_syy(*pair) - slope * F.regr_sxy(*pair))
+    error = F.sqrt(ratio_or_null(unexplained, (F.count("*") - 2) * F.regr_sxx(*pair)))
+    return department_days.groupBy("department").agg(or_zero(slope).alias("rate"), error.alias("rate_error"))
 
 
 def _article_effects(plan_days: DataFrame, item_days: DataFrame) -> DataFrame:
@@ -116,32 +145,48 @@ def _article_effects(plan_days: DataFrame, item_days: DataFrame) -> DataFrame:
     sales = F.col("extra_sales") / F.col("journals")
     unit_cost = F.when(running, F.coalesce("promo_cost", "last_cost")).otherwise(F.col("last_cost"))
     cost = (or_zero("units") * unit_cost - F.col("base_units") * F.col("last_cost")) / F.col("journals")
-    own_days = join_on(plan_days, item_days, (*_ITEM_DAY, "running"))
-    return (
-        join_on(own_days, _cannibalisation_rates(item_days), ["department"])
-        .groupBy("journal_id", "margin_rate")
+    by_department = (
+        join_on(plan_days, item_days, (*_ITEM_DAY, "running"))
+        .groupBy("journal_id", "margin_rate", "department")
         .agg(
             F.count_distinct("goods_code").alias("items"),
             sum_if(running, sales).alias("uplift_sales"),
             sum_if(~running, sales).alias("stock_up_sales"),
-            sum_if(running, sales * F.col("rate")).alias("cannibalised_sales"),
             F.sum(F.coalesce(sales - cost, sales * F.col("margin_rate"))).alias("own_margin"),
+            F.bool_or("borrowed").alias("borrowed"),
+        )
+    )
+    return (
+        join_on(by_department, _cannibalisation_rates(item_days), ["department"])
+        .groupBy("journal_id", "margin_rate")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("items", "uplift_sales", "stock_up_sales", "own_margin")],
+            F.sum(F.col("uplift_sales") * F.col("rate")).alias("cannibalised_sales"),
+            _error_of_sum(F.col("uplift_sales") * F.col("rate_error")).alias("cannibalised_error"),
+            F.bool_or("borrowed").alias("borrowed"),
         )
     )
 
 
+def _error_of_sum(error: Column) -> Column:
+    """Aggregate: the standard error of a sum of independent estimates."""
+    return F.sqrt(F.sum(error**2))
+
+
 def _basket_effects(lines: DataFrame, given: DataFrame) -> DataFrame:
     """Per journal, the extra unpromoted spend in other departments, over its share of its receipts."""
     companions = materialize(_companion_spend(lines, given), "companions")
     unpromoted = F.col("journal_id").isNull()
     usual = companions.where(unpromoted).select("depart_number", F.struct("mean", "spread", "lines").alias("usual"))
     difference = F.col("mean") - F.col("usual.mean")
-    noise = _NOISE_ERRORS * F.col("usual.spread") * F.sqrt(1 / F.col("receipts") + 1 / F.col("usual.lines"))
-    beyond_noise = F.signum(difference) * F.greatest(F.abs(difference) - noise, F.lit(0))
+    error = F.col("usual.spread") * F.sqrt(1 / F.col("receipts") + 1 / F.col("usual.lines"))
     return (
         join_on(companions.where(~unpromoted), usual, ["depart_number"])
         .groupBy("journal_id")
-        .agg(F.sum(beyond_noise * F.col("receipts")).alias("basket_sales"))
+        .agg(
+            F.sum(difference * F.col("receipts")).alias("basket_sales"),
+            _error_of_sum(error * F.col("receipts")).alias("basket_error"),
+        )
     )
 
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tillfold.domain import ROUNDING_CODE, TILL_CODES
 from tillfold.functions.dates import day_of
 from tillfold.functions.predicates import all_present, ascending, none_of
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import join_on, join_salted
 from tillfold.operators.ranking import top_k_per_group, with_running_totals
 from tillfold.sinks.scratch import materialize
 
 _HALF_LIFE_DAYS = 7
 # What each article that a card has had from a range adds to the scores of the others, with diminishing returns.
 _TASTE_WEIGHT = 0.5
+_SLOTS_PER_BLOCK = 256
 _PAIR = ("card_number", "goods_code")
 
 
@@ -37,15 +38,11 @@ def recommend_offers(discounts: DataFrame, as_of: date, k: int = 10) -> DataFram
     had = materialize(had, "card-goods")
     shelves = materialize(_shelves(had, as_of), "shelves")
 
-    # A card may have had every article at a shelf's head, so it looks that much further than `k`.
-    bounds = shelves.groupBy("shelf").agg(F.min("slot").alias("head"), F.max("slot").alias("tail"))
-    tastes = join_on(had, shelves, ["goods_code"]).groupBy("card_number", "shelf").count()
-    slots = F.sequence("head", F.least("tail", F.col("head") + F.col("count") + k - 1))
-    looked_at = join_on(tastes, bounds, ["shelf"]).select("card_number", "count", F.explode(slots).alias("slot"))
-
+    tastes = join_salted(had, shelves, ["goods_code"], ["card_number"]).groupBy("card_number", "shelf").count()
+    looked_at = _slots_to_look_at(materialize(tastes, "tastes"), shelves, k)
     taste = F.when(F.col("shelf").isNull(), 0).otherwise(_TASTE_WEIGHT * F.sqrt("count"))
     scored = (
-        join_on(looked_at, shelves, ["slot"])
+        join_salted(materialize(looked_at, "slots"), shelves, ["slot"], ["card_number"])
         .groupBy(*_PAIR)
         .agg(F.max(F.col("popularity") * (1 + taste)).alias("score"))
     )
@@ -54,6 +51,20 @@ def recommend_offers(discounts: DataFrame, as_of: date, k: int = 10) -> DataFram
     return best.select("card_number", "rank", "goods_code", "score")
 
 
+def _slots_to_look_at(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Each card's `slot`s on each shelf that it has had `count` articles from.
+
+    It may have had every article at the head, so it looks that much further than `k`. For a shared card that is
+    much of the assortment, which is therefore dealt out in blocks.
+    """
+    bounds = shelves.groupBy("shelf").agg(F.min("slot").alias("head"), F.max("slot").alias("tail"))
+    reach = join_salted(tastes, bounds, ["shelf"], ["card_number"])
+    reach = reach.withColumn("tail", F.least("tail", F.col("head") + F.col("count") + k - 1))
+    blocks = reach.withColumn("head", F.explode(F.sequence("head", "tail", F.lit(_SLOTS_PER_BLOCK))))
+    slots = F.sequence("head", F.least("tail", F.col("head") + _SLOTS_PER_BLOCK - 1))
+    return blocks.repartition("card_number", "head").select("card_number", "count", F.explode(slots).alias("slot"))
+
+
 def _shelves(had: DataFrame, as_of: date) -> DataFrame:
     """Each article on its range's `shelf` and on the null one of all; `slot`s run by falling `popularity`."""
     recency = F.pow(0.5, F.datediff(F.lit(as_of), "day") / _HALF_LIFE_DAYS)

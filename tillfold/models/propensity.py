@@ -1,5 +1,6 @@
 """Which card holders will take a discount again soon, so that tickets can be aimed at the others."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -10,20 +11,26 @@ from pyspark.sql import functions as F
 from tillfold.analytics.loyalty import card_visits
 from tillfold.sinks.scratch import materialize
 
+log = logging.getLogger(__name__)
 
-def return_propensity(discounts: DataFrame, as_of: date, horizon_days: int = 14) -> DataFrame:
+
+def return_propensity(discounts: DataFrame, as_of: date, horizon_days: int = 14, min_examples: int = 1) -> DataFrame:
     """Each card's `probability` of a visit in the `horizon_days` from `as_of`, and whether it `returned`.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers are all
-    known by `as_of`. With too short a history for that, a card is assumed to keep visiting at its own rate.
+    known by `as_of`. If either answer has fewer than `min_examples` cards, a card is assumed to keep visiting at
+    its own rate instead. `fitted_by` says which it was: "logistic_regression" or "visit_rate".
     """
     visits = materialize(card_visits(discounts), "visits")
     past = visits.where(F.col("day") < as_of)
     examples = materialize(_habits(past, as_of - timedelta(days=horizon_days), horizon_days), "cards")
     cards = _habits(visits, as_of, horizon_days)
-    if examples.select("returned").distinct().count() < 2:
+    if min(examples.agg(F.count_if("returned"), F.count_if(~F.col("returned"))).first()) < max(min_examples, 1):
+        log.warning("Too few cards have a known outcome by %s, so each card's visit rate is used", as_of)
+        method = "visit_rate"
         scored = cards.withColumn("probability", -F.expm1(-horizon_days * F.col("visits_per_day")))
     else:
+        method = "logistic_regression"
         traits = [F.log("visits_per_day"), F.log("days_since_last"), F.log1p("recent_visits")]
         features = array_to_vector(F.array(*traits))
         regression = GeneralizedLinearRegression(
@@ -31,7 +38,8 @@ def return_propensity(discounts: DataFrame, as_of: date, horizon_days: int = 14)
         )
         model = regression.fit(examples.withColumns({"features": features, "label": F.col("returned").cast("double")}))
         scored = model.transform(cards.withColumn("features", features))
-    return scored.select("card_number", "visits", "days_since_last", "returned", "probability")
+    scored = scored.withColumn("fitted_by", F.lit(method))
+    return scored.select("card_number", "visits", "days_since_last", "returned", "probability", "fitted_by")
 
 
 def _habits(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:

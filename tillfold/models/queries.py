@@ -47,9 +47,15 @@ def card_offer_recommendations(spark: SparkSession, data_dir: str, as_of: date =
     return offers.with_later_purchases(offers.recommend_offers(discounts, as_of), discounts, as_of)
 
 
-def card_return_propensity(spark: SparkSession, data_dir: str, as_of: date = CAMPAIGN_START) -> DataFrame:
-    """The chance that each card holder takes a discount again within two weeks."""
-    return propensity.return_propensity(Tables(spark, data_dir).discounts, as_of)
+def card_return_propensity(
+    spark: SparkSession, data_dir: str, as_of: date = CAMPAIGN_START, folder: str | None = None
+) -> DataFrame:
+    """The chance that each card holder takes a discount again within two weeks.
+
+    Given a `folder`, the chances are saved there together with the method that gave them.
+    """
+    chances = propensity.return_propensity(Tables(spark, data_dir).discounts, as_of)
+    return (write_table(chances, f"{folder}/propensity") if folder else chances).drop("fitted_by")
 
 
 def missing_mechanic_inference(spark: SparkSession, data_dir: str) -> DataFrame:

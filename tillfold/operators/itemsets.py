@@ -12,7 +12,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import join_on, join_salted
+from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.scratch import materialize
 
@@ -39,7 +40,7 @@ class Baskets:
         common = rows.groupBy("item").count().where(F.col("count") >= min_support)
         sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
         oversized = materialize(sizes.where(F.col("size") > block_size), "oversized")
-        rows = join_on(rows, common, ["item"], "left_semi")
+        rows = join_salted(rows, common.select("item"), ["item"], ["basket"], "left_semi")
         large = None
         if not oversized.isEmpty():
             large = materialize(join_on(rows, oversized, ["basket"]).distinct(), "large-baskets")
@@ -97,8 +98,7 @@ class Baskets:
             "basket", F.col("items").alias("visiting"), F.explode(later_blocks).alias("block")
         )
         # Tiles are small but many and costly, so neither the join nor its tasks may be chosen by their size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = join_on(visitors.hint("merge"), blocks, ["basket", "block"]).repartition(tasks)
+        tiles = join_on(visitors.hint("merge"), blocks, ["basket", "block"]).repartition(shuffle_tasks(rows))
         across = tiles.withColumn("one", F.explode("items")).withColumn("other", F.explode("visiting"))
         return _pairs_within(blocks).union(across.select(F.least("one", "other"), F.greatest("one", "other")))
 
