@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import discounts, values
 from tillfold.cli import main
+from tillfold.jobs.ingest import RefusedFilesError
 from tillfold.streaming.spend_alerts import read_spend_alerts
 
 RECEIPTS = """<purchases><purchase operDay="2025-04-29+03:00" shop="1" cash="1" shift="1" number="1"
@@ -31,6 +32,39 @@ def test_the_main_report_runs_from_xml_and_csv_files(spark, run, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out/30_04_2025/top_promos_by_share")) == [(1, None, 50, 1.0)]
 
 
+def test_the_report_takes_drifted_and_damaged_feeds_and_writes_sheets(spark, run, tmp_path):
+    # The second receipt is made up to be damaged: it has a bare ampersand.
+    damaged = RECEIPTS.replace('number="1"', 'number="2"').replace('"F1"', '"F&2"')
+    for name, text in (("receipts_1.xml", RECEIPTS), ("receipts_2.xml", damaged), ("discounts_1.xml", DISCOUNTS)):
+        drifted = text.replace("2025-04-29", "29.04.2025").replace('="100"', '="100" lot="7"')
+        (tmp_path / "in" / name).write_text(drifted)
+    (tmp_path / "in" / "headings.json").write_text('{"promotions": {"promo_name": "Акция"}}', "utf-8")
+    (tmp_path / "in" / "labels.json").write_text('{"promo_name": "none"}')
+    run(
+        "report-by-name --receipts IN/receipts_*.xml --discounts IN/discounts_*.xml --dictionary IN/names.csv "
+        "--run-date 2025-04-30 --day-format dd.MM.yyyy --keep-extras --recover "
+        "--csv --headings IN/headings.json --labels IN/labels.json"
+    )
+    folder = f"{tmp_path}/out/30_04_2025"
+    assert values(spark.read.parquet(f"{folder}/by_shop"), "recovered", "line_extras", "discount_extras") == [
+        (False, [], []),
+        (False, ["lot=7"], ["lot=7"]),
+        (True, [], []),
+        (True, ["lot=7"], []),
+    ]
+    detail, promotions = (spark.read.csv(f"{folder}/sheets/{name}", header=True) for name in ("detail", "promotions"))
+    assert values(detail, "oper_day", "promo_name") == [("29-04-2025", "Fair"), *[("29-04-2025", "none")] * 3]
+    assert values(promotions, "Акция", "sales") == [("Fair", "180.00"), (None, "280.00")]
+    recovered = spark.read.parquet(f"{folder}/recovered_sales").drop("oper_day", "shop")
+    assert values(recovered) == [("Fair", 180, 20, 1, 0, 0), (None, 280, 20, 2, 2, 230)]
+
+
+def test_an_empty_file_fails_a_strict_ingest(run, tmp_path):
+    (tmp_path / "in" / "discounts_2.xml").touch()
+    with pytest.raises(RefusedFilesError, match="discounts_2.xml"):
+        run("ingest-discounts --discounts IN/discounts_*.xml --strict")
+
+
 def test_following_a_folder_loads_only_new_files(spark, run, tmp_path):
     run("follow-receipts --receipts IN/receipts_*.xml")
     (tmp_path / "in" / "receipts_2.xml").write_text(RECEIPTS.replace('number="1"', 'number="2"'))
@@ -59,6 +93,8 @@ def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
         ("ingest-receipts --receipts IN/receipts_*.xml", "lines"),
         ("ingest-discounts --discounts IN/discounts_*.xml --strict", "discounts"),
         ("merge-receipts --receipts IN/receipts_*.xml", "lines/rows"),
+        ("close-history --receipts IN/r*.xml --discounts IN/d*.xml --dictionary IN/names.csv", "promo_day_totals/rows"),
+        ("split-journal --export {0}/promo_journal.parquet", "conflicts"),
         ("profile-journal --export {0}/promo_journal.parquet", "profile"),
         ("publish-calendar --export {0}/promo_journal.parquet --as-of 2025-04-29", "project_outline"),
         ("publish-shops --data {0}", "by_shop"),

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,7 +24,7 @@ from tests.support import (
     values,
 )
 from tillfold.domain import RECEIPT_KEY
-from tillfold.jobs import history, queries, reports
+from tillfold.jobs import history, nightly, queries, reports
 from tillfold.jobs.backfill import backfill_daily_summaries
 from tillfold.jobs.journal import profile_journal, publish_calendar, refresh_dictionary
 from tillfold.jobs.late_data import refresh_item_totals
@@ -32,6 +33,7 @@ from tillfold.report import sql
 from tillfold.report.detail import DETAIL_BY_CODE
 from tillfold.report.rules import BY_CODE
 from tillfold.sinks.stored import StoredTable
+from tillfold.sources import schemas
 from tillfold.sources.layouts import DISCOUNTS, RECEIPTS
 from tillfold.sources.schemas import MissingColumnsError
 from tillfold.sources.tables import Tables
@@ -186,6 +188,48 @@ def test_late_rows_refresh_only_their_shop_days(tmp_path, stop_before_recording)
         assert values(totals, "shop", "item_sales", "refreshed") == [(1, 9, True), (2, 2, False)]
 
 
+def test_nightly_totals_follow_whichever_feed_comes_last(spark, tmp_path, stop_before_recording):
+    def delivered(day, content):
+        header = 'operDay="2025-03-03" saletime="2025-03-03T10:00" shop="2" cash="1" shift="1" number="1"'
+        return day, f"{day}.xml", datetime(2025, 4, day), f"<purchase {header}>{content}</purchase>"
+
+    sale = '<positions><position order="1" goodsCode="100" amount="{}"/></positions>'
+    discount = '<discount positionId="1" goodCode="100" AdvertActExternalCode="{}"/><discount shop=""/>'
+    receipt_files = table(schemas.FEED_FILES, [delivered(2, sale.format(7)), delivered(3, sale.format(8))])
+    discount_files = table(schemas.FEED_FILES, [delivered(1, discount.format("A")), delivered(5, discount.format("B"))])
+    names = dictionary((100, "A", "Fair", None, None), (100, "B", "Sale", None, None))
+    nightly.open_history(lines({"line_amount": 5}), discounts({"promo_code": "A"}), names, str(tmp_path))
+
+    def close(day):
+        totals = nightly.close_history(receipt_files, discount_files, names, str(tmp_path), datetime(2025, 4, day))
+        return values(totals, "shop", "promo_name", "promo_sales", "last_run")
+
+    assert close(2) == [(1, "Fair", 5, 0)]
+    stop_before_recording(lambda: close(4))
+    assert close(4) == [(1, "Fair", 5, 0), (2, "Fair", 8, 2)]
+    assert close(9) == close(9) == [(1, "Fair", 5, 0), (2, "Sale", 8, 3)]
+    assert spark.read.parquet(f"{tmp_path}/rejected_discounts/rows").count() == 2
+
+
+def test_extras_reach_the_history_whose_older_lines_have_none(spark, tmp_path):
+    history.line_history(spark, str(tmp_path)).seed(lines({}))
+    header = 'operDay="03/03/2025" shop="1" cash="1" shift="1" number="2"'
+    files = feed(f'<purchase {header} other="x"><positions><position lot="a&amp;b" Lot=""/></positions></purchase>')
+    merged = history.merge_receipts(files, str(tmp_path), RECEIPTS.adapted("dd/MM/yyyy", keep_extras=True))
+    assert values(merged, "receipt_no", "line_extras") == [(1, []), (2, ["Lot=", "lot=a&b"])]
+
+
+def test_sheets_hold_every_cell_of_their_tables(spark, awkward_dir):
+    expected = []
+    for sheet, statement in (("detail", sql.DETAIL_REPORT), ("products", sql.PRODUCT_SUMMARY), ("promotions", sql.PROMO_SUMMARY)):
+        rows = run_sql(statement, awkward_dir)
+        for number, (name, cells) in enumerate(rows.to_pydict().items(), 1):
+            heading = queries.READER_HEADINGS.get(sheet, {}).get(name, name)
+            total = sum(cells) if isinstance(cells[0], Decimal) else None
+            expected.append((sheet, number, heading, len(cells), sum(cell not in (None, "") for cell in cells), total))
+    assert values(queries.report_spreadsheet_export(spark, awkward_dir)) == expected
+
+
 def test_a_second_dictionary_refresh_changes_no_value(tmp_path):
     entries = dictionary((1, "J", None, "n+1", "typed"), (1, "J", None, "percent", None))
     plan = journal(*[{"item_id": item, "project_name": "Fair", "item_name": "planned"} for item in (1, 2)])

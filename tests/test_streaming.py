@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import dictionary, discounts, lines, settings, table, values
 from tillfold.sources import schemas
@@ -40,11 +41,9 @@ class Rehearsal:
 
     def _run_once(self, start, inboxes, idle_batches=False):
         with settings({"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches}):
-            started = start(*[watch_deliveries(self.spark, *inbox) for inbox in inboxes.items()], folder=self.folder)
-            queries = started if isinstance(started, tuple) else (started,)
-            for query in queries:
-                query.awaitTermination()
-        self.state_rows = sum(operator.numRowsTotal for operator in queries[0].lastProgress.stateOperators)
+            query = start(*[watch_deliveries(self.spark, *inbox) for inbox in inboxes.items()], folder=self.folder)
+            query.awaitTermination()
+        self.state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
     def _forget_last_commit(self):
         """As if the job had stopped after writing its last batch but before recording that."""
@@ -172,3 +171,36 @@ def test_each_level_alerts_once_and_one_load_counts_together(spark, job):
         ("A", 10_000, at(6), 201_100),
         ("A", 100_000, at(6), 201_100),
     ]
+
+
+def out_of_order(make, time_column, **shared):
+    """Three deliveries of one row each, loaded on the 20th, the 21st and, long overdue, the 2nd."""
+    return [make({**shared, time_column: at(day), "loaded_at": at(day), "receipt_no": day}) for day in (20, 21, 2)]
+
+
+@pytest.mark.parametrize("tolerance_hours", [1, 1000])
+def test_an_overdue_line_is_either_totalled_or_set_aside(spark, job, tolerance_hours):
+    job.run(partial(start_hourly_sales, tolerance_hours=tolerance_hours), *out_of_order(lines, "date_commit"))
+    totalled = values(read_hourly_sales(spark, job.folder), "window_start")
+    if tolerance_hours == 1:
+        assert totalled == [(at(20),), (at(21),)]
+        assert values(spark.read.parquet(f"{job.folder}/set_aside/rows"), "receipt_no") == [(2,)]
+    else:
+        assert len(totalled) == 3 and not Path(job.folder, "set_aside").exists()
+
+
+@pytest.mark.parametrize("start", [start_card_bursts, start_spend_alerts])
+def test_an_overdue_discount_is_kept(spark, job, start):
+    job.run(start, *out_of_order(discounts, "sale_time", card_number="C", promo_code="A"))
+    assert values(spark.read.parquet(f"{job.folder}/too_late/rows"), "receipt_no") == [(2,)]
+
+
+def test_overdue_rows_of_both_matched_streams_are_kept_and_copies_of_a_line_are_spread(spark, job):
+    deliveries = list(zip(out_of_order(lines, "date_commit"), out_of_order(discounts, "date_commit", promo_code="A")))
+    job.run(start_discount_match, *deliveries, (lines(*[{"loaded_at": at(22)}] * 900), discounts()))
+    matched = read_matched_lines(spark, job.folder)
+    assert values(matched.groupBy("receipt_no", "promo_code").count()) == [(1, None, 900), (20, "A", 1), (21, "A", 1)]
+    for side in ("late_lines", "late_discounts"):
+        assert values(spark.read.parquet(f"{job.folder}/{side}/rows"), "receipt_no") == [(2,)]
+    per_task = matched.where("receipt_no = 1").groupBy(F.input_file_name()).count()
+    assert max(count for _, count in per_task.collect()) < 750

@@ -2,17 +2,21 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.catalog import all_queries
-from tillfold.jobs import history, ingest, journal, reports
+from tillfold.functions.dates import ISO_DAY
+from tillfold.jobs import history, ingest, journal, nightly, reports
 from tillfold.jobs.backfill import backfill_daily_summaries
 from tillfold.jobs.late_data import refresh_item_totals
+from tillfold.report.detail import MISSING_LABELS
 from tillfold.report.queries import metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.session import build_session
@@ -20,16 +24,17 @@ from tillfold.sinks import outputs
 from tillfold.sources import schemas
 from tillfold.sources.exports import read_promo_dictionary, read_promo_journal
 from tillfold.sources.files import read_feed_files, watch_feed_files
+from tillfold.sources.layouts import RECEIPTS
 from tillfold.sources.tables import Tables
 from tillfold.streaming.card_bursts import start_card_bursts
 from tillfold.streaming.current_receipts import start_current_receipts
-from tillfold.streaming.deliveries import send_heartbeat, watch_deliveries
+from tillfold.streaming.deliveries import TOLERANCE_HOURS, send_heartbeat, watch_deliveries
 from tillfold.streaming.discount_match import start_discount_match
 from tillfold.streaming.feed_ingest import start_feed_ingest
 from tillfold.streaming.hourly_sales import start_hourly_sales
 from tillfold.streaming.promo_days import start_promo_day_discounts
 from tillfold.streaming.spend_alerts import start_spend_alerts
-from tillfold.streaming.writers import AVAILABLE_NOW, Trigger, wait_for
+from tillfold.streaming.writers import AVAILABLE_NOW, Trigger
 
 # Each streaming job, with the inputs that it takes before its folder.
 _STREAM_JOBS = {
@@ -60,7 +65,14 @@ _OPTIONS = {
     "unranked": {"help": "promotions to leave out of the rankings (default: the ticket)", "nargs": "*"},
     "corrected": {"help": "count each line once, and receipts by their full key", "action": "store_true"},
     "only_promoted": {"help": "leave unpromoted rows out of the detail", "action": "store_true"},
-    "csv": {"help": "write CSV for spreadsheets instead of Parquet", "action": "store_true"},
+    "csv": {"help": "write CSV for spreadsheets", "action": "store_true"},
+    "headings": {"help": 'JSON file of headings for CSV sheets, such as {"detail": {"shop": "Store"}}'},
+    "labels": {"help": 'JSON file of labels for missing names, such as {"promo_name": "none"}'},
+    "day_format": {"help": f"how the feeds write days (default: {ISO_DAY})"},
+    "keep_extras": {"help": "keep attributes that the feeds' layouts do not declare", "action": "store_true"},
+    "recover": {"help": "count the lines that can be salvaged from damaged receipts", "action": "store_true"},
+    "cut_off": {"help": "yyyy-mm-ddThh:mm; leave files received from then on", "type": datetime.fromisoformat},
+    "tolerance_hours": {"help": "how far deliveries may stray from the order of their load times", "type": int},
     "strict": {"help": "fail if any file is refused", "action": "store_true"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
 }
@@ -76,6 +88,10 @@ def _rules(rules: ReportRules, exclude: list | None, unranked: list | None, corr
     return rules.corrected() if corrected else rules
 
 
+def _json_file(path: str | None) -> dict:
+    return json.loads(Path(path).read_text("utf-8")) if path else {}
+
+
 def _trigger(every: str | None) -> Trigger:
     return {"processingTime": every} if every else AVAILABLE_NOW
 
@@ -102,11 +118,24 @@ def report_by_name(
     exclude: list[str] | None = None,
     unranked: list[str] | None = None,
     corrected: bool = False,
+    csv: bool = False,
+    headings: str | None = None,
+    labels: str | None = None,
+    day_format: str = ISO_DAY,
+    keep_extras: bool = False,
+    recover: bool = False,
 ) -> None:
     """Write the main report from both feeds and the dictionary."""
-    feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
-    names = _read(spark, dictionary, read_promo_dictionary)
-    reports.report_by_name(*feeds, names, output, run_date, _rules(BY_NAME, exclude, unranked, corrected))
+    reports.report_by_name(
+        *[_read(spark, path, read_feed_files) for path in (receipts, discounts)],
+        _read(spark, dictionary, read_promo_dictionary),
+        output,
+        run_date,
+        _rules(BY_NAME, exclude, unranked, corrected),
+        MISSING_LABELS | _json_file(labels),
+        _json_file(headings) if csv or headings else None,
+        reports.FeedOptions(day_format, keep_extras, recover),
+    )
 
 
 def report_by_code(
@@ -118,10 +147,21 @@ def report_by_code(
     unranked: list[str] | None = None,
     corrected: bool = False,
     only_promoted: bool = False,
+    csv: bool = False,
+    headings: str | None = None,
+    day_format: str = ISO_DAY,
+    keep_extras: bool = False,
+    recover: bool = False,
 ) -> None:
     """Write the report by promotion code from both feeds."""
-    feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
-    reports.report_by_code(*feeds, output, _rules(BY_CODE, exclude, unranked, corrected), only_promoted)
+    reports.report_by_code(
+        *[_read(spark, path, read_feed_files) for path in (receipts, discounts)],
+        output,
+        _rules(BY_CODE, exclude, unranked, corrected),
+        only_promoted,
+        _json_file(headings) if csv or headings else None,
+        reports.FeedOptions(day_format, keep_extras, recover),
+    )
 
 
 def ingest_receipts(spark: SparkSession, receipts: str, output: str) -> None:
@@ -136,11 +176,17 @@ def ingest_discounts(spark: SparkSession, discounts: str, output: str, strict: b
 
 def follow_receipts(spark: SparkSession, receipts: str, output: str, every: str | None = None) -> None:
     """Load the receipt files that have arrived since the last time, each exactly once."""
-    wait_for(start_feed_ingest(watch_feed_files(spark, receipts), output, trigger=_trigger(every)))
+    start_feed_ingest(watch_feed_files(spark, receipts), output, trigger=_trigger(every)).awaitTermination()
 
 
 def follow(
-    spark: SparkSession, job: str, inbox: str, output: str, dictionary: str | None = None, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    output: str,
+    dictionary: str | None = None,
+    every: str | None = None,
+    tolerance_hours: int = TOLERANCE_HOURS,
 ) -> None:
     """Run a streaming job on the lines and discounts that have arrived since the last time."""
     start, *needed = _STREAM_JOBS[job]
@@ -151,7 +197,8 @@ def follow(
         "discounts": lambda: watch_deliveries(spark, f"{inbox}/discounts", schemas.LINE_DISCOUNTS),
         "dictionary": lambda: _read(spark, dictionary, read_promo_dictionary),
     }
-    wait_for(start(*[inputs[name]() for name in needed], output, trigger=_trigger(every)))
+    settings = {"tolerance_hours": tolerance_hours} if "tolerance_hours" in inspect.signature(start).parameters else {}
+    start(*[inputs[name]() for name in needed], output, trigger=_trigger(every), **settings).awaitTermination()
 
 
 def heartbeat(spark: SparkSession, inbox: str, loaded_through: datetime) -> None:
@@ -160,11 +207,41 @@ def heartbeat(spark: SparkSession, inbox: str, loaded_through: datetime) -> None
         send_heartbeat(spark, f"{inbox}/{stream}", loaded_through)
 
 
-def merge_receipts(spark: SparkSession, receipts: str, output: str, data: str | None = None) -> None:
+def merge_receipts(
+    spark: SparkSession,
+    receipts: str,
+    output: str,
+    data: str | None = None,
+    day_format: str = ISO_DAY,
+    keep_extras: bool = False,
+) -> None:
     """Merge new and corrected receipts into the line history, which may start from the loaded lines."""
     if data:
         history.line_history(spark, output).seed(Tables(spark, data).lines)
-    history.merge_receipts(_read(spark, receipts, read_feed_files), output)
+    history.merge_line_files(_read(spark, receipts, read_feed_files), output, RECEIPTS.adapted(day_format, keep_extras))
+
+
+def close_history(
+    spark: SparkSession,
+    receipts: str,
+    discounts: str,
+    dictionary: str,
+    output: str,
+    cut_off: datetime | None = None,
+    data: str | None = None,
+) -> None:
+    """Merge the new files of both feeds into the history, which may start from loaded tables, and update its totals."""
+    names = _read(spark, dictionary, read_promo_dictionary)
+    if data:
+        tables = Tables(spark, data)
+        nightly.open_history(tables.lines, tables.discounts, names, output)
+    feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
+    nightly.close_history(*feeds, names, output, cut_off)
+
+
+def split_journal(spark: SparkSession, export: str, output: str) -> None:
+    """Split the journal export into tables of projects, journals, offer lines, items and placements."""
+    journal.split_journal(_read(spark, export, read_promo_journal), output)
 
 
 def profile_journal(spark: SparkSession, export: str, output: str) -> None:
@@ -215,6 +292,8 @@ _COMMANDS = (
     follow,
     heartbeat,
     merge_receipts,
+    close_history,
+    split_journal,
     profile_journal,
     publish_calendar,
     publish_shops,
@@ -234,7 +313,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in list(inspect.signature(command).parameters.values())[1:]:
             flag = "--" + option.name.replace("_", "-")
-            subparser.add_argument(flag, required=option.default is option.empty, **_OPTIONS[option.name])
+            absent = {"required": True} if option.default is option.empty else {"default": option.default}
+            subparser.add_argument(flag, **absent, **_OPTIONS[option.name])
     return parser
 
 

@@ -1,50 +1,84 @@
-"""The stored history of receipt lines, into which new and corrected receipts are merged."""
+"""The stored histories of receipt lines and discounts, into which new and corrected receipts are merged."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.domain import RECEIPT_KEY
 from tillfold.functions.dates import parse_wall_time
+from tillfold.functions.numbers import parse_money
 from tillfold.functions.predicates import all_present
-from tillfold.jobs.ingest import quarantine_purchases
+from tillfold.jobs.ingest import quarantine_purchases, report_refused_files
+from tillfold.operators.joins import join_on
 from tillfold.sinks.outputs import side_by_side
-from tillfold.sinks.stored import StoredTable
+from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 from tillfold.sources import schemas
-from tillfold.sources.feeds import read_receipt_lines
+from tillfold.sources.feeds import read_discounts, read_receipt_lines
+from tillfold.sources.layouts import DISCOUNTS, RECEIPTS, Attribute, Carrier, FeedLayout
+
+_WHOLE_DISCOUNTS = DISCOUNTS.extended(
+    Attribute("sale_time", "saletime", parse_wall_time, Carrier.EITHER),
+    Attribute("discount_amount", "amount", parse_money),
+)
 
 
 def line_history(spark: SparkSession, folder: str) -> StoredTable:
-    """The folder's history, stored by day with every line column. Use `seed` to start it from older lines."""
-    return StoredTable(spark, f"{folder}/lines", schemas.RECEIPT_LINES, day_col="oper_day")
+    """The folder's lines, with every line column and any `line_extras`. Use `seed` to start from older lines."""
+    schema = f"{schemas.RECEIPT_LINES}, line_extras array<string>"
+    return StoredTable(spark, f"{folder}/lines", schema, "oper_day", SHOP_BUCKETS)
+
+
+def discount_history(spark: SparkSession, folder: str) -> StoredTable:
+    """The folder's discounts, keyed like lines."""
+    return StoredTable(spark, f"{folder}/discounts", f"{schemas.LINE_DISCOUNTS}, oper_day date", "oper_day", SHOP_BUCKETS)
+
 
+def merge_receipts(receipt_files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
+    """Merge the files' receipts into the folder's history and return all of it; see `merge_line_files`."""
+    merge_line_files(receipt_files, folder, layout)
+    return line_history(receipt_files.sparkSession, folder).read()
 
-def merge_receipts(receipt_files: DataFrame, folder: str) -> DataFrame:
-    """Merge the files' receipts into the folder's history and return all of it.
+
+def merge_line_files(files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
+    """Merge receipt files into the line history, and return the keys of the receipts that they replace or add.
 
     A receipt's lines in the newest file that has any replace all its stored lines, so a line that a
-    correction omits disappears. Days without a delivered receipt are not touched. Damaged purchases, and
-    lines that do not say which receipt they belong to, are quarantined.
+    correction omits disappears. Parts of the history without a delivered receipt are not touched. Damaged
+    purchases, and lines that do not say which receipt they belong to, are quarantined.
     """
-    spark = receipt_files.sparkSession
-    history = line_history(spark, folder)
-    reading = read_receipt_lines(receipt_files).parsed_once()
-    identified = reading.accepted.where(all_present(*RECEIPT_KEY))
-    rejected = reading.accepted.where(~all_present(*RECEIPT_KEY))
-    rejected_lines = StoredTable(spark, f"{folder}/rejected_lines", rejected.schema)
-
-    newest_first = Window.partitionBy(*RECEIPT_KEY).orderBy(F.desc("received_at"), F.desc("file_id"))
-    newest = (
-        identified.withColumn("age", F.rank().over(newest_first))
-        .where(F.col("age") == 1)
-        .withColumns({"date_commit": parse_wall_time("date_commit"), "loaded_at": F.col("received_at")})
-        .select(*history.schema.names)
-    )
+    spark = files.sparkSession
+    reading = read_receipt_lines(files, layout).parsed_once()
+    typed = reading.accepted.withColumn("date_commit", parse_wall_time("date_commit"))
     steps = {
-        "merge": partial(history.replace_groups, identified.select(*RECEIPT_KEY).distinct(), newest),
-        "rejected": partial(rejected_lines.append_new, rejected, ["file_id"]),
+        "merge": partial(_replace_receipts, line_history(spark, folder), typed),
+        "rejected": partial(_keep_unidentified, reading.accepted, f"{folder}/rejected_lines"),
         "damaged": partial(quarantine_purchases, reading.rejected, folder),
     }
-    side_by_side(spark, steps)
-    return history.read()
+    return side_by_side(spark, steps)["merge"]
+
+
+def merge_discount_files(files: DataFrame, folder: str, refusals_path: str) -> DataFrame:
+    """`merge_line_files` for discount files, of which the malformed ones are listed at `refusals_path`."""
+    spark = files.sparkSession
+    reading = read_discounts(files, _WHOLE_DISCOUNTS).parsed_once()
+    steps = {
+        "merge": partial(_replace_receipts, discount_history(spark, folder), reading.accepted),
+        "rejected": partial(_keep_unidentified, reading.accepted, f"{folder}/rejected_discounts"),
+        "refused": partial(report_refused_files, reading.rejected, refusals_path),
+    }
+    return side_by_side(spark, steps)["merge"]
+
+
+def _replace_receipts(history: StoredTable, delivered: DataFrame) -> DataFrame:
+    identified = delivered.where(all_present(*RECEIPT_KEY))
+    receipts = identified.groupBy(*RECEIPT_KEY).agg(F.max(F.struct("received_at", "file_id")).alias("file"))
+    receipts = receipts.select(*RECEIPT_KEY, "file.*")
+    newest = join_on(identified, receipts, receipts.columns, "left_semi")
+    history.replace_groups(receipts.select(*RECEIPT_KEY), newest.withColumnRenamed("received_at", "loaded_at"))
+    return receipts.select(*RECEIPT_KEY)
+
+
+def _keep_unidentified(delivered: DataFrame, folder: str) -> None:
+    rejected = delivered.where(~all_present(*RECEIPT_KEY))
+    StoredTable(delivered.sparkSession, folder, rejected.schema).append_new(rejected, ["file_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillfold.domain import DICTIONARY_KEY, DICTIONARY_NAMES
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
-from tillfold.plans import calendar
+from tillfold.plans import calendar, levels
 from tillfold.plans.profiling import head_sample, profile_columns
 from tillfold.sinks.outputs import write_table, write_tables
 from tillfold.sinks.stored import StoredTable
@@ -55,6 +55,14 @@ def calendar_index(tables: dict[str, DataFrame]) -> DataFrame:
     return index
 
 
+def split_journal(journal: DataFrame, folder: str) -> DataFrame:
+    """Replace the folder's table of each level of the plan, and that of records with `conflicts`; list all records."""
+    tables = write_tables({name: levels.level_table(journal, name) for name in levels.LEVELS}, folder)
+    records = levels.record_index(tables)
+    write_table(records.where(F.size("conflicts") > 0), f"{folder}/conflicts")
+    return records
+
+
 def refresh_dictionary(dictionary: DataFrame, journal: DataFrame, folder: str) -> DataFrame:
     """Upsert the stored dictionary from the journal and return it, with the `action` taken on each entry.
 

@@ -5,28 +5,35 @@ it reads back from there. Jobs that build on their own earlier runs are taken th
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.domain import RECEIPT_KEY
-from tillfold.functions.dates import day_of
+from tillfold.domain import LINE_KEY, RECEIPT_KEY
+from tillfold.functions.dates import ISO_DAY, day_of, run_stamp
 from tillfold.functions.numbers import money_total
-from tillfold.jobs import history, ingest, journal, reports
+from tillfold.jobs import history, ingest, journal, nightly, reports, sheets
 from tillfold.jobs.backfill import backfill_daily_summaries
 from tillfold.jobs.late_data import refresh_item_totals
 from tillfold.jobs.promo_export import export_promotions
 from tillfold.plans.profiling import JOURNAL_ORDER
 from tillfold.plans.queries import REPORT_DATE
+from tillfold.report import metrics
+from tillfold.report.detail import detail_report
+from tillfold.report.enrichment import exclude_rounding, use_promo_names
 from tillfold.report.queries import enriched_lines, metric_lines
-from tillfold.report.summaries import shop_summary
+from tillfold.report.rules import BY_CODE
+from tillfold.report.summaries import product_summary, promo_summary, shop_summary
 from tillfold.sinks.outputs import publish_shops, read_snapshots, write_by_shop, write_snapshot
 from tillfold.sinks.scratch import materialize, scratch_folder
 from tillfold.sources.feeds import read_receipt_lines
 from tillfold.sources.layouts import RECEIPT_HEADERS
 from tillfold.sources.tables import Tables
 
+# The headings that the report's readers know: day, shop, and the article's total sales in roubles.
+READER_HEADINGS = {"detail": {"oper_day": "Дата", "shop": "Магазин", "item_sales": "Итого проданного товара, руб"}}
+
 
 def promo_report_by_name(
     spark: SparkSession, data_dir: str, folder: str | None = None, run_date: date = REPORT_DATE
@@ -45,6 +52,42 @@ def promo_report_by_code(spark: SparkSession, data_dir: str, folder: str | None
     return reports.report_by_code(tables.receipt_files, tables.discount_files, folder)["detail"]
 
 
+def recovered_sales_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_date: date = REPORT_DATE
+) -> DataFrame:
+    """Run the main report with the lines salvaged from damaged receipts; return what they add to each promotion."""
+    tables = Tables(spark, data_dir)
+    folder = folder or scratch_folder(spark, "report")
+    inputs = (tables.receipt_files, tables.discount_files, tables.dictionary, folder, run_date)
+    return reports.report_by_name(*inputs, options=reports.FeedOptions(recover=True))["recovered_sales"]
+
+
+def feed_drift_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, day_format: str = ISO_DAY
+) -> DataFrame:
+    """Run the report by code, keeping every undeclared attribute; return its joined rows with those."""
+    tables = Tables(spark, data_dir)
+    inputs = (tables.receipt_files, tables.discount_files, folder or scratch_folder(spark, "report"))
+    joined = reports.report_by_code(*inputs, options=reports.FeedOptions(day_format, keep_extras=True))["joined"]
+    shown = (*LINE_KEY, "line_amount", "promo_code", "line_extras", "discount_extras")
+    return exclude_rounding(joined, BY_CODE).select(*shown)
+
+
+def report_spreadsheet_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None, run_date: date = REPORT_DATE
+) -> DataFrame:
+    """Write the history's detail and both summaries for spreadsheets; return what each column of the files holds."""
+    run_folder = f"{folder or scratch_folder(spark, 'sheets')}/{run_stamp(run_date)}"
+    enriched = materialize(use_promo_names(enriched_lines(spark, data_dir)), "enriched")
+    tables = {
+        "detail": detail_report(metrics.metric_lines(enriched)),
+        "promotions": promo_summary(enriched),
+        "products": product_summary(enriched),
+    }
+    sheets.export_sheets(tables, run_folder, READER_HEADINGS)
+    return sheets.sheet_contents(tables, run_folder)
+
+
 def receipt_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the receipt files, carrying on past damaged receipts; return the typed lines."""
     folder = folder or scratch_folder(spark, "ingest")
@@ -80,6 +123,18 @@ def receipt_history_merge(spark: SparkSession, data_dir: str, folder: str | None
     )
 
 
+def nightly_history_close(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first_cut_off: datetime = datetime(2025, 4, 22)
+) -> DataFrame:
+    """Merge both feeds into the loaded history in two nightly runs; return the stored promotion totals."""
+    tables = Tables(spark, data_dir)
+    folder = folder or scratch_folder(spark, "history")
+    nightly.open_history(tables.lines, tables.discounts, tables.dictionary, folder)
+    inputs = (tables.receipt_files, tables.discount_files, tables.dictionary, folder)
+    nightly.close_history(*inputs, cut_off=first_cut_off)
+    return nightly.close_history(*inputs)
+
+
 def shop_split_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the metric lines so that each shop can be read alone; return what each shop's slice holds."""
     return shop_summary(write_by_shop(metric_lines(spark, data_dir), folder or scratch_folder(spark, "shops")))
@@ -109,6 +164,11 @@ def journal_head_sample(spark: SparkSession, data_dir: str, folder: str | None =
     return sample.select("sample_no", *JOURNAL_ORDER, "in_preview")
 
 
+def journal_plan_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Split the planning export into its five levels; return every record with its version and conflicts."""
+    return journal.split_journal(Tables(spark, data_dir).journal, folder or scratch_folder(spark, "plan"))
+
+
 def promo_calendar_publish(
     spark: SparkSession, data_dir: str, folder: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:

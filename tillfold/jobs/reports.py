@@ -1,34 +1,48 @@
 """The two end-to-end promotion reports, from delivered XML files to written tables."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillfold.domain import LINE_KEY
-from tillfold.functions.dates import run_stamp
+from tillfold.functions.dates import ISO_DAY, run_stamp
 from tillfold.jobs.ingest import report_refused_files
+from tillfold.jobs.sheets import SheetHeadings, export_sheets
 from tillfold.report import rankings, summaries
 from tillfold.report.detail import DETAIL_BY_CODE, DETAIL_BY_NAME, MISSING_LABELS, detail_report
 from tillfold.report.enrichment import attach_discounts, enrich, exclude_rounding, promoted_only, use_promo_names
 from tillfold.report.metrics import metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
-from tillfold.sinks.outputs import side_by_side, write_by_shop, write_table
+from tillfold.sinks.outputs import side_by_side, write_by_shop, write_table, write_tables
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.feeds import FeedReading, read_discounts, read_receipt_lines
+from tillfold.sources.layouts import DISCOUNTS, RECEIPTS
+from tillfold.sources.salvage import with_recovered_lines
 
-_PROMOTION_RANKINGS = {
-    "top_promos_by_share": rankings.top_promos_by_share,
-    "top_promos_by_receipts": rankings.top_promos_by_receipts,
-    "top_promos_by_discount": rankings.top_promos_by_discount,
-}
-_DIGESTS_BY_NAME = {
-    "promo_summary": summaries.promo_summary,
-    "product_summary": summaries.product_summary,
-    **_PROMOTION_RANKINGS,
-}
-_DIGESTS_BY_CODE = {"top_items_by_price_ratio": rankings.top_items_by_price_ratio, **_PROMOTION_RANKINGS}
+
+@dataclass(frozen=True)
+class FeedOptions:
+    """How a report reads its feeds.
+
+    Attributes:
+        day_format: How both feeds write their days.
+        keep_extras: Whether undeclared attributes reach the saved rows, as `line_extras` and `discount_extras`.
+        recover: Whether lines salvaged from damaged purchases count too. Saved rows mark them as `recovered`.
+    """
+
+    day_format: str = ISO_DAY
+    keep_extras: bool = False
+    recover: bool = False
+
+
+@dataclass(frozen=True)
+class _Feeds:
+    lines: DataFrame
+    receipts: FeedReading
+    discounts: FeedReading
 
 
 def report_by_name(
@@ -39,25 +53,28 @@ def report_by_name(
     run_date: date,
     rules: ReportRules = BY_NAME,
     labels: Mapping[str, str] = MISSING_LABELS,
-    headings: Mapping[str, str] | None = None,
+    sheets: SheetHeadings | None = None,
+    options: FeedOptions = FeedOptions(),
 ) -> dict[str, DataFrame]:
     """Write the main report to `<folder>/<dd_MM_yyyy>`, replacing that date's, and return its tables by name.
 
-    It holds the metric lines `by_shop`, the `detail`, two summaries, three rankings, and the XML that was
-    set aside. `rules` names the excluded promotions; `labels` and `headings` word the detail for its readers.
+    It holds the metric lines `by_shop`, the `detail`, two summaries, three rankings, the XML that was set aside
+    and, if lines are recovered, what they add as `recovered_sales`. `rules` names the excluded promotions, and
+    `labels` words the detail's missing names. Given `sheets`, even without headings, the detail and the summaries
+    are also written for spreadsheets, as `detail`, `promotions` and `products`.
     """
     run_folder = f"{folder}/{run_stamp(run_date)}"
-    lines, discounts = _parse_feeds(receipt_files, discount_files)
-    enriched = enrich(lines.accepted, discounts.accepted, dictionary, rules)
+    feeds = _parse_feeds(receipt_files, discount_files, options)
+    enriched = enrich(feeds.lines, feeds.discounts.accepted, dictionary, rules)
     enriched = materialize(use_promo_names(enriched), "enriched")
-    steps = {
-        "by_shop": lambda: write_by_shop(metric_lines(enriched, rules), run_folder),
-        **_digest_steps(_DIGESTS_BY_NAME, enriched, rules, run_folder),
-        **_set_aside_steps(lines, discounts, run_folder),
-    }
-    tables = side_by_side(enriched.sparkSession, steps)
-    detail = detail_report(tables["by_shop"], DETAIL_BY_NAME, labels, headings)
-    return {**tables, "detail": write_table(detail, f"{run_folder}/detail")}
+    digests = [summaries.promo_summary, summaries.product_summary, *[summaries.recovered_sales] * options.recover]
+    by_shop = {"by_shop": lambda: write_by_shop(metric_lines(enriched, rules), run_folder)}
+    tables = _write_all(by_shop, digests, enriched, feeds, rules, run_folder)
+    tables["detail"] = write_table(detail_report(tables["by_shop"], DETAIL_BY_NAME, labels), f"{run_folder}/detail")
+    if sheets is not None:
+        shown = {"detail": "detail", "promotions": "promo_summary", "products": "product_summary"}
+        export_sheets({sheet: tables[table] for sheet, table in shown.items()}, run_folder, sheets)
+    return tables
 
 
 def report_by_code(
@@ -66,55 +83,65 @@ def report_by_code(
     folder: str,
     rules: ReportRules = BY_CODE,
     only_promoted: bool = False,
-    headings: Mapping[str, str] | None = None,
+    sheets: SheetHeadings | None = None,
+    options: FeedOptions = FeedOptions(),
 ) -> dict[str, DataFrame]:
     """Write the report that needs no dictionary, replacing the folder's, and return its tables by name.
 
     It holds the `joined` rows before any filter, the `detail`, four rankings, and the XML that was set
     aside. `rules` names the excluded codes. `only_promoted` leaves unpromoted rows out of the detail,
-    though not out of its totals, and `headings` renames its columns.
+    though not out of its totals. Given `sheets`, the `detail` is also written for spreadsheets.
     """
-    lines, discounts = _parse_feeds(receipt_files, discount_files)
-    discount_columns = [column for column in discounts.accepted_columns if column not in LINE_KEY]
-    joined = attach_discounts(lines.accepted, discounts.accepted, discount_columns)
-    joined = write_table(joined, f"{folder}/joined")
-    enriched = exclude_rounding(joined, rules)
+    feeds = _parse_feeds(receipt_files, discount_files, options)
+    discounts = feeds.discounts.accepted
+    discount_columns = [column for column in feeds.discounts.accepted_columns if column not in LINE_KEY]
+    joined = write_table(attach_discounts(feeds.lines, discounts, discount_columns), f"{folder}/joined")
+    if rules.count_lines_once:
+        enriched = materialize(enrich(feeds.lines, discounts, None, rules, RECEIPTS.columns), "enriched")
+    else:
+        enriched = exclude_rounding(joined, rules)
 
     def write_detail() -> DataFrame:
         metrics = metric_lines(enriched, rules)
         shown = promoted_only(metrics, rules) if only_promoted else metrics
-        return write_table(detail_report(shown, DETAIL_BY_CODE, headings=headings), f"{folder}/detail")
+        return write_table(detail_report(shown, DETAIL_BY_CODE), f"{folder}/detail")
 
-    steps = {
-        "detail": write_detail,
-        **_digest_steps(_DIGESTS_BY_CODE, enriched, rules, folder),
-        **_set_aside_steps(lines, discounts, folder),
-    }
-    return {"joined": joined, **side_by_side(enriched.sparkSession, steps)}
+    tables = _write_all({"detail": write_detail}, [rankings.top_items_by_price_ratio], enriched, feeds, rules, folder)
+    if sheets is not None:
+        export_sheets({"detail": tables["detail"]}, folder, sheets)
+    return {"joined": joined, **tables}
 
 
-def _parse_feeds(receipt_files: DataFrame, discount_files: DataFrame) -> tuple[FeedReading, FeedReading]:
+def _parse_feeds(receipt_files: DataFrame, discount_files: DataFrame, options: FeedOptions) -> _Feeds:
+    of_receipts, of_discounts = (each.adapted(options.day_format, options.keep_extras) for each in (RECEIPTS, DISCOUNTS))
     steps = {
-        "lines": lambda: read_receipt_lines(receipt_files).parsed_once(),
-        "discounts": lambda: read_discounts(discount_files).parsed_once(),
+        "receipts": lambda: read_receipt_lines(receipt_files, of_receipts).parsed_once(),
+        "discounts": lambda: read_discounts(discount_files, of_discounts).parsed_once(),
     }
     parsed = side_by_side(receipt_files.sparkSession, steps)
-    return parsed["lines"], parsed["discounts"]
-
+    receipts = parsed["receipts"]
+    return _Feeds(with_recovered_lines(receipts, of_receipts) if options.recover else receipts.accepted, **parsed)
 
-def _digest_steps(
-    digests: dict[str, Callable], enriched: DataFrame, rules: ReportRules, folder: str
-) -> dict[str, Callable[[], DataFrame]]:
-    def write_digest(name: str) -> DataFrame:
-        return write_table(digests[name](enriched, rules), f"{folder}/{name}")
 
-    return {name: partial(write_digest, name) for name in digests}
+def _write_all(
+    main_step: dict[str, Callable[[], DataFrame]],
+    digests: list[Callable[[DataFrame, ReportRules], DataFrame]],
+    enriched: DataFrame,
+    feeds: _Feeds,
+    rules: ReportRules,
+    folder: str,
+) -> dict[str, DataFrame]:
+    """Beside a report's main step, write each digest under its name, the rankings and the XML that was set aside."""
 
+    def write_digest(digest: Callable) -> DataFrame:
+        return write_table(digest(enriched, rules), f"{folder}/{digest.__name__}")
 
-def _set_aside_steps(
-    lines: FeedReading, discounts: FeedReading, folder: str
-) -> dict[str, Callable[[], DataFrame]]:
-    return {
-        "damaged_purchases": partial(write_table, lines.rejected, f"{folder}/damaged_purchases"),
-        "refused_files": partial(report_refused_files, discounts.rejected, f"{folder}/refused_files"),
+    steps = {
+        **main_step,
+        **{digest.__name__: partial(write_digest, digest) for digest in digests},
+        "rankings": lambda: write_tables(rankings.promotion_rankings(enriched, rules), folder),
+        "damaged_purchases": partial(write_table, feeds.receipts.rejected, f"{folder}/damaged_purchases"),
+        "refused_files": partial(report_refused_files, feeds.discounts.rejected, f"{folder}/refused_files"),
     }
+    tables = side_by_side(enriched.sparkSession, steps)
+    return tables.pop("rankings") | tables

@@ -1,19 +1,27 @@
 """Loyalty cards used on several receipts in quick succession in one shop: split purchases, or misuse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfold.functions.dates import day_of
+from tillfold.functions.dates import as_instant, day_of
 from tillfold.functions.numbers import count_keys, money_total
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.sinks.stored import days_in
-from tillfold.streaming.deliveries import MAX_DELAY_HOURS, loaded_on_time, with_watermark
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
+from tillfold.streaming.deliveries import (
+    MAX_DELAY_HOURS,
+    TOLERANCE_HOURS,
+    loaded_on_time,
+    with_watermark,
+    without_heartbeats,
+)
+from tillfold.streaming.stragglers import start_keeping_stragglers
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger
 
 _HOLDER = ("card_number", "shop")
 _RECEIPT = ("till", "shift", "receipt_no")
+_SLOT_SECONDS = 900
 _USES = """
     card_number string, shop bigint, sale_time timestamp_ntz, till bigint, shift bigint, receipt_no bigint,
     sale_day date
@@ -30,19 +38,22 @@ def start_card_bursts(
     gap_minutes: int = 30,
     min_receipts: int = 2,
     max_delay_hours: int = MAX_DELAY_HOURS,
+    tolerance_hours: int = TOLERANCE_HOURS,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append each finished session of a card in a shop that has `min_receipts`. A full gap ends a session.
 
-    Discounts must arrive in the order of `loaded_at`, and only those on time count. A shared card's session
-    can hold any number of receipts, so the state keeps just its two ends and its discount. The card's uses
-    go to a table beside it, where the receipts of finished sessions are counted.
+    Only discounts on time count. They must arrive in the order of `loaded_at`, give or take `tolerance_hours`;
+    those that come after their session has closed go to `too_late`. A shared card's session can hold any number
+    of receipts, so the state keeps just its two ends and its discount. The card's uses go to a table beside it,
+    where the receipts of finished sessions are counted.
     """
     usable = all_present(*_HOLDER) & loaded_on_time("sale_time", max_delay_hours)
     # Spark joins sessions that merely touch, so the gap is one tick short.
-    session = F.session_window("event_time", f"{gap_minutes * 60_000_000 - 1} microseconds")
+    gap = f"{gap_minutes * 60_000_000 - 1:d} microseconds"
+    session = F.session_window("event_time", gap)
     sessions = (
-        with_watermark(discounts, "sale_time", max_delay_hours, keep=usable)
+        with_watermark(discounts, "sale_time", max_delay_hours + tolerance_hours, keep=usable)
         .groupBy(*_HOLDER, session)
         .agg(
             F.min("sale_time").alias("first_sale"),
@@ -51,25 +62,38 @@ def start_card_bursts(
         )
         .drop("session_window")
     )
-    uses = discounts.where(usable).select(*_HOLDER, "sale_time", *_RECEIPT, day_of("sale_time").alias("sale_day"))
+    counted = without_heartbeats(discounts).where(usable)
+    uses = counted.select(*_HOLDER, "sale_time", *_RECEIPT, day_of("sale_time").alias("sale_day"))
 
-    @computed_once
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stored_uses = BatchTable(spark, f"{folder}/uses", _USES, day_col="sale_day")
-        stored_uses.add(batch.where(F.col("first_sale").isNull()), batch_id)
-
-        days = F.explode(F.sequence(day_of("first_sale"), day_of("last_sale")))
-        finished = batch.where(F.col("first_sale").isNotNull()).select(*sessions.columns, days.alias("sale_day"))
-        bursts = (
-            join_on(stored_uses.read(days_in(finished, "sale_day")), finished, (*_HOLDER, "sale_day"))
-            .where(F.col("sale_time").between(F.col("first_sale"), F.col("last_sale")))
-            .groupBy(*sessions.columns)
-            .agg(count_keys(*_RECEIPT).alias("receipts"))
-        )
+        stored_uses.add(batch.where(F.col("first_sale").isNull()).select(*uses.columns).distinct(), batch_id)
+
+        finished = batch.where(F.col("first_sale").isNotNull()).select(*sessions.columns)
+        days = finished.select(F.explode(F.sequence(day_of("first_sale"), day_of("last_sale"))).alias("day"))
+        within = uses_within(stored_uses.read(days_in(days, "day")), finished)
+        bursts = within.groupBy(*sessions.columns).agg(count_keys(*_RECEIPT).alias("receipts"))
         _bursts(spark, folder).add(bursts.where(F.col("receipts") >= min_receipts), batch_id)
 
-    return start_batches(sessions.unionByName(uses, allowMissingColumns=True), folder, store, trigger)
+    inputs = {"too_late": (counted, as_instant(F.expr(f"sale_time + INTERVAL {gap}")))}
+    both = sessions.unionByName(uses, allowMissingColumns=True)
+    return start_keeping_stragglers(both, inputs, folder, store, trigger)
+
+
+def uses_within(uses: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each use of a card beside the session that it lies in.
+
+    They meet by the quarter of an hour, so a shared card's uses are divided among tasks even in a stream, where
+    Spark splits no hot key by itself.
+    """
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_seconds(as_instant(time)) / _SLOT_SECONDS)
+
+    spans = sessions.withColumn("slot", F.explode(F.sequence(slot("first_sale"), slot("last_sale"))))
+    joined = join_on(uses.withColumn("slot", slot("sale_time")), spans, (*_HOLDER, "slot"))
+    return joined.where(F.col("sale_time").between(F.col("first_sale"), F.col("last_sale"))).drop("slot")
 
 
 def read_card_bursts(spark: SparkSession, folder: str) -> DataFrame:

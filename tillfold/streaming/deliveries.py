@@ -14,17 +14,19 @@ from tillfold.sources.literals import literal_table
 
 # How long after a sale its rows may be loaded and still count as on time.
 MAX_DELAY_HOURS = 72
-# How far deliveries may stray from the order of their load times.
-LOAD_ORDER_TOLERANCE_HOURS = 1
+# How far deliveries may stray from the order of their load times, unless a job is told otherwise.
+TOLERANCE_HOURS = 1
 
 
 def watch_deliveries(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream of the rows and heartbeats that arrive under a folder, given the rows' schema as DDL.
 
     A batch takes all files that have arrived. Taking only some could let a delivery's later rows move the
-    watermark past its earlier ones.
+    watermark past its earlier ones. `origin` is a hash of a row's file and place there, which tells even
+    identical rows apart.
     """
-    return spark.readStream.schema(f"{schema}, heartbeat boolean").parquet(path, recursiveFileLookup=True)
+    rows = spark.readStream.schema(f"{schema}, heartbeat boolean").parquet(path, recursiveFileLookup=True)
+    return rows.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 def send_heartbeat(spark: SparkSession, path: str, loaded_through: datetime) -> None:
@@ -39,7 +41,7 @@ def _is_heartbeat(stream: DataFrame) -> Column:
 
 def without_heartbeats(stream: DataFrame) -> DataFrame:
     """The stream's real rows."""
-    return stream.where(~_is_heartbeat(stream)).drop("heartbeat")
+    return stream.where(~_is_heartbeat(stream)).drop("heartbeat", "origin")
 
 
 def loaded_on_time(event_time: str, max_delay_hours: int) -> Column:
@@ -49,12 +51,12 @@ def loaded_on_time(event_time: str, max_delay_hours: int) -> Column:
 
 
 def with_watermark(
-    stream: DataFrame, wall_time: str, delay_hours: int = 0, keep: Column | None = None, name: str = "event_time"
+    stream: DataFrame, wall_time: str, delay_hours: int, keep: Column | None = None, name: str = "event_time"
 ) -> DataFrame:
     """The rows to `keep`, with `wall_time` as the watermarked column `name`, which heartbeats move on too."""
     heartbeat = _is_heartbeat(stream)
     rows = stream if keep is None else stream.where(keep | heartbeat)
     timed = rows.withColumn(name, as_instant(F.when(heartbeat, F.col("loaded_at")).otherwise(F.col(wall_time))))
-    marked = timed.withWatermark(name, f"{delay_hours + LOAD_ORDER_TOLERANCE_HOURS} hours")
+    marked = timed.withWatermark(name, f"{delay_hours:d} hours")
     # A filter that did not involve the event time would be pushed below the watermark, heartbeats and all.
     return marked.where(~F.col(name).eqNullSafe(F.when(heartbeat, F.col(name)))).drop("heartbeat")

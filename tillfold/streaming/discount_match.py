@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillfold.domain import LINE_KEY
+from tillfold.functions.dates import as_instant
 from tillfold.report.enrichment import align_discounts
-from tillfold.sinks.stored import StoredTable
-from tillfold.streaming.deliveries import MAX_DELAY_HOURS, with_watermark
-from tillfold.streaming.writers import AVAILABLE_NOW, Trigger, start_appending
+from tillfold.streaming.deliveries import MAX_DELAY_HOURS, TOLERANCE_HOURS, with_watermark, without_heartbeats
+from tillfold.streaming.stragglers import start_keeping_stragglers
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger
+
+SALTS = 4
 
 _MATCHED_LINES = """
     oper_day date, shop bigint, till bigint, shift bigint, receipt_no bigint, line_no bigint,
@@ -22,23 +25,26 @@ def start_discount_match(
     discounts: DataFrame,
     folder: str,
     wait_hours: int = MAX_DELAY_HOURS,
-    salts: int = 1,
+    salts: int = SALTS,
+    tolerance_hours: int = TOLERANCE_HOURS,
     trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append each line with each discount loaded within `wait_hours` of it, or alone once that is over.
 
-    Both streams must arrive in the order of `loaded_at`. Rows are forgotten when they can no longer match.
-    Spark does not split hot keys in streams. If a feed repeats one line very often, `salts` spreads the
-    copies over that many tasks, at the price of keeping each waiting discount as many times.
+    Both streams must arrive in the order of `loaded_at`, give or take `tolerance_hours`; rows that are later
+    still go to `late_lines` and `late_discounts`. Rows are forgotten when they can no longer match. Spark does
+    not split hot keys in streams, so the rows of a line are spread over `salts` tasks by a hash, at the price of
+    keeping each waiting discount as many times. The number cannot change once the job has run.
     """
     # Structs compare null fields as equal, which makes this one key null-safe.
     line = F.struct(*LINE_KEY)
-    waiting_lines = with_watermark(lines, "loaded_at", name="line_time").select(
+    waiting_lines = with_watermark(lines, "loaded_at", tolerance_hours, name="line_time").select(
         line.alias("line"),
-        F.floor(F.rand(seed=0) * salts).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("origin" if "origin" in lines.columns else "*"), F.lit(salts)).cast("int").alias("salt"),
         "line_amount", "loaded_at", "line_time",
     )
-    waiting_discounts = with_watermark(align_discounts(discounts), "loaded_at", name="discount_time").select(
+    keyed = align_discounts(discounts)
+    waiting_discounts = with_watermark(keyed, "loaded_at", tolerance_hours, name="discount_time").select(
         line.alias("discount_line"),
         F.explode(F.lit(list(range(salts)))).alias("discount_salt"),
         F.col("loaded_at").alias("discount_loaded_at"),
@@ -52,11 +58,20 @@ def start_discount_match(
         AND discount_time >= line_time - {memory} AND discount_time <= line_time + {memory}
     """
     matched = waiting_lines.join(waiting_discounts, F.expr(matches), "left")
-    return start_appending(
-        matched.select("line.*", "line_amount", "loaded_at", "promo_code", "promo_qty"), folder, trigger
-    )
+    matched = matched.select("line.*", "line_amount", "loaded_at", "promo_code", "promo_qty")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _matches(batch.sparkSession, folder).add(batch, batch_id)
+
+    sides = {"late_lines": lines, "late_discounts": discounts}
+    inputs = {name: (without_heartbeats(rows), as_instant("loaded_at")) for name, rows in sides.items()}
+    return start_keeping_stragglers(matched, inputs, folder, store, trigger)
 
 
 def read_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines matched, or given up on, so far."""
-    return StoredTable(spark, folder, _MATCHED_LINES).read()
+    return _matches(spark, folder).read().drop("batch_id")
+
+
+def _matches(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, folder, _MATCHED_LINES)

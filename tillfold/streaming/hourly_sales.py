@@ -4,47 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfold.functions.dates import hour_start
+from tillfold.functions.dates import as_instant, hour_start, week_start
 from tillfold.functions.numbers import money_total
-from tillfold.streaming.deliveries import MAX_DELAY_HOURS, loaded_on_time, with_watermark, without_heartbeats
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_appending, start_batches
+from tillfold.sinks.stored import StoredTable
+from tillfold.streaming.deliveries import (
+    MAX_DELAY_HOURS,
+    TOLERANCE_HOURS,
+    loaded_on_time,
+    with_watermark,
+    without_heartbeats,
+)
+from tillfold.streaming.stragglers import start_keeping_stragglers
+from tillfold.streaming.writers import AVAILABLE_NOW, Trigger
 
-_HOURS = "shop bigint, window_start timestamp_ntz, line_rows bigint, sales decimal(28,2), discount decimal(28,2)"
+_HOUR = ("week", "shop", "window_start")
+_HOURS = """
+    week date, shop bigint, window_start timestamp_ntz, line_rows bigint, sales decimal(28,2), discount decimal(28,2)
+"""
 
 
 def start_hourly_sales(
-    lines: DataFrame, folder: str, max_delay_hours: int = MAX_DELAY_HOURS, trigger: Trigger = AVAILABLE_NOW
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start two queries: one totals the lines loaded on time, the other appends the rest to `set_aside`.
+    lines: DataFrame,
+    folder: str,
+    max_delay_hours: int = MAX_DELAY_HOURS,
+    tolerance_hours: int = TOLERANCE_HOURS,
+    trigger: Trigger = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Total the lines loaded on time, and append every other line to `set_aside`.
 
-    Lines must arrive in the order of `loaded_at`. Lateness is judged from each row's own times, so it does
-    not depend on batching. An hour is revised until no line can be on time for it, and is then forgotten.
+    Lateness is judged from each row's own times, so it does not depend on batching. An hour is revised until no
+    line can be on time for it, and is then forgotten. Lines must therefore arrive in the order of `loaded_at`, give
+    or take `tolerance_hours`; those that come after their hour is forgotten are set aside too. Hours are stored by
+    week, and a week is rewritten only while one of its hours changes.
     """
     on_time = loaded_on_time("date_commit", max_delay_hours)
     hours = (
-        with_watermark(lines, "date_commit", max_delay_hours, keep=on_time)
+        with_watermark(lines, "date_commit", max_delay_hours + tolerance_hours, keep=on_time)
         .groupBy("shop", F.window("event_time", "1 hour"), hour_start("date_commit").alias("window_start"))
         .agg(
             F.count("*").alias("line_rows"),
             money_total("line_amount").alias("sales"),
             money_total("line_discount").alias("discount"),
         )
+        .drop("window")
     )
 
-    def store(revised: DataFrame, batch_id: int) -> None:
-        _revisions(revised.sparkSession, folder).add(revised, batch_id)
+    def store(revised: DataFrame, _: int) -> None:
+        revised = revised.withColumn("week", week_start("window_start"))
+        _hours(revised.sparkSession, folder).replace_groups(revised.select(*_HOUR), revised)
 
-    return (
-        start_batches(hours, folder, store, trigger, output_mode="update"),
-        start_appending(without_heartbeats(lines).where(~on_time), f"{folder}/set_aside", trigger),
-    )
+    hour_end = as_instant(hour_start("date_commit") + F.make_dt_interval(hours=F.lit(1)))
+    inputs = {"set_aside": (without_heartbeats(lines), F.when(on_time, hour_end))}
+    return start_keeping_stragglers(hours, inputs, folder, store, trigger, output_mode="update")
 
 
 def read_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest revision of every hour so far, open ones included."""
-    latest = [F.max_by(name, "batch_id").alias(name) for name in ("line_rows", "sales", "discount")]
-    return _revisions(spark, folder).read().groupBy("shop", "window_start").agg(*latest)
+    """Every hour so far, open ones included."""
+    return _hours(spark, folder).read().drop("week")
 
 
-def _revisions(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, f"{folder}/hours", _HOURS)
+def _hours(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/hours", _HOURS, day_col="week")

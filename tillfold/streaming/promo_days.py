@@ -5,16 +5,17 @@ aggregation's state. Instead each batch stores its sums per receipt by day, and
 totalled again from those.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillfold.domain import DICTIONARY_KEY
 from tillfold.functions.dates import day_of
 from tillfold.functions.numbers import count_keys, money_total, quantity_total
 from tillfold.functions.predicates import all_present
-from tillfold.operators.joins import join_on
-from tillfold.report.enrichment import attach_promo_names, exclude_rounding, promoted_only
-from tillfold.sinks.stored import StoredTable, days_in
+from tillfold.operators.joins import join_on, join_salted
+from tillfold.report.enrichment import exclude_rounding, promoted_only
+from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable, days_in
 from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 _GROUP = ("sale_day", "shop", "promo_name")
@@ -27,24 +28,35 @@ def start_promo_day_discounts(
 ) -> StreamingQuery:
     """Upsert the totals of every promotion's shop-day that a batch adds to. `dictionary` is static."""
     dated = discounts.where(all_present("sale_time", "shop")).withColumn("sale_day", day_of("sale_time"))
-    named = promoted_only(exclude_rounding(attach_promo_names(dated, dictionary))).select(
-        *_GROUP, *_RECEIPT, F.col("discount_amount").alias("discount"), F.col("promo_qty").alias("qty")
-    )
 
     @computed_once
-    def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums = [money_total("discount").alias("discount"), quantity_total("qty").alias("qty")]
+    def store(named: DataFrame, batch_id: int) -> None:
+        spark = named.sparkSession
         schema = f"{_SUMS}, till bigint, shift bigint, receipt_no bigint"
         receipts = BatchTable(spark, f"{folder}/receipts", schema, day_col="sale_day")
-        receipts.add(batch.groupBy(*_GROUP, *_RECEIPT).agg(*sums), batch_id)
+        receipts.add(named.groupBy(*_GROUP, *_RECEIPT).agg(*_sums("discount", "qty")), batch_id)
 
-        changed = batch.select(*_GROUP).distinct()
-        theirs = join_on(receipts.read(days_in(batch, "sale_day")), changed, _GROUP, "left_semi")
-        totals = theirs.groupBy(*_GROUP).agg(*sums, count_keys(*_RECEIPT).alias("receipts"))
+        changed = named.select(*_GROUP).distinct()
+        theirs = join_on(receipts.read(days_in(named, "sale_day")), changed, _GROUP, "left_semi")
+        totals = theirs.groupBy(*_GROUP).agg(*_sums("discount", "qty"), count_keys(*_RECEIPT).alias("receipts"))
         _totals(spark, folder).replace_groups(changed, totals)
 
-    return start_batches(named, folder, store, trigger)
+    return start_batches(dated, folder, lambda batch, no: store(name_discounts(batch, dictionary), no), trigger)
+
+
+def name_discounts(dated: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each receipt's `discount` and `qty` per goods and code, once for every promotion name that those have.
+
+    Repeated rows are summed first, and the receipts of a frequent entry are spread over tasks.
+    """
+    receipt = ("sale_day", "shop", *_RECEIPT)
+    summed = dated.groupBy(*receipt, *DICTIONARY_KEY).agg(*_sums("discount_amount", "promo_qty"))
+    names = promoted_only(exclude_rounding(dictionary)).select(*DICTIONARY_KEY, "promo_name")
+    return join_salted(summed, names, DICTIONARY_KEY, receipt)
+
+
+def _sums(discount: str, qty: str) -> list[Column]:
+    return [money_total(discount).alias("discount"), quantity_total(qty).alias("qty")]
 
 
 def read_promo_day_discounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,4 +65,4 @@ def read_promo_day_discounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/totals", f"{_SUMS}, receipts bigint", day_col="sale_day")
+    return StoredTable(spark, f"{folder}/totals", f"{_SUMS}, receipts bigint", "sale_day", SHOP_BUCKETS)

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillfold.analytics.promotions import is_promotion
 from tillfold.domain import MONEY_TOTAL
+from tillfold.functions.dates import as_instant
 from tillfold.functions.numbers import money_total, or_zero
 from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import first_per_group
 from tillfold.sinks.stored import StoredTable
-from tillfold.streaming.deliveries import with_watermark
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
+from tillfold.streaming.deliveries import TOLERANCE_HOURS, with_watermark, without_heartbeats
+from tillfold.streaming.stragglers import start_keeping_stragglers
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger
 
 SPEND_LEVELS = (1_000, 10_000, 100_000)
 _ALERTS = "promo_code string, spend_level bigint, reached_at timestamp_ntz, spend decimal(28,2)"
@@ -21,21 +23,25 @@ _BALANCES = "promo_code string, spend decimal(28,2), peak decimal(28,2), batch_i
 
 
 def start_spend_alerts(
-    discounts: DataFrame, folder: str, levels: Sequence[int] = SPEND_LEVELS, trigger: Trigger = AVAILABLE_NOW
+    discounts: DataFrame,
+    folder: str,
+    levels: Sequence[int] = SPEND_LEVELS,
+    tolerance_hours: int = TOLERANCE_HOURS,
+    trigger: Trigger = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Append an alert the first time a code's spend reaches each level. Refunds do not rearm it.
 
-    Discounts must arrive in the order of `loaded_at`. They are summed per code and load time, and a load
-    time is released only when the stream has moved past it. So its rows count together in whatever batches
-    they come, and a hot code reaches the running total as one row per load.
+    Discounts are summed per code and load time, and a load time is released only when the stream has moved
+    `tolerance_hours` past it. So its rows count together in whatever batches they come, and a hot code reaches
+    the running total as one row per load. Rows that come after their load time is released go to `too_late`.
     """
     loads = (
-        with_watermark(discounts, "loaded_at", keep=is_promotion())
+        with_watermark(discounts, "loaded_at", tolerance_hours, keep=is_promotion())
         .groupBy("promo_code", "event_time", "loaded_at")
         .agg(money_total("discount_amount").alias("amount"))
+        .drop("event_time")
     )
 
-    @computed_once
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
 
@@ -54,7 +60,8 @@ def start_spend_alerts(
 
         StoredTable(spark, f"{folder}/balances", _BALANCES).rewrite(settle)
 
-    return start_batches(loads, folder, store, trigger)
+    inputs = {"too_late": (without_heartbeats(discounts).where(is_promotion()), as_instant("loaded_at"))}
+    return start_keeping_stragglers(loads, inputs, folder, store, trigger)
 
 
 def read_spend_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,12 +35,6 @@ class BatchTable(StoredTable):
             save(rows.drop("batch_id"), f"{self.path}/batch_id={batch_id}")
 
 
-def start_appending(stream: DataFrame, folder: str, trigger: Trigger) -> StreamingQuery:
-    """Append the stream, exactly once, to the Parquet table `<folder>/rows`."""
-    writer = stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.start(f"{folder}/rows", format="parquet")
-
-
 def start_batches(
     stream: DataFrame, folder: str, store: BatchWriter, trigger: Trigger, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -49,17 +43,6 @@ def start_batches(
     return writer.outputMode(output_mode).foreachBatch(store).start()
 
 
-def wait_for(started: StreamingQuery | tuple[StreamingQuery, ...]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
-    running = list(started) if isinstance(started, tuple) else [started]
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
 def computed_once(store: BatchWriter) -> BatchWriter:
     """For a writer that reads a costly batch several times: cache the batch, and skip it if it is empty."""
 
