@@ -19,6 +19,8 @@ SCHEMAS = {
     "discount_feed": schemas.FEED_FILES,
     "promo_dictionary": f"{schemas.PROMO_DICTIONARY}, remark string",
     "promo_journal": schemas.PROMO_JOURNAL,
+    "goods_catalog": schemas.GOODS_CATALOG,
+    "receipt_cards": schemas.RECEIPT_CARDS,
 }
 
 _START = datetime(2025, 3, 1)
@@ -82,9 +84,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "discount_feed": _deliveries(_DISCOUNT_FILES),
         "promo_dictionary": [*_dirtied(chance, _entries(chance), keep=[]), {}, {"goods_code": 1, "promo_name": "x"}],
         "promo_journal": _dirtied(chance, _plan(chance), keep=["project_id", "journal_id", "recid", "recid16"]),
+        "goods_catalog": [{"goods_code": goods, "category": chance.choice(["a", "A", None])} for goods in _GOODS[1:]],
+        "receipt_cards": _dirtied(chance, _scans(chance, lines), keep=["loaded_at"]),
     }
 
 
+def _scans(chance: random.Random, lines: list[dict]) -> list[dict]:
+    return [
+        {**line, "card_number": chance.choice("AAAAaBCDEFGHIJ"), "scanned_at": _START + timedelta(chance.randrange(2))}
+        for line in chance.sample(lines, 200)
+    ]
+
+
 def _dirtied(chance: random.Random, rows: list[dict], keep: list[str]) -> list[dict]:
     holed = [{name: value for name, value in row.items() if name in keep or chance.random() > 0.03} for row in rows]
     repeated = holed + chance.sample(holed, len(holed) // 10)
@@ -182,6 +193,7 @@ def _plan(chance: random.Random) -> list[dict]:
                 **{"journal_id": journal_id, "recid16": number, "journal_from": first, "journal_to": last},
                 "description": pick(["2+1", "3 +\t1 free", "A+B", "\N{FULLWIDTH DIGIT TWO}+1", "-10%", ""]),
                 "item_id": item,
+                "journalnameid": "CARD" if number % 2 else "PCT",
                 "setaccount": pick([float("nan"), 0.1]),
             }
             for item in chance.sample(_GOODS, 4) * 2

@@ -1,8 +1,10 @@
 """The analyses over a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfold.analytics import baskets, effectiveness, goods, loyalty, promotions, shops
+from tillfold.analytics import baskets, bridge, card_value, effectiveness, goods, loyalty, promotions, shops
 from tillfold.report.queries import enriched_lines
 from tillfold.sources.tables import Tables
 
@@ -97,3 +99,15 @@ def promo_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_day_discount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a shop gave far more or less discount than is usual for it."""
     return shops.shop_day_discount_outliers(Tables(spark, data_dir).lines)
+
+
+def category_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in weekly sales, split into volume, prices, discounts and articles that came or went."""
+    tables = Tables(spark, data_dir)
+    return bridge.category_sales_bridge(tables.lines, tables.catalog)
+
+
+def card_value_scores(spark: SparkSession, data_dir: str, as_of: date = date(2025, 4, 14)) -> DataFrame:
+    """Every loyalty card scored by recency, frequency and spend, with its dependence on discounts."""
+    tables = Tables(spark, data_dir)
+    return card_value.card_value_scores(tables.card_scans, tables.lines, as_of)

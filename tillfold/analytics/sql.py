@@ -248,3 +248,49 @@ JOIN (SELECT shop, median(discount_share) AS median_share, mad(discount_share) A
       FROM days GROUP BY shop HAVING count(*) >= 14) USING (shop)
 WHERE mad > 0 AND abs(discount_share - median_share) > 5 * mad
 """
+
+CATEGORY_SALES_BRIDGE = """
+WITH weeks AS (
+    SELECT goods_code, date_trunc('week', oper_day)::DATE AS week_start, (1000 * sum(line_qty))::HUGEINT AS q,
+           (100 * sum(line_amount))::HUGEINT AS s, (100 * coalesce(sum(line_discount), 0))::HUGEINT AS d
+    FROM receipt_lines
+    WHERE goods_code IS NOT NULL AND oper_day IS NOT NULL AND line_amount IS NOT NULL AND line_qty > 0
+    GROUP BY ALL
+), articles AS (
+    SELECT goods_code, week_start, s AS sales, s0 AS sales_before,
+           sign(s0) * (abs(s0) * q // q0 + (2 * (abs(s0) * q % q0) >= q0)::INT) - s0 AS volume_effect,
+           sign(d0) * (abs(d0) * q // q0 + (2 * (abs(d0) * q % q0) >= q0)::INT) - d AS discount_effect,
+           s - s0 - volume_effect - discount_effect AS price_effect,
+           CASE WHEN q0 IS NULL THEN s WHEN q IS NULL THEN -s0 END AS range_effect
+    FROM weeks
+    FULL JOIN (SELECT goods_code, week_start + 7 AS week_start, q AS q0, s AS s0, d AS d0 FROM weeks)
+    USING (goods_code, week_start)
+)
+SELECT week_start, category, (coalesce(sum(COLUMNS('sales|effect')), 0)::BIGINT * 0.01)::DECIMAL(28,2)
+FROM (SELECT week_start, category, sales, sales_before, volume_effect, price_effect, discount_effect, range_effect
+      FROM articles LEFT JOIN goods_catalog USING (goods_code))
+WHERE week_start IN (SELECT week_start FROM weeks) AND week_start IN (SELECT week_start + 7 FROM weeks)
+GROUP BY ALL
+"""
+
+CARD_VALUE_SCORES = """
+WITH latest AS (
+    FROM receipt_lines QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY oper_day, shop, till, shift, receipt_no)
+), holders AS (
+    FROM receipt_cards WHERE card_number IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY oper_day, shop, till, shift, receipt_no ORDER BY scanned_at DESC, card_number DESC) = 1
+), cards AS (
+    SELECT card_number, count(DISTINCT (oper_day, shop, till, shift, receipt_no)) AS receipts,
+           coalesce(sum(line_amount), 0)::DECIMAL(28,2) AS spend,
+           coalesce(sum(line_discount), 0)::DECIMAL(28,2) AS discount,
+           if(spend > 0, discount::DOUBLE / spend::DOUBLE, 0) AS discount_share,
+           (DATE '2025-04-14' - max(oper_day))::INT AS recency_days
+    FROM latest JOIN holders USING (oper_day, shop, till, shift, receipt_no)
+    GROUP BY card_number
+)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY receipts) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER ())::INT AS spend_score
+FROM cards
+"""

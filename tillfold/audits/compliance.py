@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.domain import TILL_CODES
+from tillfold.domain import CARD_ONLY_KIND, RECEIPT_KEY, TILL_CODES
 from tillfold.functions.dates import day_of
 from tillfold.functions.numbers import money_total, or_zero
+from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.plans.schedule import item_periods, journal_periods, on_trading_days, planned_items, released
 from tillfold.sources.literals import literal_table
@@ -41,28 +42,33 @@ def discounts_outside_plan(discounts: DataFrame, journal: DataFrame) -> DataFram
     )
 
 
-def missed_promo_discounts(journal: DataFrame, lines: DataFrame) -> DataFrame:
+def missed_promo_discounts(journal: DataFrame, lines: DataFrame, card_scans: DataFrame) -> DataFrame:
     """Per journal and shop, the lines that the plan entitled to a discount but that got none at all.
 
-    A line is entitled if a released journal lists its goods, runs on its day and allows its quantity. A shop
-    that misses all its entitled lines has probably not received the promotion.
+    A line is entitled if a released journal lists its goods, runs on its day and allows its quantity. Under a
+    `card_only` journal, a card must also have been scanned on its receipt. A shop that misses all its entitled
+    lines has probably not received the promotion.
     """
     undiscounted = or_zero("line_discount") == 0
+    carded = card_scans.where(all_present(*RECEIPT_KEY, "card_number")).select(*RECEIPT_KEY).distinct()
     sold = (
-        lines.where(F.col("line_qty") > 0)
-        .groupBy(F.col("goods_code").alias("item_id"), "oper_day", "shop", "line_qty")
+        join_on(lines.where(F.col("line_qty") > 0), carded.withColumn("with_card", F.lit(True)), RECEIPT_KEY, "left")
+        .groupBy(F.col("goods_code").alias("item_id"), "oper_day", "shop", "line_qty", "with_card")
         .agg(
             F.count("*").alias("entitled_lines"),
             F.count_if(undiscounted).alias("missed_lines"),
             F.sum(F.when(undiscounted, F.col("line_amount"))).alias("missed_sales"),
         )
     )
-    offers = on_trading_days(item_periods(released(journal)), lines)
+    card_only = F.bool_or(F.col("journalnameid").eqNullSafe(CARD_ONLY_KIND)).alias("card_only")
+    kinds = released(journal).groupBy("journal_id").agg(card_only)
+    offers = on_trading_days(join_on(item_periods(released(journal)), kinds, ["journal_id"]), lines)
     quantity, most = F.col("line_qty"), or_zero("qty_max")
     return (
         join_on(sold, offers, ("item_id", "oper_day"))
         .where((quantity >= or_zero("qty_min")) & ((most <= 0) | (quantity <= most)))
-        .groupBy("journal_id", "shop")
+        .where("with_card OR NOT card_only")
+        .groupBy("journal_id", "shop", "card_only")
         .agg(
             F.sum("entitled_lines").alias("entitled_lines"),
             F.sum("missed_lines").alias("missed_lines"),

@@ -58,7 +58,7 @@ def discounts_outside_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_promo_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that a running promotion covered but that were sold at full price, per journal and shop."""
     tables = Tables(spark, data_dir)
-    return compliance.missed_promo_discounts(tables.journal, tables.lines)
+    return compliance.missed_promo_discounts(tables.journal, tables.lines, tables.card_scans)
 
 
 def mistyped_promo_codes(spark: SparkSession, data_dir: str) -> DataFrame:

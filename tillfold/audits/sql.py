@@ -114,15 +114,19 @@ HAVING reason IS NOT NULL
 
 MISSED_PROMO_DISCOUNTS = """
 WITH released AS (SELECT * FROM promo_journal WHERE posted5 IS DISTINCT FROM 0)
-SELECT journal_id, shop, count(*) AS entitled_lines, count(*) FILTER (missed) AS missed_lines,
+SELECT journal_id, shop, card_only, count(*) AS entitled_lines, count(*) FILTER (missed) AS missed_lines,
        coalesce(sum(line_amount) FILTER (missed), 0)::DECIMAL(28,2) AS missed_sales
 FROM (SELECT journal_id, item_id, max(qty_min) AS qty_min, max(qty_max) AS qty_max FROM released GROUP BY ALL)
-JOIN (SELECT journal_id, min(journal_from)::DATE AS first_day, max(journal_to)::DATE AS last_day
+JOIN (SELECT journal_id, min(journal_from)::DATE AS first_day, max(journal_to)::DATE AS last_day,
+             bool_or(journalnameid IS NOT DISTINCT FROM 'CARD') AS card_only
       FROM released GROUP BY ALL) USING (journal_id)
-JOIN (SELECT *, coalesce(line_discount, 0) = 0 AS missed FROM receipt_lines)
+JOIN (SELECT *, coalesce(line_discount, 0) = 0 AS missed FROM receipt_lines) l
   ON goods_code = item_id AND oper_day BETWEEN first_day AND last_day
 WHERE line_qty > 0 AND (line_qty < qty_min OR qty_max > 0 AND line_qty > qty_max) IS NOT TRUE
-GROUP BY journal_id, shop
+  AND (NOT card_only OR EXISTS (
+      FROM receipt_cards c WHERE c.card_number IS NOT NULL AND c.oper_day = l.oper_day AND c.shop = l.shop
+                             AND c.till = l.till AND c.shift = l.shift AND c.receipt_no = l.receipt_no))
+GROUP BY journal_id, shop, card_only
 HAVING missed_lines > 0
 """
 

@@ -21,3 +21,6 @@ MARKDOWN_CODE = "MARKDOWN"
 TILL_CODES = (ROUNDING_CODE, TICKET_CODE, MARKDOWN_CODE)
 ROUNDING_NAME = "Rounding"
 TICKET_NAME = "Ticket"
+
+# The plan's kind of journal whose discounts are for card holders only.
+CARD_ONLY_KIND = "CARD"

@@ -28,6 +28,18 @@ PROMO_DICTIONARY = """
     goods_code bigint, promo_code string, promo_name string, mechanic string, product_name string
 """
 
+# An article in the buyers' list; its code is unique.
+GOODS_CATALOG = """
+    goods_code bigint, goods_name string, depart_number string, category string, substitute_group bigint,
+    purchase_cost decimal(18,2)
+"""
+
+# A loyalty card scanned on a receipt, with or without a discount.
+RECEIPT_CARDS = """
+    shop bigint, till bigint, shift bigint, receipt_no bigint, oper_day date, card_number string,
+    scanned_at timestamp_ntz, loaded_at timestamp_ntz
+"""
+
 # The planning system's export: project x journal x offer line x item x placement, in the export's order.
 PROMO_JOURNAL = """
     project_id string, project_name string, to_date timestamp_ntz, from_date timestamp_ntz,

@@ -1,4 +1,4 @@
-"""The six input tables of a data folder."""
+"""The eight input tables of a data folder."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,6 +12,8 @@ TABLE_NAMES = (
     "discount_feed",
     "promo_dictionary",
     "promo_journal",
+    "goods_catalog",
+    "receipt_cards",
 )
 
 
@@ -55,3 +57,13 @@ class Tables:
     def journal(self) -> DataFrame:
         """The promotion plan."""
         return self.read("promo_journal")
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The buyers' list of articles."""
+        return self.read("goods_catalog")
+
+    @cached_property
+    def card_scans(self) -> DataFrame:
+        """Loyalty cards scanned on receipts."""
+        return self.read("receipt_cards")
