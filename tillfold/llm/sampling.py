@@ -25,6 +25,26 @@ def label_counts(docs: DataFrame, label: Column, max_labels: int) -> dict[str, i
     return dict(sorted(map(tuple, counts)))
 
 
+def draw(*columns: Column | str) -> Column:
+    """A hash that is spread evenly from 0 to 2^63, by which rows are drawn."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 1)
+
+
+def text_draw() -> Column:
+    """The `draw` of the `text`."""
+    return draw(whole_text())
+
+
+def _generous_draw(count: int, size: int) -> float:
+    """A draw below which several times `size` of `count` rows lie, so that only those need to be ranked."""
+    return 2.0**63 * _OVERDRAW * size / max(count, 1)
+
+
+def lowest_draws(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """At most `size` of the `count` rows: those with the lowest `draw`."""
+    return rows.where(F.col("draw") <= _generous_draw(count, size)).orderBy("draw").limit(size)
+
+
 def _per_label(values: Mapping[str, float]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("label")]
 
@@ -36,9 +56,9 @@ def sample_texts(docs: DataFrame, label: Column, counts: Mapping[str, int], size
     weighs no more than any other.
     """
     texts = docs.select(label.alias("label"), whole_text().alias("text"))
-    texts = texts.where(F.col("label").isNotNull()).withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    texts = texts.where(F.col("label").isNotNull()).withColumn("draw", draw("text"))
     if max(counts.values(), default=0) > size:
-        generous = {name: 2.0**63 * _OVERDRAW * size / count for name, count in counts.items()}
+        generous = {name: _generous_draw(count, size) for name, count in counts.items()}
         draws = texts.select("label", "draw").where(F.col("draw") <= _per_label(generous)).distinct()
         last_draws = top_k_per_group(draws, ["label"], ["draw"], size).groupBy("label").max("draw").collect()
         texts = texts.where(F.col("draw") <= _per_label(dict.fromkeys(counts, -1) | dict(last_draws)))

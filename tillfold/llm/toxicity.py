@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.functions import ColumnOrName
-from tillfold.llm.arrays import as_lists, list_runs, owners_of, run_sums
-from tillfold.llm.sampling import sample_texts
+from tillfold.llm.arrays import as_lists, list_runs, owners_of, ranges, run_sums
+from tillfold.llm.sampling import lowest_draws, sample_texts, text_draw
 from tillfold.llm.tasks import per_text
 from tillfold.llm.words import Words, count_words, letter_words, places_in
 from tillfold.operators.partitioning import spread
@@ -33,7 +33,7 @@ _MAX_TERM_LENGTH = 40
 # A term's features reach their full value at so many uses, and at one use in so many words.
 _FULL_COUNT = 4
 _DENSITY_SPAN = 100
-_PRIOR_MARGIN = 1.08
+_PRIOR_MARGIN = 1.03
 _CONFIRMED, _UNLABELLED = "confirmed", "unlabelled"
 
 
@@ -45,6 +45,7 @@ class Training:
         max_confirmed: The most distinct toxic texts to learn from.
         max_unlabelled: The most distinct unlabelled texts to learn from.
         max_terms: The most terms that the model gets.
+        max_terms_per_text: The most terms, strongest first, that a training text is described by. Scores use all.
         min_evidence: A term must be this many standard errors more common in toxic than in unlabelled texts.
         min_precision: And at least this share of the texts that have it must be toxic, by the prior.
         steps: Full-batch steps of Adam.
@@ -55,6 +56,7 @@ class Training:
     max_confirmed: int = 10_000
     max_unlabelled: int = 40_000
     max_terms: int = 4096
+    max_terms_per_text: int = 128
     min_evidence: float = 2.5
     min_precision: float = 0.35
     steps: int = 400
@@ -67,11 +69,12 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _generous_prior(toxic: int, labelled: int) -> float:
-    """The toxic share of the labels, raised by its standard error and by a margin for dropping copies.
+    """The toxic share of the labels, raised by two standard errors and a margin for the unlabelled sample's own.
 
     Too low a prior makes training call some toxic texts clean. Too high a one is what the non-negative risk absorbs.
     """
-    return (toxic * _PRIOR_MARGIN + toxic**0.5) / max(labelled, 1)
+    error = (toxic * (1 - toxic / max(labelled, 1))) ** 0.5
+    return (toxic * _PRIOR_MARGIN + 2 * error) / max(labelled, 1)
 
 
 def _terms_of(words: pa.StringArray) -> Words:
@@ -199,7 +202,8 @@ class ToxicityModel:
 
         def featurise(texts: pa.StringArray):
             numbers, values, lengths = _features(texts, terms)
-            return as_lists(numbers, lengths), as_lists(values, lengths)
+            strongest = ranges(np.zeros_like(lengths), lengths) < 2 * training.max_terms_per_text
+            return [as_lists(column[strongest], run_sums(strongest, lengths)) for column in (numbers, values)]
 
         features = per_text(featurise, "numbers array<int>, values array<double>", "text").alias("features")
         examples = spread(sample).select((F.col("label") == _CONFIRMED).alias("confirmed"), "draw", features)
@@ -212,17 +216,19 @@ class ToxicityModel:
     def from_labels(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> "ToxicityModel":
         """`fit` on the documents whose `doc_id` has `toxic` = 1 in `labels`, with all documents as unlabelled.
 
-        A label of 0 serves only to estimate the prior. Null labels are ignored, and where an id has both
-        labels, 1 counts. Without a toxic label every text scores about 0.
+        A label of 0 serves only to estimate the prior, in which copies of a text count once, as they do in training.
+        Null labels are ignored, and where a text has both labels, 1 counts. Without a toxic label every text scores
+        about 0.
         """
-        verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-        verdicts = materialize(verdicts.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic")), "labels")
-        prior = _generous_prior(*verdicts.agg(F.count_if("toxic"), F.count("*")).first())
-        # Only as many ids as can be sampled are looked for, which bounds the broadcast.
-        ids = verdicts.where("toxic").join(docs.select("doc_id").distinct(), "doc_id")
-        ids = ids.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(training.max_confirmed)
-        confirmed = docs.select("doc_id", "text").join(F.broadcast(materialize(ids, "ids")), "doc_id", "left_semi")
-        return cls.fit(confirmed, docs, prior, training)
+        texts = docs.select("doc_id", "text", text_draw().alias("draw"))
+        verdicts = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna().distinct()
+        verdicts = texts.select("doc_id", "draw").distinct().join(verdicts, "doc_id").groupBy("draw")
+        verdicts = materialize(verdicts.agg(F.max("toxic").alias("toxic")), "labels")
+        toxic, labelled = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
+        # Only as many texts as can be sampled are looked for, which bounds the broadcast.
+        wanted = lowest_draws(verdicts.where("toxic"), toxic, training.max_confirmed)
+        confirmed = materialize(texts.join(F.broadcast(wanted), "draw", "left_semi"), "confirmed")
+        return cls.fit(confirmed, docs, _generous_prior(toxic, labelled), training)
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The chance, from 0 to 1, that the whole text is toxic. An empty or null text gets the lowest score."""
