@@ -27,7 +27,7 @@ from tillfold.llm.storage import output_folder, write_file
 from tillfold.llm.tasks import per_text, per_value
 from tillfold.llm.tokenizing import ID_TYPE
 from tillfold.llm.transducer import Transducer
-from tillfold.llm.words import Words, count_words, split_words
+from tillfold.llm.words import Words, count_words, most_frequent, split_words
 
 _MAX_LEXICON_WORD_BYTES = 64
 
@@ -124,8 +124,7 @@ class LexiconCodec:
         definition = spark.sparkContext.broadcast(tokenizer)
         counts = count_words(docs, lambda texts: _rules_of(definition).split(texts))
         counts = counts.where((F.col("count") > 1) & (F.octet_length("word") <= _MAX_LEXICON_WORD_BYTES))
-        words = counts.orderBy(F.desc("count"), "word").limit(lexicon_size).toArrow()["word"]
-        words = words.combine_chunks().cast(pa.string())
+        words = most_frequent(counts, lexicon_size)
         lexicon = dict(zip(words.to_pylist(), rules.merges.encode(words).to_pylist()))
         lexicon |= {token: [number] for token, number in rules.specials.items()}
         path = f"{output_folder(spark, folder, 'lexicon')}/lexicon-{uuid4().hex}.fst"

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.llm.arrays import as_binaries, byte_runs, list_runs, offsets_of, owners_of, ranges
+from tillfold.llm.sampling import draw, lowest_draws
 from tillfold.llm.storage import output_folder, read_file, read_shard, write_file
-from tillfold.llm.tasks import map_batches
+from tillfold.llm.tasks import map_batches, numbered
 from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.files import Location
@@ -54,8 +55,8 @@ def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(size).toArrow()
+def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
+    return lowest_draws(vectors.withColumn("draw", draw("vec_id", "embedding")), count, size).toArrow()
 
 
 def _distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -181,7 +182,7 @@ class HashIndex:
         norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
         size, dimensions, max_norm = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).first()
         dimensions, max_norm = dimensions or 1, max_norm or 1.0
-        sample = _matrix(_sample(vectors, sample_size)["embedding"].combine_chunks(), dimensions)
+        sample = _matrix(_sample(vectors, size, sample_size)["embedding"].combine_chunks(), dimensions)
         quantiser = _Quantiser.fit(sample, max_norm, bits)
         shards = max(math.ceil(size / shard_size), math.ceil(size * dimensions / _NUMBERS_PER_SHARD), 1)
 
@@ -191,8 +192,8 @@ class HashIndex:
                 codes = as_binaries(codes.ravel(), np.full(len(batch), codes.shape[1]))
                 yield batch["vec_id"], batch["embedding"], codes, batch["shard"]
 
-        shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards))
-        save(map_batches(vectors.withColumn("shard", shard), encode, _ROWS), f"{folder}/rows", split_by=["shard"])
+        placed = numbered(vectors, "vec_id", "embedding").withColumn("shard", draw("row") % shards)
+        save(map_batches(placed, encode, _ROWS), f"{folder}/rows", split_by=["shard"])
         learned = {"max_norm": max_norm, "centre": quantiser.centre.tolist(), "rotation": quantiser.rotation.tolist()}
         write_file(f"{folder}/index.json", json.dumps({"size": size, "shards": shards, **learned}).encode())
         return cls(folder, size, shards, quantiser)
@@ -210,8 +211,8 @@ class HashIndex:
 
         It is measured by brute force over the whole index, for at most `sample_size` of the queries.
         """
-        quantiser = self.quantiser
-        sample = _sample(usable_vectors(queries), sample_size)
+        quantiser, queries = self.quantiser, usable_vectors(queries)
+        sample = _sample(queries, queries.count(), sample_size)
         query_ids = sample["vec_id"].to_numpy()
         asked = _matrix(sample["embedding"].combine_chunks(), quantiser.dimensions)
 

@@ -73,6 +73,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
     if any(length is None or not 1 <= length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
+    # Each step of the plan uses up a length or a configuration, so the capacity bounds the runs, not the pieces.
     runs = pieces.sparkSession.createDataFrame(_runs(plan_sequences(histogram, capacity)))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("stretch")) - F.col("count")

@@ -22,6 +22,8 @@ from tillfold.llm.arrays import offsets_of, runs_of
 from tillfold.llm.storage import output_folder, write_file
 
 SLICE_BYTES = 4 << 20
+# With this seed, XXH64 of a text equals Spark's `xxhash64`.
+SPARK_HASH_SEED = 42
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -48,6 +50,11 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
+def numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add a unique `row` number. Each task sorts first, so one that is run again gives out the same numbers."""
+    return rows.sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows of these sizes into slices that exceed `limit` by less than their last row."""
     starts, _ = runs_of([offsets_of(sizes)[:-1] // limit])
@@ -61,6 +68,14 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
+def runs_by(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The runs of each batch that agree in an integer column, each with that value."""
+    for batch in batches:
+        values = batch[column].to_numpy()
+        for start, length in zip(*runs_of([values])):
+            yield int(values[start]), batch.slice(start, length)
+
+
 def _typed(values, data_type: pa.DataType) -> pa.Array:
     if isinstance(values, pa.Array):
         return values.cast(data_type)

@@ -27,10 +27,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tillfold.llm import perfect_hash
-from tillfold.llm.arrays import as_binaries, offsets_of, runs_of
+from tillfold.llm.arrays import as_binaries, offsets_of
 from tillfold.llm.perfect_hash import DISPLACEMENT_TYPE
 from tillfold.llm.storage import create_file, open_file, output_folder, read_file, write_file
-from tillfold.llm.tasks import SLICE_BYTES, map_batches, slices, text_slices, whole_text
+from tillfold.llm.tasks import SPARK_HASH_SEED, map_batches, numbered, runs_by, slices, text_slices, whole_text
 from tillfold.llm.tokenizing import ID_TYPE, worker_encoder
 from tillfold.operators.joins import join_salted
 from tillfold.operators.ranking import with_running_totals
@@ -41,7 +41,7 @@ ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"),
 
 _PLACE = ENTRY.names[1:]
 _HEADER_BYTES = 8
-_SPARK_HASH_SEED = 42
+_IDS_AT_ONCE = 1 << 20
 
 
 def _key_text() -> Column:
@@ -57,14 +57,6 @@ def _entries_start(keys: int) -> int:
     return _HEADER_BYTES + perfect_hash.bucket_count(keys) * DISPLACEMENT_TYPE.itemsize
 
 
-def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The runs of each batch that agree in an integer column."""
-    for batch in batches:
-        values = batch[column].to_numpy()
-        for start, length in zip(*runs_of([values])):
-            yield int(values[start]), batch.slice(start, length)
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """A written store. Get one from `write` or `open`.
@@ -110,7 +102,7 @@ class TokenStore:
         """The ids of one document, or None if the store has no such key."""
         key_text = f"{copy}" if doc_id is None else f"{copy}:{doc_id}"
         hashes = _hashes([key_text])
-        signed = int.from_bytes(xxhash.xxh64_digest(key_text.encode(), _SPARK_HASH_SEED), "big", signed=True)
+        signed = int.from_bytes(xxhash.xxh64_digest(key_text.encode(), SPARK_HASH_SEED), "big", signed=True)
         with open_file(self._index_path(signed % self.index_files)) as index:
             keys = int.from_bytes(index.read_at(_HEADER_BYTES, 0), "little")
             if not keys:
@@ -136,7 +128,7 @@ class TokenStore:
         keys = keys.select("doc_id", "copy")
 
         def locate(batches: Iterator[pa.RecordBatch]):
-            for number, batch in _groups(batches, "index_file"):
+            for number, batch in runs_by(batches, "index_file"):
                 content = read_file(self._index_path(number))
                 if size := int.from_bytes(content[:_HEADER_BYTES], "little"):
                     hashes = _hashes(batch["key_text"].to_pylist())
@@ -147,10 +139,10 @@ class TokenStore:
                     yield *batch.filter(found).columns[:2], *[entries[name][found].astype(np.int64) for name in _PLACE]
 
         def load(batches: Iterator[pa.RecordBatch]):
-            for number, batch in _groups(batches, "shard"):
+            for number, batch in runs_by(batches, "shard"):
                 offsets, lengths = batch["offset"].to_numpy(), batch["n_tokens"].to_numpy()
                 with open_file(self.shard_path(number)) as shard:
-                    for part in slices(lengths, SLICE_BYTES // ID_TYPE.itemsize):
+                    for part in slices(lengths, _IDS_AT_ONCE):
                         ids = [_read(shard, id_type, *place) for place in zip(offsets[part], lengths[part])]
                         ids = as_binaries(np.concatenate(ids, dtype=ID_TYPE), lengths[part])
                         yield *batch[part].select(["doc_id", "copy", "start", "n_tokens"]).columns, ids
@@ -195,7 +187,7 @@ class TokenStore:
         # The row number lets a range end among identical rows, however many there are.
         order = ["doc_id", "text_hash", "row"]
         texts = docs.select("doc_id", whole_text().alias("text"))
-        texts = texts.withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+        texts = numbered(texts.withColumn("text_hash", F.xxhash64("text")), "doc_id", "text_hash")
         texts = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("shard long, n_tokens long, offset long")])
         return map_batches(texts.select("doc_id", "text", F.spark_partition_id().alias("shard")), write, schema)

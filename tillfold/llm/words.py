@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillfold.llm.arrays import as_lists, byte_runs, list_runs, offsets_of, owners_of, run_sums, runs_of
 from tillfold.llm.tasks import map_batches, text_slices, whole_text
 from tillfold.operators.partitioning import spread
+from tillfold.sinks.scratch import WorkingTable
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,20 @@ def count_words(
     return counts.groupBy(["word"] if label is None else ["label", "word"]).agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> pa.StringArray:
+    """The `size` words with the highest `count`, ties to the first by code point.
+
+    How many words have each count, which is a short list, gives the least count that can qualify. Without that,
+    every task would send in its own best `size`.
+    """
+    with WorkingTable("word-counts") as working:
+        counts = working.replace(counts)
+        values, having = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")]).columns
+        least = values.to_numpy()[np.cumsum(having.to_numpy()) >= size].max(initial=0)
+        best = counts.where(F.col("count") >= int(least)).orderBy(F.desc("count"), "word").limit(size)
+        return best.toArrow()["word"].combine_chunks().cast(pa.string())
+
+
 def texts_by_label(batch: pa.RecordBatch) -> Iterator[tuple[pa.Scalar, pa.StringArray]]:
     """Each non-null `label` of a batch with its texts."""
     for label in batch["label"].unique().drop_null():
