@@ -21,7 +21,9 @@ CLASHING = (
     "draw of prediction query copy kept start text_hash _salt"
 ).split()
 
-SYLLABLES = {"aa": "ka ro mi tu le no sa".split(), "bb": "sch ung ber ät ein zi pf".split(), "cc": "жи ва по ту".split()}
+SYLLABLES = {
+    "aa": "ka ro mi tu le no sa".split(), "bb": "sch ung ber ät ein zi pf".split(), "cc": "жи ва по ту".split()
+}
 COMMON_WORDS = {"aa": "o ka ni mu".split(), "bb": "der und im zu".split(), "cc": "и в на не".split()}
 INSULTS = ["blargh", "snorfle", "grumbix", "snorflish"]
 

@@ -80,7 +80,9 @@ def test_an_unreliable_bit_counts_less():
 
 
 def test_a_text_of_no_learned_language_is_ambiguous(chance):
-    model = LanguageIdentifier.fit(table(DOCS, [(0, prose(chance, lang, 200), lang) for lang in ["aa", "bb", "cc"] * 5]))
+    model = LanguageIdentifier.fit(
+        table(DOCS, [(0, prose(chance, lang, 200), lang) for lang in ["aa", "bb", "cc"] * 5])
+    )
     asked = documents([prose(chance, "bb", 12), "日本語", "123", None]).select("doc_id", model.predict().alias("is"))
     found = values(asked, "doc_id", "is.ambiguous", "is.rejected", "is.lang_pred")
     assert [row[1:3] for row in found] == [(False, False), (True, True), (False, True), (False, True)]

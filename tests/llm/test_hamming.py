@@ -31,7 +31,9 @@ def as_rows(fingerprints):
 @pytest.mark.parametrize(("distance", "node_size"), [(2, 40), (3, 1000), (0, 1000)])
 def test_the_trie_join_finds_every_near_pair_once(fingerprints, distance, node_size):
     links = hamming_links(as_rows(fingerprints), distance, node_size)
-    assert sorted((a % 2**64, b % 2**64) for a, b in links.collect()) == sorted(plain.hamming_pairs(fingerprints, distance))
+    assert sorted(
+        (a % 2**64, b % 2**64) for a, b in links.collect()
+    ) == sorted(plain.hamming_pairs(fingerprints, distance))
 
 
 def test_spanning_links_are_fewer_and_connect_the_same(fingerprints):
@@ -47,7 +49,9 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius(words):
     codes = np.packbits(bits, axis=1).view("<u8")
     tables = SubstringTables(codes)
     for radius in range(64 * words + 1):
-        assert list(tables.within(codes[radius], radius)) == list(np.flatnonzero((bits != bits[radius]).sum(1) <= radius))
+        assert list(tables.within(codes[radius], radius)) == list(
+            np.flatnonzero((bits != bits[radius]).sum(1) <= radius)
+        )
 
 
 def test_a_sharded_index_reaches_the_recall_that_it_measured(spark, tmp_path):

@@ -93,7 +93,9 @@ def test_scores_follow_the_formulas(rows, docs):
     for doc_id, text in docs:
         seen = [counts[word] for _, word in model.events(text)]
         base = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
-        expected.append((doc_id, in_fold(doc_id, 7, 2), len(seen), sum(map(bool, seen)), total, base, model.score(text)))
+        expected.append(
+            (doc_id, in_fold(doc_id, 7, 2), len(seen), sum(map(bool, seen)), total, base, model.score(text))
+        )
     for found, wanted in zip(sorted(map(tuple, rows), key=str), sorted(expected, key=str), strict=True):
         assert found[:5] == wanted[:5] and found[5:] == approx(wanted[5:], abs=1e-9 * wanted[2])
 
@@ -116,7 +118,9 @@ def test_base_rules_count_as_defined(rows, docs):
 @of("quality_verdicts", ["sample"])
 def test_divergence_agrees_with_the_quality_labels(rows, folder):
     quality = {label["doc_id"]: label["quality"] for label in rows_of(folder, "labels")}
-    kept = {good: [row.kept for row in rows if quality.get(row.doc_id) == good and not row.base_failed] for good in (0, 1)}
+    kept = {
+        good: [row.kept for row in rows if quality.get(row.doc_id) == good and not row.base_failed] for good in (0, 1)
+    }
     assert np.mean(kept[1]) >= 0.99 and np.mean(kept[0]) <= 0.1
 
 
@@ -191,7 +195,9 @@ def test_groups_are_those_of_comparing_all_fingerprints(rows, docs):
     docs = sorted(docs, key=lambda doc: (doc[0] is None, doc[0] or 0))
     prints = {place: plain.simhash(text) for place, (_, text) in enumerate(docs)}
     least = plain.least_linked(prints, 2)
-    assert Counter(map(tuple, rows)) == Counter((docs[at][0], f"{prints[at]:016x}", docs[least[at]][0]) for at in prints)
+    assert Counter(map(tuple, rows)) == Counter(
+        (docs[at][0], f"{prints[at]:016x}", docs[least[at]][0]) for at in prints
+    )
 
 
 @of("nearest_embeddings")

@@ -24,7 +24,9 @@ def noise():
     pieces = [*"  \n\n\t\r\x1c\x85\xa0 　aAsS't.1éΣİß́я語", "'ll", "<|endoftext|>", "the", "ing"]
     mixes = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
     long_words = ["".join(chance.choices(["a", "aa", "in", "ter"], k=length)) for length in range(10, 200, 5)]
-    return [*filter(None, ODD_TEXTS), *mixes, *long_words, *[f"a{chr(no)}b {chr(no)} !{chr(no)}" for no in range(12_000)]]
+    return [
+        *filter(None, ODD_TEXTS), *mixes, *long_words, *[f"a{chr(no)}b {chr(no)} !{chr(no)}" for no in range(12_000)]
+    ]
 
 
 @pytest.mark.parametrize("kind", ["byte", "word"])
