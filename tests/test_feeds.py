@@ -193,14 +193,19 @@ def test_namespaces_change_no_row(spark, namespaced_dirs, query, rows):
 def test_extras_agree_with_a_plain_reading_in_either_day_format(spark, data_dir):
     declared = {each.name for each in RECEIPTS.attributes}
     expected = Counter(
-        (plain.header(each, position)[0], tuple(sorted(f"{name}={position[name]}" for name in position.keys() - declared)))
+        (
+            plain.header(each, position)[0],
+            tuple(sorted(f"{name}={position[name]}" for name in position.keys() - declared)),
+        )
         for file in plain.files(data_dir, "receipt_feed")
         for fragment in plain.fragments(file["xml_text"])
         for each in plain.purchases(fragment) or []
         for position in plain.positions(each)
     )
     files = Tables(spark, data_dir).receipt_files
-    turned = files.withColumn("xml_text", F.regexp_replace("xml_text", r"(operDay=.)(\d{4})-(\d\d)-(\d\d)", "$1$4.$3.$2"))
+    turned = files.withColumn(
+        "xml_text", F.regexp_replace("xml_text", r"(operDay=.)(\d{4})-(\d\d)-(\d\d)", "$1$4.$3.$2")
+    )
     for written, day_format in ((files, "yyyy-MM-dd"), (turned, "dd.MM.yyyy")):
         lines = read_receipt_lines(written, RECEIPTS.adapted(day_format, keep_extras=True)).accepted
         assert Counter((line.oper_day, tuple(line.line_extras)) for line in lines.collect()) == expected

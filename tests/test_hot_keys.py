@@ -57,7 +57,9 @@ def test_a_salted_join_gives_the_same_rows_evenly(rows, how):
 
 def test_a_shared_card_is_divided_by_time(rows):
     opening = "TIMESTAMP_NTZ '2025-03-03 08:00:00'"
-    uses = rows.selectExpr("string(key) AS card_number", "1L AS shop", f"{opening} + id * INTERVAL 8 SECONDS AS sale_time")
+    uses = rows.selectExpr(
+        "string(key) AS card_number", "1L AS shop", f"{opening} + id * INTERVAL 8 SECONDS AS sale_time"
+    )
     ends = [F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale")]
     within = uses_within(uses, uses.groupBy("card_number", "shop").agg(*ends))
     assert within.count() == ROWS and largest_share(within) < 0.15
@@ -65,7 +67,9 @@ def test_a_shared_card_is_divided_by_time(rows):
 
 def test_a_frequent_dictionary_entry_is_divided_by_receipt(rows):
     ones = [f"1L AS {name}" for name in ("shop", "till", "shift", "discount_amount", "promo_qty")]
-    given = rows.selectExpr("DATE '2025-03-03' AS sale_day", "id AS receipt_no", "key AS goods_code", "'A' AS promo_code", *ones)
+    given = rows.selectExpr(
+        "DATE '2025-03-03' AS sale_day", "id AS receipt_no", "key AS goods_code", "'A' AS promo_code", *ones
+    )
     named = name_discounts(given, dictionary(*[(goods, "A", "Fair", None, None) for goods in range(1000)]))
     assert named.count() == ROWS and largest_share(named) < 0.15
 
@@ -77,7 +81,10 @@ def test_a_staple_is_divided_by_basket(rows, salted_joins):
 
 def test_the_heads_of_shelves_are_divided_by_card(rows, salted_joins):
     given = rows.selectExpr(
-        "string(id DIV 6) AS card_number", "key AS goods_code", "'A' AS promo_code", "TIMESTAMP_NTZ '2025-03-03' AS sale_time"
+        "string(id DIV 6) AS card_number",
+        "key AS goods_code",
+        "'A' AS promo_code",
+        "TIMESTAMP_NTZ '2025-03-03' AS sale_time",
     )
     offers.recommend_offers(given, date(2025, 3, 4), k=2)
     assert [largest_share(joined) < 0.2 for joined in salted_joins] == [True] * 3

@@ -221,7 +221,9 @@ def test_extras_reach_the_history_whose_older_lines_have_none(spark, tmp_path):
 
 def test_sheets_hold_every_cell_of_their_tables(spark, awkward_dir):
     expected = []
-    for sheet, statement in (("detail", sql.DETAIL_REPORT), ("products", sql.PRODUCT_SUMMARY), ("promotions", sql.PROMO_SUMMARY)):
+    for sheet, statement in (
+        ("detail", sql.DETAIL_REPORT), ("products", sql.PRODUCT_SUMMARY), ("promotions", sql.PROMO_SUMMARY)
+    ):
         rows = run_sql(statement, awkward_dir)
         for number, (name, cells) in enumerate(rows.to_pydict().items(), 1):
             heading = queries.READER_HEADINGS.get(sheet, {}).get(name, name)

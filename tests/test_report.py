@@ -138,7 +138,9 @@ def test_naming_discounts_first_gives_the_same_rows_as_naming_lines(spark, awkwa
 @pytest.mark.parametrize("rules", [BY_NAME.corrected(), BY_CODE.corrected()])
 def test_corrected_rules_take_the_latest_delivery_and_keep_a_rounded_line(rules):
     redelivered = {"line_amount": 9, "loaded_at": "2025-03-09 03:00"}
-    sold = lines({"line_amount": 5}, redelivered, redelivered, {"line_amount": 20}, {"goods_code": 200, "line_amount": 3})
+    sold = lines(
+        {"line_amount": 5}, redelivered, redelivered, {"line_amount": 20}, {"goods_code": 200, "line_amount": 3}
+    )
     given = discounts({"promo_code": "A"}, {"promo_code": "TICKET"}, {"goods_code": 200, "promo_code": "ROUND"})
     names = dictionary(*NAMES) if rules.promo_col == "promo_name" else None
     metrics = metric_lines(materialize(enrichment.enrich(sold, given, names, rules), "test"), rules)

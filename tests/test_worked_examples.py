@@ -30,7 +30,11 @@ def day(number: int) -> str:
 
 
 PERIODS = rows(
-    "journal_id journal_from journal_to", ("A", day(1), day(2)), ("B", day(2), day(3)), ("C", day(6), day(6)), ("D", day(9))
+    "journal_id journal_from journal_to",
+    ("A", day(1), day(2)),
+    ("B", day(2), day(3)),
+    ("C", day(6), day(6)),
+    ("D", day(9)),
 )
 BASKETS = [{"receipt_no": no, "goods_code": goods} for no in range(25) for goods in ([1, 2, 2] if no < 20 else [3])]
 UPLIFT = {
@@ -45,7 +49,11 @@ STACKED = {
 # For each query: its input tables, and the rows that it must return.
 EXAMPLES = {
     "journal_items": (
-        {"promo_journal": rows("to_date item_name placement", (f"{day(9)} 10:00", "Tea", "a"), (day(9), "Tea"), (day(16),))},
+        {
+            "promo_journal": rows(
+                "to_date item_name placement", (f"{day(9)} 10:00", "Tea", "a"), (day(9), "Tea"), (day(16),)
+            )
+        },
         [("P", None, day(9), None, None, None, "J", "Tea"), ("P", None, day(16), None, None, None, "J", None)],
     ),
     "item_offer_terms": (
@@ -87,14 +95,20 @@ EXAMPLES = {
                 ("Q", day(1), "J"), ("P", None, "J"), ("P", day(5), "J", "b"), ("P", f"{day(5)} 09:00", "K", "a"),
             )
         },
-        [(1, "P", "a", day(5), None, None, 2), (2, "P", None, None, None, None, 1), (3, "Q", None, day(1), None, None, 1)],
+        [
+            (1, "P", "a", day(5), None, None, 2),
+            (2, "P", None, None, None, None, 1),
+            (3, "Q", None, day(1), None, None, 1),
+        ],
     ),
     "daily_promo_load": (
         {"promo_journal": PERIODS},
         [(day(number), None, 1, journals, 1) for number, journals in ((1, 1), (2, 2), (3, 1), (6, 1))],
     ),
     "overlapping_promotions": ({"promo_journal": PERIODS}, [(100, "A", "B", day(2), day(2), 1)]),
-    "item_promo_spells": ({"promo_journal": PERIODS}, [(100, day(1), day(3), 3, 2, None), (100, day(6), day(6), 1, 1, 2)]),
+    "item_promo_spells": (
+        {"promo_journal": PERIODS}, [(100, day(1), day(3), 3, 2, None), (100, day(6), day(6), 1, 1, 2)]
+    ),
     "journal_plan_tables": (
         {
             "promo_journal": rows(
@@ -109,15 +123,30 @@ EXAMPLES = {
         ],
     ),
     "receipt_reconciliation": (
-        {"receipt_lines": rows("receipt_no receipt_amount", (1, 5), (2, 5), (2, 5), (3,), line_amount=5, receipt_discount=0)},
-        [(day(3), 1, 1, 1, 2, f"{day(4)} 03:00:00", 2, 5, 10, 0, 0), (day(3), 1, 1, 1, 3, f"{day(4)} 03:00:00", 1, None, 5, 0, 0)],
+        {
+            "receipt_lines": rows(
+                "receipt_no receipt_amount", (1, 5), (2, 5), (2, 5), (3,), line_amount=5, receipt_discount=0
+            )
+        },
+        [
+            (day(3), 1, 1, 1, 2, f"{day(4)} 03:00:00", 2, 5, 10, 0, 0),
+            (day(3), 1, 1, 1, 3, f"{day(4)} 03:00:00", 1, None, 5, 0, 0),
+        ],
     ),
     "fiscal_number_reuse": (
-        {"receipt_lines": rows("shop fiscal_doc receipt_amount", (1, "7", 5), (1, "7", 5), (None, "7", 8), (3, "007", 9))},
+        {
+            "receipt_lines": rows(
+                "shop fiscal_doc receipt_amount", (1, "7", 5), (1, "7", 5), (None, "7", 8), (3, "007", 9)
+            )
+        },
         [("7", 2, 1, 1, 8)],
     ),
     "delivery_lateness": (
-        {"receipt_lines": rows("receipt_no loaded_at", (1, day(4)), (1, day(9)), (2, day(4)), (3, day(4)), (4, day(6)))},
+        {
+            "receipt_lines": rows(
+                "receipt_no loaded_at", (1, day(4)), (1, day(9)), (2, day(4)), (3, day(4)), (4, day(6))
+            )
+        },
         [(1, 1, 3, 1, 0.75), (1, 3, 1, 0, 1)],
     ),
     "discount_reconciliation": (
@@ -167,7 +196,9 @@ EXAMPLES = {
     ),
     "missed_promo_discounts": (
         {
-            "promo_journal": rows("journal_id journalnameid", ("C", "CARD"), ("P", "PCT"), journal_from=day(1), journal_to=day(3)),
+            "promo_journal": rows(
+                "journal_id journalnameid", ("C", "CARD"), ("P", "PCT"), journal_from=day(1), journal_to=day(3)
+            ),
             # Shop 2's sale had no card, so the card-only journal owed it nothing.
             "receipt_lines": rows("shop receipt_no line_discount", (1, 1, 2), (1, 2, 0), (2, 1, 0), line_amount=9),
             "receipt_cards": rows("receipt_no card_number", (1, "x"), (2, "x"), (2, "y")),
@@ -175,13 +206,18 @@ EXAMPLES = {
         [("C", 1, True, 2, 1, 9), ("P", 1, False, 2, 1, 9), ("P", 2, False, 1, 1, 9)],
     ),
     "mistyped_promo_codes": (
-        {"promo_journal": [{}], "line_discounts": rows("promo_code", *zip(["J", "j ", "j ", "Round", "K"]), discount_amount=1)},
+        {
+            "promo_journal": [{}],
+            "line_discounts": rows("promo_code", *zip(["J", "j ", "j ", "Round", "K"]), discount_amount=1),
+        },
         [("Round", "ROUND", 1, 1), ("j ", "J", 2, 2)],
     ),
     "previous_price_check": (
         {
             "promo_journal": rows("previous_price", (10,), journal_from=day(32)),
-            "receipt_lines": rows("oper_day unit_price", (day(1), 50), (day(2), 9), (day(31), 7), (day(31), 8), (day(32), 60)),
+            "receipt_lines": rows(
+                "oper_day unit_price", (day(1), 50), (day(2), 9), (day(31), 7), (day(31), 8), (day(32), 60)
+            ),
         },
         [("J", 100, day(32), 10, 7, 9, 8, True)],
     ),
@@ -209,11 +245,19 @@ EXAMPLES = {
     "promo_uplift": (UPLIFT, [("J", 100, 2, 2, 1, 8, 2, 1, 4)]),
     "placement_uplift": (UPLIFT, [("aisle", 1, 16, 4, 4)]),
     "ticket_repeat_purchase": (
-        {"line_discounts": rows("sale_time promo_code", (day(3), "TICKET"), (day(3),), (day(17),), (day(32),), card_number="x")},
+        {
+            "line_discounts": rows(
+                "sale_time promo_code", (day(3), "TICKET"), (day(3),), (day(17),), (day(32),), card_number="x"
+            )
+        },
         [(day(3), True, 1, 1, 1, 14), (day(17), False, 1, 0, 0, None)],
     ),
     "promo_cohort_retention": (
-        {"line_discounts": rows("card_number sale_time advert_type", ("x", day(4), "A"), ("y", day(9), "A"), ("y", day(17), "B"))},
+        {
+            "line_discounts": rows(
+                "card_number sale_time advert_type", ("x", day(4), "A"), ("y", day(9), "A"), ("y", day(17), "B")
+            )
+        },
         [(day(3), "A", 0, 2, 2, 1), (day(3), "A", 2, 1, 2, 0.5)],
     ),
     "basket_pair_affinity": ({"receipt_lines": BASKETS}, [(1, 2, 20, 20, 20, 1, 1, 1.25)]),
@@ -240,18 +284,30 @@ EXAMPLES = {
         [(1, day(3), 10, 10, 1, 1, None), (1, day(9), 30, 0, 0, 0.25, None), (1, day(10), 5, 0, 0, 0, 1)],
     ),
     "shop_day_discount_outliers": (
-        {"receipt_lines": rows("oper_day line_discount", *zip(map(day, range(15)), [*[9, 10] * 5, *[11] * 4, 30]), line_amount=100)},
+        {
+            "receipt_lines": rows(
+                "oper_day line_discount", *zip(map(day, range(15)), [*[9, 10] * 5, *[11] * 4, 30]), line_amount=100
+            )
+        },
         [(1, day(14), 100, 30, 0.3, 0.1, 0.01, 20)],
     ),
     "price_elasticity": (
-        {"receipt_lines": rows("oper_day line_qty line_amount", *[(day(no), *[(16, 80), (4, 40)][no % 2]) for no in range(14)])},
+        {
+            "receipt_lines": rows(
+                "oper_day line_qty line_amount", *[(day(no), *[(16, 80), (4, 40)][no % 2]) for no in range(14)]
+            )
+        },
         [(100, 14, -2, log(400), 1)],
     ),
     "category_sales_bridge": (
         {
             "receipt_lines": rows(
                 "goods_code oper_day line_qty line_amount line_discount",
-                (1, day(3), 2, 20.01, 0.03), (1, day(10), 1, 12, 1), (2, day(9), 1, 5), (3, day(16), 1, 7), (1, day(24), 1, 99),
+                (1, day(3), 2, 20.01, 0.03),
+                (1, day(10), 1, 12, 1),
+                (2, day(9), 1, 5),
+                (3, day(16), 1, 7),
+                (1, day(24), 1, 99),
             ),
             "goods_catalog": rows("goods_code", (1,), (2,), category="tea"),
         },
@@ -259,8 +315,12 @@ EXAMPLES = {
     ),
     "card_value_scores": (
         {
-            "receipt_lines": rows("receipt_no line_amount loaded_at", (1, 99, day(1)), (1, 10), (2, 10), (3, 40), line_discount=2),
-            "receipt_cards": rows("receipt_no card_number scanned_at", (1, "a", day(3)), (1, "z"), (2, "a"), (3, "a"), (3, "b")),
+            "receipt_lines": rows(
+                "receipt_no line_amount loaded_at", (1, 99, day(1)), (1, 10), (2, 10), (3, 40), line_discount=2
+            ),
+            "receipt_cards": rows(
+                "receipt_no card_number scanned_at", (1, "a", day(3)), (1, "z"), (2, "a"), (3, "a"), (3, "b")
+            ),
         },
         [("a", 2, 20, 4, 0.2, 42, 1, 3, 1), ("b", 1, 40, 2, 0.05, 42, 1, 1, 3)],
     ),

@@ -31,7 +31,8 @@ def line_history(spark: SparkSession, folder: str) -> StoredTable:
 
 def discount_history(spark: SparkSession, folder: str) -> StoredTable:
     """The folder's discounts, keyed like lines."""
-    return StoredTable(spark, f"{folder}/discounts", f"{schemas.LINE_DISCOUNTS}, oper_day date", "oper_day", SHOP_BUCKETS)
+    schema = f"{schemas.LINE_DISCOUNTS}, oper_day date"
+    return StoredTable(spark, f"{folder}/discounts", schema, "oper_day", SHOP_BUCKETS)
 
 
 def merge_receipts(receipt_files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:

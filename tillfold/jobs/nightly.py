@@ -14,7 +14,9 @@ from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.scratch import materialize
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 
-_TOTALS = "oper_day date, shop bigint, promo_name string, promo_sales decimal(28,2), promo_receipts bigint, last_run int"
+_TOTALS = """
+    oper_day date, shop bigint, promo_name string, promo_sales decimal(28,2), promo_receipts bigint, last_run int
+"""
 _LOADED_FILES = "feed string, file_id bigint, run int"
 
 

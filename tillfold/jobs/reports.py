@@ -113,7 +113,8 @@ def report_by_code(
 
 
 def _parse_feeds(receipt_files: DataFrame, discount_files: DataFrame, options: FeedOptions) -> _Feeds:
-    of_receipts, of_discounts = (each.adapted(options.day_format, options.keep_extras) for each in (RECEIPTS, DISCOUNTS))
+    of_receipts = RECEIPTS.adapted(options.day_format, options.keep_extras)
+    of_discounts = DISCOUNTS.adapted(options.day_format, options.keep_extras)
     steps = {
         "receipts": lambda: read_receipt_lines(receipt_files, of_receipts).parsed_once(),
         "discounts": lambda: read_discounts(discount_files, of_discounts).parsed_once(),

@@ -61,7 +61,7 @@ def attach_discounts(
     `tillfold.audits.discounts.lost_discounts` lists them.
     """
     rows = join_by_line(lines, align_discounts(discounts).select(*LINE_KEY, *columns), "left")
-    return rows.withColumns({name: F.coalesce(name, F.array()) for name in OPTIONAL_DISCOUNT_COLUMNS if name in columns})
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in _present(rows, OPTIONAL_DISCOUNT_COLUMNS)})
 
 
 def attach_promo_names(rows: DataFrame, dictionary: DataFrame) -> DataFrame:

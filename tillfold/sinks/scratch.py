@@ -86,9 +86,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     A job whose steps hand over through written tables then needs the disk of its largest step, not of all.
     """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

@@ -34,7 +34,7 @@ def start_keeping_stragglers(
     """
 
     def tagged(name: str, rows: DataFrame, closes_at: Column) -> DataFrame:
-        return rows.select(F.lit(name).alias("kind"), F.struct("*").alias(name), F.unix_micros(closes_at).alias("closes"))
+        return rows.select(F.lit(name), F.struct("*"), F.unix_micros(closes_at)).toDF("kind", name, "closes")
 
     streams = [tagged(_RESULT, results, F.lit(None)), *[tagged(name, *watched) for name, watched in inputs.items()]]
 
@@ -55,7 +55,7 @@ def start_keeping_stragglers(
 
 
 def _applied_watermark(spark: SparkSession, folder: str, batch_id: int) -> int:
-    """The microsecond by which a batch's rows are judged: the watermark that the checkpoint logs for the batch before."""
+    """The microsecond by which a batch's rows are judged: the watermark that is logged for the batch before."""
     if not batch_id:
         return 0
     _, settings, *_ = Location(spark, f"{folder}/checkpoint/offsets/{batch_id - 1}").read_text().splitlines()
