@@ -199,7 +199,8 @@ def test_journals_without_a_period_or_quiet_days_are_estimated_and_say_so():
     given = [{"sale_time": str(days[-1]), "goods_code": no, "promo_code": f"J{no}"} for no in (1, 2, 3)]
     always = {"journal_from": "2025-01-01", "journal_to": "2099-12-31"}
     plan = journal(*[{"journal_id": f"J{no}", "item_id": no, **(always if no > 1 else {})} for no in (1, 2, 3)])
-    assert values(net_incremental_effect(lines(*sold), discounts(*given), plan), "journal_id", "uplift_sales", "status") == [
+    effects = net_incremental_effect(lines(*sold), discounts(*given), plan)
+    assert values(effects, "journal_id", "uplift_sales", "status") == [
         ("J1", 30, "observed_period"),
         ("J2", 20 * 3, "department_baseline"),
         ("J3", None, "no_baseline"),
@@ -208,8 +209,8 @@ def test_journals_without_a_period_or_quiet_days_are_estimated_and_say_so():
 
 def test_every_journal_that_gave_discounts_has_effects_that_add_up(spark, data_dir):
     effects = queries.promo_net_incremental_effect(spark, data_dir).collect()
-    used = "SELECT DISTINCT journal_id FROM promo_journal SEMI JOIN line_discounts ON promo_code = journal_id ORDER BY 1"
-    assert sorted(row[:1] for row in effects) == sql_rows(used, data_dir)
+    used = "SELECT DISTINCT journal_id FROM promo_journal SEMI JOIN line_discounts ON promo_code = journal_id"
+    assert sorted(row[:1] for row in effects) == sorted(sql_rows(used, data_dir))
     assert np.mean([row.basket_sales != 0 for row in effects]) > 0.8
     for row in effects:
         if row.status != "no_baseline":

@@ -6,7 +6,6 @@ totalled again from those.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillfold.domain import DICTIONARY_KEY
