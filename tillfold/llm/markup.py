@@ -16,9 +16,10 @@ PARAGRAPHS = frozenset(
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts announcement banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright discussion footer gdpr header login masthead menu modal
+    nav navbar navigation newsletter notice notices notification pagination popup promo related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # The open elements that a start tag ends, innermost first, as their end tags may be left out.

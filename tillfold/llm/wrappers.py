@@ -17,8 +17,10 @@ from tillfold.llm.markup import CONTAINERS, Block, Tag
 TEXT = Tag("", "#text", False)
 PAGE = Tag("div", "page", False)
 
-# Two plain containers side by side are usually parts of the layout; it takes this many to make a list.
-_MIN_PLAIN_REPEATS = 3
+# A few plain containers side by side are usually parts of the layout. It takes this many to make a list, if they
+# hold just text, or if they hold other elements.
+_MIN_PLAIN_TEXTS = 3
+_MIN_PLAIN_BOXES = 6
 
 
 @dataclass(slots=True)
@@ -77,6 +79,12 @@ def _outline(term: Term) -> tuple:
     return term.tag, frozenset(part.tag for part in term.parts) if term.tag.label in CONTAINERS else None
 
 
+def _min_repeats(inside: frozenset | None) -> int:
+    if inside is None:
+        return 2
+    return _MIN_PLAIN_TEXTS if inside == {TEXT} else _MIN_PLAIN_BOXES
+
+
 def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """Both sequences in order, paired where they match: by outline first, and by tag in the gaps between those."""
     if len(left) == len(right) and all(one.tag == other.tag for one, other in zip(left, right)):
@@ -129,7 +137,7 @@ def _fold(terms: list[Term], loops: Iterable[list[int]], same_page: bool) -> lis
     places = defaultdict(list)
     for place, term in enumerate(terms):
         places[_outline(term)].append(place)
-    repeats = [own for (_, inside), own in places.items() if len(own) >= (2 if inside is None else _MIN_PLAIN_REPEATS)]
+    repeats = [own for (_, inside), own in places.items() if len(own) >= _min_repeats(inside)]
     reach, merged = {}, set()
     for spanned in (*loops, *repeats):
         reach[spanned[0]] = max(reach.get(spanned[0], 0), spanned[-1])
