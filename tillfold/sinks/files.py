@@ -55,6 +55,14 @@ class Location:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must be new."""
+        stream = self._call("create", False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._call("createNewFile")
