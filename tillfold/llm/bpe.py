@@ -23,11 +23,12 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from tillfold.functions import ColumnOrName, as_column
 from tillfold.llm.arrays import as_binaries, as_lists, byte_runs
 from tillfold.llm.merges import Merges
-from tillfold.llm.storage import output_folder, write_file
+from tillfold.llm.storage import output_folder
 from tillfold.llm.tasks import per_text, per_value
 from tillfold.llm.tokenizing import ID_TYPE
 from tillfold.llm.transducer import Transducer
 from tillfold.llm.words import Words, count_words, most_frequent, split_words
+from tillfold.sinks.files import Location
 
 _MAX_LEXICON_WORD_BYTES = 64
 
@@ -128,7 +129,7 @@ class LexiconCodec:
         lexicon = dict(zip(words.to_pylist(), rules.merges.encode(words).to_pylist()))
         lexicon |= {token: [number] for token, number in rules.specials.items()}
         path = f"{output_folder(spark, folder, 'lexicon')}/lexicon-{uuid4().hex}.fst"
-        write_file(path, Transducer.compile(lexicon).to_bytes())
+        Location(spark, path).write_bytes(Transducer.compile(lexicon).to_bytes())
         return cls.load(spark, tokenizer, path)
 
     @classmethod

@@ -1,6 +1,7 @@
 """Files that tasks open by themselves, on a shared mount or any store that PyArrow reaches (HDFS, S3, GCS)."""
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import urlparse
@@ -26,7 +27,7 @@ def output_folder(spark: SparkSession, folder: str | None, label: str) -> str:
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if urlparse(path).scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
 
 
 def open_file(path: str) -> pa.NativeFile:

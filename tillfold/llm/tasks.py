@@ -19,7 +19,8 @@ from pyspark.sql.types import DataType, StructType
 import tillfold
 from tillfold.functions import ColumnOrName, as_column
 from tillfold.llm.arrays import offsets_of, runs_of
-from tillfold.llm.storage import output_folder, write_file
+from tillfold.llm.storage import output_folder
+from tillfold.sinks.files import Location
 
 SLICE_BYTES = 4 << 20
 # With this seed, XXH64 of a text equals Spark's `xxhash64`.
@@ -40,7 +41,7 @@ def _ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
     path = f"{output_folder(spark, None, 'library')}/tillfold-{uuid4().hex}.zip"
-    write_file(path, content.getvalue())
+    Location(spark, path).write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
 
