@@ -17,7 +17,7 @@ In all records a history comes newest word first and is followed by the predicte
 import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -30,9 +30,8 @@ from tillfold.llm.arrays import list_runs, mix, offsets_of, owners_of, ranges, r
 from tillfold.llm.blocks import BLOCKS, RECORDS_AT_ONCE, add_up, by_shard, deal, pack, totals_by_shard, unpack
 from tillfold.llm.storage import output_folder, read_file, read_shard, write_file
 from tillfold.llm.tasks import map_batches, slices, tuples_of
-from tillfold.llm.vocabulary import BOUNDARY, WordCounts, build_vocabulary, encode_words
+from tillfold.llm.vocabulary import BOUNDARY, Vocabulary, WordCounts
 from tillfold.sinks.files import Location
-from tillfold.sinks.outputs import write_table
 from tillfold.sinks.scratch import WorkingTable, materialize, releasing_shuffles
 
 MAX_HOT_HISTORIES = 1 << 20
@@ -277,21 +276,25 @@ class KatzModel:
     """A trained model, whose tables lie in `folder`. Get one from `fit`, `fit_encoded` or `load`."""
 
     folder: str
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     unigrams: _Unigrams
     orders: tuple[_Order, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, folder: str | None = None, **options) -> "KatzModel":
-        """Train on the `text` of all documents, with the options of `fit_encoded`."""
-        vocabulary = build_vocabulary(docs)
-        return cls.fit_encoded(encode_words(docs, vocabulary), vocabulary, folder, **options)
+        """Train on the `text` of all documents, with the options of `fit_encoded`.
+
+        The model goes to `model` in the folder, and its vocabulary beside it.
+        """
+        folder = output_folder(docs.sparkSession, folder, "katz")
+        vocabulary = Vocabulary.build(docs, f"{folder}/vocabulary")
+        return cls.fit_encoded(vocabulary.encode(docs), vocabulary, f"{folder}/model", **options)
 
     @classmethod
     def fit_encoded(
         cls,
         encoded: DataFrame,
-        vocabulary: DataFrame,
+        vocabulary: Vocabulary,
         folder: str | None = None,
         order: int = 3,
         max_discounted: int = 5,
@@ -311,9 +314,8 @@ class KatzModel:
             raise ValueError("A back-off model needs an order of at least 2")
         spark = encoded.sparkSession
         folder = output_folder(spark, folder, "katz")
-        vocabulary = write_table(vocabulary, f"{folder}/vocabulary")
         texts = encoded.count()
-        words = WordCounts.of(vocabulary, texts)
+        words = WordCounts.of(vocabulary.rows(spark), texts)
         unigrams = _Unigrams.of(words, max_discounted)
         shards = max(math.ceil(words.tokens / shard_tokens), spark.sparkContext.defaultParallelism)
         hot_count = max(words.tokens // min(16 * shards, MAX_HOT_HISTORIES), 1)
@@ -337,7 +339,7 @@ class KatzModel:
                 _write_order(counted, current, (orders[-1] if orders else unigrams).discounts, unigrams)
                 orders.append(_with_hot_weights(spark, current))
 
-        settings = {"texts": texts, "max_discounted": max_discounted, "shards": shards}
+        settings = {"texts": texts, "max_discounted": max_discounted, "shards": shards, "words": asdict(vocabulary)}
         settings["orders"] = [{"hot": each.hot.tolist(), "discounts": each.discounts.tolist()} for each in orders]
         write_file(f"{folder}/model.json", json.dumps(settings).encode())
         return cls(folder, vocabulary, unigrams, tuple(orders))
@@ -347,8 +349,8 @@ class KatzModel:
         """Open a model whose training has finished."""
         folder = Location(spark, folder).address()
         settings = json.loads(read_file(f"{folder}/model.json"))
-        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        unigrams = _Unigrams.of(WordCounts.of(vocabulary, settings["texts"]), settings["max_discounted"])
+        vocabulary = Vocabulary(**settings["words"])
+        unigrams = _Unigrams.of(WordCounts.of(vocabulary.rows(spark), settings["texts"]), settings["max_discounted"])
         orders = [
             _Order(n, f"{folder}/order={n}", settings["shards"], np.array(each["hot"]), np.array(each["discounts"]))
             for n, each in enumerate(settings["orders"], 2)
@@ -357,7 +359,7 @@ class KatzModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`score_encoded` for documents with a `doc_id` and a `text`."""
-        return self.score_encoded(encode_words(docs, self.vocabulary))
+        return self.score_encoded(self.vocabulary.encode(docs))
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """One row per input row, whether or not its `doc_id` is null or repeats.

@@ -18,7 +18,7 @@ from tillfold.llm.sampling import in_fold
 from tillfold.llm.simhash import near_duplicate_groups
 from tillfold.llm.token_store import TokenStore
 from tillfold.llm.tokenizing import ID_TYPE, read_tokenizer
-from tillfold.llm.vocabulary import build_vocabulary, encode_words
+from tillfold.llm.vocabulary import Vocabulary
 from tillfold.operators.partitioning import spread
 from tillfold.sources.tables import Tables
 
@@ -36,8 +36,8 @@ def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Katz trigram model of six sevenths of the corpus."""
     docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
-    vocabulary = build_vocabulary(docs.where(~held_out))
-    encoded = encode_words(docs, vocabulary)
+    vocabulary = Vocabulary.build(docs.where(~held_out))
+    encoded = vocabulary.encode(docs)
     scores = KatzModel.fit_encoded(encoded.where(~held_out), vocabulary).score_encoded(encoded)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 

@@ -2,19 +2,24 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from tillfold.llm.arrays import as_lists, ranges, run_sums
-from tillfold.llm.tasks import map_batches, text_slices, whole_text
+from tillfold.llm.arrays import as_lists, list_runs, ranges, run_sums, runs_of, sort_order
+from tillfold.llm.storage import output_folder, read_shard
+from tillfold.llm.tasks import SPARK_HASH_SEED, map_batches, runs_by, slices, text_slices, whole_text
 from tillfold.llm.words import count_words, lower_words, places_in
-from tillfold.operators.joins import join_salted
 from tillfold.operators.partitioning import spread
 from tillfold.operators.ranking import with_running_totals
+from tillfold.sinks.outputs import save
 from tillfold.sinks.scratch import WorkingTable, materialize, releasing_shuffles
 
 # The end of a text, which also stands before its start, and any word outside the vocabulary.
@@ -22,6 +27,7 @@ BOUNDARY = 0
 UNKNOWN = 1
 
 _BROADCAST_WORD_BYTES = 32
+_WORDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,15 +42,24 @@ class WordCounts:
     id_count: int
 
     @classmethod
-    def of(cls, vocabulary: DataFrame, texts: int) -> "WordCounts":
-        """From the vocabulary of so many texts."""
-        steps = vocabulary.groupBy("count").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    def of(cls, words: DataFrame, texts: int) -> "WordCounts":
+        """From the rows of the vocabulary of so many texts."""
+        steps = words.groupBy("count").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         counts, firsts, lasts = (column.to_numpy() for column in steps.toArrow().sort_by("first").columns)
         return cls(np.r_[BOUNDARY, UNKNOWN, firsts], np.r_[texts, 0, counts], int(lasts.max(initial=UNKNOWN)) + 1)
 
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
+        counts, rare = self._first_counts.take(ids, mode="clip"), np.flatnonzero(ids >= len(self._first_counts))
+        counts[rare] = self._search(ids[rare])
+        return counts
+
+    def _search(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
+    @cached_property
+    def _first_counts(self) -> np.ndarray:
+        return self._search(np.arange(min(self.id_count, 1 << 16)))
+
     @property
     def step_sizes(self) -> np.ndarray:
         """The number of ids that have each of `counts`."""
@@ -61,46 +76,103 @@ class WordCounts:
         return int(self.step_sizes[self.counts > 0].sum())
 
 
-def build_vocabulary(docs: DataFrame) -> DataFrame:
-    """A table of every `word`, with A to Z in lower case, its `count`, and an `id` that rises as counts fall."""
-    with releasing_shuffles(docs.sparkSession), WorkingTable("word-counts") as working:
-        counts = working.replace(count_words(docs, lower_words))
-        ranked = with_running_totals(counts, [F.desc("count"), "word"], {"rank": F.lit(1)})
-        return materialize(ranked.select("word", "count", (F.col("rank") + UNKNOWN).alias("id")), "vocabulary")
+def _words_and_ids(rows: pa.Table | None, absent_id: int) -> tuple[pa.StringArray, np.ndarray]:
+    """Some words and their ids, followed by the id for a word that is not among them."""
+    if rows is None:
+        return pa.array([], pa.string()), np.array([absent_id])
+    return rows["word"].combine_chunks().cast(pa.string()), np.append(rows["id"].to_numpy(), absent_id)
+
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A table in `folder` of `size` words, partitioned into `shards` by their hash. Get one from `build`."""
 
-def encode_words(docs: DataFrame, vocabulary: DataFrame, broadcast_words: int = 1 << 20) -> DataFrame:
-    """A table of each document's `doc_id`, a unique `row` number and its `word_ids`.
+    folder: str
+    size: int
+    shards: int
 
-    The `broadcast_words` most frequent words, if short, are looked up in place. All others are joined with the
-    vocabulary, so the result does not depend on that number.
-    """
-    frequent = vocabulary.where(F.col("id") <= UNKNOWN + broadcast_words)
-    frequent = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES).select("word", "id").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (frequent["word"].combine_chunks().cast(pa.string()), np.append(frequent["id"].to_numpy(), -1))
-    )
-
-    def encode_frequent(batches: Iterator[pa.RecordBatch]):
-        known, known_ids = shared.value
-        for batch in text_slices(batches):
-            words = lower_words(batch["text"].cast(pa.string()))
-            ids = known_ids[places_in(known, words.distinct)][words.codes]
-            is_rare = ids < 0
-            rare_counts = run_sums(is_rare, words.lengths)
-            # The n-th rare word of a text is written as -n until its id is known.
-            ids[is_rare] = -ranges(np.ones_like(rare_counts), rare_counts)
-            rare = as_lists(words.distinct.take(words.codes[is_rare]), rare_counts)
-            yield batch["doc_id"], as_lists(ids, words.lengths), rare
-
-    texts = spread(docs.select("doc_id", whole_text().alias("text")))
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL("ids array<long>, rare array<string>")])
-    partial = map_batches(texts, encode_frequent, schema).withColumn("row", F.monotonically_increasing_id())
-    with releasing_shuffles(docs.sparkSession), WorkingTable("words", compression="zstd") as working:
-        partial = working.replace(partial)
-        rare = partial.select("row", F.posexplode("rare").alias("place", "word"))
-        rare = join_salted(rare, vocabulary.select("word", "id"), ["word"], ["row"], "left")
-        in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("id", F.lit(UNKNOWN)).alias("id"))))
-        resolved = partial.join(rare.groupBy("row").agg(in_order["id"].alias("rare_ids")), "row", "left")
-        word_ids = F.transform("ids", lambda n: F.when(n < 0, F.get("rare_ids", (-n - 1).cast("int"))).otherwise(n))
-        return materialize(resolved.select("doc_id", "row", word_ids.alias("word_ids")), "words", compression="zstd")
+    @classmethod
+    def build(cls, docs: DataFrame, folder: str | None = None, shard_words: int = 1 << 20) -> "Vocabulary":
+        """Count every word of the texts, with A to Z in lower case, and give it an id that rises as counts fall."""
+        folder = output_folder(docs.sparkSession, folder, "vocabulary")
+        with releasing_shuffles(docs.sparkSession), WorkingTable("word-counts") as working:
+            counts = working.replace(count_words(docs, lower_words))
+            size = counts.count()
+            shards = size // shard_words + 1
+            ranked = with_running_totals(counts, [F.desc("count"), "word"], {"rank": F.lit(1)})
+            placed = {"id": F.col("rank") + UNKNOWN, "shard": F.pmod(F.xxhash64("word"), F.lit(shards))}
+            save(ranked.withColumns(placed).select("word", "count", *placed), folder, split_by=["shard"])
+        return cls(folder, size, shards)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Each `word` with its `count` and `id`."""
+        return spark.read.schema("word string, count long, id long, shard long").parquet(self.folder).drop("shard")
+
+    def encode(self, docs: DataFrame, broadcast_words: int = 1 << 20) -> DataFrame:
+        """A table of each document's `doc_id`, a unique `row` number and its `word_ids`.
+
+        The `broadcast_words` most frequent words, if short, are looked up in place. All others are sent to their
+        partitions of the vocabulary, so the result does not depend on that number.
+        """
+        spark = docs.sparkSession
+        frequent = self.rows(spark).where(F.col("id") <= UNKNOWN + broadcast_words)
+        frequent = frequent.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES).select("word", "id")
+        shared = spark.sparkContext.broadcast(_words_and_ids(frequent.toArrow(), -1))
+
+        def encode_frequent(batches: Iterator[pa.RecordBatch]):
+            known, known_ids = shared.value
+            for batch in text_slices(batches):
+                words = lower_words(batch["text"].cast(pa.string()))
+                ids = known_ids[places_in(known, words.distinct)][words.codes]
+                is_rare = ids < 0
+                rare_counts = run_sums(is_rare, words.lengths)
+                # The n-th rare word of a text is written as -n until its id is known.
+                ids[is_rare] = -ranges(np.ones_like(rare_counts), rare_counts)
+                rare = as_lists(words.distinct.take(words.codes[is_rare]), rare_counts)
+                yield batch["doc_id"], as_lists(ids, words.lengths), rare
+
+        id_type = "int" if UNKNOWN + self.size < 2**31 else "long"
+        texts = spread(docs.select("doc_id", whole_text().alias("text")))
+        schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(f"ids array<{id_type}>, rare array<string>")])
+        partial = map_batches(texts, encode_frequent, schema).withColumn("row", F.monotonically_increasing_id())
+        with releasing_shuffles(spark), WorkingTable("words", compression="zstd") as working:
+            partial = working.replace(partial)
+            resolved = partial.join(self._rare_ids(partial.select("row", "rare")), "row", "left")
+            word_ids = F.expr(f"transform(ids, n -> if(n < 0, cast(rare_ids[int(-n - 1)] AS {id_type}), n))")
+            resolved = resolved.select("doc_id", "row", word_ids.alias("word_ids"))
+            return materialize(resolved, "words", compression="zstd")
+
+    def _rare_ids(self, rows: DataFrame) -> DataFrame:
+        """The `rare_ids` of each `row` that has `rare` words.
+
+        Words travel in one list per partition. Any task can open any partition, so even a very frequent unknown word
+        makes no large task.
+        """
+
+        def ask(batches: Iterator[pa.RecordBatch]):
+            for batch in batches:
+                lengths = batch["rare"].value_lengths().to_numpy()
+                for part in slices(lengths, _WORDS_AT_ONCE):
+                    words, counts = batch["rare"][part].flatten(), lengths[part]
+                    hashes = map(xxh64_intdigest, words.cast(pa.binary()).to_numpy(False), repeat(SPARK_HASH_SEED))
+                    shards = np.fromiter(hashes, np.uint64).view(np.int64) % self.shards
+                    order = sort_order([shards])
+                    starts, sizes = runs_of([shards[order]])
+                    fields = words, np.repeat(batch["row"][part], counts), ranges(np.zeros_like(counts), counts)
+                    yield shards[order[starts]], *[as_lists(field.take(order), sizes) for field in fields]
+
+        def answer(batches: Iterator[pa.RecordBatch]):
+            for shard, runs in groupby(runs_by(batches, "shard"), itemgetter(0)):
+                known, known_ids = _words_and_ids(read_shard(self.folder, shard), UNKNOWN)
+                for _, batch in runs:
+                    words = batch["words"].flatten().cast(pa.string()).dictionary_encode()
+                    ids = known_ids[places_in(known, words.dictionary)][words.indices.to_numpy()]
+                    owners = list_runs(batch["rows"])[0]
+                    starts, sizes = runs_of([owners])
+                    yield owners[starts], as_lists(batch["places"].flatten(), sizes), as_lists(ids, sizes)
+
+        asked = map_batches(rows, ask, "shard long, words array<string>, rows array<long>, places array<int>")
+        asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
+        answers = map_batches(asked, answer, "row long, places array<int>, ids array<long>")
+        in_order = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("places", "ids"))))
+        return answers.groupBy("row").agg(in_order["ids"].alias("rare_ids"))
