@@ -36,7 +36,7 @@ from tillfold.sinks.scratch import WorkingTable, materialize, releasing_shuffles
 
 MAX_HOT_HISTORIES = 1 << 20
 
-# Log probabilities are added as integers of this unit, so that no sum depends on the order of its terms.
+# Logarithms are stored and added as integers of this unit. They pack well, and no sum depends on its order.
 _UNIT = 2.0**-32
 _ROWS_PER_SUM_SHARD = 4096
 _SUMS = 0
@@ -69,6 +69,10 @@ def _normalise(totals: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray) ->
     return totals + extra, np.log10((freed + extra) / (totals + extra) / (1 - lower_mass))
 
 
+def _in_units(logs: np.ndarray) -> np.ndarray:
+    return np.rint(logs / _UNIT).astype(np.int64)
+
+
 def _hash(words: np.ndarray) -> np.ndarray:
     return reduce(lambda hashed, word: mix(hashed ^ word).view(np.int64), words, 0)
 
@@ -131,7 +135,7 @@ class _Partition:
         else:
             histories, ngrams = (unpack(stored[name][0].as_py()) for name in ("histories", "ngrams"))
         self.totals = np.append(histories[-2], 1)
-        self.weights = np.append(histories[-1].view(np.float64), 0)
+        self.weights = np.append(histories[-1] * _UNIT, 0)
         self.counts = np.append(ngrams[2], 0)
         self.ngram_keys = ngrams[0] * id_count + ngrams[1]
         self.history_keys, parents = [], 0
@@ -230,7 +234,7 @@ def _write_order(counted: DataFrame, order: _Order, lower_discounts: np.ndarray,
             is_hot = _find(order.hot, hashes) >= 0
             yield (
                 [shard],
-                [pack([*histories, totals, weights.view(np.int64)])],
+                [pack([*histories, totals, _in_units(weights)])],
                 [pack([owners_of(lengths), ngrams[n - 1], counts])],
                 *[[values[is_hot]] for values in (hashes, *sums)],
             )
@@ -405,7 +409,7 @@ class KatzModel:
                     else:
                         shards, blocks = lower.value.route(shortened)
                         yield np.full(len(shards), order.n - 1), shards, blocks
-                    totals = add_up(np.stack([records[-1], np.rint(logs / _UNIT).astype(np.int64)]), 1)
+                    totals = add_up(np.stack([records[-1], _in_units(logs)]), 1)
                     shards, blocks = deal(totals, totals[0] // _ROWS_PER_SUM_SHARD, 0)
                     yield np.full(len(shards), _SUMS), shards, blocks
 
