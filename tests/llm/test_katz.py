@@ -10,7 +10,8 @@ from tests.llm import plain
 from tests.llm.corpus import documents
 from tests.support import values
 from tillfold.llm.blocks import pack, unpack
-from tillfold.llm.katz import KatzModel, good_turing_discounts
+from tillfold.llm.katz import KatzModel
+from tillfold.llm.katz.tables import good_turing_discounts
 from tillfold.llm.storage import read_shard
 from tillfold.llm.vocabulary import UNKNOWN, Vocabulary
 
