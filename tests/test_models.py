@@ -196,14 +196,16 @@ def test_journals_without_a_period_or_quiet_days_are_estimated_and_say_so():
     days = [date(2025, 3, 1) + timedelta(n) for n in range(20)]
     sold = [{"oper_day": day, "goods_code": 1, "line_amount": 40 if day == days[-1] else 10} for day in days]
     sold += [{"oper_day": day, "goods_code": 2, "line_amount": 13} for day in days]
-    given = [{"sale_time": str(days[-1]), "goods_code": no, "promo_code": f"J{no}"} for no in (1, 2, 3)]
+    given = [{"sale_time": str(days[-1]), "goods_code": no, "promo_code": f"J{no}"} for no in (1, 2, 3, 4)]
     always = {"journal_from": "2025-01-01", "journal_to": "2099-12-31"}
-    plan = journal(*[{"journal_id": f"J{no}", "item_id": no, **(always if no > 1 else {})} for no in (1, 2, 3)])
+    periods = [{}, always, always, {**always, "journal_from": "2025-06-01"}]
+    plan = journal(*[{"journal_id": f"J{no}", "item_id": no, **period} for no, period in enumerate(periods, 1)])
     effects = net_incremental_effect(lines(*sold), discounts(*given), plan)
     assert values(effects, "journal_id", "uplift_sales", "status") == [
         ("J1", 30, "observed_period"),
         ("J2", 20 * 3, "department_baseline"),
         ("J3", None, "no_baseline"),
+        ("J4", None, "not_running"),
     ]
 
 
@@ -213,7 +215,7 @@ def test_every_journal_that_gave_discounts_has_effects_that_add_up(spark, data_d
     assert sorted(row[:1] for row in effects) == sorted(sql_rows(used, data_dir))
     assert np.mean([row.basket_sales != 0 for row in effects]) > 0.8
     for row in effects:
-        if row.status != "no_baseline":
+        if row.status not in ("not_running", "no_baseline"):
             assert None not in row[:8]
             assert float(row.net_sales) == approx(float(sum(row[2:6])), abs=0.03)
 

@@ -21,7 +21,7 @@ from tillfold.domain import LINE_KEY, MONEY_TOTAL, RECEIPT_KEY, TILL_CODES
 from tillfold.functions.numbers import count_keys, or_zero, ratio, ratio_or_null, sum_if
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
-from tillfold.plans.schedule import has_period, journal_periods, on_trading_days, planned_items
+from tillfold.plans.schedule import has_period, journal_periods, on_trading_days, planned_items, trading_days
 from tillfold.report.enrichment import align_discounts, join_by_line
 from tillfold.sinks.scratch import materialize
 
@@ -38,7 +38,8 @@ def net_incremental_effect(
     `items` counts the articles in the estimate. Their margin uses the plan's purchase prices. That of other goods,
     and of articles without such prices, uses the plan's mean margin. `status` is the first of these that applies:
 
-    - "no_baseline": none of its articles traded in a department with quiet days, so only the basket effect is known;
+    - "not_running": its discounts were strays, as its period holds no trading day; only the basket effect is known;
+    - "no_baseline": the same, because none of its articles traded in a department with quiet days;
     - "observed_period": the plan gives no period, so it is taken to run from its first discount to its last;
     - "department_baseline": some article is never quiet and is held against its department's mean article;
     - "estimated".
@@ -46,8 +47,10 @@ def net_incremental_effect(
     lines = lines.where(all_present(*_ITEM_DAY))
     given = align_discounts(discounts).where(~F.col("promo_code").isin(*TILL_CODES))
     given = given.select(*LINE_KEY, F.col("promo_code").alias("journal_id"))
-    periods = materialize(_periods(journal, given), "periods")
-    plan = join_on(planned_items(journal), periods.drop("observed"), ["journal_id"])
+    ran = F.exists("calendar", lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    periods = _periods(journal, given).withColumn("calendar", trading_days(lines)).withColumn("ran", ran)
+    periods = materialize(periods.drop("calendar"), "periods")
+    plan = join_on(planned_items(journal), periods.drop("observed", "ran"), ["journal_id"])
     plan_days = (
         on_trading_days(plan, lines, days_after=days_after)
         .withColumnRenamed("item_id", "goods_code")
@@ -66,7 +69,8 @@ def net_incremental_effect(
         **{name: F.col(name) for name in ("cannibalised_error", "basket_error")},
     }
     status = (
-        F.when(F.isnull("items"), "no_baseline")
+        F.when(F.isnull("items") & ~F.col("ran"), "not_running")
+        .when(F.isnull("items"), "no_baseline")
         .when(F.col("observed"), "observed_period")
         .when(F.col("borrowed"), "department_baseline")
         .otherwise("estimated")
