@@ -28,9 +28,21 @@ SPARK_HASH_SEED = 42
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks.
+
+    Unless its user has chosen a size, Arrow batches are kept to two slices. An executor holds each batch several
+    times over, outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, once, so that it need not be installed there."""
     package = Path(tillfold.__file__).parent
@@ -92,7 +104,7 @@ def per_value(function: Callable[[pa.Array], object], returns: str, values: Colu
 
     The function gives one array, or for a struct one array per field.
     """
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
@@ -101,6 +113,7 @@ def per_value(function: Callable[[pa.Array], object], returns: str, values: Colu
         for batch in batches:
             for part in slices(pc.binary_length(batch).to_numpy(), SLICE_BYTES):
                 yield _typed(function(batch[part]), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer does not copy the call into filters or make one call per field.
     return in_slices.asNondeterministic()(values)
@@ -115,13 +128,14 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Pass each task's batches to `function`, which yields the columns of `schema` as arrays or lists."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     row_type = pa.struct(to_arrow_schema(schema))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_struct_array(_typed(columns, row_type))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(of_batches, schema)
 
