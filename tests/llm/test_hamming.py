@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from tests.llm import plain
+from tests.llm.corpus import documents, prose
 from tests.support import table, values
 from tillfold.llm.neighbours import HashIndex, SubstringTables
-from tillfold.llm.simhash import hamming_links
+from tillfold.llm.simhash import hamming_links, near_duplicate_groups
 from tillfold.operators.graph import connected_components
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -42,6 +43,14 @@ def test_spanning_links_are_fewer_and_connect_the_same(fingerprints):
     assert values(connected_components(spanning)) == values(connected_components(every))
 
 
+def test_groups_are_whole_when_their_links_lie_in_many_tasks(monkeypatch):
+    monkeypatch.setattr("tillfold.llm.simhash._LINKS_PER_TASK", 10)
+    words = prose(random.Random(9), "aa", 1100).split()
+    texts = [" ".join(words[start : start + 1000]) for start in range(100)]
+    expected = plain.least_linked(dict(enumerate(map(plain.simhash, texts))), 2)
+    assert dict(values(near_duplicate_groups(documents(texts)), "doc_id", "component_id")) == expected
+
+
 @pytest.mark.parametrize("words", [1, 2])
 def test_probing_retrieves_exactly_the_codes_within_each_radius(words):
     random_bits = np.random.default_rng(words)

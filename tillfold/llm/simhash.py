@@ -32,6 +32,7 @@ _BITS = 64
 _BITS_PER_JOIN = 4
 _SHINGLES_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 17
+_LINKS_PER_TASK = 1 << 20
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -174,10 +175,21 @@ def hamming_links(
     return map_batches(work.repartition(shuffle_tasks(work)), walk, "a long, b long")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Fold the links into stars, a bounded number per task, which leaves the joins that follow few steps to take."""
+
+    def contract(batches: Iterator[pa.RecordBatch]):
+        if ends := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
+            yield list(_spanning(np.hstack(ends)))
+
+    links = materialize(links, "links")
+    return map_batches(links.repartition(links.count() // _LINKS_PER_TASK + 1), contract, links.schema)
+
+
 def _classes(members: DataFrame, max_distance: int, node_size: int) -> DataFrame:
     """For each `fingerprint`, the least `member` that it is linked to through any chain, as `least`."""
     leaves = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("member")), "leaves")
-    roots = connected_components(hamming_links(leaves, max_distance, node_size, spanning=True))
+    roots = connected_components(_contracted(hamming_links(leaves, max_distance, node_size, spanning=True)))
     leaves = leaves.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     leaves = materialize(leaves.withColumn("root", F.coalesce("root", "fingerprint")), "leaves")
     least = leaves.groupBy("root").agg(F.min("member").alias("least"))
