@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.functions.numbers import key_hash
+from tillfold.functions.numbers import key_hash, or_zero
 from tillfold.operators.partitioning import shuffle_tasks
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 _MIN_HASHED_KEYS = 3
 _SALTS_PER_TASK = 4
 
@@ -46,6 +48,17 @@ def join_salted(
     return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Measure a stored `lookup` of flat columns: broadcast it if it is small, and otherwise use `join_salted`."""
+    lengths = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    size = lookup.agg(or_zero(F.sum(sum(lengths, F.lit(16 * len(lookup.columns)))))).first()[0]
+    if size <= MAX_BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, by, how)
+
+
 def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
     """Equal values have equal hashes only if they have the same type."""
     return all(left.schema[key].dataType == right.schema[key].dataType for key in keys)
