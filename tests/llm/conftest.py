@@ -1,11 +1,12 @@
 """The corpora and tokenizers that the tests of the corpus operators share."""
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import odd_tables, write_corpus
-from tillfold.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillfold.llm.tokenizing import read_tokenizer
+from tillfold.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER
+from tillfold.llm.tokenizing import read_tokenizer, read_tokenizer_file
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,10 @@ def byte_tokenizer():
 @pytest.fixture(scope="session")
 def word_tokenizer():
     return Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))
+
+
+@pytest.fixture(scope="session")
+def aligned_tokenizers():
+    byte_level = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
+    byte_level.encode_special_tokens = True
+    return byte_level, SentencePieceProcessor(model_proto=read_tokenizer_file(PIECE_TOKENIZER))

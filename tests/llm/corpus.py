@@ -18,7 +18,7 @@ SCHEMAS = {
 # Columns that operators use for their own results and steps, and that an input may have as well.
 CLASHING = (
     "score held_out row fingerprint member content rank ids length offset sequence_id shard word count host wrapper "
-    "draw of prediction query copy kept start text_hash _salt"
+    "draw of prediction query copy kept start text_hash _salt size key band target links groups term prefix level"
 ).split()
 
 SYLLABLES = {

@@ -6,6 +6,7 @@ import struct
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from itertools import accumulate, count, pairwise, product
 
 import numpy as np
 import xxhash
@@ -83,7 +84,7 @@ def simhash(text: str | None) -> int:
     found = lower_words(text)
     shingles = [found[at : at + 3] for at in range(max(len(found) - 2, 1))] if found else []
     hashes = Counter(xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles)
-    votes = [sum(count for value, count in hashes.items() if value >> bit & 1) for bit in range(64)]
+    votes = [sum(uses for value, uses in hashes.items() if value >> bit & 1) for bit in range(64)]
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(shingles))
 
 
@@ -120,3 +121,69 @@ def nearest(vectors: dict[int, list[float]], query_id: int, k: int) -> list[tupl
     scores = (np.array(list(vectors.values())) * vectors[query_id]).sum(axis=1)
     ranked = sorted(zip(vectors, scores.tolist()), key=lambda pair: (-pair[1], pair[0]))
     return [pair for pair in ranked if pair[0] != query_id][:k]
+
+
+def mix_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -> dict:
+    """Share the budget by weight, then cap and share out the excess again until no target is above its cap."""
+    capped = {}
+    while True:
+        rest = {source: weight for source, weight in weights.items() if source not in capped}
+        left = budget - sum(capped.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
+        over = {source: max_epochs * sizes[source] for source in rest if shares[source] > max_epochs * sizes[source]}
+        if not over:
+            return dict.fromkeys(sizes, 0) | shares | capped
+        capped |= over
+
+
+def token_groups(text: str | None, byte_tokenizer, piece_tokenizer) -> list[tuple[list[int], list[int]]]:
+    """Encode the whole text with both libraries and cut at the common ends."""
+    if not text:
+        return []
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(byte): byte for byte in visible}
+    byte_of |= {chr(256 + no): byte for no, byte in enumerate(sorted(set(range(256)) - set(visible)))}
+    a, b_ids = byte_tokenizer.encode(" " + text, add_special_tokens=False), piece_tokenizer.encode(text)
+    a_ids, a_bytes = a.ids, [bytes(byte_of[letter] for letter in token) for token in a.tokens]
+    b_bytes = [
+        bytes([int(piece[1:-1], 16)]) if re.fullmatch("<0x..>", piece) else piece.replace("▁", " ").encode()
+        for piece in piece_tokenizer.id_to_piece(b_ids)
+    ]
+    if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
+        return []
+    a_ends, b_ends = (dict(zip(accumulate(map(len, side), initial=0), count())) for side in (a_bytes, b_bytes))
+    return [
+        (a_ids[a_ends[start] : a_ends[end]], b_ids[b_ends[start] : b_ends[end]])
+        for start, end in pairwise(sorted(a_ends.keys() & b_ends.keys()))
+    ]
+
+
+def token_links(groups: list[tuple[list[int], list[int]]]) -> Counter:
+    return Counter(link for a_ids, b_ids in groups for link in product(a_ids, b_ids))
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", " ".join(lower_words(text)))
+
+
+def source_divergences(docs: list[tuple], min_documents: int, k: int) -> list[tuple]:
+    """From rows of language, source and text, with every share of every source written out."""
+    found, docs = [], [(lang or "", source or "", terms(text)) for lang, source, text in docs]
+    for lang in {lang for lang, _, _ in docs}:
+        own = [(source, used) for other, source, used in docs if other == lang]
+        having = Counter(term for _, used in own for term in set(used))
+        kept = [term for term in having if having[term] >= min_documents]
+        counts = defaultdict(Counter)
+        for source, used in own:
+            counts[source].update(used)
+            counts[None].update(used)
+        totals = {source: sum(counts[source][term] + 5 for term in kept) for source in counts}
+        p = {source: {t: 1 + 10**9 * (counts[source][t] + 5) // totals[source] for t in kept} for source in counts}
+        for source in counts.keys() - {None}:
+            others = counts.keys() - {None, source}
+            pairs = {other: sum(abs(p[source][term] - p[other][term]) for term in kept) for other in others}
+            excess = {t: p[source][t] - p[None][t] for t in kept if counts[source][t] and p[source][t] > p[None][t]}
+            for part, items, limit in (("pair", pairs, None), ("term", excess, k)):
+                ranked = sorted(items.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
+                found += [(lang, source, part, *item, rank) for rank, item in enumerate(ranked, 1)]
+    return sorted(found)

@@ -31,6 +31,10 @@ COLUMNS = {
     "page_texts": "page_id:bigint,url:string,text:string,n_chars:bigint",
     "simhash_groups": "doc_id:bigint,fingerprint:string,component_id:bigint",
     "nearest_embeddings": "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
+    "token_alignments": "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,"
+    "count_sum:bigint,groups_sha256:string",
+    "source_divergences": "lang:string,source:string,part:string,item:string,value:bigint,rank:int",
 }
 
 
@@ -213,3 +217,39 @@ def test_neighbours_are_ranked_exactly_and_nearly_all_found(rows, folder):
         assert dict(found) == approx({no: np.dot(vectors[no], vectors[query_id]) for no, _ in found}, rel=1e-12)
         hits += len(dict(found).keys() & dict(plain.nearest(vectors, query_id, 20)))
     assert hits >= 0.9 * len(rows)
+
+
+@of("source_mix")
+def test_each_source_comes_within_half_a_document_of_its_target(rows, folder):
+    docs = [(doc["doc_id"], doc["source"], len(plain.words(doc["text"]))) for doc in rows_of(folder, "documents")]
+    assert Counter((row.doc_id, row.source, row.size) for row in rows) == Counter(docs)
+    sources = sorted({source for _, source, _ in docs}, key=lambda source: (source is None, source))
+    sizes = {source: sum(size for _, own, size in docs if own == source) for source in sources}
+    targets = plain.mix_targets(sizes, {name: 1 + no % 3 for no, name in enumerate(sources)}, sum(sizes.values()), 3)
+    for source in sources:
+        own = [row for row in rows if row.source == source]
+        assert all(row.source_size == sizes[source] and row.target == approx(targets[source]) for row in own)
+        assert all(row.taken == row.copies * row.size and row.copies <= 3 for row in own)
+        assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
+
+
+@of("token_alignments")
+def test_alignments_are_those_of_whole_texts_and_counted_over_all(rows, docs, aligned_tokenizers):
+    groups = [plain.token_groups(text, *aligned_tokenizers) for _, text in docs]
+    links = list(map(plain.token_links, groups))
+    documents, highest, expected = Counter(pair for own in links for pair in own), Counter(), Counter()
+    for (a_id, _), number in documents.items():
+        highest[a_id] = max(highest[a_id], number)
+    for (doc_id, _), cut, own in zip(docs, groups, links):
+        written = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in cut)
+        sizes = (sum(len(a) for a, _ in cut), sum(len(b) for _, b in cut), len(cut), own.total())
+        n_best = sum(uses for pair, uses in own.items() if documents[pair] == highest[pair[0]])
+        count_sum = sum(uses * documents[pair] for pair, uses in own.items())
+        expected[(doc_id, *sizes, n_best, count_sum, written and sha256(written.encode()).hexdigest())] += 1
+    assert Counter(map(tuple, rows)) == expected
+
+
+@of("source_divergences")
+def test_divergences_are_those_of_dense_profiles(rows, folder):
+    docs = [(doc["lang"], doc["source"], doc["text"]) for doc in rows_of(folder, "documents")]
+    assert sorted(map(tuple, rows)) == plain.source_divergences(docs, min_documents=30, k=50)

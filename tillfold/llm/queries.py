@@ -7,8 +7,9 @@ and decoded texts are reported as checksums.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.llm import packing, toxicity
+from tillfold.llm import alignment, mixing, packing, toxicity
 from tillfold.llm.bpe import LexiconCodec
+from tillfold.llm.divergence import SourceProfiles
 from tillfold.llm.extraction import extract_main_text
 from tillfold.llm.katz import KatzModel
 from tillfold.llm.language_id import LanguageIdentifier
@@ -20,10 +21,12 @@ from tillfold.llm.token_store import TokenStore
 from tillfold.llm.tokenizing import ID_TYPE, read_tokenizer
 from tillfold.llm.vocabulary import Vocabulary
 from tillfold.operators.partitioning import spread
+from tillfold.sinks.scratch import materialize
 from tillfold.sources.tables import Tables
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 STORE_END_ID = 2
 SEQUENCE_END_ID = 1
 SEQUENCE_TOKENS = 4096
@@ -109,3 +112,28 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings, by inner product, for each whose id is divisible by 20."""
     embeddings = Tables(spark, data_dir).read("embeddings")
     return HashIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix of the corpus's own size, with sources weighted 1, 2, 3 in turn."""
+    docs = _documents(spark, data_dir, "source")
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, (1, 2, 3)), budget_share=1.0, max_epochs=3)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    tokenizers = alignment.TokenizerPair.read(BYTE_TOKENIZER, PIECE_TOKENIZER)
+    aligned = alignment.align_tokens(_documents(spark, data_dir), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    scored = alignment.score_links(aligned, alignment.count_pairs(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart each language's sources are in their terms, and the 50 terms that each source overuses most."""
+    profiles = SourceProfiles.build(Tables(spark, data_dir).read("documents"), min_documents=30, smoothing=5)
+    pairs = profiles.distances().selectExpr("lang", "source", "'pair'", "other_source", "distance", "rank")
+    terms = profiles.overused_terms(50).selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")

@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -20,15 +21,20 @@ _MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 512
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON definition in the file `name` of `folder`, by default the folder named by TOKENIZER_DIR."""
+def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The file `name` of `folder`, by default the folder named by TOKENIZER_DIR."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("Pass the folder of the tokenizer files or set TOKENIZER_DIR")
-    return read_file(f"{folder}/{name}").decode()
+    return read_file(f"{folder}/{name}")
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """The JSON definition that `read_tokenizer_file` finds."""
+    return read_tokenizer_file(name, folder).decode()
 
 
-def _works_word_by_word(settings: dict) -> bool:
+def works_word_by_word(settings: dict) -> bool:
     """Whether the ids of a text are those of its `spaced_words`, as with byte-level and word-end BPE."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
@@ -36,17 +42,56 @@ def _works_word_by_word(settings: dict) -> bool:
     return bool(byte_level and not settings["normalizer"] or model.get("end_of_word_suffix")) and not spanning
 
 
+def id_lists(encode: Callable[[list[str]], list[list[int]]], texts: pa.StringArray) -> pa.ListArray:
+    """What a library's batch function gives for the texts, of which only a few are Python objects at a time."""
+    ids, lengths = [], []
+    for start in range(0, len(texts), _WORDS_PER_CALL):
+        found = encode(texts.slice(start, _WORDS_PER_CALL).to_pylist())
+        ids += chain.from_iterable(found)
+        lengths += map(len, found)
+    return as_lists(pa.array(ids, pa.uint32()), np.array(lengths, np.int64))
+
+
+def library_encoder(definition: str) -> Callable[[pa.StringArray], pa.ListArray]:
+    """A function that asks `tokenizers` for ids, without special tokens, truncation or padding."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return partial(id_lists, encode)
+
+
+class WordMemo:
+    """A function of distinct words that remembers its answers, in about `max_bytes` of memory."""
+
+    def __init__(self, function: Callable[[pa.StringArray], pa.Array], max_bytes: int = _MEMO_BYTES):
+        self._function = function
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.string())
+        self._answers = function(self._words)
+
+    def __call__(self, words: pa.StringArray) -> pa.Array:
+        while len(self._words) and self._words.nbytes + self._answers.nbytes > self._max_bytes:
+            # Frequent words turn up early, so the older half is the one to keep.
+            self._words, self._answers = (held[: len(held) // 2] for held in (self._words, self._answers))
+        places = places_in(self._words, words)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        answers = self._function(new)
+        self._words, self._answers = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._answers, answers])
+        return self._answers.take(places)
+
+
 class TextEncoder:
     """Encodes slices of texts like `Tokenizer.encode` without special tokens, truncation or padding."""
 
     def __init__(self, definition: str, memo_bytes: int = _MEMO_BYTES):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _works_word_by_word(json.loads(definition))
-        self._memo_bytes = memo_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ask_library = library_encoder(definition)
+        self._remembered = WordMemo(self._ask_library, memo_bytes)
+        self._by_word = works_word_by_word(json.loads(definition))
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, each followed by `end_id`, and the number of ids of each."""
@@ -58,26 +103,6 @@ class TextEncoder:
             ids, lengths = list_runs(self._ask_library(texts))
         return np.insert(ids, offsets_of(lengths)[1:], end_id).astype(ID_TYPE, copy=False), lengths + 1
 
-    def _remembered(self, words: pa.StringArray) -> pa.ListArray:
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memo_bytes:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self._words, self._ids = (held[: len(held) // 2] for held in (self._words, self._ids))
-        places = places_in(self._words, words)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = self._ask_library(new)
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
-        return self._ids.take(places)
-
-    def _ask_library(self, texts: pa.StringArray) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts.slice(start, _WORDS_PER_CALL).to_pylist()
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids += chain.from_iterable(found)
-            lengths += map(len, found)
-        return as_lists(pa.array(ids, pa.uint32()), np.array(lengths, np.int64))
-
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder:
