@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,7 +90,25 @@ def settings(changes: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in earlier.items():
-            conf.set(key, value)
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
+
+
+@contextmanager
+def stopping(owner: object, name: str, calls: int = 0) -> Iterator[None]:
+    """Expect the code within to be stopped as it calls a function or method, after so many `calls` have passed."""
+    allowed, original = iter(range(calls)), getattr(owner, name)
+
+    def pass_or_stop(*arguments, **options):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, name, pass_or_stop)
+        yield
 
 
 def files_under(folder: Path) -> set[Path]:

@@ -33,6 +33,11 @@ def parse_wall_time(text: ColumnOrName) -> Column:
     return as_column(text).try_cast("timestamp_ntz")
 
 
+def wall_time_literal(moment: date) -> Column:
+    """A datetime, or the first midnight of a date, as wall time."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(timestamp: ColumnOrName) -> Column:
     """The date of a timestamp."""
     return as_column(timestamp).cast("date")

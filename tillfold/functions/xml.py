@@ -26,27 +26,67 @@ from tillfold.functions import ColumnOrName, as_column
 _TEXTS_AT_ONCE = 32
 # The field for a child's undeclared attributes. No attribute can have this name.
 EXTRAS = "other attributes"
+# Finds the encoding in the XML declaration at the start of a file.
+DECLARED_ENCODING = r"""^<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)"""
+# The `xml_outline` of a text that is exactly one element.
+WHOLE_ELEMENT = "<_/>"
 
 
-def xml_as_text(content: ColumnOrName) -> Column:
+def xml_as_text(content: ColumnOrName, opening: ColumnOrName | None = None) -> Column:
     """A file's bytes as text, by its byte order mark or XML declaration, and as UTF-8 if it has neither.
 
-    Bytes that do not fit their encoding are passed on as they are, for the readers to deal with.
+    For a part of a file, pass the file's `opening`. Bytes that do not fit their encoding are passed on as they
+    are, for the readers to deal with.
     """
 
-    def as_utf8(data: bytes) -> bytes:
-        declared = re.match(rb"""<\?xml[^>]*?encoding\s*=\s*["']([\w.-]+)""", data)
-        encoding = "utf-16" if data[:2] in (b"\xff\xfe", b"\xfe\xff") else declared and declared[1].decode()
+    def as_utf8(data: bytes, start: bytes) -> bytes:
+        declared = re.match(DECLARED_ENCODING.encode(), start)
+        encoding = "utf-16" if start[:2] in (b"\xff\xfe", b"\xfe\xff") else declared and declared[1].decode()
         try:
             return data.decode(encoding or "utf-8").encode()
         except (LookupError, UnicodeError):
             return data
 
     @F.arrow_udf("binary")
-    def recode(contents: pa.Array) -> pa.Array:
-        return pa.array([as_utf8(data) for data in contents.to_pylist()], pa.binary())
+    def recode(contents: pa.Array, starts: pa.Array) -> pa.Array:
+        return pa.array(map(as_utf8, contents.to_pylist(), starts.to_pylist()), pa.binary())
 
-    return recode(content).cast("string")
+    return recode(content, content if opening is None else opening).cast("string")
+
+
+def xml_outline(xml: ColumnOrName) -> Column:
+    """All that the rest of a document needs to know of a stretch of it in order to be judged well-formed.
+
+    That is its unmatched end tags, then what lies outside all its elements, then its unmatched start tags. The middle
+    is empty for white space and comments, `WHOLE_ELEMENT` for one element, and `...` for more, which only an element
+    may hold. Crossed tags are returned by themselves. The outline of joined outlines is that of the joined texts.
+    """
+    token = re.compile(
+        rb"<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>|(<!\[CDATA\[.*?\]\]>|[^<\s][^<]*)"
+        rb"""|<(/?)([^\s<>/]+)(?=[\s/>])[^<>"']*(?:(?:"[^<"]*"|'[^<']*')[^<>"']*)*>""",
+        re.DOTALL,
+    )
+
+    def outline(text: bytes) -> bytes:
+        closed, outside, opened = [], b"", []
+        for found in token.finditer(text):
+            content, is_end, name = found.groups()
+            if is_end and not opened:
+                closed.append(name)
+                outside = b""
+            elif is_end and (innermost := opened.pop()) != name:
+                return b"<%s></%s>" % (innermost, name)
+            elif name and not is_end and not found[0].endswith(b"/>"):
+                opened.append(name)
+            elif (name or content) and not opened:
+                outside = b"..." if content or outside else WHOLE_ELEMENT.encode()
+        return b"".join([*[b"</%s>" % name for name in closed], outside, *[b"<%s>" % name for name in opened]])
+
+    @F.arrow_udf("string")
+    def outlines(texts: pa.Array) -> pa.Array:
+        return pa.array([outline(text.as_py()).decode(errors="replace") for text in texts], pa.string())
+
+    return outlines.asNondeterministic()(as_column(xml).cast("binary"))
 
 
 def _tree_reader() -> Callable[[bytes | None], Element]:

@@ -2,15 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.functions.dates import run_stamp
 from tillfold.sources.exports import CSV_DIALECT
 
 T = TypeVar("T")
@@ -18,12 +16,31 @@ T = TypeVar("T")
 SPREADSHEET_ROWS = 1_048_576
 
 
+class Meter:
+    """Counts that Spark takes while it writes rows, without a scan of their own: `rows`, and the given aggregates.
+
+    Place it after the last shuffle, where a task that is run again counts only once. Reading waits for the write.
+    """
+
+    def __init__(self, **counts: Column):
+        self._counts = {"rows": F.count("*"), **counts}
+        self._observation = Observation()
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        """The same rows, metered when they are first written."""
+        return rows.observe(self._observation, *[count.alias(name) for name, count in self._counts.items()])
+
+    def __getitem__(self, name: str) -> int:
+        return self._observation.get[name]
+
+
 def save(
     rows: DataFrame,
     path: str,
     split_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     keep_other_splits: bool = False,
+    meter: Meter | None = None,
 ) -> None:
     """Write Parquet, replacing the table or, with `keep_other_splits`, only the folders that `rows` have.
 
@@ -31,6 +48,8 @@ def save(
     a hot value is divided among many, and no task writes a sliver to every folder.
     """
     arranged = rows.hint("rebalance", *split_by) if split_by else rows
+    if meter:
+        arranged = meter.on(arranged)
     if sort_by:
         arranged = arranged.sortWithinPartitions(*split_by, *sort_by)
     writer = arranged.write.option("partitionOverwriteMode", "dynamic" if keep_other_splits else "static")
@@ -43,16 +62,28 @@ def write_table(rows: DataFrame, path: str, **layout) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def save_csv(rows: DataFrame, path: str, max_rows: int = SPREADSHEET_ROWS) -> None:
+def save_csv(
+    rows: DataFrame,
+    path: str,
+    max_rows: int = SPREADSHEET_ROWS,
+    byte_order_mark: bool = False,
+    split_by: Sequence[str] = (),
+) -> None:
     """Write UTF-8 CSV files, which spreadsheets open and `sources.exports` reads back unchanged.
 
-    Each file starts with a heading row and has at most `max_rows` rows in all. Lists are written as JSON.
+    Each file starts with a heading row and has at most `max_rows` rows in all. Lists are written as JSON. Some
+    spreadsheets need a `byte_order_mark` to recognise UTF-8; the first heading must then do without quotes.
     """
-    places = rows.toDF(*[f"_{place}" for place in range(len(rows.columns))])
+    headings = list(rows.columns)
+    if byte_order_mark:
+        if set(headings[0]) & set(',"\r\n'):
+            raise ValueError(f"A byte order mark cannot precede {headings[0]!r}, which needs quotes")
+        headings[0] = "\N{BYTE ORDER MARK}" + headings[0]
+    places = rows.toDF(*[f"_{place}" for place in range(len(headings))])
     cells = [F.to_json(name) if kind.startswith("array") else name for name, kind in places.dtypes]
-    rows = places.select(cells).toDF(*rows.columns)
-    options = {**CSV_DIALECT, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    rows.write.options(**options, maxRecordsPerFile=max_rows - 1).csv(path, mode="overwrite")
+    options = {**CSV_DIALECT, "quoteAll": not byte_order_mark, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    writer = places.select(cells).toDF(*headings).write.partitionBy(list(split_by))
+    writer.options(**options, maxRecordsPerFile=max_rows - 1).csv(path, mode="overwrite")
 
 
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -85,14 +116,3 @@ def publish_shops(rows: DataFrame, folder: str) -> DataFrame:
 def read_shop(spark: SparkSession, folder: str, shop: int) -> DataFrame:
     """One shop's rows from a folder written by `write_by_shop` or `publish_shops`."""
     return spark.read.parquet(f"{folder}/by_shop/shop={shop:d}").withColumn("shop", F.lit(shop).cast("long"))
-
-
-def write_snapshot(rows: DataFrame, folder: str, run_date: date) -> DataFrame:
-    """Save the rows under the run's stamp, replacing an earlier snapshot of that date and no other."""
-    return write_table(rows, f"{folder}/{run_stamp(run_date)}")
-
-
-def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """All snapshots in the folder, each row led by its `run_stamp`."""
-    stamp = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return spark.read.parquet(f"{folder}/??_??_????").select(stamp.alias("run_stamp"), "*")

@@ -1,7 +1,7 @@
 """From delivered XML files to typed receipt lines, receipt headers and discounts.
 
-Every reader takes a table of files (`schemas.FEED_FILES`). Unreadable values become null and never stop a
-job; unreadable XML is set aside, purchase by purchase for receipt lines and file by file otherwise.
+Every reader takes a table of files (`schemas.FEED_FILES`) or `LargeFiles`. Unreadable values become null and never
+stop a job; unreadable XML is set aside, purchase by purchase for receipt lines and file by file otherwise.
 """
 
 from dataclasses import dataclass, replace
@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfold.operators.partitioning import deal_out, has_few_files, spread
+from tillfold.sinks.outputs import Meter
 from tillfold.sinks.scratch import materialize
+from tillfold.sources.large_files import LargeFiles
 from tillfold.sources.layouts import DISCOUNTS, RECEIPT_HEADERS, RECEIPTS, FeedLayout
 
+Feed = DataFrame | LargeFiles
+
 _DELIVERY = ("file_id", "file_name", "received_at")
 LARGE_FILE_BYTES = 8 * 2**20
 
@@ -32,27 +36,40 @@ _PURCHASE = rf"{HIDDEN_TEXT}|(<(?={_STARTS})(?:{_SELF_CLOSED}|{_WITH_CONTENT}))"
 
 @dataclass(frozen=True)
 class FeedReading:
-    """What a reader made of a feed: rows that were `accepted`, and XML that was `rejected` with a reason."""
+    """What a reader made of a feed: rows that were `accepted`, and XML that was `rejected` with a reason.
+
+    `accepted_rows` counts the former once the reading has been `parsed_once`.
+    """
 
     outcomes: DataFrame
     accepted_columns: tuple[str, ...]
     rejected_columns: tuple[str, ...]
+    accepted_rows: int | None = None
 
     @property
     def accepted(self) -> DataFrame:
         """The typed rows, each with the id and arrival time of its file."""
-        return self.outcomes.where(F.col("reason").isNull()).select(
-            "file_id", "received_at", *self.accepted_columns
-        )
+        return self.outcomes.where("is_accepted").select("file_id", "received_at", *self.accepted_columns)
 
     @property
     def rejected(self) -> DataFrame:
         """The damaged purchases or refused files."""
         return self.outcomes.where(F.col("reason").isNotNull()).select(*self.rejected_columns, "reason")
 
+    @property
+    def purchases(self) -> DataFrame:
+        """Every purchase that was read, even an empty one: whether it is `damaged`, and its accepted `rows`."""
+        found = self.outcomes.where(F.col("purchase_no").isNotNull()).groupBy("file_id", "purchase_no")
+        return found.agg((F.count("reason") > 0).alias("damaged"), F.count_if("is_accepted").alias("rows"))
+
+    def numbered(self) -> "FeedReading":
+        """The same reading with `purchase_no`, the purchase's place in its file, on every accepted row."""
+        return replace(self, accepted_columns=("purchase_no", *self.accepted_columns))
+
     def parsed_once(self) -> "FeedReading":
         """The same reading, parsed now, so that using both sides does not parse the XML twice."""
-        return replace(self, outcomes=materialize(self.outcomes, "feed"))
+        meter = Meter(accepted=F.count_if("is_accepted"))
+        return replace(self, outcomes=materialize(meter.on(self.outcomes), "feed"), accepted_rows=meter["accepted"])
 
 
 def cut_purchases(files: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def cut_purchases(files: DataFrame) -> DataFrame:
     )
 
 
-def read_receipt_lines(files: DataFrame, layout: FeedLayout = RECEIPTS) -> FeedReading:
+def read_receipt_lines(files: Feed, layout: FeedLayout = RECEIPTS) -> FeedReading:
     """One row per position, carrying its purchase's header. A damaged purchase is rejected by itself."""
     purchases = _shared_out_purchases(files).withColumn("xml", layout.read("fragment"))
     purchase = F.get("xml.records", 0)
@@ -86,28 +103,37 @@ def read_receipt_lines(files: DataFrame, layout: FeedLayout = RECEIPTS) -> FeedR
     return FeedReading(_flatten(positions, layout), tuple(layout.columns), rejected_columns)
 
 
-def read_receipt_headers(files: DataFrame, layout: FeedLayout = RECEIPT_HEADERS) -> FeedReading:
+def read_receipt_headers(files: Feed, layout: FeedLayout = RECEIPT_HEADERS) -> FeedReading:
     """One row per purchase, empty ones included, with its number of positions. A damaged file is refused."""
-    headers = _whole_file_purchases(files, layout).where("own IS NOT NULL OR reason IS NOT NULL")
-    positions = F.array_size("children").cast("long").alias("positions")
-    outcomes = headers.select(*_DELIVERY, "reason", *layout.typed(F.col("own")), positions)
-    return FeedReading(outcomes, tuple(outcomes.drop(*_DELIVERY, "reason").columns), _DELIVERY)
+    headers = _whole_file_purchases(files, layout)
+    typed = [*layout.typed(F.col("own")), F.array_size("children").cast("long").alias("positions")]
+    is_accepted = F.col("own").isNotNull().alias("is_accepted")
+    outcomes = headers.select(*typed, *_DELIVERY, "purchase_no", "reason", is_accepted)
+    return FeedReading(outcomes, tuple(outcomes.columns[: len(typed)]), _DELIVERY)
 
 
-def read_discounts(files: DataFrame, layout: FeedLayout = DISCOUNTS) -> FeedReading:
-    """One row per discount, keyed like a receipt line. A damaged file is refused whole."""
-    discounts = _whole_file_purchases(files, layout).select(
-        *_DELIVERY, "reason", "own", F.explode_outer("children").alias("child")
+def read_strictly(files: Feed, layout: FeedLayout) -> FeedReading:
+    """One row per child of a purchase, carrying its header. A damaged file is refused whole."""
+    children = _whole_file_purchases(files, layout).select(
+        *_DELIVERY, "purchase_no", "reason", "own", F.explode_outer("children").alias("child")
     )
-    return FeedReading(_flatten(discounts, layout), tuple(layout.columns), _DELIVERY)
+    return FeedReading(_flatten(children, layout), tuple(layout.columns), _DELIVERY)
+
+
+def read_discounts(files: Feed, layout: FeedLayout = DISCOUNTS) -> FeedReading:
+    """One row per discount, keyed like a receipt line. A damaged file is refused whole."""
+    return read_strictly(files, layout)
 
 
-def _shared_out_purchases(files: DataFrame) -> DataFrame:
+def _shared_out_purchases(files: Feed) -> DataFrame:
     """The files' purchases, reading each file's text once.
 
     Those of few files are dealt out to all cores. So are those of large ones, if a `size_bytes` column tells
     them from the rest unread. All others are parsed by the task that reads them.
     """
+    if isinstance(files, LargeFiles):
+        fragment = F.rtrim(F.regexp_extract("text", _PURCHASE, 1), F.lit(" \t\r\n"))
+        return files.purchase_texts().select(*_DELIVERY, "purchase_no", fragment.alias("fragment"))
     if files.isStreaming or has_few_files(files):
         return deal_out(cut_purchases(files))
     if "size_bytes" not in files.columns:
@@ -116,13 +142,16 @@ def _shared_out_purchases(files: DataFrame) -> DataFrame:
     return cut_purchases(files.where(~is_large)).union(deal_out(cut_purchases(files.where(is_large))))
 
 
-def _whole_file_purchases(files: DataFrame, layout: FeedLayout) -> DataFrame:
-    """A row with `own` and `children` per purchase; a file without any, or with a `reason`, gives one row."""
+def _whole_file_purchases(files: Feed, layout: FeedLayout) -> DataFrame:
+    """A row with `own` and `children` per purchase, and one without for a file that has a `reason` or no purchase."""
+    if isinstance(files, LargeFiles):
+        return files.checked_purchases(layout)
     documents = spread(files).withColumn("xml", layout.read("xml_text"))
-    return documents.select(*_DELIVERY, F.col("xml.error").alias("reason"), F.inline_outer("xml.records"))
+    found = documents.select(*_DELIVERY, "xml.error", F.posexplode_outer("xml.records").alias("place", "record"))
+    return found.selectExpr(*_DELIVERY, "error AS reason", "place + 1L AS purchase_no", "record.*")
 
 
 def _flatten(children: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Turn `own` and `child` into typed columns. Purchases without children vanish; rejections stay."""
-    kept = children.where("child IS NOT NULL OR reason IS NOT NULL")
-    return kept.select("*", *layout.typed(F.col("own"), F.col("child"))).drop("own", "child")
+    """Turn `own` and `child` into typed columns. Rejections and purchases without children are not accepted."""
+    is_accepted = F.col("child").isNotNull().alias("is_accepted")
+    return children.select("*", is_accepted, *layout.typed(F.col("own"), F.col("child"))).drop("own", "child")

@@ -3,7 +3,7 @@
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.functions.xml import xml_as_text
@@ -13,14 +13,16 @@ from tillfold.sources.literals import empty_table
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.select(
+def _delivery() -> list[Column]:
+    return [
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        xml_as_text("content").alias("xml_text"),
-        F.col("length").alias("size_bytes"),
-    )
+    ]
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.select(*_delivery(), xml_as_text("content").alias("xml_text"), F.col("length").alias("size_bytes"))
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
@@ -40,6 +42,13 @@ def read_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
     return _as_deliveries(files.union(_empty_files(files)))
 
 
+def list_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The same files unread: without their text, but with the `file_key` of `sources.splits` unless empty."""
+    files = spark.read.format("binaryFile").load(pattern)
+    keyed = files.select(*_delivery(), F.xxhash64("_metadata.file_path").alias("file_key"))
+    return keyed.unionByName(_empty_files(files).select(_delivery()), allowMissingColumns=True)
+
+
 def watch_feed_files(spark: SparkSession, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """The same rows as a stream of files as they arrive, but for empty files, which hold no purchase."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
