@@ -32,6 +32,7 @@ from tillfold.jobs.promo_export import export_promotions, read_promotion
 from tillfold.report import sql
 from tillfold.report.detail import DETAIL_BY_CODE
 from tillfold.report.rules import BY_CODE
+from tillfold.sinks.releases import Release
 from tillfold.sinks.stored import StoredTable
 from tillfold.sources import schemas
 from tillfold.sources.layouts import DISCOUNTS, RECEIPTS
@@ -69,7 +70,8 @@ def test_report_by_name_agrees_with_sql_over_plainly_read_feeds(spark, data_dir,
     inputs = (tables.receipt_files, tables.discount_files, tables.dictionary)
     written = reports.report_by_name(*inputs, str(tmp_path), date(2025, 4, 29))
 
-    assert {path.name for path in (tmp_path / "29_04_2025").iterdir()} == set(written)
+    release = Release.current(spark, f"{tmp_path}/29_04_2025")
+    assert {path.name for path in Path(release.path("")).iterdir()} == set(written) == set(release.record["tables"])
     assert not written["damaged_purchases"].isEmpty() and not written["refused_files"].isEmpty()
     assert_same_table(written["by_shop"].toArrow(), run_sql(sql.METRIC_LINES, loaded))
     for name in ("promo_summary", "product_summary", *RANKINGS):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import files_under, table, values
-from tillfold.sinks import outputs
+from tillfold.sinks import outputs, releases
 from tillfold.sinks.files import Location
 from tillfold.sinks.scratch import CHECKPOINT_SETTING, WorkingTable, materialize, scratch_folder
 from tillfold.sinks.stored import StoredTable
@@ -37,8 +37,8 @@ def test_publishing_leaves_other_shops_untouched(tmp_path):
 
 def test_a_snapshot_replaces_its_own_date_only(spark, tmp_path):
     for run_date, sales in ((MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)):
-        outputs.write_snapshot(table(SHOPS, [(1, sales)]), str(tmp_path), run_date)
-    assert values(outputs.read_snapshots(spark, str(tmp_path))) == [("03_03_2025", 1, 1), ("04_03_2025", 1, 3)]
+        releases.write_snapshot(table(SHOPS, [(1, sales)]), str(tmp_path), run_date)
+    assert values(releases.read_snapshots(spark, str(tmp_path))) == [("03_03_2025", 1, 1), ("04_03_2025", 1, 3)]
 
 
 @pytest.fixture

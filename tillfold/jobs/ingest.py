@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfold.sinks.outputs import side_by_side, write_table
 from tillfold.sinks.stored import StoredTable
 from tillfold.sources.exports import read_promo_journal
-from tillfold.sources.feeds import FeedReading, read_discounts, read_receipt_headers, read_receipt_lines
+from tillfold.sources.feeds import Feed, FeedReading, read_discounts, read_receipt_headers, read_receipt_lines
 from tillfold.sources.layouts import DISCOUNTS, RECEIPT_HEADERS, RECEIPTS, FeedLayout
 
 log = logging.getLogger(__name__)
@@ -25,19 +25,24 @@ def quarantine_purchases(damaged: DataFrame, folder: str) -> DataFrame:
     return quarantine.read()
 
 
-def report_refused_files(refused: DataFrame, path: str, fail: bool = False) -> DataFrame:
-    """List each refused file and its reason in an error table. If there are any, log an error or `fail`."""
-    errors = write_table(refused, path)
+def complain_of_refusals(errors: DataFrame, path: str, fail: bool = False) -> None:
+    """If the error table at `path` lists any refused file, log an error or `fail`."""
     first = errors.first()
     if first:
         message = f"{errors.count()} file(s) refused, such as {first.file_name}: {first.reason}. See {path}"
         if fail:
             raise RefusedFilesError(message)
         log.error(message)
+
+
+def report_refused_files(refused: DataFrame, path: str, fail: bool = False) -> DataFrame:
+    """List each refused file and its reason in an error table. If there are any, log an error or `fail`."""
+    errors = write_table(refused, path)
+    complain_of_refusals(errors, path, fail)
     return errors
 
 
-def ingest_receipts(files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
+def ingest_receipts(files: Feed, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
     """Write the typed lines of receipt files and return them. Damaged purchases go to the quarantine."""
     reading = read_receipt_lines(files, layout).parsed_once()
     steps = {
@@ -54,14 +59,14 @@ def _ingest_strictly(reading: FeedReading, folder: str, name: str, fail_on_refus
 
 
 def ingest_receipt_headers(
-    files: DataFrame, folder: str, layout: FeedLayout = RECEIPT_HEADERS, fail_on_refusal: bool = False
+    files: Feed, folder: str, layout: FeedLayout = RECEIPT_HEADERS, fail_on_refusal: bool = False
 ) -> DataFrame:
     """Write the headers of wholly well-formed receipt files and return them. Other files are reported."""
     return _ingest_strictly(read_receipt_headers(files, layout), folder, "headers", fail_on_refusal)
 
 
 def ingest_discounts(
-    files: DataFrame, folder: str, layout: FeedLayout = DISCOUNTS, fail_on_refusal: bool = False
+    files: Feed, folder: str, layout: FeedLayout = DISCOUNTS, fail_on_refusal: bool = False
 ) -> DataFrame:
     """Write the typed discounts of well-formed discount files and return them. Other files are reported."""
     return _ingest_strictly(read_discounts(files, layout), folder, "discounts", fail_on_refusal)

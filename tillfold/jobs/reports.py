@@ -1,27 +1,41 @@
-"""The two end-to-end promotion reports, from delivered XML files to written tables."""
+"""The end-to-end promotion reports. Each run replaces the earlier one all or nothing; see `sinks.releases`."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillfold.domain import LINE_KEY
 from tillfold.functions.dates import ISO_DAY, run_stamp
-from tillfold.jobs.ingest import report_refused_files
-from tillfold.jobs.sheets import SheetHeadings, export_sheets
+from tillfold.jobs.ingest import complain_of_refusals
+from tillfold.jobs.sheets import SheetOptions, export_sheets, export_shop_sheets
 from tillfold.report import rankings, summaries
 from tillfold.report.detail import DETAIL_BY_CODE, DETAIL_BY_NAME, MISSING_LABELS, detail_report
-from tillfold.report.enrichment import attach_discounts, enrich, exclude_rounding, promoted_only, use_promo_names
-from tillfold.report.metrics import metric_lines
+from tillfold.report.enrichment import (
+    REPORTED_LINE_COLUMNS,
+    attach_discounts,
+    attach_promotions,
+    exclude_rounding,
+    promoted_only,
+    use_promo_names,
+)
+from tillfold.report.facts import Facts
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
-from tillfold.sinks.outputs import side_by_side, write_by_shop, write_table, write_tables
+from tillfold.sinks.outputs import side_by_side
+from tillfold.sinks.releases import Draft
 from tillfold.sinks.scratch import materialize
-from tillfold.sources.feeds import FeedReading, read_discounts, read_receipt_lines
+from tillfold.sources.exports import read_promo_dictionary
+from tillfold.sources.feeds import Feed, FeedReading, read_discounts, read_receipt_lines, read_strictly
+from tillfold.sources.large_files import LargeFiles
 from tillfold.sources.layouts import DISCOUNTS, RECEIPTS
 from tillfold.sources.salvage import with_recovered_lines
 
+Steps = dict[str, Callable[[], object]]
+
+_SHEETS_OF_TABLES = {"detail": "detail", "promotions": "promo_summary", "products": "product_summary"}
+
 
 @dataclass(frozen=True)
 class FeedOptions:
@@ -31,11 +45,17 @@ class FeedOptions:
         day_format: How both feeds write their days.
         keep_extras: Whether undeclared attributes reach the saved rows, as `line_extras` and `discount_extras`.
         recover: Whether lines salvaged from damaged purchases count too. Saved rows mark them as `recovered`.
+        strict: Whether damage refuses a whole receipt file, as it does a discount file. Nothing is then recovered.
     """
 
     day_format: str = ISO_DAY
     keep_extras: bool = False
     recover: bool = False
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if self.recover and self.strict:
+            raise ValueError("Lines cannot be recovered from files that are refused whole")
 
 
 @dataclass(frozen=True)
@@ -43,106 +63,171 @@ class _Feeds:
     lines: DataFrame
     receipts: FeedReading
     discounts: FeedReading
+    options: FeedOptions
 
 
 def report_by_name(
-    receipt_files: DataFrame,
-    discount_files: DataFrame,
+    receipt_files: Feed,
+    discount_files: Feed,
     dictionary: DataFrame,
     folder: str,
     run_date: date,
     rules: ReportRules = BY_NAME,
     labels: Mapping[str, str] = MISSING_LABELS,
-    sheets: SheetHeadings | None = None,
+    sheets: SheetOptions | None = None,
     options: FeedOptions = FeedOptions(),
+    list_purchases: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the main report to `<folder>/<dd_MM_yyyy>`, replacing that date's, and return its tables by name.
+    """Release the main report in `<folder>/<dd_MM_yyyy>`, replacing that date's, and return its tables by name.
 
     It holds the metric lines `by_shop`, the `detail`, two summaries, three rankings, the XML that was set aside
     and, if lines are recovered, what they add as `recovered_sales`. `rules` names the excluded promotions, and
-    `labels` words the detail's missing names. Given `sheets`, even without headings, the detail and the summaries
-    are also written for spreadsheets, as `detail`, `promotions` and `products`.
+    `labels` words the detail's missing names. `list_purchases` adds `purchases`, which tells what became of each.
+    Given `sheets`, the detail, the summaries, the rankings and each shop's lines are also written for spreadsheets.
     """
-    run_folder = f"{folder}/{run_stamp(run_date)}"
+    spark = dictionary.sparkSession
+    draft = Draft(spark, f"{folder}/{run_stamp(run_date)}")
     feeds = _parse_feeds(receipt_files, discount_files, options)
-    enriched = enrich(feeds.lines, feeds.discounts.accepted, dictionary, rules)
-    enriched = materialize(use_promo_names(enriched), "enriched")
-    digests = [summaries.promo_summary, summaries.product_summary, *[summaries.recovered_sales] * options.recover]
-    by_shop = {"by_shop": lambda: write_by_shop(metric_lines(enriched, rules), run_folder)}
-    tables = _write_all(by_shop, digests, enriched, feeds, rules, run_folder)
-    tables["detail"] = write_table(detail_report(tables["by_shop"], DETAIL_BY_NAME, labels), f"{run_folder}/detail")
-    if sheets is not None:
-        shown = {"detail": "detail", "promotions": "promo_summary", "products": "product_summary"}
-        export_sheets({sheet: tables[table] for sheet, table in shown.items()}, run_folder, sheets)
-    return tables
+    line_columns = (*REPORTED_LINE_COLUMNS, *summaries.PURCHASE_KEY * list_purchases)
+    joined = attach_promotions(feeds.lines, feeds.discounts.accepted, dictionary, rules, line_columns)
+    facts = Facts.store(use_promo_names(joined), rules)
+
+    extras = {}
+    if options.recover:
+        extras["recovered_sales"] = summaries.recovered_sales(facts.rows, rules)
+    if list_purchases:
+        extras["purchases"] = summaries.purchase_ledger(feeds.receipts.purchases, facts.rows)
+    facts = replace(facts, rows=facts.rows.drop(*summaries.PURCHASE_KEY))
+    return _release_by_name(draft, facts, labels, sheets, _table_steps(draft, extras) | _feed_steps(draft, feeds))
+
+
+def report_from_single_files(
+    spark: SparkSession, receipts: str, discounts: str, dictionary: str, folder: str, run_date: date, **settings
+) -> dict[str, DataFrame]:
+    """`report_by_name`, with its other `settings`, from one XML file per feed and the dictionary's CSV file.
+
+    The files may be of any size: many tasks share the reading of each. The table `purchases` is included.
+    """
+    names = materialize(read_promo_dictionary(spark, dictionary, large_bytes=0), "dictionary")
+    feeds = LargeFiles(spark, receipts), LargeFiles(spark, discounts)
+    return report_by_name(*feeds, names, folder, run_date, list_purchases=True, **settings)
+
+
+def report_from_tables(
+    lines: DataFrame,
+    discounts: DataFrame,
+    dictionary: DataFrame,
+    folder: str,
+    rules: ReportRules = BY_NAME,
+    labels: Mapping[str, str] = MISSING_LABELS,
+    sheets: SheetOptions | None = None,
+) -> dict[str, DataFrame]:
+    """Release the tables of `report_by_name` in `folder`, from lines and discounts that are already loaded."""
+    draft = Draft(lines.sparkSession, folder)
+    draft.rows_read |= side_by_side(lines.sparkSession, {"lines": lines.count, "discounts": discounts.count})
+    return _release_by_name(draft, Facts.by_name(lines, discounts, dictionary, rules), labels, sheets, {})
 
 
 def report_by_code(
-    receipt_files: DataFrame,
-    discount_files: DataFrame,
+    receipt_files: Feed,
+    discount_files: Feed,
     folder: str,
     rules: ReportRules = BY_CODE,
     only_promoted: bool = False,
-    sheets: SheetHeadings | None = None,
+    sheets: SheetOptions | None = None,
     options: FeedOptions = FeedOptions(),
 ) -> dict[str, DataFrame]:
-    """Write the report that needs no dictionary, replacing the folder's, and return its tables by name.
+    """Release the report that needs no dictionary, replacing the folder's, and return its tables by name.
 
     It holds the `joined` rows before any filter, the `detail`, four rankings, and the XML that was set
     aside. `rules` names the excluded codes. `only_promoted` leaves unpromoted rows out of the detail,
     though not out of its totals. Given `sheets`, the `detail` is also written for spreadsheets.
     """
+    spark = receipt_files.sparkSession
+    draft = Draft(spark, folder)
     feeds = _parse_feeds(receipt_files, discount_files, options)
-    discounts = feeds.discounts.accepted
+    lines, discounts = feeds.lines.drop("purchase_no"), feeds.discounts.accepted
     discount_columns = [column for column in feeds.discounts.accepted_columns if column not in LINE_KEY]
-    joined = write_table(attach_discounts(feeds.lines, discounts, discount_columns), f"{folder}/joined")
+    meter = Facts.meter(rules)
+    joined = draft.write_table("joined", meter.on(attach_discounts(lines, discounts, discount_columns)))
     if rules.count_lines_once:
-        enriched = materialize(enrich(feeds.lines, discounts, None, rules, RECEIPTS.columns), "enriched")
+        facts = Facts.store(attach_promotions(lines, discounts, None, rules, RECEIPTS.columns), rules)
     else:
-        enriched = exclude_rounding(joined, rules)
+        facts = Facts(exclude_rounding(joined, rules), rules, meter["shop_days"], meter["excluded"])
 
-    def write_detail() -> DataFrame:
-        metrics = metric_lines(enriched, rules)
+    def write_detail() -> None:
+        metrics = facts.metric_lines()
         shown = promoted_only(metrics, rules) if only_promoted else metrics
-        return write_table(detail_report(shown, DETAIL_BY_CODE), f"{folder}/detail")
+        detail = draft.write_table("detail", detail_report(shown, DETAIL_BY_CODE))
+        if sheets:
+            export_sheets(draft, {"detail": detail}, sheets)
 
-    tables = _write_all({"detail": write_detail}, [rankings.top_items_by_price_ratio], enriched, feeds, rules, folder)
-    if sheets is not None:
-        export_sheets({"detail": tables["detail"]}, folder, sheets)
-    return {"joined": joined, **tables}
+    digests = _digest_steps(draft, facts, rankings.top_items_by_price_ratio)
+    side_by_side(spark, {"detail": write_detail} | digests | _feed_steps(draft, feeds))
+    draft.commit()
+    return draft.tables
 
 
-def _parse_feeds(receipt_files: DataFrame, discount_files: DataFrame, options: FeedOptions) -> _Feeds:
+def _parse_feeds(receipt_files: Feed, discount_files: Feed, options: FeedOptions) -> _Feeds:
     of_receipts = RECEIPTS.adapted(options.day_format, options.keep_extras)
     of_discounts = DISCOUNTS.adapted(options.day_format, options.keep_extras)
+    read_receipts = read_strictly if options.strict else read_receipt_lines
     steps = {
-        "receipts": lambda: read_receipt_lines(receipt_files, of_receipts).parsed_once(),
+        "receipts": lambda: read_receipts(receipt_files, of_receipts).numbered().parsed_once(),
         "discounts": lambda: read_discounts(discount_files, of_discounts).parsed_once(),
     }
-    parsed = side_by_side(receipt_files.sparkSession, steps)
-    receipts = parsed["receipts"]
-    return _Feeds(with_recovered_lines(receipts, of_receipts) if options.recover else receipts.accepted, **parsed)
+    receipts, discounts = side_by_side(receipt_files.sparkSession, steps).values()
+    lines = with_recovered_lines(receipts, of_receipts) if options.recover else receipts.accepted
+    return _Feeds(lines, receipts, discounts, options)
 
 
-def _write_all(
-    main_step: dict[str, Callable[[], DataFrame]],
-    digests: list[Callable[[DataFrame, ReportRules], DataFrame]],
-    enriched: DataFrame,
-    feeds: _Feeds,
-    rules: ReportRules,
-    folder: str,
+def _release_by_name(
+    draft: Draft, facts: Facts, labels: Mapping[str, str], sheets: SheetOptions | None, other_steps: Steps
 ) -> dict[str, DataFrame]:
-    """Beside a report's main step, write each digest under its name, the rankings and the XML that was set aside."""
+    def write_lines() -> None:
+        by_shop = draft.write_table("by_shop", facts.metric_lines(), split_by=["shop"])
+        draft.write_table("detail", detail_report(by_shop, DETAIL_BY_NAME, labels))
 
-    def write_digest(digest: Callable) -> DataFrame:
-        return write_table(digest(enriched, rules), f"{folder}/{digest.__name__}")
+    digests = _digest_steps(draft, facts, summaries.promo_summary, summaries.product_summary)
+    side_by_side(facts.rows.sparkSession, {"lines": write_lines} | digests | other_steps)
+    if sheets:
+        shown = _SHEETS_OF_TABLES | {name: name for name in draft.tables if name.startswith("top_")}
+        export_sheets(draft, {sheet: draft.tables[table] for sheet, table in shown.items()}, sheets)
+        export_shop_sheets(draft, draft.tables["by_shop"], sheets)
+    draft.commit()
+    return draft.tables
 
-    steps = {
-        **main_step,
-        **{digest.__name__: partial(write_digest, digest) for digest in digests},
-        "rankings": lambda: write_tables(rankings.promotion_rankings(enriched, rules), folder),
-        "damaged_purchases": partial(write_table, feeds.receipts.rejected, f"{folder}/damaged_purchases"),
-        "refused_files": partial(report_refused_files, feeds.discounts.rejected, f"{folder}/refused_files"),
-    }
-    tables = side_by_side(enriched.sparkSession, steps)
-    return tables.pop("rankings") | tables
+
+def _table_steps(draft: Draft, tables: Mapping[str, DataFrame]) -> Steps:
+    return {name: partial(draft.write_table, name, rows) for name, rows in tables.items()}
+
+
+def _digest_steps(draft: Draft, facts: Facts, *digests: Callable[[DataFrame, ReportRules], DataFrame]) -> Steps:
+    """Steps that write each digest under its name, and the rankings of promotions."""
+
+    def write_digest(digest: Callable) -> None:
+        draft.write_table(digest.__name__, digest(facts.rows, facts.rules))
+
+    def write_rankings() -> None:
+        tables = rankings.promotion_rankings(facts.rows, facts.rules)
+        side_by_side(facts.rows.sparkSession, _table_steps(draft, tables))
+
+    draft.rows_set_aside["excluded"] = facts.excluded
+    return {digest.__name__: partial(write_digest, digest) for digest in digests} | {"rankings": write_rankings}
+
+
+def _feed_steps(draft: Draft, feeds: _Feeds) -> Steps:
+    """Steps that write the XML that was set aside. They also note how much of the feeds was and was not read."""
+
+    def write_rejected(name: str, rejected: DataFrame) -> None:
+        written = draft.write_table(name, rejected)
+        draft.rows_set_aside[name] = draft.rows_written[name]
+        if name == "refused_files":
+            complain_of_refusals(written, draft.path(name))
+
+    draft.rows_read |= {"lines": feeds.receipts.accepted_rows, "discounts": feeds.discounts.accepted_rows}
+    if feeds.options.strict:
+        rejected = {"refused_files": feeds.discounts.rejected.union(feeds.receipts.rejected)}
+    else:
+        rejected = {"refused_files": feeds.discounts.rejected, "damaged_purchases": feeds.receipts.rejected}
+    return {name: partial(write_rejected, name, rows) for name, rows in rejected.items()}

@@ -113,25 +113,34 @@ def attach_named_discounts(
     return join_on(rows, uncoded, DICTIONARY_KEY, "left").withColumns(names).drop("uncoded")
 
 
-def enrich(
+def attach_promotions(
     lines: DataFrame,
     discounts: DataFrame,
     dictionary: DataFrame | None,
     rules: ReportRules = BY_NAME,
     line_columns: Collection[str] = REPORTED_LINE_COLUMNS,
 ) -> DataFrame:
-    """Lines with their discounts and, given a dictionary, their names; without excluded promotions.
+    """Lines with their discounts and, given a dictionary, their names.
 
     If lines are to count once, each appears in its latest delivery only, and one that has none but excluded
-    discounts is unpromoted rather than lost.
+    discounts is unpromoted.
     """
     lines = latest_lines(lines) if rules.count_lines_once else lines
     lines = lines.select(*line_columns, *_present(lines, OPTIONAL_LINE_COLUMNS))
     if dictionary is None:
-        rows = attach_discounts(lines, _attachable(discounts, rules), _discount_columns(discounts))
-    else:
-        rows = attach_named_discounts(lines, discounts, dictionary, rules)
-    return exclude_rounding(rows, rules)
+        return attach_discounts(lines, _attachable(discounts, rules), _discount_columns(discounts))
+    return attach_named_discounts(lines, discounts, dictionary, rules)
+
+
+def enrich(
+    lines: DataFrame,
+    discounts: DataFrame,
+    dictionary: DataFrame | None,
+    rules: ReportRules = BY_NAME,
+    line_columns: Collection[str] = REPORTED_LINE_COLUMNS,
+) -> DataFrame:
+    """The rows of `attach_promotions` without those of excluded promotions."""
+    return exclude_rounding(attach_promotions(lines, discounts, dictionary, rules, line_columns), rules)
 
 
 def _present(rows: DataFrame, columns: Collection[str]) -> list[str]:

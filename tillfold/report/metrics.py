@@ -40,11 +40,16 @@ def avg_promo_price() -> Column:
     return ratio_or_zero("item_sales", "item_qty")
 
 
-def attach_totals(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
+def estimated_shop_days() -> Column:
+    """Aggregate: about how many shop-days the rows have."""
+    return F.approx_count_distinct(key_hash(*SHOP_DAY_KEY))
+
+
+def attach_totals(enriched: DataFrame, rules: ReportRules = BY_NAME, shop_days: int | None = None) -> DataFrame:
     """Put the day's article, promotion and shop totals on every row; null where a key is null.
 
     Only the article totals shuffle all rows. Unpromoted rows, which are most, go around the promotion totals,
-    and shop totals are broadcast unless there are too many shop-days.
+    and shop totals are broadcast unless there are too many `shop_days`, which are estimated by a scan if not given.
     """
     promo_day_key = (*SHOP_DAY_KEY, rules.promo_col)
     has_promo_total = all_present(*promo_day_key)
@@ -52,7 +57,9 @@ def attach_totals(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFram
     rows = rows.unionByName(enriched.where(~has_promo_total), allowMissingColumns=True)
     rows = join_on(rows, item_day_totals(enriched, rules), ITEM_DAY_KEY, "left")
     shops = shop_day_totals(enriched, rules)
-    if enriched.agg(F.approx_count_distinct(key_hash(*SHOP_DAY_KEY))).first()[0] <= MAX_BROADCAST_SHOP_DAYS:
+    if shop_days is None:
+        shop_days = enriched.agg(estimated_shop_days()).first()[0]
+    if shop_days <= MAX_BROADCAST_SHOP_DAYS:
         shops = F.broadcast(shops)
     return join_on(rows, shops, SHOP_DAY_KEY, "left").select(*enriched.columns, *_TOTALS)
 
@@ -63,12 +70,12 @@ def fill_missing(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: or_zero(name) for name in numbers})
 
 
-def metric_lines(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
+def metric_lines(enriched: DataFrame, rules: ReportRules = BY_NAME, shop_days: int | None = None) -> DataFrame:
     """One row per enriched line, with its totals and ratios, which are neither rounded nor clamped.
 
-    Each total reads `enriched` again, so pass a stored table rather than the joins that make it.
+    Each total reads `enriched` again, so pass a stored table rather than the joins that make it; see `Facts`.
     """
-    return fill_missing(attach_totals(enriched, rules)).withColumns(
+    return fill_missing(attach_totals(enriched, rules, shop_days)).withColumns(
         {
             "discount_share": discount_share(),
             "promo_share_of_shop": promo_share_of_shop(),

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfold.report import detail, metrics, rankings, summaries, totals
-from tillfold.report.enrichment import enrich, use_promo_names
+from tillfold.report import detail, rankings, summaries, totals
+from tillfold.report.enrichment import enrich
+from tillfold.report.facts import Facts
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
-from tillfold.sinks.scratch import materialize
 from tillfold.sources.tables import Tables
 
 
@@ -32,8 +32,8 @@ def shop_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_lines(spark: SparkSession, data_dir: str, rules: ReportRules = BY_NAME) -> DataFrame:
     """Every enriched line with its article, promotion and shop totals and the four report ratios."""
-    enriched = materialize(use_promo_names(enriched_lines(spark, data_dir, rules)), "enriched")
-    return metrics.metric_lines(enriched, rules)
+    tables = Tables(spark, data_dir)
+    return Facts.by_name(tables.lines, tables.discounts, tables.dictionary, rules).metric_lines()
 
 
 def corrected_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:

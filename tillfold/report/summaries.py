@@ -29,6 +29,8 @@ from tillfold.report.metrics import avg_promo_price, discount_share
 from tillfold.report.rules import BY_NAME, ReportRules
 from tillfold.report.totals import ITEM_DAY_KEY
 
+PURCHASE_KEY = ("file_id", "purchase_no")
+
 
 def promo_summary(enriched: DataFrame, rules: ReportRules = BY_NAME, per: Sequence[str] = ()) -> DataFrame:
     """Sales, receipts and discount per promotion and mechanic, within each group of `per`.
@@ -95,6 +97,16 @@ def recovered_sales(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFr
     )
 
 
+def purchase_ledger(purchases: DataFrame, enriched: DataFrame) -> DataFrame:
+    """For each of a reading's `purchases`: its lines, and its rows, promoted rows and sales in the report."""
+    reported = enriched.groupBy(*PURCHASE_KEY).agg(
+        F.count("*").alias("report_rows"),
+        F.count("promo_name").alias("promoted_rows"),
+        money_total("line_amount").alias("sales"),
+    )
+    return purchases.withColumnRenamed("rows", "line_rows").join(reported, list(PURCHASE_KEY), "left").fillna(0)
+
+
 def distinct_shops(enriched: DataFrame) -> DataFrame:
     """The shops that the report has a slice for, with their labels. Lines without a shop form shop 0."""
     shops = enriched.select(or_zero("shop").alias("shop")).distinct()

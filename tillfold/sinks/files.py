@@ -55,9 +55,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file, which must be new."""
-        stream = self._call("create", False)
+    def write_bytes(self, content: bytes, replace: bool = False) -> None:
+        """Create a small file, which must be new unless it may `replace` one."""
+        stream = self._call("create", replace)
         try:
             stream.write(content)
         finally:
