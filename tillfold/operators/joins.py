@@ -34,6 +34,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def join_on_stored_hash(left: DataFrame, right: DataFrame, keys: Sequence[str], hash_col: str, how: str) -> DataFrame:
+    """An inner or left `join_on` of tables that are bucketed on `hash_col`, a hash of the keys. It shuffles neither."""
+    aliases = {key: f"_right_{key}" for key in (hash_col, *keys)}
+    same_key = F.least(*[F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
+    matches = [F.col(hash_col) == F.col(aliases[hash_col]), same_key]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
