@@ -1,4 +1,4 @@
-"""The nightly close: newly delivered files of both feeds go into the history, and its promotion totals follow."""
+"""The nightly close: newly delivered files of both feeds go into the history, and its totals follow."""
 
 from datetime import datetime
 from functools import partial
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.domain import SHOP_DAY_KEY
+from tillfold.functions.dates import wall_time_literal
 from tillfold.jobs.history import discount_history, line_history, merge_discount_files, merge_line_files
+from tillfold.jobs.restatement import ShopTotals
 from tillfold.report.enrichment import align_discounts, enrich
 from tillfold.report.totals import promo_day_totals
 from tillfold.sinks.outputs import side_by_side
@@ -25,6 +27,11 @@ def promotion_totals(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/promo_day_totals", _TOTALS, "oper_day", SHOP_BUCKETS)
 
 
+def shop_totals(spark: SparkSession, folder: str) -> ShopTotals:
+    """Each shop's turnover per day and the log of its restatements, if the close has been asked to keep them."""
+    return ShopTotals(spark, f"{folder}/shop_day_totals")
+
+
 def open_history(lines: DataFrame, discounts: DataFrame, dictionary: DataFrame, folder: str) -> None:
     """Start the folder's lines, discounts and totals from loaded tables, unless that has been done."""
     spark = lines.sparkSession
@@ -43,11 +50,13 @@ def close_history(
     dictionary: DataFrame,
     folder: str,
     cut_off: datetime | None = None,
+    keep_shop_totals: bool = False,
 ) -> DataFrame:
     """Load the files not loaded yet, or those of them received before `cut_off`, and return the stored totals.
 
     Every shop-day that gets a line or a discount is totalled anew from both stores, so it does not matter which
     feed delivers a receipt first. Files are recorded as loaded last, so a run that stops is simply repeated.
+    `keep_shop_totals` starts the `shop_totals` from the whole history, and every later run then keeps them current.
     """
     spark = receipt_files.sparkSession
     ledger, totals = StoredTable(spark, f"{folder}/loaded_files", _LOADED_FILES), promotion_totals(spark, folder)
@@ -55,7 +64,7 @@ def close_history(
     run = (loaded.agg(F.max("run")).first()[0] or 0) + 1
 
     def new_in(feed: str, files: DataFrame) -> DataFrame:
-        due = files.where(F.col("received_at") < F.lit(str(cut_off)).cast("timestamp_ntz")) if cut_off else files
+        due = files.where(F.col("received_at") < wall_time_literal(cut_off)) if cut_off else files
         return due.withColumn("feed", F.lit(feed)).join(loaded, ["feed", "file_id"], "left_anti")
 
     receipts, discounts = new_in("receipts", receipt_files), new_in("discounts", discount_files)
@@ -70,6 +79,14 @@ def close_history(
         return history.read_around(touched).join(touched, list(SHOP_DAY_KEY), "left_semi")
 
     enriched = enrich(of_touched(line_history(spark, folder)), of_touched(discount_history(spark, folder)), dictionary)
+    turnover = shop_totals(spark, folder)
+    if turnover.has_run():
+        enriched = materialize(enriched, "enriched")
+        turnover.restate(enriched, touched)
+    elif keep_shop_totals:
+        whole = enrich(line_history(spark, folder).read(), discount_history(spark, folder).read(), dictionary)
+        shop_days = line_history(spark, folder).read().select(*SHOP_DAY_KEY).distinct()
+        turnover.restate(whole, materialize(shop_days, "shop-days"))
     totals.replace_groups(touched, promo_day_totals(enriched).withColumn("last_run", F.lit(run)))
 
     # The row without a file counts a run that found nothing.
