@@ -16,11 +16,12 @@ from tillfold.sources.literals import empty_table
 
 # Into how many parts the tables of lines and totals divide each day. It must not change once a table has rows.
 SHOP_BUCKETS = 4
+# What Spark calls null in the name of a folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 Change = Callable[[DataFrame], DataFrame]
 
 _BUCKET = "shop_bucket"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SEEDED = "_SEEDED"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
@@ -127,7 +128,7 @@ class StoredTable:
         return self._with_bucket(rows).select(*self._splits).distinct().collect()
 
     def _part_folder(self, root: Location, part: tuple) -> Location:
-        names = [f"{split}={_NULL_FOLDER if value is None else value}" for split, value in zip(self._splits, part)]
+        names = [f"{split}={NULL_FOLDER if value is None else value}" for split, value in zip(self._splits, part)]
         return root / "/".join(names)
 
     def _read(self, root: Location, parts: Collection[tuple] | None) -> DataFrame:
