@@ -5,6 +5,7 @@ import pytest
 from tests.support import discounts, values
 from tillfold.cli import main
 from tillfold.jobs.ingest import RefusedFilesError
+from tillfold.sinks.releases import Release
 from tillfold.streaming.spend_alerts import read_spend_alerts
 
 RECEIPTS = """<purchases><purchase operDay="2025-04-29+03:00" shop="1" cash="1" shift="1" number="1"
@@ -27,9 +28,9 @@ def run(tmp_path):
 def test_the_main_report_runs_from_xml_and_csv_files(spark, run, tmp_path):
     inputs = "--receipts IN/receipts_*.xml --discounts IN/discounts_*.xml --dictionary IN/names.csv"
     run(f"report-by-name {inputs} --run-date 2025-04-30 --unranked Fair")
-    summary = spark.read.parquet(f"{tmp_path}/out/30_04_2025/promo_summary")
-    assert values(summary) == [("Fair", "percent", 180, 1, 20), (None, None, 50, 1, 0)]
-    assert values(spark.read.parquet(f"{tmp_path}/out/30_04_2025/top_promos_by_share")) == [(1, None, 50, 1.0)]
+    release = Release.current(spark, f"{tmp_path}/out/30_04_2025")
+    assert values(release.table("promo_summary")) == [("Fair", "percent", 180, 1, 20), (None, None, 50, 1, 0)]
+    assert values(release.table("top_promos_by_share")) == [(1, None, 50, 1.0)]
 
 
 def test_the_report_takes_drifted_and_damaged_feeds_and_writes_sheets(spark, run, tmp_path):
@@ -45,7 +46,7 @@ def test_the_report_takes_drifted_and_damaged_feeds_and_writes_sheets(spark, run
         "--run-date 2025-04-30 --day-format dd.MM.yyyy --keep-extras --recover "
         "--csv --headings IN/headings.json --labels IN/labels.json"
     )
-    folder = f"{tmp_path}/out/30_04_2025"
+    folder = Release.current(spark, f"{tmp_path}/out/30_04_2025").path("")
     assert values(spark.read.parquet(f"{folder}/by_shop"), "recovered", "line_extras", "discount_extras") == [
         (False, [], []),
         (False, ["lot=7"], ["lot=7"]),
@@ -59,6 +60,40 @@ def test_the_report_takes_drifted_and_damaged_feeds_and_writes_sheets(spark, run
     assert values(recovered) == [("Fair", 180, 20, 1, 0, 0), (None, 280, 20, 2, 2, 230)]
 
 
+def test_large_files_can_be_read_strictly_and_the_release_shown(spark, run, tmp_path, capsys):
+    # The second file is made up to be damaged: its root is never closed.
+    (tmp_path / "in" / "receipts_2.xml").write_text(RECEIPTS.removesuffix("</purchases>"))
+    inputs = "--receipts IN/receipts_*.xml --discounts IN/discounts_*.xml --dictionary IN/names.csv"
+    run(f"report-by-name {inputs} --run-date 2025-04-30 --large-files --whole-files --list-purchases --csv --bom")
+    release = Release.current(spark, f"{tmp_path}/out/30_04_2025")
+    assert values(release.table("purchases").drop("file_id")) == [(1, False, 2, 2, 1, 230)]
+    assert values(release.table("refused_files"), "file_name") == [("receipts_2.xml",)]
+    main(["show-release", "--store", f"{tmp_path}/out/30_04_2025"])
+    assert f"sheet Shop_1: {release.path('sheets/shops/sheet=1')}" in capsys.readouterr().out
+
+
+def test_a_period_is_reported_from_stored_days(spark, run, awkward_dir, tmp_path):
+    main(f"summarise-days --data {awkward_dir} --days 2025-03-01 2025-03-09 --output {tmp_path}/days".split())
+    run(f"report-period --store {tmp_path}/days --first-day 2025-03-02")
+    assert not Release.current(spark, f"{tmp_path}/out").table("top_promos_by_receipts").isEmpty()
+
+
+def test_a_compacted_archive_is_reported_as_of_a_moment(spark, run, awkward_dir, tmp_path):
+    main(f"archive --data {awkward_dir} --load first --output {tmp_path}/archive".split())
+    main(f"compact --store {tmp_path}/archive --horizon 2025-03-10".split())
+    run(f"report-as-of --store {tmp_path}/archive --dictionary IN/names.csv --moment 2025-03-10")
+    days = Release.current(spark, f"{tmp_path}/out").table("by_shop").selectExpr("string(max(oper_day))")
+    assert values(days) == [("2025-03-09",)]
+
+
+def test_stored_cards_are_erased(spark, run, awkward_dir, tmp_path):
+    run(f"store-cards --data {awkward_dir}")
+    with pytest.raises(SystemExit, match="either"):
+        main(f"erase-cards --store {tmp_path}/out".split())
+    main(f"erase-cards --store {tmp_path}/out --unused-since 2026-01-01".split())
+    assert spark.read.parquet(f"{tmp_path}/out/line_discounts/rows").where("card_number != ''").isEmpty()
+
+
 def test_an_empty_file_fails_a_strict_ingest(run, tmp_path):
     (tmp_path / "in" / "discounts_2.xml").touch()
     with pytest.raises(RefusedFilesError, match="discounts_2.xml"):
@@ -89,7 +124,7 @@ def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("command", "table"),
     [
-        ("report-by-code --receipts {0}/receipt_feed.parquet --discounts IN/discounts_1.xml --corrected", "detail"),
+        ("report-by-code --receipts {0}/receipt_feed.parquet --discounts IN/discounts_1.xml --corrected", "a/detail"),
         ("ingest-receipts --receipts IN/receipts_*.xml", "lines"),
         ("ingest-discounts --discounts IN/discounts_*.xml --strict", "discounts"),
         ("merge-receipts --receipts IN/receipts_*.xml", "lines/rows"),
@@ -98,10 +133,13 @@ def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
         ("profile-journal --export {0}/promo_journal.parquet", "profile"),
         ("publish-calendar --export {0}/promo_journal.parquet --as-of 2025-04-29", "project_outline"),
         ("publish-shops --data {0}", "by_shop"),
-        ("snapshot --data {0} --run-date 2025-04-29", "29_04_2025"),
+        ("snapshot --data {0} --run-date 2025-04-29", "29_04_2025/a/rows"),
         ("backfill --data {0} --before 2025-03-02", "summaries/rows"),
         ("refresh-totals --data {0}", "item_day_totals/rows"),
         ("refresh-dictionary --data {0}", "dictionary/rows"),
+        ("release-shops --data {0} --run-date 2025-04-29 --no-bom", "29_04_2025/a/by_shop"),
+        ("restate-turnover --data {0}", "totals/rows"),
+        ("colocate --data {0} --buckets 2", "lines/rows"),
         ("query --name approx_promo_reach --data {0}", "reach_sketches"),
     ],
 )

@@ -47,5 +47,5 @@ def test_query_agrees_with_its_sql(request, results, name, tables):
 
 @pytest.mark.parametrize("name", all_queries())
 def test_query_copes_with_empty_tables(results, name):
-    one_per_column = {"journal_profile": 97, "report_spreadsheet_export": 34}
-    assert results[name, "empty"].result().num_rows == one_per_column.get(name, 0)
+    one_per_column_or_sheet = {"journal_profile": 97, "report_spreadsheet_export": 34, "shop_report_release": 12}
+    assert results[name, "empty"].result().num_rows == one_per_column_or_sheet.get(name, 0)

@@ -14,16 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfold.catalog import all_queries
 from tillfold.functions.dates import ISO_DAY
 from tillfold.jobs import history, ingest, journal, nightly, reports
+from tillfold.jobs.archive import DeliveryArchive
 from tillfold.jobs.backfill import backfill_daily_summaries
+from tillfold.jobs.colocated import ColocatedSales
+from tillfold.jobs.erasure import STORE_NAMES, CardStores
 from tillfold.jobs.late_data import refresh_item_totals
+from tillfold.jobs.periods import DaySummaries
+from tillfold.jobs.restatement import ShopTotals
+from tillfold.jobs.sheets import SheetOptions
+from tillfold.jobs.shop_release import ShopRelease
 from tillfold.report.detail import MISSING_LABELS
-from tillfold.report.queries import metric_lines
+from tillfold.report.queries import enriched_lines, metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.session import build_session
-from tillfold.sinks import outputs
+from tillfold.sinks import outputs, releases
 from tillfold.sources import schemas
 from tillfold.sources.exports import read_promo_dictionary, read_promo_journal
+from tillfold.sources.feeds import Feed
 from tillfold.sources.files import read_feed_files, watch_feed_files
+from tillfold.sources.large_files import LargeFiles
 from tillfold.sources.layouts import RECEIPTS
 from tillfold.sources.tables import Tables
 from tillfold.streaming.card_bursts import start_card_bursts
@@ -75,6 +84,23 @@ _OPTIONS = {
     "tolerance_hours": {"help": "how far deliveries may stray from the order of their load times", "type": int},
     "strict": {"help": "fail if any file is refused", "action": "store_true"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
+    "large_files": {"help": "let many tasks share each XML file, whatever its size", "action": "store_true"},
+    "whole_files": {"help": "refuse a damaged receipt file whole, not just its damage", "action": "store_true"},
+    "list_purchases": {"help": "add a table that tells what became of each purchase", "action": "store_true"},
+    "bom": {"help": "start each CSV file with a byte order mark", "action": argparse.BooleanOptionalAction},
+    "all_shops": {"help": "title of the sheet of all shops"},
+    "shop_prefix": {"help": "what precedes a shop's number in the title of its sheet"},
+    "shop_totals": {"help": "keep shop turnover and the log of its changes from now on", "action": "store_true"},
+    "store": {"help": "folder that an earlier command has written"},
+    "days": {"help": "yyyy-mm-dd ...; only these days", "nargs": "+", "type": date.fromisoformat},
+    "first_day": {"help": "yyyy-mm-dd; the period's first day", "type": date.fromisoformat},
+    "last_day": {"help": "yyyy-mm-dd; the period's last day", "type": date.fromisoformat},
+    "buckets": {"help": "how many tasks a join gets; fixed by the first run", "type": int},
+    "load": {"help": "a name for these rows; a load that has finished is not repeated"},
+    "horizon": {"help": "yyyy-mm-ddThh:mm; the earliest moment to keep answerable", "type": datetime.fromisoformat},
+    "moment": {"help": "yyyy-mm-ddThh:mm; count what was loaded before", "type": datetime.fromisoformat},
+    "unused_since": {"help": "yyyy-mm-ddThh:mm; erase cards not mentioned since", "type": datetime.fromisoformat},
+    "cards": {"help": "Parquet table with the card_number of each card to erase"},
 }
 
 
@@ -82,6 +108,10 @@ def _read(spark: SparkSession, path: str, read_files: Callable[[SparkSession, st
     return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_files(spark, path)
 
 
+def _feed(spark: SparkSession, path: str, large_files: bool) -> Feed:
+    return _read(spark, path, LargeFiles if large_files else read_feed_files)
+
+
 def _rules(rules: ReportRules, exclude: list | None, unranked: list | None, corrected: bool) -> ReportRules:
     chosen = {"excluded": exclude, "unranked": unranked}
     rules = replace(rules, **{field: tuple(names) for field, names in chosen.items() if names is not None})
@@ -124,17 +154,24 @@ def report_by_name(
     day_format: str = ISO_DAY,
     keep_extras: bool = False,
     recover: bool = False,
+    large_files: bool = False,
+    whole_files: bool = False,
+    list_purchases: bool = False,
+    bom: bool = False,
+    all_shops: str = SheetOptions.all_shops,
+    shop_prefix: str = SheetOptions.shop_prefix,
 ) -> None:
-    """Write the main report from both feeds and the dictionary."""
+    """Release the main report from both feeds and the dictionary."""
     reports.report_by_name(
-        *[_read(spark, path, read_feed_files) for path in (receipts, discounts)],
+        *[_feed(spark, path, large_files) for path in (receipts, discounts)],
         _read(spark, dictionary, read_promo_dictionary),
         output,
         run_date,
         _rules(BY_NAME, exclude, unranked, corrected),
         MISSING_LABELS | _json_file(labels),
-        _json_file(headings) if csv or headings else None,
-        reports.FeedOptions(day_format, keep_extras, recover),
+        SheetOptions(_json_file(headings), bom, all_shops, shop_prefix) if csv or headings else None,
+        reports.FeedOptions(day_format, keep_extras, recover, whole_files),
+        list_purchases,
     )
 
 
@@ -152,26 +189,58 @@ def report_by_code(
     day_format: str = ISO_DAY,
     keep_extras: bool = False,
     recover: bool = False,
+    large_files: bool = False,
+    whole_files: bool = False,
+    bom: bool = False,
 ) -> None:
-    """Write the report by promotion code from both feeds."""
+    """Release the report by promotion code from both feeds."""
     reports.report_by_code(
-        *[_read(spark, path, read_feed_files) for path in (receipts, discounts)],
+        *[_feed(spark, path, large_files) for path in (receipts, discounts)],
         output,
         _rules(BY_CODE, exclude, unranked, corrected),
         only_promoted,
-        _json_file(headings) if csv or headings else None,
-        reports.FeedOptions(day_format, keep_extras, recover),
+        SheetOptions(_json_file(headings), bom) if csv or headings else None,
+        reports.FeedOptions(day_format, keep_extras, recover, whole_files),
     )
 
 
-def ingest_receipts(spark: SparkSession, receipts: str, output: str) -> None:
+def release_shops(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    run_date: date,
+    corrected: bool = False,
+    headings: str | None = None,
+    bom: bool = True,
+    all_shops: str = SheetOptions.all_shops,
+    shop_prefix: str = SheetOptions.shop_prefix,
+) -> None:
+    """Release a sheet for each shop and the rankings, from the loaded tables."""
+    tables, sheets = Tables(spark, data), SheetOptions(_json_file(headings), bom, all_shops, shop_prefix)
+    rules = _rules(BY_NAME, None, None, corrected)
+    ShopRelease(tables.lines, tables.discounts, tables.dictionary, output, run_date, sheets, rules).run()
+
+
+def show_release(spark: SparkSession, store: str) -> None:
+    """List where the current tables and sheets of a report or snapshot are, and the record of every run."""
+    release = releases.Release.current(spark, store)
+    for name in release.record["tables"]:
+        print(f"table {name}: {release.path(name)}")
+    for title, name in release.sheets.items():
+        print(f"sheet {title}: {release.path(name)}")
+    releases.run_records(spark, store).orderBy("run").show(release.run, truncate=False, vertical=True)
+
+
+def ingest_receipts(spark: SparkSession, receipts: str, output: str, large_files: bool = False) -> None:
     """Turn receipt files into typed lines and a quarantine of damaged purchases."""
-    ingest.ingest_receipts(_read(spark, receipts, read_feed_files), output)
+    ingest.ingest_receipts(_feed(spark, receipts, large_files), output)
 
 
-def ingest_discounts(spark: SparkSession, discounts: str, output: str, strict: bool = False) -> None:
+def ingest_discounts(
+    spark: SparkSession, discounts: str, output: str, strict: bool = False, large_files: bool = False
+) -> None:
     """Turn discount files into typed discounts and a list of refused files."""
-    ingest.ingest_discounts(_read(spark, discounts, read_feed_files), output, fail_on_refusal=strict)
+    ingest.ingest_discounts(_feed(spark, discounts, large_files), output, fail_on_refusal=strict)
 
 
 def follow_receipts(spark: SparkSession, receipts: str, output: str, every: str | None = None) -> None:
@@ -229,6 +298,7 @@ def close_history(
     output: str,
     cut_off: datetime | None = None,
     data: str | None = None,
+    shop_totals: bool = False,
 ) -> None:
     """Merge the new files of both feeds into the history, which may start from loaded tables, and update its totals."""
     names = _read(spark, dictionary, read_promo_dictionary)
@@ -236,7 +306,7 @@ def close_history(
         tables = Tables(spark, data)
         nightly.open_history(tables.lines, tables.discounts, names, output)
     feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
-    nightly.close_history(*feeds, names, output, cut_off)
+    nightly.close_history(*feeds, names, output, cut_off, shop_totals)
 
 
 def split_journal(spark: SparkSession, export: str, output: str) -> None:
@@ -261,7 +331,7 @@ def publish_shops(spark: SparkSession, data: str, output: str) -> None:
 
 def snapshot(spark: SparkSession, data: str, output: str, run_date: date) -> None:
     """Keep the receipt lines as they are on the run date."""
-    outputs.write_snapshot(Tables(spark, data).lines, output, run_date)
+    releases.write_snapshot(Tables(spark, data).lines, output, run_date)
 
 
 def backfill(spark: SparkSession, data: str, output: str, before: date | None = None) -> None:
@@ -282,10 +352,73 @@ def refresh_dictionary(spark: SparkSession, data: str, output: str) -> None:
     journal.refresh_dictionary(tables.dictionary, tables.journal, output)
 
 
+def restate_turnover(spark: SparkSession, data: str, output: str) -> None:
+    """Add new or older lines and discounts to the stored shop turnover, logging every shop-day that changes."""
+    tables = Tables(spark, data)
+    ShopTotals(spark, output).take(tables.lines, tables.discounts, tables.dictionary)
+
+
+def summarise_days(spark: SparkSession, data: str, output: str, days: list[date] | None = None) -> None:
+    """Add or replace the daily summaries from which any period is answered."""
+    DaySummaries(spark, output).store(enriched_lines(spark, data), days)
+
+
+def report_period(
+    spark: SparkSession, store: str, output: str, first_day: date | None = None, last_day: date | None = None
+) -> None:
+    """Release a period's promotion summary and ranking by receipts, from the daily summaries alone."""
+    summaries, draft = DaySummaries(spark, store), releases.Draft(spark, output)
+    for answer in (summaries.promo_summary, summaries.top_promos_by_receipts):
+        draft.write_table(answer.__name__, answer(first_day, last_day))
+    draft.commit()
+
+
+def colocate(spark: SparkSession, data: str, output: str, buckets: int | None = None) -> None:
+    """Add or replace days in bucketed tables of lines and discounts, which join without a shuffle."""
+    tables = Tables(spark, data)
+    ColocatedSales(spark, output).put_days(tables.lines, tables.discounts, buckets)
+
+
+def archive(spark: SparkSession, data: str, output: str, load: str) -> None:
+    """Add lines and discounts to the archive of all deliveries."""
+    tables = Tables(spark, data)
+    DeliveryArchive(spark, output).load(tables.lines, tables.discounts, load)
+
+
+def compact(spark: SparkSession, store: str, horizon: datetime) -> None:
+    """Delete the archive's deliveries that were superseded before the horizon, and merge its small files."""
+    DeliveryArchive(spark, store).compact(horizon)
+
+
+def report_as_of(spark: SparkSession, store: str, dictionary: str, output: str, moment: datetime) -> None:
+    """Release the main report from the archive, as it was known at an earlier moment."""
+    names = _read(spark, dictionary, read_promo_dictionary)
+    reports.report_from_tables(*DeliveryArchive(spark, store).as_of(moment), names, output)
+
+
+def store_cards(spark: SparkSession, data: str, output: str) -> None:
+    """Add discounts, card scans and discount files to the stores from which cards can be erased."""
+    CardStores(spark, output).add({name: Tables(spark, data).read(name) for name in STORE_NAMES})
+
+
+def erase_cards(
+    spark: SparkSession, store: str, unused_since: datetime | None = None, cards: str | None = None
+) -> None:
+    """Erase dormant cards, or those of a table, from the stores for good."""
+    if bool(unused_since) == bool(cards):
+        raise SystemExit("erase-cards needs either --unused-since or --cards")
+    if cards:
+        CardStores(spark, store).erase(spark.read.parquet(cards))
+    else:
+        CardStores(spark, store).erase_dormant(unused_since)
+
+
 _COMMANDS = (
     query,
     report_by_name,
     report_by_code,
+    release_shops,
+    show_release,
     ingest_receipts,
     ingest_discounts,
     follow_receipts,
@@ -301,6 +434,15 @@ _COMMANDS = (
     backfill,
     refresh_totals,
     refresh_dictionary,
+    restate_turnover,
+    summarise_days,
+    report_period,
+    colocate,
+    archive,
+    compact,
+    report_as_of,
+    store_cards,
+    erase_cards,
 )
 
 

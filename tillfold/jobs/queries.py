@@ -6,26 +6,36 @@ it reads back from there. Jobs that build on their own earlier runs are taken th
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.domain import LINE_KEY, RECEIPT_KEY
-from tillfold.functions.dates import ISO_DAY, day_of, run_stamp
+from tillfold.domain import LINE_KEY, RECEIPT_KEY, SHOP_DAY_KEY
+from tillfold.functions.dates import ISO_DAY, run_stamp, wall_time_literal
 from tillfold.functions.numbers import money_total
 from tillfold.jobs import history, ingest, journal, nightly, reports, sheets
+from tillfold.jobs.archive import DeliveryArchive
 from tillfold.jobs.backfill import backfill_daily_summaries
+from tillfold.jobs.colocated import ColocatedSales
+from tillfold.jobs.erasure import STORE_NAMES, CardStores
 from tillfold.jobs.late_data import refresh_item_totals
+from tillfold.jobs.periods import DaySummaries
 from tillfold.jobs.promo_export import export_promotions
+from tillfold.jobs.restatement import ShopTotals
+from tillfold.jobs.shop_release import ShopRelease
+from tillfold.operators.joins import join_on
 from tillfold.plans.profiling import JOURNAL_ORDER
 from tillfold.plans.queries import REPORT_DATE
-from tillfold.report import metrics
 from tillfold.report.detail import detail_report
-from tillfold.report.enrichment import exclude_rounding, use_promo_names
+from tillfold.report.enrichment import enrich, exclude_rounding
+from tillfold.report.facts import Facts
 from tillfold.report.queries import enriched_lines, metric_lines
 from tillfold.report.rules import BY_CODE
 from tillfold.report.summaries import product_summary, promo_summary, shop_summary
-from tillfold.sinks.outputs import publish_shops, read_snapshots, write_by_shop, write_snapshot
+from tillfold.sinks.outputs import publish_shops, write_by_shop
+from tillfold.sinks.releases import Draft, Release, read_snapshots, write_snapshot
 from tillfold.sinks.scratch import materialize, scratch_folder
 from tillfold.sources.feeds import read_receipt_lines
 from tillfold.sources.layouts import RECEIPT_HEADERS
@@ -33,6 +43,16 @@ from tillfold.sources.tables import Tables
 
 # The headings that the report's readers know: day, shop, and the article's total sales in roubles.
 READER_HEADINGS = {"detail": {"oper_day": "Дата", "shop": "Магазин", "item_sales": "Итого проданного товара, руб"}}
+# The titles that they know: "All shops", and "Shop_" with its number.
+READER_SHEETS = sheets.SheetOptions(byte_order_mark=True, all_shops="Все магазины", shop_prefix="Магазин_")
+
+_SHEET_AMOUNTS = {
+    "all_shops": "line_amount",
+    "shops": "line_amount",
+    "top_promos_by_share": "sales",
+    "top_promos_by_receipts": "receipts",
+    "top_promos_by_discount": "discount",
+}
 
 
 def promo_report_by_name(
@@ -77,15 +97,51 @@ def report_spreadsheet_export(
     spark: SparkSession, data_dir: str, folder: str | None = None, run_date: date = REPORT_DATE
 ) -> DataFrame:
     """Write the history's detail and both summaries for spreadsheets; return what each column of the files holds."""
-    run_folder = f"{folder or scratch_folder(spark, 'sheets')}/{run_stamp(run_date)}"
-    enriched = materialize(use_promo_names(enriched_lines(spark, data_dir)), "enriched")
+    inputs = Tables(spark, data_dir)
+    draft = Draft(spark, f"{folder or scratch_folder(spark, 'sheets')}/{run_stamp(run_date)}")
+    facts = Facts.by_name(inputs.lines, inputs.discounts, inputs.dictionary)
     tables = {
-        "detail": detail_report(metrics.metric_lines(enriched)),
-        "promotions": promo_summary(enriched),
-        "products": product_summary(enriched),
+        "detail": detail_report(facts.metric_lines()),
+        "promotions": promo_summary(facts.rows),
+        "products": product_summary(facts.rows),
     }
-    sheets.export_sheets(tables, run_folder, READER_HEADINGS)
-    return sheets.sheet_contents(tables, run_folder)
+    sheets.export_sheets(draft, tables, sheets.SheetOptions(READER_HEADINGS))
+    return sheets.sheet_contents(tables, draft.commit())
+
+
+def shop_report_release(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    run_date: date = REPORT_DATE,
+    first_run: date = date(2025, 3, 17),
+) -> DataFrame:
+    """Release the shop sheets early, then in a run that stops, then in full; return what readers find after each."""
+    tables = Tables(spark, data_dir)
+    folder = folder or scratch_folder(spark, "release")
+
+    def start(before: date | None = None) -> ShopRelease:
+        return ShopRelease(*_sales_loaded(tables, None, before), tables.dictionary, folder, run_date, READER_SHEETS)
+
+    def visible(after_run: int) -> DataFrame:
+        release = Release.current(spark, f"{folder}/{run_stamp(run_date)}")
+        found = sheets.sheet_totals(release, _SHEET_AMOUNTS).select(
+            F.lit(after_run).alias("after_run"),
+            "sheet",
+            F.lit(release.run).alias("visible_run"),
+            F.lit(release.record["rows_read"]["lines"]).cast("long").alias("lines_read"),
+            "row_count",
+            "filled",
+            F.col("total").cast("decimal(38,2)"),
+        )
+        return materialize(found, "visible")
+
+    start(first_run).run()
+    after_first = visible(1)
+    start().write_shop_sheets()
+    after_second = visible(2)
+    start().run()
+    return after_first.union(after_second).union(visible(3))
 
 
 def receipt_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -221,7 +277,7 @@ def dated_snapshot_rerun(
     lines = Tables(spark, data_dir).lines
     folder = folder or scratch_folder(spark, "snapshots")
     for run_date in run_dates:
-        write_snapshot(_loaded_before(lines, run_date), folder, run_date)
+        write_snapshot(_loaded(lines, None, run_date), folder, run_date)
     write_snapshot(lines, folder, run_dates[-1])
     return (
         read_snapshots(spark, folder)
@@ -236,10 +292,81 @@ def late_data_totals_refresh(
     """Store the article totals as they stood on an earlier day, refresh them with the rest, and return them."""
     tables = Tables(spark, data_dir)
     folder = folder or scratch_folder(spark, "totals")
-    loaded_then = [_loaded_before(rows, first_run) for rows in (tables.lines, tables.discounts)]
-    refresh_item_totals(*loaded_then, tables.dictionary, folder)
+    refresh_item_totals(*_sales_loaded(tables, None, first_run), tables.dictionary, folder)
     return refresh_item_totals(tables.lines, tables.discounts, tables.dictionary, folder)
 
 
-def _loaded_before(rows: DataFrame, day: date) -> DataFrame:
-    return rows.where(day_of("loaded_at") < day)
+def shop_totals_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_load: date = date(2025, 3, 17),
+    second_load: date = date(2025, 4, 7),
+) -> DataFrame:
+    """Keep shop turnover through two runs and a backfill of older deliveries; return the log of its changes."""
+    tables = Tables(spark, data_dir)
+    totals = ShopTotals(spark, folder or scratch_folder(spark, "turnover"))
+    for since, before in ((first_load, second_load), (second_load, None), (None, first_load)):
+        totals.take(*_sales_loaded(tables, since, before), tables.dictionary)
+    return totals.change_log()
+
+
+def promo_period_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store a summary of each day; from those alone, summarise every week, four weeks and month, and all days."""
+    summaries = DaySummaries(spark, folder or scratch_folder(spark, "days"))
+    summaries.store(enriched_lines(spark, data_dir))
+    return summaries.calendar_summary()
+
+
+def colocated_enriched_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store lines and discounts in matching buckets; return the enriched lines, joined there without a shuffle."""
+    tables = Tables(spark, data_dir)
+    sales = ColocatedSales(spark, folder or scratch_folder(spark, "buckets"))
+    sales.put_days(tables.lines, tables.discounts)
+    return sales.enriched(tables.dictionary)
+
+
+def history_as_of_report(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    loads_before: Sequence[date] = (date(2025, 3, 17), date(2025, 4, 7)),
+    moments: Sequence[date] = (date(2025, 3, 31), date(2025, 4, 7), date(2025, 5, 1)),
+) -> DataFrame:
+    """Archive all deliveries and compact them up to the first moment; return each shop-day as known at each moment."""
+    tables = Tables(spark, data_dir)
+    archive = DeliveryArchive(spark, folder or scratch_folder(spark, "archive"))
+    for since, before in pairwise([None, *loads_before, None]):
+        archive.load(*_sales_loaded(tables, since, before), name=f"since {since}")
+    archive.compact(min(moments))
+    stored = archive.stored("lines").groupBy(*SHOP_DAY_KEY).agg(F.count("*").alias("stored_rows"))
+
+    def known_at(moment: date) -> DataFrame:
+        lines, discounts = archive.as_of(moment)
+        shown = lines.groupBy(F.lit(moment).alias("as_of"), *SHOP_DAY_KEY).agg(F.count("*").alias("line_rows"))
+        reported = enrich(lines, discounts, tables.dictionary).groupBy(*SHOP_DAY_KEY)
+        reported = reported.agg(F.count("*").alias("report_rows"), money_total("line_amount").alias("sales"))
+        return join_on(join_on(shown, stored, SHOP_DAY_KEY), reported, SHOP_DAY_KEY, "left")
+
+    return reduce(DataFrame.union, map(known_at, moments)).fillna(0, ["report_rows", "sales"])
+
+
+def dormant_card_erasure(
+    spark: SparkSession, data_dir: str, folder: str | None = None, cut_off: date = date(2025, 4, 21)
+) -> DataFrame:
+    """Store discounts, scans and XML, and erase the dormant cards there; return what went and what is left."""
+    tables, keys = Tables(spark, data_dir), ("store", "load_day")
+    stores = CardStores(spark, folder or scratch_folder(spark, "cards"))
+    stores.add({name: tables.read(name) for name in STORE_NAMES})
+    stores.erase_dormant(cut_off)
+    erased = stores.record().groupBy(*keys).agg(F.sum("erased").alias("erased"))
+    return join_on(erased, stores.contents(), keys, "left").fillna(0, ["row_count", "mentions", "cards"])
+
+
+def _loaded(rows: DataFrame, since: date | None, before: date | None) -> DataFrame:
+    rows = rows.where(F.col("loaded_at") >= wall_time_literal(since)) if since else rows
+    return rows.where(F.col("loaded_at") < wall_time_literal(before)) if before else rows
+
+
+def _sales_loaded(tables: Tables, since: date | None, before: date | None) -> list[DataFrame]:
+    return [_loaded(rows, since, before) for rows in (tables.lines, tables.discounts)]

@@ -1,7 +1,27 @@
-"""What the jobs that need no XML should leave behind, in plain DuckDB SQL, which the tests compare."""
+"""What the jobs that parse no XML should leave behind, in plain DuckDB SQL, which the tests compare."""
 
 from tillfold.plans.sql import JOURNAL_ITEMS, PROJECT_ITEMS, PROJECT_OUTLINE, PROJECT_OVERVIEW
-from tillfold.report.sql import ENRICHED_LINES, ITEM_DAY_TOTALS, KEYED_DISCOUNTS, METRIC_LINES
+from tillfold.report.sql import (
+    ENRICHED_LINES,
+    ITEM_DAY_TOTALS,
+    KEYED_DISCOUNTS,
+    METRIC_LINES,
+    RECEIPT,
+    SHOP_DAY_TOTALS,
+    TOP_PROMOS_BY_DISCOUNT,
+    TOP_PROMOS_BY_RECEIPTS,
+    TOP_PROMOS_BY_SHARE,
+)
+
+
+def _over_loads(condition: str, statement: str) -> str:
+    """The statement over just those lines and discounts that meet the condition."""
+    return f"""
+    WITH receipt_lines AS (FROM main.receipt_lines WHERE {condition}),
+         line_discounts AS (FROM main.line_discounts WHERE {condition})
+    FROM ({statement})
+    """
+
 
 SHOP_SPLIT_EXPORT = f"""
 SELECT shop, left('Shop_' || shop, 31) AS shop_label, count(*) AS row_count, count(DISTINCT oper_day) AS days,
@@ -99,3 +119,117 @@ SELECT * FROM ({ITEM_DAY_TOTALS})
 JOIN (SELECT oper_day, shop, max(loaded_at) >= DATE '2025-04-07' AS refreshed FROM loads GROUP BY ALL)
     USING (oper_day, shop)
 """
+
+
+def _sheet(title: str, rows: str, amount: str, grouping: str = "") -> str:
+    return f"""
+    SELECT {title} AS sheet, count(*) AS row_count, coalesce(sum(filled), 0)::BIGINT AS filled,
+           coalesce(sum({amount}), 0)::DECIMAL(38,2) AS total
+    FROM (SELECT *, list_count([UNPACK(nullif(COLUMNS(*)::VARCHAR, ''))]) AS filled FROM ({rows})) {grouping}
+    """
+
+
+_RELEASED_SHEETS = f"""
+SELECT (SELECT count(*) FROM receipt_lines) AS lines_read, * FROM (
+    {_sheet("'Все магазины'", METRIC_LINES, "line_amount")}
+    UNION ALL {_sheet("left('Магазин_' || shop, 31)", METRIC_LINES, "line_amount", "GROUP BY shop")}
+    UNION ALL {_sheet("'top_promos_by_share'", TOP_PROMOS_BY_SHARE, "sales")}
+    UNION ALL {_sheet("'top_promos_by_receipts'", TOP_PROMOS_BY_RECEIPTS, "receipts")}
+    UNION ALL {_sheet("'top_promos_by_discount'", TOP_PROMOS_BY_DISCOUNT, "discount")})
+"""
+
+SHOP_REPORT_RELEASE = f"""
+SELECT after_run, sheet, visible_run, lines_read, row_count, filled, total
+FROM (SELECT 1 AS visible_run, * FROM ({_over_loads("loaded_at < '2025-03-17'", _RELEASED_SHEETS)})
+      UNION ALL SELECT 3, * FROM ({_RELEASED_SHEETS}))
+JOIN (VALUES (1, 1), (2, 1), (3, 3)) runs (after_run, visible_run) USING (visible_run)
+"""
+
+_FIRST_RUN = "loaded_at >= '2025-03-17' AND loaded_at < '2025-04-07'"
+
+SHOP_TOTALS_RESTATEMENT = f"""
+WITH states AS (
+    SELECT 1 AS run_no, * FROM ({_over_loads(_FIRST_RUN, SHOP_DAY_TOTALS)})
+    UNION ALL SELECT 2, * FROM ({_over_loads("loaded_at >= '2025-03-17'", SHOP_DAY_TOTALS)})
+    UNION ALL SELECT 3, * FROM ({SHOP_DAY_TOTALS})
+), earlier AS (
+    SELECT run_no + 1 AS run_no, shop, oper_day, shop_sales AS sales_before, shop_receipts AS receipts_before
+    FROM states WHERE run_no < 3
+), inputs AS (
+    SELECT DISTINCT if(loaded_at < '2025-03-17', 3, if(loaded_at < '2025-04-07', 1, 2)) AS run_no, shop, oper_day,
+           true AS direct
+    FROM (SELECT shop, oper_day, loaded_at FROM receipt_lines
+          UNION ALL SELECT shop, oper_day, loaded_at FROM {KEYED_DISCOUNTS})
+)
+SELECT run_no, shop, oper_day, if(sales_before IS NULL, 'insert', if(shop_sales IS NULL, 'delete', 'update')) AS change,
+       shop_sales, shop_receipts, sales_before, receipts_before, direct IS NULL AS indirect
+FROM (FROM states FULL JOIN earlier USING (run_no, shop, oper_day)) LEFT JOIN inputs USING (run_no, shop, oper_day)
+WHERE shop_sales IS DISTINCT FROM sales_before OR shop_receipts IS DISTINCT FROM receipts_before
+"""
+
+COLOCATED_ENRICHED_LINES = ENRICHED_LINES
+
+PROMO_PERIOD_SUMMARY = f"""
+WITH lines AS (SELECT *, date_trunc('week', oper_day)::DATE AS monday FROM ({ENRICHED_LINES}))
+SELECT period, from_day, promo_name, mechanic, coalesce(sum(line_amount), 0)::DECIMAL(28,2) AS sales,
+       count(DISTINCT [fiscal_doc]) AS receipts, coalesce(sum(line_discount), 0)::DECIMAL(28,2) AS discount
+FROM (SELECT 'week' AS period, monday AS from_day, * FROM lines
+      UNION ALL SELECT 'four_weeks', monday - unnest([0, 7, 14, 21]), * FROM lines
+      UNION ALL SELECT 'month', date_trunc('month', oper_day)::DATE, * FROM lines
+      UNION ALL SELECT 'all', NULL, * FROM lines)
+WHERE period = 'all' OR oper_day IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _shown(rows: str, moment: str) -> str:
+    """The rows of each receipt's latest delivery before the moment, and all earlier rows of no receipt."""
+    return f"""
+    FROM {rows} WHERE loaded_at < '{moment}'
+    QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY {RECEIPT}) OR {RECEIPT.replace(",", " IS NULL OR")} IS NULL
+    """
+
+
+def _known_at(moment: str) -> str:
+    discounts = "(SELECT *, sale_time::DATE AS oper_day FROM main.line_discounts)"
+    return f"""(
+    WITH receipt_lines AS ({_shown("main.receipt_lines", moment)}),
+         line_discounts AS (SELECT * EXCLUDE (oper_day) FROM ({_shown(discounts, moment)}))
+    SELECT DATE '{moment}' AS as_of, oper_day, shop, count(*) FILTER (kind = 'shown') AS line_rows,
+           count(*) FILTER (kind = 'stored') AS stored_rows, count(*) FILTER (kind = 'reported') AS report_rows,
+           coalesce(sum(line_amount) FILTER (kind = 'reported'), 0)::DECIMAL(28,2) AS sales
+    FROM (SELECT 'shown' AS kind, * FROM receipt_lines
+          UNION ALL SELECT 'stored', * FROM ({_shown("main.receipt_lines", "2025-03-31")})
+          UNION ALL SELECT 'stored', * FROM main.receipt_lines WHERE loaded_at >= '2025-03-31'
+          UNION ALL BY NAME SELECT 'reported' AS kind, * FROM ({ENRICHED_LINES}))
+    GROUP BY ALL
+    HAVING line_rows > 0)"""
+
+
+HISTORY_AS_OF_REPORT = " UNION ALL ".join(map(_known_at, ("2025-03-31", "2025-04-07", "2025-05-01")))
+
+DORMANT_CARD_ERASURE = r"""
+WITH stored AS (
+    SELECT 'line_discounts' AS store, loaded_at AS arrived, [card_number] AS cards, NULL AS size FROM line_discounts
+    UNION ALL SELECT 'receipt_cards', loaded_at, [card_number], NULL FROM receipt_cards
+    UNION ALL SELECT 'discount_feed', received_at,
+                     [quoted[2:-2] FOR quoted IN regexp_extract_all(
+                         xml_text, '(?:^|[^\w.:-])card-number\s*=\s*("[^"]*"|''[^'']*'')', 1)],
+                     strlen(xml_text)
+    FROM discount_feed
+), mentions AS (
+    SELECT *, max(arrived) OVER (PARTITION BY card) < '2025-04-21' AS dormant
+    FROM (SELECT store, arrived, unnest(cards) AS card FROM stored)
+    WHERE card <> ''
+), uses AS (
+    SELECT store, arrived::DATE AS load_day, count(*) FILTER (dormant) AS gone,
+           sum(strlen(card)) FILTER (dormant) AS bytes_gone, count(*) FILTER (NOT dormant) AS kept,
+           count(DISTINCT card) FILTER (NOT dormant) AS kept_cards
+    FROM mentions GROUP BY ALL
+)
+SELECT store, load_day, coalesce(gone, 0) AS erased, held - if(store = 'receipt_cards', erased, 0) AS row_count,
+       coalesce(kept, 0) AS mentions, coalesce(kept_cards, 0) AS cards,
+       (size - coalesce(bytes_gone, 0))::BIGINT AS text_bytes
+FROM (SELECT store, arrived::DATE AS load_day, count(*) AS held, sum(size) AS size FROM stored GROUP BY ALL)
+LEFT JOIN uses USING (store, load_day)
+"""
