@@ -57,14 +57,17 @@ def join_salted(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Measure a stored `lookup` of flat columns: broadcast it if it is small, and otherwise use `join_salted`."""
+    """Measure a stored `lookup` of flat columns and broadcast it if it is small.
+
+    Otherwise it is shuffled: by `join_salted` if a key may be hot, which is what the columns `by` are given for.
+    """
     lengths = [or_zero(F.octet_length(name)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
     size = lookup.agg(or_zero(F.sum(sum(lengths, F.lit(16 * len(lookup.columns)))))).first()[0]
     if size <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return join_salted(rows, lookup, keys, by, how)
+    return join_salted(rows, lookup, keys, by, how) if by else join_on(rows, lookup, keys, how)
 
 
 def _hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
