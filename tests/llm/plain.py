@@ -3,10 +3,12 @@
 import math
 import re
 import struct
+import unicodedata
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import accumulate, count, pairwise, product
+from statistics import fmean
 
 import numpy as np
 import xxhash
@@ -187,3 +189,114 @@ def source_divergences(docs: list[tuple], min_documents: int, k: int) -> list[tu
                 ranked = sorted(items.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
                 found += [(lang, source, part, *item, rank) for rank, item in enumerate(ranked, 1)]
     return sorted(found)
+
+
+def letter_words(text: str | None) -> list[str]:
+    spaced = "".join(letter if unicodedata.category(letter)[0] in "LM" else " " for letter in text or "")
+    return spaced.lower().split()
+
+
+def fewest_sequences(lengths: list[int], capacity: int, rooms: tuple = ()) -> int:
+    """Try every open sequence, and a new one, for every piece."""
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    fitting = {(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate(rooms) if room >= first}
+    return min(fewest_sequences(rest, capacity, after) for after in {*fitting, (*rooms, capacity - first)})
+
+
+def jensen_shannon(one: list[float], other: list[float]) -> float:
+    if not sum(one):
+        return 1.0
+    pairs = [(p / sum(one), q / sum(other)) for p, q in zip(one, other)]
+    return math.sqrt(sum(own * math.log2(2 * own / sum(pair)) for pair in pairs for own in pair if own) / 2)
+
+
+def quality_verdicts(docs: list[tuple[str | None, str]], classes: Iterable[str]) -> list[tuple]:
+    """For rows of language and text: whether it is kept, its nearest language, and its two distances."""
+    counts = defaultdict(Counter)
+    for lang, text in docs:
+        counts[lang].update(letter_words(text))
+    common = {lang: sorted(seen, key=lambda word: (-seen[word], word))[:16] for lang, seen in counts.items() if lang}
+
+    def histograms(text, lang):
+        special = dict.fromkeys(" \t\n\v\f\r", "Zs") | dict.fromkeys("#*$%&|<>", "So")
+        kinds = Counter(special.get(letter, unicodedata.category(letter)) for letter in text)
+        used = Counter(word if word in common[lang] else None for word in letter_words(text))
+        return [sum(map(kinds.__getitem__, each.split())) for each in classes], [used[w] for w in (*common[lang], None)]
+
+    def nearest(text, references):
+        ranked = []
+        for lang, reference in references.items():
+            own = histograms(text, lang)
+            distances = list(map(jensen_shannon, own, reference))
+            noise = [2 * (len(bins) - 1) / (8 * math.log(2) * max(sum(bins), 1)) for bins in own]
+            excess = max(d / math.sqrt(limit**2 + n) for d, limit, n in zip(distances, (0.17, 0.22), noise))
+            ranked.append((excess, lang, *distances))
+        return min(ranked, default=(0,))
+
+    usable = {(lang, text) for lang, text in docs if lang and letter_words(text) and not base_counts(text)[-1]}
+    references = {}
+    for _ in range(2):
+        accepted = [(lang, histograms(text, lang)) for lang, text in usable if nearest(text, references)[0] <= 1]
+        references = {
+            name: [sum(np.divide(own[at], sum(own[at])) for lang, own in accepted if lang == name) for at in (0, 1)]
+            for name in common
+        }
+    found = [(nearest(text, references), base_counts(text)[-1]) for _, text in docs]
+    return [(excess <= 1 and not failed, *rest) for (excess, *rest), failed in found]
+
+
+def toxicity_score(text: str | None, terms: list[str], weights: list[float]) -> float:
+    found = letter_words(text)
+    uses = Counter(found) + Counter(f"{word[:size]}-" for word in found for size in range(4, min(len(word), 7) + 1))
+    margin = weights[-1]
+    for term, by_count, by_density in zip(terms, weights[::2], weights[1::2]):
+        if uses[term]:
+            margin += by_count * min(uses[term] / 4, 1) + by_density * math.sqrt(min(100 * uses[term] / len(found), 1))
+    return 1 / (1 + math.exp(-margin))
+
+
+def _ngram_buckets(word: str) -> list[int]:
+    """The hashed 1- to 4-grams of a word between spaces, each letter being mixed in by SplitMix64."""
+    padded, buckets = f" {word} ", []
+    for start in range(len(padded) - 1):
+        value = 0
+        for letter in padded[start : start + 4]:
+            value = ((value ^ ord(letter)) + 0x9E3779B97F4A7C15) % 2**64
+            value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+            value ^= value >> 31
+            buckets.append(value >> 47)
+    return buckets
+
+
+def predicted_languages(training: list[tuple[str, str]], texts: list[str]) -> list[tuple[str, float]]:
+    """One naive Bayes classifier for every split of the languages in two, then loss-weighted decoding."""
+    languages, counts = sorted({lang for lang, _ in training}), defaultdict(Counter)
+    for lang, text in set(training):
+        counts[lang].update(bucket for word in set(letter_words(text)) for bucket in _ngram_buckets(word))
+    totals = {lang: counts[lang].total() for lang in languages}
+    sides = [dict(zip(languages, (*signs, -1))) for signs in product((1, -1), repeat=len(languages) - 1) if 1 in signs]
+
+    def margin(text, signs):
+        odds = ngrams = 0
+        for word, uses in Counter(letter_words(text)).items():
+            ngrams += 4 * (len(word) + 1) * math.sqrt(uses)
+            for bucket in _ngram_buckets(word):
+                rates = {lang: counts[lang][bucket] / totals[lang] for lang in languages}
+                plus, minus = (fmean(rates[lang] for lang in rates if signs[lang] == side) for side in (1, -1))
+                floor = 0.01 * (fmean(rates.values()) + 2**-17)
+                odds += math.sqrt(uses) * math.log((plus + floor) / (minus + floor))
+        return odds / math.sqrt(ngrams)
+
+    def reliability(lang, signs):
+        right = [margin(text, signs) * signs[lang] > 0 for own, text in set(training) if own == lang]
+        return (sum(right) + 1) / (len(right) + 2)
+
+    weights, predictions = {lang: [reliability(lang, signs) for signs in sides] for lang in languages}, []
+    for text in texts:
+        losses = {lang: [math.log1p(math.exp(-s[lang] * margin(text, s))) for s in sides] for lang in languages}
+        beliefs = {lang: math.exp(-2 * np.average(losses[lang], weights=weights[lang])) for lang in languages}
+        predictions.append((max(beliefs, key=beliefs.get), max(beliefs.values()) / sum(beliefs.values())))
+    return predictions

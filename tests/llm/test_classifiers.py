@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tests.llm import plain
 from tests.llm.corpus import documents, insulting, prose
 from tests.support import table, values
 from tillfold.llm.language_id import LanguageIdentifier, codewords, decode
-from tillfold.llm.quality import jensen_shannon_distance, judge_quality
-from tillfold.llm.sampling import label_counts, sample_texts
-from tillfold.llm.toxicity import THRESHOLD, ToxicityModel, non_negative_risk
+from tillfold.llm.quality import CHARACTER_CLASSES, jensen_shannon_distance, judge_quality
+from tillfold.llm.sampling import draw, label_counts, lowest_draws, sample_texts
+from tillfold.llm.toxicity import THRESHOLD, ToxicityModel, Training, non_negative_risk
 
 DOCS = "doc_id long, text string, lang string"
 
@@ -37,6 +38,10 @@ def test_noise_is_rejected_even_if_its_copies_are_a_third_of_a_language(chance):
     verdicts = judge_quality(table(DOCS, rows))
     expected = [(no, lang) for no, _, lang in clean] + [(90, "aa"), (91, "aa")]
     assert values(verdicts.where("kept"), "doc_id", "nearest_lang") == expected
+    by_hand = plain.quality_verdicts([(lang, text) for _, text, lang in rows], CHARACTER_CLASSES.values())
+    found = values(verdicts, "doc_id", "kept", "nearest_lang", "char_distance", "word_distance")
+    for row, wanted in zip(found, by_hand, strict=True):
+        assert row[1:3] == wanted[:2] and row[3:] == approx(wanted[2:])
 
 
 def test_the_risk_is_prior_corrected_and_never_rewards_going_below_zero():
@@ -60,6 +65,25 @@ def test_toxicity_is_learned_without_clean_examples_and_seen_at_the_end_of_a_lon
     long = prose(chance, "bb", 2000)
     scored = documents([*unlabelled, f"{long} {' '.join(confirmed[:8])}", long, None])
     assert values(scored.where(model.score() >= THRESHOLD), "doc_id") == [(no,) for no in range(0, 401, 5)]
+    for text, score in scored.select("text", model.score()).collect():
+        assert score == approx(plain.toxicity_score(text, model.terms.to_pylist(), model.weights))
+
+
+def test_long_words_count_whole_and_a_bound_on_features_thins_only_the_texts(chance):
+    toxic, harmless = "x" * 60 + "a", "x" * 60 + "b"
+    texts = [f"{prose(chance, 'aa', 20)} {toxic if no % 5 == 0 else harmless}" for no in range(1000)]
+    model = ToxicityModel.fit(documents(texts[::5]), documents(texts), 0.21, Training(max_features=300, max_terms=None))
+    assert values(documents([toxic, harmless]).where(model.score() >= THRESHOLD), "doc_id") == [(0,)]
+
+
+def test_languages_and_scores_are_those_of_a_plain_training_and_decoding(chance):
+    training = [(lang, prose(chance, lang, size)) for lang in ("aa", "bb", "cc") for size in (2, 30, 30, 60)]
+    training += [training[0], ("aa", prose(chance, "bb", 20))]
+    texts = [f"{prose(chance, one, 4)} {prose(chance, other, 3)}" for one in ("aa", "cc") for other in ("aa", "bb")]
+    model = LanguageIdentifier.fit(table("lang string, text string", training))
+    found = values(documents(texts).select("doc_id", model.predict().alias("is")), "doc_id", "is.lang_pred", "is.score")
+    expected = plain.predicted_languages(training, texts)
+    assert [row[1:] for row in found] == [(lang, approx(score, abs=1e-5)) for lang, score in expected]
 
 
 @pytest.mark.parametrize("languages", [4, 6, 40])
@@ -102,3 +126,13 @@ def test_samples_are_bounded_distinct_and_independent_of_partitioning():
     assert one == other and len(set(one)) == 25
     with pytest.raises(ValueError, match="more than 1 labels"):
         label_counts(docs, F.col("lang"), 1)
+
+
+def test_a_flood_of_copies_changes_no_sample(spark):
+    docs = table(DOCS, [(no, str(no), "aa" if no > 4 else "bb") for no in range(100)])
+    flooded = docs.union(spark.range(20_000).selectExpr("id", "if(id % 2 = 0, '0', '9')", "if(id % 2 = 0, 'bb', 'aa')"))
+    lang = F.col("lang")
+    one, other = (values(sample_texts(rows, lang, label_counts(rows, lang, 2), 20)) for rows in (docs, flooded))
+    assert one == other and [label for label, _, _ in one] == ["aa"] * 20 + ["bb"] * 5
+    draws = flooded.select(draw("text").alias("draw"))
+    assert values(lowest_draws(draws, 20_100, 30)) == values(draws.distinct())[:30]

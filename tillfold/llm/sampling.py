@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.llm.tasks import whole_text
 from tillfold.operators.ranking import top_k_per_group
-from tillfold.sinks.scratch import materialize
-
-_OVERDRAW = 4
+from tillfold.sinks.scratch import WorkingTable, materialize
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -35,22 +33,33 @@ def text_draw() -> Column:
     return draw(whole_text())
 
 
-def _generous_draw(count: int, size: int) -> float:
-    """A draw below which several times `size` of `count` rows lie, so that only those need to be ranked."""
-    return 2.0**63 * _OVERDRAW * size / max(count, 1)
+def _last_draws(draws: DataFrame, size: int) -> dict[str, int]:
+    """For each of a few `label`s, the highest of its `size` lowest distinct values of `draw`.
+
+    Draws are counted by their number of bits. Only the shortest are ranked, about twice `size` of them at most.
+    """
+    with WorkingTable("draws") as working:
+        draws = working.replace(draws.distinct().withColumn("bits", F.length(F.bin("draw"))))
+        shorter = F.sum("count").over(Window.partitionBy("label").orderBy("bits")) - F.col("count")
+        needed = draws.groupBy("label", "bits").count().withColumn("shorter", shorter).where(F.col("shorter") < size)
+        shortest = draws.join(F.broadcast(needed), ["label", "bits"], "left_semi")
+        return dict(top_k_per_group(shortest, ["label"], ["draw"], size).groupBy("label").max("draw").collect())
 
 
 def lowest_draws(rows: DataFrame, count: int, size: int) -> DataFrame:
-    """At most `size` of the `count` rows: those with the lowest `draw`."""
-    return rows.where(F.col("draw") <= _generous_draw(count, size)).orderBy("draw").limit(size)
+    """Of the `count` rows, one for each of the `size` lowest values of `draw`, however often those repeat."""
+    if count > size:
+        last = _last_draws(rows.select(F.lit("").alias("label"), "draw"), size)
+        rows = rows.where(F.col("draw") <= last.get("", -1))
+    return rows.dropDuplicates(["draw"]).orderBy("draw").limit(size)
 
 
-def _per_label(values: Mapping[str, float]) -> Column:
+def _per_label(values: Mapping[str, int]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("label")]
 
 
 def sample_texts(docs: DataFrame, label: Column, counts: Mapping[str, int], size: int) -> DataFrame:
-    """At most `size` distinct texts for each `label`, given its `label_counts`: those with the lowest `draw`.
+    """For each `label`, given its `label_counts`, its `size` distinct texts with the lowest `draw`, or all it has.
 
     The draw is a hash of the text. So the sample does not depend on partitioning, and a text with many copies
     weighs no more than any other.
@@ -58,8 +67,6 @@ def sample_texts(docs: DataFrame, label: Column, counts: Mapping[str, int], size
     texts = docs.select(label.alias("label"), whole_text().alias("text"))
     texts = texts.where(F.col("label").isNotNull()).withColumn("draw", draw("text"))
     if max(counts.values(), default=0) > size:
-        generous = {name: _generous_draw(count, size) for name, count in counts.items()}
-        draws = texts.select("label", "draw").where(F.col("draw") <= _per_label(generous)).distinct()
-        last_draws = top_k_per_group(draws, ["label"], ["draw"], size).groupBy("label").max("draw").collect()
-        texts = texts.where(F.col("draw") <= _per_label(dict.fromkeys(counts, -1) | dict(last_draws)))
+        last_draws = dict.fromkeys(counts, -1) | _last_draws(texts.select("label", "draw"), size)
+        texts = texts.where(F.col("draw") <= _per_label(last_draws))
     return materialize(texts.dropDuplicates(["label", "draw"]), "sample")

@@ -17,10 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh128_hexdigest
 
 from tillfold.functions import ColumnOrName
-from tillfold.llm.arrays import as_lists, list_runs, owners_of, ranges, run_sums
-from tillfold.llm.sampling import lowest_draws, sample_texts, text_draw
+from tillfold.llm.arrays import as_lists, list_runs, owners_of, run_sums
+from tillfold.llm.sampling import draw, lowest_draws, sample_texts, text_draw
 from tillfold.llm.tasks import per_text
 from tillfold.llm.words import Words, count_words, letter_words, places_in
 from tillfold.operators.partitioning import spread
@@ -29,7 +30,8 @@ from tillfold.sinks.scratch import materialize
 THRESHOLD = 0.7
 STEM_LENGTHS = (4, 5, 6, 7)
 
-_MAX_TERM_LENGTH = 40
+# A longer word goes by a hash of its whole, which bounds the size of a term.
+_SPELLED_LENGTH = 40
 # A term's features reach their full value at so many uses, and at one use in so many words.
 _FULL_COUNT = 4
 _DENSITY_SPAN = 100
@@ -44,8 +46,9 @@ class Training:
     Attributes:
         max_confirmed: The most distinct toxic texts to learn from.
         max_unlabelled: The most distinct unlabelled texts to learn from.
-        max_terms: The most terms that the model gets.
-        max_terms_per_text: The most terms, strongest first, that a training text is described by. Scores use all.
+        max_features: About the most features, over all texts of either kind, to hold for the descent. Beyond it a
+            random share of those texts is learned from, each with all its features.
+        max_terms: The most terms that the model gets, strongest first; None for all that have the evidence.
         min_evidence: A term must be this many standard errors more common in toxic than in unlabelled texts.
         min_precision: And at least this share of the texts that have it must be toxic, by the prior.
         steps: Full-batch steps of Adam.
@@ -55,8 +58,8 @@ class Training:
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 40_000
-    max_terms: int = 4096
-    max_terms_per_text: int = 128
+    max_features: int = 5_000_000
+    max_terms: int | None = 4096
     min_evidence: float = 2.5
     min_precision: float = 0.35
     steps: int = 400
@@ -80,7 +83,9 @@ def _generous_prior(toxic: int, labelled: int) -> float:
 def _terms_of(words: pa.StringArray) -> Words:
     """The terms of each word: itself, and with a hyphen each beginning that it is long enough for."""
     lengths = pc.utf8_length(words).to_numpy()
-    owners, terms = [np.arange(len(words))], [pc.utf8_slice_codeunits(words, 0, _MAX_TERM_LENGTH)]
+    is_long = pa.array(lengths > _SPELLED_LENGTH)
+    hashed = [f"#{xxh128_hexdigest(word.encode())}" for word in words.filter(is_long).to_pylist()]
+    owners, terms = [np.arange(len(words))], [pc.replace_with_mask(words, is_long, pa.array(hashed, pa.string()))]
     for length in STEM_LENGTHS:
         owners.append(np.flatnonzero(lengths >= length))
         terms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.take(owners[-1]), 0, length), "-", ""))
@@ -172,8 +177,27 @@ def _telling_terms(sample: DataFrame, sizes: dict[str, int], prior: float, train
     precise = prior * confirmed / sizes[_CONFIRMED] >= training.min_precision * unlabelled / sizes[_UNLABELLED]
     terms = counts.where(precise & (confirmed / sizes[_CONFIRMED] > pooled_rate))
     terms = terms.withColumn("surprise", sum(surprises())).where(F.col("surprise") >= training.min_evidence**2)
-    best = terms.orderBy(F.desc("surprise"), "word").limit(training.max_terms).select("word")
-    return best.toArrow()["word"].combine_chunks().cast(pa.string())
+    best = terms.orderBy(F.desc("surprise"), "word")
+    best = best if training.max_terms is None else best.limit(training.max_terms)
+    return best.select("word").toArrow()["word"].combine_chunks().cast(pa.string())
+
+
+def _examples(sample: DataFrame, terms: pa.StringArray, max_features: int) -> pa.Table:
+    """Whether each text is `confirmed`, and the `numbers` and `values` of the features that scoring would give it."""
+
+    def featurise(texts: pa.StringArray):
+        numbers, values, lengths = _features(texts, terms)
+        return as_lists(numbers, lengths), as_lists(values, lengths)
+
+    features = per_text(featurise, "numbers array<int>, values array<double>", "text").alias("features")
+    examples = spread(sample).select((F.col("label") == _CONFIRMED).alias("confirmed"), "draw", features)
+    examples = materialize(examples.select("confirmed", "draw", "features.*"), "examples")
+    # The sample's own draws are the lowest of the corpus, so its texts are drawn anew. Each kind keeps at least one.
+    share = max_features / F.greatest(F.sum(F.array_size("numbers")), F.lit(1))
+    limits = examples.groupBy("confirmed").agg(F.greatest(share * 2.0**63, F.min(draw("draw"))).alias("limit"))
+    held = examples.join(F.broadcast(limits), "confirmed").where(draw("draw") <= F.col("limit")).toArrow()
+    # In a fixed order, rounding and hence the weights do not depend on partitioning.
+    return held.sort_by([("confirmed", "ascending"), ("draw", "ascending")])
 
 
 @dataclass(frozen=True)
@@ -199,17 +223,7 @@ class ToxicityModel:
             return cls(pa.array([], pa.string()), np.array([np.log(prior / (1 - prior))]))
         sample = samples[_CONFIRMED].union(samples[_UNLABELLED])
         terms = _telling_terms(sample, sizes, prior, training)
-
-        def featurise(texts: pa.StringArray):
-            numbers, values, lengths = _features(texts, terms)
-            strongest = ranges(np.zeros_like(lengths), lengths) < 2 * training.max_terms_per_text
-            return [as_lists(column[strongest], run_sums(strongest, lengths)) for column in (numbers, values)]
-
-        features = per_text(featurise, "numbers array<int>, values array<double>", "text").alias("features")
-        examples = spread(sample).select((F.col("label") == _CONFIRMED).alias("confirmed"), "draw", features)
-        # In a fixed order, rounding and hence the weights do not depend on partitioning.
-        examples = examples.select("confirmed", "draw", "features.*").toArrow()
-        examples = examples.sort_by([("confirmed", "ascending"), ("draw", "ascending")])
+        examples = _examples(sample, terms, training.max_features)
         return cls(terms, _descend(examples, 2 * len(terms), prior, training))
 
     @classmethod
