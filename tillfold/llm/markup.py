@@ -1,10 +1,12 @@
 """A page as a stream of block tags and texts. Inline markup, scripts, styles and comments are taken out."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
 
 # Block elements that lay a page out, and those that hold running text.
 CONTAINERS = frozenset(
@@ -13,18 +15,27 @@ CONTAINERS = frozenset(
 PARAGRAPHS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table th tr ul".split()
 )
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements, and names in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts announcement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright discussion footer gdpr header login masthead menu modal
-    nav navbar navigation newsletter notice notices notification pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice notices notification pagination popup promo related replies reply share sidebar signup
+    social sponsor sponsored subscribe toolbar topbar""".split()
 )
+# Words for a place or a shape. A compound name marks furniture only if all its other words are among these.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form global icons inner item left links list main page panel
+    posts primary reader right secondary section site slot sticky thread top unit user wrap wrapper""".split()
+)
+# A section's id usually repeats its heading, so only these count there.
+_SECTION_IDS = frozenset(("comments", "replies"))
 
 # The open elements that a start tag ends, innermost first, as their end tags may be left out.
 _IMPLIED_ENDS = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
-_MAX_DEPTH = 100
+# Longer attributes are not remembered, and a longer name goes by its checksum. Neither changes a result.
+_REMEMBERED_LENGTH = 2000
+_SPELLED_LENGTH = 40
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(iframe|noscript|script|style|svg|template|textarea|title)(?=[\s>])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))
@@ -51,17 +62,28 @@ class Block(NamedTuple):
     link_chars: int
 
 
-@lru_cache(maxsize=4096)
-def _tag(name: str, attributes: str, in_article: bool) -> Tag:
+def _names_furniture(words: list[str]) -> bool:
+    return bool(telling := set(words) - _LAYOUT_WORDS) and telling <= FURNITURE_WORDS
+
+
+def _read_tag(name: str, attributes: str, in_article: bool) -> Tag:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     names = [*values.get("class", "").split(), *values.get("role", "").split()]
-    names += values.get("id", "").split() if name in CONTAINERS else []
+    if name in CONTAINERS:
+        names += [each for each in values.get("id", "").split() if name != "section" or each in _SECTION_IDS]
     parts = [re.findall("[a-z]+", each) for each in names]
-    marks = {name} & FURNITURE_TAGS
-    marks |= {word for words in parts if not {"has", "no", "with"} & {*words} for word in words} & FURNITURE_WORDS
+    marks = [words for words in parts if _names_furniture(words)] + [[name]] * (name in FURNITURE_TAGS)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    label = f"{name}.{'-'.join(parts[0])[:40]}" if parts and parts[0] else name
-    return Tag(name, label, hidden or bool(marks - ({"header"} if in_article else set())))
+    first = "-".join(parts[0]) if parts else ""
+    label = f"{name}.{first if len(first) <= _SPELLED_LENGTH else crc32(first.encode())}" if first else name
+    return Tag(name, label, hidden or any(not (in_article and "header" in words) for words in marks))
+
+
+_remembered_tag = lru_cache(maxsize=4096)(_read_tag)
+
+
+def _tag(name: str, attributes: str, in_article: bool) -> Tag:
+    return (_remembered_tag if len(attributes) <= _REMEMBERED_LENGTH else _read_tag)(name, attributes, in_article)
 
 
 def _block(pieces: list[str], linked: int) -> Iterator[Block]:
@@ -72,11 +94,11 @@ def _block(pieces: list[str], linked: int) -> Iterator[Block]:
 def tokens(html: str) -> Iterator[Tag | Block | None]:
     """The page's start tags, blocks of text and, as None, end tags, well nested whatever the page is like.
 
-    Character references are decoded and white space is collapsed. A line break ends a block. Elements nested more
-    than a hundred deep only separate blocks.
+    Character references are decoded and white space is collapsed. A line break ends a block.
     """
     parts = _MARKUP.split(html)
     opened, pieces, linked, in_link, muted = [], [], 0, False, []
+    open_names = Counter()
     for at in range(0, len(parts), 5):
         if (text := parts[at]) and not muted:
             pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
@@ -95,25 +117,27 @@ def tokens(html: str) -> Iterator[Tag | Block | None]:
         if pieces:
             yield from _block(pieces, linked)
         pieces, linked, muted = [], 0, []
-        ends = _ends(opened, name, bool(closing))
+        ends = _ends(opened, name, bool(closing)) if open_names[name] or not closing else 0
         in_link = in_link and not ends
-        del opened[len(opened) - ends :]
-        yield from [None] * ends
-        if not closing and name not in ("br", "hr") and len(opened) < _MAX_DEPTH:
-            yield _tag(name, attributes[:2000], "article" in opened or "main" in opened)
+        for _ in range(ends):
+            open_names[opened.pop()] -= 1
+            yield None
+        if not closing and name not in ("br", "hr"):
+            yield _tag(name, attributes, bool(open_names["article"] or open_names["main"]))
             opened.append(name)
+            open_names[name] += 1
     yield from [None] * len(opened)
 
 
 def _is_inline_furniture(name: str, attributes: str) -> bool:
     marked = name in FURNITURE_TAGS or name in ("span", "ins") and attributes
-    return bool(marked) and _tag(name, attributes[:2000], True).is_furniture
+    return bool(marked) and _tag(name, attributes, True).is_furniture
 
 
 def _ends(opened: list[str], name: str, closing: bool) -> int:
-    """How many of the open elements a tag ends."""
+    """How many of the open elements a start tag ends, or the end tag of one of them."""
     if closing:
-        return opened[::-1].index(name) + 1 if name in opened else 0
+        return next(ends for ends, each in enumerate(reversed(opened), 1) if each == name)
     ends = 0
     for implied in ("p", *_IMPLIED_ENDS.get(name, "").split()) if name != "br" else ():
         ends += len(opened) > ends and opened[-1 - ends] == implied

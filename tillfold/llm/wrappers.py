@@ -5,8 +5,8 @@ constant becomes a slot. Where tags differ, what only one side has becomes optio
 a repeated group. There are no alternatives: a mix of paragraphs and lists is `(p? ul?)+`.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict, deque
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field, fields
 from difflib import SequenceMatcher
 from itertools import groupby
@@ -23,6 +23,19 @@ _MIN_PLAIN_TEXTS = 3
 _MIN_PLAIN_BOXES = 6
 
 
+def unwound(call: Generator):
+    """The result of a recursion of any depth, written as a generator that yields its inner calls."""
+    calls, result = [call], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as returned:
+            calls.pop()
+            result = returned.value
+    return result
+
+
 @dataclass(slots=True)
 class Term:
     """An element with its `parts`, or a text, and what the pages have shown about it.
@@ -48,21 +61,32 @@ class Term:
     blocks: list[int] = field(default_factory=list)
 
     def walk(self) -> Iterator["Term"]:
-        """This term and all within it."""
-        waiting = [self]
+        """This term and all within it, level by level."""
+        waiting = deque([self])
         while waiting:
-            yield (term := waiting.pop())
+            yield (term := waiting.popleft())
             waiting += term.parts
 
+    def keep_outermost(self, size: int) -> None:
+        """Forget all but the first `size` terms of `walk`."""
+        room = size - 1
+        for term in self.walk():
+            del term.parts[room:]
+            room -= len(term.parts)
+
     def to_list(self) -> list:
-        """The term as values that JSON can hold, without `blocks`."""
-        counts = [getattr(self, each.name) for each in fields(self)[2:-1]]
-        return [self.tag, [part.to_list() for part in self.parts], *counts]
+        """The terms of `walk` as values that JSON can hold, without `blocks`."""
+        counted = [each.name for each in fields(self)[2:-1]]
+        return [[term.tag, len(term.parts), *[getattr(term, name) for name in counted]] for term in self.walk()]
 
     @classmethod
     def from_list(cls, values: list) -> "Term":
         """The reverse of `to_list`."""
-        return cls(Tag(*values[0]), [cls.from_list(part) for part in values[1]], *values[2:])
+        terms, place = [cls(Tag(*tag), [], *counts) for tag, _, *counts in values], 1
+        for term, (_, size, *_) in zip(terms, values):
+            term.parts = terms[place : place + size]
+            place += size
+        return terms[0]
 
     def __str__(self) -> str:
         inside = ""
@@ -102,8 +126,12 @@ def _align_by(keys: list, left: list[Term], right: list[Term]) -> Iterator[tuple
         yield from zip(*sides) if kind == "equal" else _align_by(keys[1:], *sides)
 
 
-def generalise(wrapper: Term, other: Term, same_page: bool = False) -> None:
+def generalise(wrapper: Term, other: Term) -> None:
     """Widen `wrapper` to describe also what `other` does. Parts of `other` move into it."""
+    unwound(_generalise(wrapper, other, same_page=False))
+
+
+def _generalise(wrapper: Term, other: Term, same_page: bool) -> Generator:
     if same_page:
         wrapper.pages = max(wrapper.pages, other.pages)
         wrapper.digest = None if None in (wrapper.digest, other.digest) else wrapper.digest + other.digest
@@ -124,16 +152,14 @@ def generalise(wrapper: Term, other: Term, same_page: bool = False) -> None:
                 loops[side, term.loop].append(place)
         parts.append(pair[0] or pair[1])
         if all(pair):
-            generalise(*pair, same_page)
+            yield _generalise(*pair, same_page)
         else:
             parts[-1].optional = True
-    wrapper.parts = _fold(parts, loops.values(), same_page)
+    wrapper.parts = (yield from _fold(parts, loops.values(), same_page)) if len(parts) > 1 or loops else parts
 
 
-def _fold(terms: list[Term], loops: Iterable[list[int]], same_page: bool) -> list[Term]:
+def _fold(terms: list[Term], loops: Iterable[list[int]], same_page: bool) -> Generator:
     """Merge the terms that come again, and make a repeated group of each stretch that they or `loops` span."""
-    if len(terms) < 2 and not loops:
-        return terms
     places = defaultdict(list)
     for place, term in enumerate(terms):
         places[_outline(term)].append(place)
@@ -144,7 +170,7 @@ def _fold(terms: list[Term], loops: Iterable[list[int]], same_page: bool) -> lis
     for first, *later in repeats:
         merged.update(later)
         for place in later:
-            generalise(terms[first], terms[place], same_page)
+            yield _generalise(terms[first], terms[place], same_page)
 
     folded, loop, last = [], 0, -1
     for place, term in enumerate(terms):
@@ -164,8 +190,9 @@ def page_expression(stream: Iterable[Tag | Block | None]) -> tuple[Term, list[st
     for token in stream:
         if token is None:
             element = opened.pop()
+            if len(element.parts) > 1:
+                element.parts = unwound(_fold(element.parts, (), same_page=True))
             if element.parts:
-                element.parts = _fold(element.parts, (), same_page=True)
                 opened[-1].parts.append(element)
         elif isinstance(token, Tag):
             opened.append(Term(token))
@@ -174,5 +201,5 @@ def page_expression(stream: Iterable[Tag | Block | None]) -> tuple[Term, list[st
             sizes = {"chars": len(text), "link_chars": link_chars}
             opened[-1].parts.append(Term(TEXT, digest=crc32(text.encode()), blocks=[len(texts)], **sizes))
             texts.append(text)
-    opened[0].parts = _fold(opened[0].parts, (), same_page=True)
+    opened[0].parts = unwound(_fold(opened[0].parts, (), same_page=True))
     return opened[0], texts
