@@ -43,6 +43,14 @@ def test_a_reloaded_model_of_four_words_follows_the_formulas(spark, texts, model
     assert dict(values(scores, "doc_id", "score")) == approx(dict(enumerate(map(by_hand.score, texts))), abs=1e-7)
 
 
+def test_records_reach_many_partitions_in_hops_of_few_blocks(texts):
+    model = KatzModel.fit(documents(texts), shard_tokens=700, max_fan_out=4)
+    top = model.orders[-1]
+    assert top.shards > 8 and len(top.route(np.random.default_rng(1).integers(0, 999, (4, 5000)))[1]) <= 4
+    expected = dict(enumerate(map(plain.Katz(texts).score, texts)))
+    assert dict(values(model.score(documents(texts)), "doc_id", "score")) == approx(expected, abs=1e-7)
+
+
 def test_the_formulas_give_every_history_a_distribution(texts):
     by_hand = plain.Katz(texts[:170], order=4)
     outcomes = [*by_hand.followers[()], "unknown"]

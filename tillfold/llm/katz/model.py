@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillfold.llm.arrays import ranges, run_sums
 from tillfold.llm.blocks import BLOCKS, add_up, by_shard, deal, totals_by_shard
 from tillfold.llm.katz.tables import (
+    MAX_FAN_OUT,
     UNIT,
     Order,
     Partition,
@@ -67,6 +68,7 @@ class KatzModel:
         order: int = 3,
         max_discounted: int = 5,
         shard_tokens: int = 1_000_000,
+        max_fan_out: int = MAX_FAN_OUT,
     ) -> "KatzModel":
         """Train on the encoded documents that `vocabulary` was built from. Repeated rows count each time.
 
@@ -77,6 +79,7 @@ class KatzModel:
             order: The length of the longest n-grams, at least 2.
             max_discounted: The highest count that is discounted.
             shard_tokens: The training tokens per partition. It bounds a task's memory and changes no score.
+            max_fan_out: The most partitions, at least 2, that records reach in one shuffle. It changes none either.
         """
         if order < 2:
             raise ValueError("A back-off model needs an order of at least 2")
@@ -94,12 +97,12 @@ class KatzModel:
         with releasing_shuffles(spark), WorkingTable("ngrams") as working:
             for n in range(2, order + 1):
                 text_start = hash_words(np.full((n - 1, 1), BOUNDARY))
-                current = Order(n, f"{folder}/order={n}", shards, np.union1d(hot, text_start))
+                current = Order(n, f"{folder}/order={n}", shards, np.union1d(hot, text_start), max_fan_out=max_fan_out)
                 if orders:
                     blocks = next_blocks(counted, orders[-1], current, order)
                 else:
                     blocks = first_blocks(encoded, current, order)
-                counted = working.replace(count_order(blocks, n, order, max_discounted, hot_count))
+                counted = working.replace(count_order(blocks, current, order, max_discounted, hot_count))
                 having = [F.sum(F.col("having")[count]) for count in range(max_discounted + 2)]
                 hot, *having = counted.agg(F.flatten(F.collect_list("hot")), *having).first()
                 hot = np.array(hot, np.int64)
@@ -179,7 +182,7 @@ class KatzModel:
 
         lower = tokens.sparkSession.sparkContext.broadcast(self.orders[order.n - 3] if order.n > 2 else None)
         # Any task can open any partition, so the tokens of a frequent n-gram may be split among many.
-        tokens = tokens.hint("rebalance", "shard").sortWithinPartitions("shard")
+        tokens = order.forwarded(tokens).hint("rebalance", "shard").sortWithinPartitions("shard")
         return map_batches(tokens, evaluate, f"bound_for long, {BLOCKS}")
 
     def _yardstick(self, encoded: DataFrame) -> DataFrame:

@@ -1,21 +1,28 @@
 """The tables of a back-off model: what every task knows about them, and looking n-grams up in a partition."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillfold.llm.arrays import list_runs, mix, offsets_of, owners_of, ranges, runs_of
-from tillfold.llm.blocks import RECORDS_AT_ONCE, deal, unpack
+from tillfold.llm.blocks import BLOCKS, RECORDS_AT_ONCE, by_shard, deal, unpack
 from tillfold.llm.storage import read_shard
-from tillfold.llm.tasks import slices
+from tillfold.llm.tasks import map_batches, slices
 from tillfold.llm.vocabulary import BOUNDARY, WordCounts
+from tillfold.operators.partitioning import shuffle_tasks
 
 # Logarithms are stored and added as integers of this unit. They pack well, and no sum depends on its order.
 UNIT = 2.0**-32
+# The most blocks that a slice of records is cut into. Beyond it, a second shuffle costs less than ever smaller blocks.
+MAX_FAN_OUT = 4096
+
+_SHARDS_PER_TASK = 32
 
 
 def good_turing_discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -87,13 +94,32 @@ class Order:
     discounts: np.ndarray | None = None
     hot_totals: np.ndarray | None = None
     hot_weights: np.ndarray | None = None
+    max_fan_out: int = MAX_FAN_OUT
+
+    @property
+    def strides(self) -> list[int]:
+        """For each hop of a record's way, how many neighbouring partitions its block is bound for; at last one."""
+        hops = next(hops for hops in count(1) if self.max_fan_out**hops >= self.shards)
+        return [math.ceil(self.shards ** (1 / hops)) ** left for left in reversed(range(hops))]
 
-    def route(self, records: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """Deal records that start with an n-gram out to the partitions of the table."""
+    def route(self, records: np.ndarray, hop: int = 0) -> tuple[np.ndarray, list[bytes]]:
+        """Deal records that start with an n-gram out towards the partitions of the table; see `forwarded`."""
         homes = hash_words(records[: self.n - 1])
         is_hot = find_sorted(self.hot, homes) >= 0
         homes[is_hot] = hash_words([homes[is_hot] ^ records[self.n - 1][is_hot]])
-        return deal(records, homes % self.shards, self.n)
+        return deal(records, homes % self.shards // self.strides[hop], self.n)
+
+    def forwarded(self, blocks: DataFrame) -> DataFrame:
+        """Take routed blocks through their remaining hops, if any, after which each is of a single partition."""
+
+        def forward(hop: int, batches: Iterator[pa.RecordBatch]):
+            for _, portions in by_shard(batches):
+                yield from (self.route(records, hop) for records in portions)
+
+        for hop in range(1, len(self.strides)):
+            grouped = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+            blocks = map_batches(grouped, partial(forward, hop), BLOCKS)
+        return blocks
 
 
 class Partition:
@@ -148,5 +174,8 @@ def ngram_records(tokens: np.ndarray, lengths: np.ndarray, n: int, last_field: n
     return records
 
 
-def together(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("shard").sortWithinPartitions("shard")
+def together(blocks: DataFrame, shards: int = 0) -> DataFrame:
+    """Bring each shard's blocks into one task, using more tasks than the session would if there are many `shards`."""
+    tasks = shards // _SHARDS_PER_TASK
+    dealt = blocks.repartition(tasks, "shard") if tasks > shuffle_tasks(blocks) else blocks.repartition("shard")
+    return dealt.sortWithinPartitions("shard")

@@ -46,8 +46,9 @@ def first_blocks(encoded: DataFrame, bigrams: Order, top: int) -> DataFrame:
     return map_batches(encoded.select("word_ids"), count, BLOCKS)
 
 
-def count_order(blocks: DataFrame, n: int, top: int, max_discounted: int, hot_count: int) -> DataFrame:
+def count_order(blocks: DataFrame, order: Order, top: int, max_discounted: int, hot_count: int) -> DataFrame:
     """Each shard's merged records, how many of its n-grams have each small count, and its `hot` n-grams."""
+    n, delivered = order.n, together(order.forwarded(blocks), order.shards)
 
     def merge(batches: Iterator[pa.RecordBatch]):
         for shard, records in totals_by_shard(batches, top):
@@ -57,7 +58,7 @@ def count_order(blocks: DataFrame, n: int, top: int, max_discounted: int, hot_co
             as_histories = np.roll(records[:n, starts[counts > hot_count]], 1, axis=0)
             yield [shard], [pack(records)], [having], [hash_words(as_histories)]
 
-    return map_batches(together(blocks), merge, f"{BLOCKS}, having array<long>, hot array<long>")
+    return map_batches(delivered, merge, f"{BLOCKS}, having array<long>, hot array<long>")
 
 
 def write_order(counted: DataFrame, order: Order, lower_discounts: np.ndarray, unigrams: Unigrams) -> None:
