@@ -83,3 +83,9 @@ def test_the_radius_widens_until_all_of_a_few_candidates_are_found():
     rows = table(VECTORS, [(0, [1.0, 0.0]), (1, [-2.0, 0.0]), (2, [0.5]), (3, [0.5, 9.0, 1.0])])
     found = HashIndex.build(rows).search(rows.where("vec_id = 0"), k=5, radius=0)
     assert values(found) == [(0, 1, 2, 0.5), (0, 2, 3, 0.5), (0, 3, 1, -2.0)]
+
+
+def test_repeated_rows_are_indexed_and_answered_each_time():
+    rows = table(VECTORS, [(0, [1.0, 0.0])] * 2 + [(1, [2.0, 1.0])] * 50 + [(2, [3.0, -1.0])])
+    found = HashIndex.build(rows, sample_size=3).search(rows.where("vec_id = 0"), k=3)
+    assert values(found) == sorted([(0, 1, 2, 3.0), (0, 2, 1, 2.0), (0, 3, 1, 2.0)] * 2)

@@ -53,6 +53,13 @@ def test_any_histogram_is_packed_closely(capacity):
     assert sequences_for(histogram, capacity) <= 1.005 * plain.best_fit_decreasing(histogram.elements(), capacity)
 
 
+def test_tiny_inputs_are_packed_about_as_by_exhaustive_search():
+    chance = random.Random(5)
+    cases = [[chance.randint(2, 14) for _ in range(chance.randint(1, 9))] for _ in range(60)]
+    extra = [sequences_for(Counter(lengths), 20) - plain.fewest_sequences(lengths, 20) for lengths in cases]
+    assert set(extra) <= {0, 1} and sum(extra) <= 3
+
+
 def test_planning_does_not_depend_on_the_number_of_pieces():
     histogram = Counter({length: 10**10 // length for length in range(1, 4097)})
     assert sequences_for(histogram, 4096) <= 1.002 * sum(length * count for length, count in histogram.items()) / 4096

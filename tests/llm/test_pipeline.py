@@ -33,6 +33,25 @@ def test_each_stage_drops_what_it_should_and_changes_no_row(spark, odd_corpus, w
         assert b"".join(ids for _, ids in pieces) == plain.id_bytes(word_tokenizer.encode(doc.text).ids + [1])
 
 
+def test_the_later_stages_take_the_odd_table_unfiltered(spark, odd_corpus, word_tokenizer):
+    docs = Tables(spark, odd_corpus).read("documents")
+    raw = Counter(docs.collect())
+    identified, unique, packed = (stage(spark, docs, odd_corpus).collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert Counter(identified) <= raw and all(len(plain.words(doc.text)) < 20 for doc in raw - Counter(identified))
+
+    ordered = sorted(raw, key=lambda doc: (doc.doc_id is None, doc.doc_id or 0))
+    least = plain.least_linked({place: plain.simhash(doc.text) for place, doc in enumerate(ordered)}, 2)
+    assert Counter(unique) == Counter(ordered[place] for place in set(least.values()))
+    assert [doc.text for doc in unique if not plain.words(doc.text)] == [None]
+
+    lengths, expected = Counter(), Counter()
+    for piece in packed:
+        lengths[piece.doc_id] += piece.length
+    for doc in raw.elements():
+        expected[doc.doc_id] += len(word_tokenizer.encode(doc.text or "").ids) + 1
+    assert lengths == expected
+
+
 @pytest.mark.parametrize("corpus", ["empty_corpus", "blank_corpus"])
 def test_a_corpus_without_text_gives_no_sequences(request, spark, corpus):
     assert corpus_pipeline.run(spark, request.getfixturevalue(corpus)).collect() == []

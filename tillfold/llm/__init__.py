@@ -2,5 +2,8 @@
 
 Nothing else in the library imports this package. Everywhere in it a null text counts as an empty one, bytes
 that are not UTF-8 count as U+FFFD, texts are processed whole, and columns that an operator does not name are
-left alone.
+left alone, whatever they are called. An empty table gives an empty result.
+
+Tasks work on slices of about 4 MB of text, but never cut a text: a longer one is held whole, in twenty to a hundred
+times its size. Unless the session has chosen a size for Arrow batches, the first operator sets it to 8 MB for good.
 """

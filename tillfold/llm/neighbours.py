@@ -240,7 +240,8 @@ class HashIndex:
 
         Returns `query_id`, `rank` from 1, `vec_id` and `score`, the inner product in double precision; ties go to
         the smaller id. A repeated query is answered each time. Without a `radius`, the least is taken that reaches
-        `recall`. Queries that find fewer than `k` are asked again with wider radii, up to the whole index.
+        `recall`. Queries that find fewer than `k` are asked again with wider radii, up to the whole index. Other
+        columns are ignored, and an empty index or table of queries gives no rows.
         """
         bits = self.quantiser.rotation.shape[1]
         if radius is None:

@@ -5,6 +5,7 @@ A text is kept if, for one language, both its own histograms are near them in Je
 shouting and symbol noise are far from every language.
 """
 
+import logging
 import math
 import sys
 import unicodedata
@@ -26,6 +27,8 @@ from tillfold.operators.partitioning import spread
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Each class of characters with its Unicode general categories. White space is a class of its own.
 CHARACTER_CLASSES = {
     "small or caseless letter": "Ll Lm Lo Mn Mc Me",
@@ -209,7 +212,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A reference is the mean of a language's distinct texts that pass the base rules, taken a second time without
     those that the first mean rejects. A text is compared with every language, so its own `lang` may be wrong or
     null; a tie goes to the first by name. An empty or null text has no words and fails the base rules. If no
-    language has a reference, distances are null and only the base rules apply.
+    language has a reference, distances are null and only the base rules apply. Other columns are ignored, and an
+    empty table gives no rows.
 
     Returns one row per input row: `doc_id`, `n_words`, `word_chars` (code points in words), `n_symbols` (of
     `SYMBOLS`), `n_dup_lines` (non-blank lines equal to an earlier one), `n_repeat_words`, `base_failed`, `kept`,
@@ -228,6 +232,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     examples = profiles.where("NOT base_failed AND letter_words > 0 AND lang IS NOT NULL")
     examples = materialize(examples.dropDuplicates(["lang", "text_hash"]), "examples")
     references = _references(examples, bins, _references(examples, bins, {}, rules), rules)
+    if lacking := sorted(bins.keys() - references.keys()):
+        log.warning("Too few usable texts for a quality reference of: %s", ", ".join(lacking))
     shown = ["doc_id", *_BASE, "base_failed"]
 
     def judge(batches: Iterator[pa.RecordBatch]):
