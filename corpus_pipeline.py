@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir` is the data
-folder, which holds `documents` and `labels`. All stages but the last return rows of `docs` unchanged.
+folder, which holds `documents` and `labels`. All stages but the last return rows of `docs` unchanged, with any
+further columns, whatever their names. Every stage takes null and repeated ids, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,18 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the least id, and only once if it repeats."""
+    """Keep one row of each group of near duplicates: that with the least id, and only once if it repeats.
+
+    Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents: one row per piece, with its `ids`, their checksum and its place."""
+    """Tokenise and pack the documents: one row per piece, with its `ids`, their checksum and its place.
+
+    A null or empty text is a piece of the end id alone.
+    """
     pieces = packing.cut_pieces(docs, read_tokenizer(WORD_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     packed = packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
