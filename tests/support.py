@@ -83,7 +83,7 @@ def plan_of(rows: DataFrame) -> str:
 def settings(changes: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
     conf = SparkSession.active().conf
-    earlier = {key: conf.get(key) for key in changes}
+    earlier = {key: conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
             conf.set(key, value)

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import files_under, table, values
+from tests.support import files_under, settings, table, values
 from tillfold.sinks import outputs, releases
 from tillfold.sinks.files import Location
 from tillfold.sinks.scratch import CHECKPOINT_SETTING, WorkingTable, materialize, scratch_folder
-from tillfold.sinks.stored import StoredTable
+from tillfold.sinks.stored import SHOP_BUCKETS_SETTING, StoredTable
 
 SHOPS = "shop bigint, sales int"
 DAYS = "day date, key int, value int"
@@ -105,6 +105,15 @@ def test_a_correction_writes_its_shop_bucket_once_and_no_other(bucketed, tmp_pat
     assert len(writes) == 1 and len(files_under(tmp_path / "superseded")) == 1
 
 
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp_path):
+    with settings({SHOP_BUCKETS_SETTING: "50"}):
+        StoredTable(spark, str(tmp_path), SHOP_DAYS, "day", shop_buckets=3).seed(table(SHOP_DAYS, [(MONDAY, 49, 0)]))
+    reopened = StoredTable(spark, str(tmp_path), SHOP_DAYS, "day", shop_buckets=3)
+    correct(reopened, 9, 49)
+    assert values(reopened.read(), "value") == [(9,)]
+    assert {path.parent.name for path in files_under(tmp_path / "rows")} == {"shop_bucket=49"}
+
+
 @pytest.mark.parametrize("moves", [1, 2, 3])
 def test_a_change_can_stop_between_any_two_moves(bucketed, monkeypatch, moves):
     allowed, move = iter(range(moves)), Location.move_to

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dictionary, discounts, lines, settings, table, values
+from tests.support import dictionary, discounts, files_under, lines, settings, stopping, table, values
+from tillfold.sinks.commits import Commits
+from tillfold.sinks.stored import StoredTable
 from tillfold.sources import schemas
 from tillfold.streaming.card_bursts import read_card_bursts, start_card_bursts
 from tillfold.streaming.current_receipts import read_current_receipts, start_current_receipts
@@ -15,6 +17,7 @@ from tillfold.streaming.deliveries import send_heartbeat, watch_deliveries
 from tillfold.streaming.discount_match import read_matched_lines, start_discount_match
 from tillfold.streaming.feed_ingest import read_ingested_lines, start_feed_ingest
 from tillfold.streaming.hourly_sales import read_hourly_sales, start_hourly_sales
+from tillfold.streaming.merging import MergingTable
 from tillfold.streaming.promo_days import read_promo_day_discounts, start_promo_day_discounts
 from tillfold.streaming.spend_alerts import read_spend_alerts, start_spend_alerts
 
@@ -90,12 +93,13 @@ def test_lines_and_discounts_wait_72_hours_for_each_other(spark, job, salts):
     assert job.state_rows == 0
 
 
-def test_late_discounts_update_their_day_and_count_their_receipt_once(spark, job):
+@pytest.mark.parametrize("merge_every", [1, 9])
+def test_late_discounts_update_their_day_and_count_their_receipt_once(spark, job, merge_every):
     first = {"promo_code": "A", "discount_amount": 1, "promo_qty": 1, "till": None}
     much_later = {**first, "loaded_at": "2025-12-01 00:00"}
     names = dictionary((100, "A", "Fair", None, None), (100, "R", "Rounding", None, None))
     job.run(
-        partial(start_promo_day_discounts, dictionary=names),
+        partial(start_promo_day_discounts, dictionary=names, merge_every=merge_every),
         discounts(first, {**first, "shop": 2}, {**first, "shop": None}, {**first, "promo_code": "R"}),
         discounts(much_later, {**much_later, "receipt_no": 2, "discount_amount": None}),
     )
@@ -110,7 +114,7 @@ def test_hours_take_lines_on_time_and_are_then_forgotten(spark, job):
         return {"shop": None, "date_commit": rung_up, "loaded_at": loaded_at, "line_amount": amount}
 
     job.run(
-        start_hourly_sales,
+        partial(start_hourly_sales, merge_every=2),
         lines(sold(at(9, "02:00"), at(9), 1), sold(at(9), at(9), 2), sold(None, at(9), 4), sold(at(10), at(9), 8)),
         lines(sold(at(12, "02:59"), at(12, "02:59"), 16)),
         lines(sold(at(9, "02:59"), at(12, "02:59"), 32), sold(at(9, "02:58"), at(12, "02:59"), 64)),
@@ -124,12 +128,13 @@ def test_hours_take_lines_on_time_and_are_then_forgotten(spark, job):
     assert job.state_rows == 0
 
 
-def test_the_latest_delivery_of_a_receipt_wins_in_any_order(spark, job):
+@pytest.mark.parametrize("merge_every", [1, 9])
+def test_the_latest_delivery_of_a_receipt_wins_in_any_order(spark, job, merge_every):
     def sold(line_no, day, amount, receipt_no=1):
         return {"receipt_no": receipt_no, "line_no": line_no, "loaded_at": at(day), "line_amount": amount}
 
     job.run(
-        start_current_receipts,
+        partial(start_current_receipts, merge_every=merge_every),
         lines(sold(1, 5, 1), sold(2, 5, 2), sold(1, 5, 3, receipt_no=2)),
         lines(sold(1, 6, None), sold(1, 6, 4), sold(None, 9, 5)),
         lines(sold(3, 4, 6), sold(4, 6, 7)),
@@ -139,6 +144,27 @@ def test_the_latest_delivery_of_a_receipt_wins_in_any_order(spark, job):
     assert values(spark.read.parquet(f"{job.folder}/rejected/rows"), "line_amount") == [(5,)]
 
 
+def test_a_batch_writes_only_its_own_rows_until_a_merge_is_due(spark, tmp_path):
+    def highest(stored, changes):
+        return stored.union(changes.drop("batch_id")).groupBy("day").agg(F.max("value").alias("value"))
+
+    def add(batch_id, day, value):
+        merging.add(table("day date, value int", [(date(2025, 3, day), value)]), batch_id, merge_every=2)
+
+    stored = StoredTable(spark, str(tmp_path), "day date, value int", "day")
+    merging = MergingTable(stored, "day date, value int", highest)
+    add(0, 1, 5)
+    assert not files_under(tmp_path / "rows") and values(merging.read(), "value") == [(5,)]
+    with stopping(Commits, "add"):
+        add(1, 2, 6)
+    for _ in range(2):
+        add(1, 2, 6)
+    merged = files_under(tmp_path / "rows")
+    add(2, 1, 7)
+    assert values(stored.read(), "value") == [(5,), (6,)] and values(merging.read(), "value") == [(6,), (7,)]
+    assert files_under(tmp_path / "rows") == merged and len(list((tmp_path / "changes").iterdir())) == 2
+
+
 def test_a_late_row_joins_two_sessions_and_a_full_gap_parts_them(spark, job):
     def used(time, receipt_no, loaded_day=4, card="C"):
         paid = at(4, time) if time < "01" else at(3, time)

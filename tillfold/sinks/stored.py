@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillfold.operators.joins import join_on
+from tillfold.sinks.commits import Commits
 from tillfold.sinks.files import Location, OwnFolder
 from tillfold.sinks.outputs import save
 from tillfold.sources.literals import empty_table
 
-# Into how many parts the tables of lines and totals divide each day. It must not change once a table has rows.
+# Into how many parts a new table of lines or totals divides each day, unless the session's setting says otherwise.
 SHOP_BUCKETS = 4
+SHOP_BUCKETS_SETTING = "spark.tillfold.shopBuckets"
 # What Spark calls null in the name of a folder.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,7 +42,8 @@ class StoredTable:
     A change that builds on the stored rows writes the parts that it touches once, to `<folder>/staged`, and then
     moves them into place. If that stops halfway, the next change first moves the rest. The parts that were
     replaced are kept in `<folder>/superseded`, which nothing reads and the storage's retention rule may expire.
-    A table without days is small, and is simply overwritten from the staged copy.
+    A table without days is small, and is simply overwritten from the staged copy. A table keeps the number of buckets
+    that it was created with.
     """
 
     def __init__(
@@ -53,10 +57,10 @@ class StoredTable:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.day_col = day_col
-        self._shop_buckets = shop_buckets
-        self._folder = Location(spark, folder)
-        self._rows = self._folder / "rows"
-        self._staged = self._folder / "staged"
+        self._default_buckets = shop_buckets
+        self.folder = Location(spark, folder)
+        self._rows = self.folder / "rows"
+        self._staged = self.folder / "staged"
         self._splits = [day_col, _BUCKET][: bool(day_col) + bool(day_col and shop_buckets)]
         self.path = self._rows.path
 
@@ -70,9 +74,9 @@ class StoredTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless that has been done before."""
-        if not (self._folder / _SEEDED).exists():
+        if not (self.folder / _SEEDED).exists():
             self.overwrite(rows)
-            (self._folder / _SEEDED).touch()
+            (self.folder / _SEEDED).touch()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows from somewhere else."""
@@ -115,8 +119,16 @@ class StoredTable:
         lacking = {field.name: F.array().cast(field.dataType) for field in lists if field.name not in rows.columns}
         return rows.withColumns(lacking).select(*self.schema.names)
 
+    @cached_property
+    def _shop_buckets(self) -> int:
+        layout = Commits(self.folder / "layout")
+        if not layout.last():
+            chosen = None if self._rows.exists() else self.spark.conf.get(SHOP_BUCKETS_SETTING, None)
+            layout.add(1, shop_buckets=int(chosen or self._default_buckets))
+        return layout.read(1)["shop_buckets"]
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if not self._shop_buckets:
+        if not self._default_buckets:
             return rows
         return rows.withColumn(_BUCKET, F.pmod(F.coalesce("shop", F.lit(0)), F.lit(self._shop_buckets)))
 
@@ -159,7 +171,7 @@ class StoredTable:
         if not depth:
             self.overwrite(self._read(stage / "rows", None))
             return
-        roots = stage / "rows", self._rows, self._folder / "superseded" / stage.name
+        roots = stage / "rows", self._rows, self.folder / "superseded" / stage.name
         for root in roots:
             root.make_folder()
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillfold.domain import RECEIPT_KEY
 from tillfold.functions.predicates import all_present
@@ -11,6 +12,7 @@ from tillfold.operators.ranking import first_per_group
 from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 from tillfold.streaming.deliveries import without_heartbeats
+from tillfold.streaming.merging import MERGE_EVERY, MergingTable
 from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
 
 _CURRENT_LINES = """
@@ -27,21 +29,23 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return first_per_group(delivered, (*RECEIPT_KEY, "line_no"), greatest_first)
 
 
-def start_current_receipts(lines: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+def start_current_receipts(
+    lines: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW, merge_every: int = MERGE_EVERY
+) -> StreamingQuery:
     """Merge each batch into `current`; rows without a full receipt key or line number go to `rejected`.
 
     A batch's receipts compete with their stored lines under one rule, so arrival order does not matter and
-    a repeated batch changes nothing. Only the days and shop buckets that it has are rewritten.
+    a repeated batch changes nothing. Replaced lines are gone for readers at once, and from the stored parts
+    after at most `merge_every` batches; see `MergingTable`.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = _current(spark, folder)
         rejected = BatchTable(spark, f"{folder}/rejected", batch.schema)
         identified = all_present(*RECEIPT_KEY, "line_no")
-        arrived = batch.where(identified).select(*table.schema.names)
+        arrived = batch.where(identified).select(*StructType.fromDDL(_CURRENT_LINES).names)
         steps = {
-            "merge": lambda: table.rewrite_around(arrived, lambda stored: _merged(stored, arrived)),
+            "merge": lambda: _current(spark, folder).add(arrived, batch_id, merge_every),
             "reject": lambda: rejected.add(batch.where(~identified), batch_id),
         }
         side_by_side(spark, steps)
@@ -56,9 +60,10 @@ def read_current_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     receipts = arrived.select(*RECEIPT_KEY).distinct()
-    contested = join_on(stored, receipts, RECEIPT_KEY, "left_semi")
-    return join_on(stored, receipts, RECEIPT_KEY, "left_anti").union(current_lines(contested.union(arrived)))
+    contested = join_on(stored, receipts, RECEIPT_KEY, "left_semi").union(arrived.select(*stored.columns))
+    return join_on(stored, receipts, RECEIPT_KEY, "left_anti").union(current_lines(contested))
 
 
-def _current(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/current", _CURRENT_LINES, "oper_day", SHOP_BUCKETS)
+def _current(spark: SparkSession, folder: str) -> MergingTable:
+    stored = StoredTable(spark, f"{folder}/current", _CURRENT_LINES, "oper_day", SHOP_BUCKETS)
+    return MergingTable(stored, _CURRENT_LINES, _merged)

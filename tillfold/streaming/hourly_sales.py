@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfold.functions.dates import as_instant, hour_start, week_start
+from tillfold.functions.dates import as_instant, day_of, hour_start
 from tillfold.functions.numbers import money_total
+from tillfold.operators.joins import join_on
+from tillfold.operators.ranking import first_per_group
 from tillfold.sinks.stored import StoredTable
 from tillfold.streaming.deliveries import (
     MAX_DELAY_HOURS,
@@ -14,12 +16,13 @@ from tillfold.streaming.deliveries import (
     with_watermark,
     without_heartbeats,
 )
+from tillfold.streaming.merging import MERGE_EVERY, MergingTable
 from tillfold.streaming.stragglers import start_keeping_stragglers
 from tillfold.streaming.writers import AVAILABLE_NOW, Trigger
 
-_HOUR = ("week", "shop", "window_start")
+_HOUR = ("shop", "window_start")
 _HOURS = """
-    week date, shop bigint, window_start timestamp_ntz, line_rows bigint, sales decimal(28,2), discount decimal(28,2)
+    day date, shop bigint, window_start timestamp_ntz, line_rows bigint, sales decimal(28,2), discount decimal(28,2)
 """
 
 
@@ -29,13 +32,14 @@ def start_hourly_sales(
     max_delay_hours: int = MAX_DELAY_HOURS,
     tolerance_hours: int = TOLERANCE_HOURS,
     trigger: Trigger = AVAILABLE_NOW,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Total the lines loaded on time, and append every other line to `set_aside`.
 
     Lateness is judged from each row's own times, so it does not depend on batching. An hour is revised until no
     line can be on time for it, and is then forgotten. Lines must therefore arrive in the order of `loaded_at`, give
-    or take `tolerance_hours`; those that come after their hour is forgotten are set aside too. Hours are stored by
-    week, and a week is rewritten only while one of its hours changes.
+    or take `tolerance_hours`; those that come after their hour is forgotten are set aside too. A batch saves just the
+    hours that it revises, and every `merge_every` batches those are merged into their days.
     """
     on_time = loaded_on_time("date_commit", max_delay_hours)
     hours = (
@@ -49,9 +53,9 @@ def start_hourly_sales(
         .drop("window")
     )
 
-    def store(revised: DataFrame, _: int) -> None:
-        revised = revised.withColumn("week", week_start("window_start"))
-        _hours(revised.sparkSession, folder).replace_groups(revised.select(*_HOUR), revised)
+    def store(revised: DataFrame, batch_id: int) -> None:
+        dated = revised.withColumn("day", day_of("window_start"))
+        _hours(revised.sparkSession, folder).add(dated, batch_id, merge_every)
 
     hour_end = as_instant(hour_start("date_commit") + F.make_dt_interval(hours=F.lit(1)))
     inputs = {"set_aside": (without_heartbeats(lines), F.when(on_time, hour_end))}
@@ -60,8 +64,13 @@ def start_hourly_sales(
 
 def read_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour so far, open ones included."""
-    return _hours(spark, folder).read().drop("week")
+    return _hours(spark, folder).read().drop("day")
 
 
-def _hours(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/hours", _HOURS, day_col="week")
+def _upserted(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    latest = first_per_group(revised, _HOUR, [F.desc("batch_id")]).select(*stored.columns)
+    return join_on(stored, revised.select(*_HOUR), _HOUR, "left_anti").union(latest)
+
+
+def _hours(spark: SparkSession, folder: str) -> MergingTable:
+    return MergingTable(StoredTable(spark, f"{folder}/hours", _HOURS, day_col="day"), _HOURS, _upserted)

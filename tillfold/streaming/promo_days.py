@@ -1,8 +1,8 @@
 """A live table of each named promotion's discounts and receipts per shop and day.
 
 Rows may be late without limit and receipts are counted exactly, so no watermark could ever free an
-aggregation's state. Instead each batch stores its sums per receipt by day, and the groups it touches are
-totalled again from those.
+aggregation's state. Instead each batch stores its sums per receipt by day and lists the groups that it touches.
+Those are totalled again from the sums when the table is read or merged, so a batch reads nothing of earlier ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +15,21 @@ from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on, join_salted
 from tillfold.report.enrichment import exclude_rounding, promoted_only
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable, days_in
+from tillfold.streaming.merging import MERGE_EVERY, MergingTable
 from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, computed_once, start_batches
 
 _GROUP = ("sale_day", "shop", "promo_name")
 _RECEIPT = ("till", "shift", "receipt_no")
-_SUMS = "sale_day date, shop bigint, promo_name string, discount decimal(28,2), qty decimal(28,3)"
+_GROUPS = "sale_day date, shop bigint, promo_name string"
+_SUMS = f"{_GROUPS}, discount decimal(28,2), qty decimal(28,3)"
 
 
 def start_promo_day_discounts(
-    discounts: DataFrame, dictionary: DataFrame, folder: str, trigger: Trigger = AVAILABLE_NOW
+    discounts: DataFrame,
+    dictionary: DataFrame,
+    folder: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Upsert the totals of every promotion's shop-day that a batch adds to. `dictionary` is static."""
     dated = discounts.where(all_present("sale_time", "shop")).withColumn("sale_day", day_of("sale_time"))
@@ -31,14 +37,8 @@ def start_promo_day_discounts(
     @computed_once
     def store(named: DataFrame, batch_id: int) -> None:
         spark = named.sparkSession
-        schema = f"{_SUMS}, till bigint, shift bigint, receipt_no bigint"
-        receipts = BatchTable(spark, f"{folder}/receipts", schema, day_col="sale_day")
-        receipts.add(named.groupBy(*_GROUP, *_RECEIPT).agg(*_sums("discount", "qty")), batch_id)
-
-        changed = named.select(*_GROUP).distinct()
-        theirs = join_on(receipts.read(days_in(named, "sale_day")), changed, _GROUP, "left_semi")
-        totals = theirs.groupBy(*_GROUP).agg(*_sums("discount", "qty"), count_keys(*_RECEIPT).alias("receipts"))
-        _totals(spark, folder).replace_groups(changed, totals)
+        _receipts(spark, folder).add(named.groupBy(*_GROUP, *_RECEIPT).agg(*_sums("discount", "qty")), batch_id)
+        _totals(spark, folder).add(named.select(*_GROUP).distinct(), batch_id, merge_every)
 
     return start_batches(dated, folder, lambda batch, no: store(name_discounts(batch, dictionary), no), trigger)
 
@@ -63,5 +63,16 @@ def read_promo_day_discounts(spark: SparkSession, folder: str) -> DataFrame:
     return _totals(spark, folder).read()
 
 
-def _totals(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/totals", f"{_SUMS}, receipts bigint", "sale_day", SHOP_BUCKETS)
+def _receipts(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/receipts", f"{_SUMS}, till bigint, shift bigint, receipt_no bigint", "sale_day")
+
+
+def _totals(spark: SparkSession, folder: str) -> MergingTable:
+    def upserted(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        changed = changed.select(*_GROUP)
+        theirs = join_on(_receipts(spark, folder).read(days_in(changed, "sale_day")), changed, _GROUP, "left_semi")
+        totals = theirs.groupBy(*_GROUP).agg(*_sums("discount", "qty"), count_keys(*_RECEIPT).alias("receipts"))
+        return join_on(stored, changed, _GROUP, "left_anti").union(totals)
+
+    stored = StoredTable(spark, f"{folder}/totals", f"{_SUMS}, receipts bigint", "sale_day", SHOP_BUCKETS)
+    return MergingTable(stored, _GROUPS, upserted)

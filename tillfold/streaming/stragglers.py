@@ -58,5 +58,7 @@ def _applied_watermark(spark: SparkSession, folder: str, batch_id: int) -> int:
     """The microsecond by which a batch's rows are judged: the watermark that is logged for the batch before."""
     if not batch_id:
         return 0
-    _, settings, *_ = Location(spark, f"{folder}/checkpoint/offsets/{batch_id - 1}").read_text().splitlines()
+    version, settings, *_ = Location(spark, f"{folder}/checkpoint/offsets/{batch_id - 1}").read_text().splitlines()
+    if version != "v1":
+        raise RuntimeError(f"The watermark can only be read from an offset log of version v1, not {version}")
     return 1000 * json.loads(settings)["batchWatermarkMs"]
