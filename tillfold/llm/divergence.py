@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tillfold.llm.iceberg import frequent_terms, term_occurrences
 from tillfold.llm.tasks import whole_text
 from tillfold.operators.joins import join_lookup
+from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.scratch import materialize
 
 SCALE = 10**9
 
 _GROUP = ("lang", "source")
+_BLOCK = ("lang", "bucket", "low", "high")
+_MIN_BUCKET_TERMS = 32
 _DISTANCES = "lang string, source string, other_source string, distance long"
 
 
@@ -98,12 +101,11 @@ class SourceProfiles:
 
         That is the sum of the absolute differences of all shares, and 0 if the language keeps no term. `rank`
         counts from the most distant, ties by name. The matrix of sources and terms is worked through in blocks of
-        about two `tile_sources` by `bucket_terms`, which changes no result.
+        about two `tile_sources` by `bucket_terms`, or smaller ones if tasks would be idle. That changes no result.
         """
-        layout = {
-            "tiles": F.ceil(F.col("sources") / tile_sources),
-            "buckets": F.greatest(F.ceil(F.col("terms") / bucket_terms), F.lit(1)),
-        }
+        tasks, tiles = shuffle_tasks(self.groups), F.ceil(F.col("sources") / tile_sources)
+        for_all_tasks = F.least(F.ceil(tasks / tiles**2), F.ceil(F.col("terms") / _MIN_BUCKET_TERMS))
+        layout = {"tiles": tiles, "buckets": F.greatest(F.ceil(F.col("terms") / bucket_terms), for_all_tasks, F.lit(1))}
         used = self.shares.withColumns(layout).withColumn("bucket", F.pmod(F.xxhash64("term"), F.col("buckets")))
         # A row without a term makes a source known in every bucket, also where it has used no term.
         present = self.groups.withColumns(layout).withColumn("bucket", F.explode(F.expr("sequence(0, buckets - 1)")))
@@ -113,7 +115,7 @@ class SourceProfiles:
             F.explode(F.expr("sequence(0, tiles - 1)")).alias("other_tile"),
         )
         cells = cells.withColumns({"low": F.least("tile", "other_tile"), "high": F.greatest("tile", "other_tile")})
-        blocks = cells.drop("other_tile").groupBy("lang", "bucket", "low", "high")
+        blocks = cells.drop("other_tile").repartition(tasks, *_BLOCK).groupBy(*_BLOCK)
         parts = blocks.applyInArrow(_block_distances, _DISTANCES)
         distances = parts.groupBy(*_GROUP, "other_source").agg(F.sum("distance").alias("distance"))
         farthest_first = Window.partitionBy(*_GROUP).orderBy(F.desc("distance"), "other_source")
