@@ -78,6 +78,22 @@ def test_a_period_is_reported_from_stored_days(spark, run, awkward_dir, tmp_path
     assert not Release.current(spark, f"{tmp_path}/out").table("top_promos_by_receipts").isEmpty()
 
 
+def test_the_nightly_close_takes_each_large_file_once(spark, run, tmp_path):
+    (tmp_path / "in" / "receipts [2].xml").write_text(RECEIPTS.replace('number="1"', 'number="2"'))
+    for _ in range(2):
+        run("close-history --receipts IN/r*.xml --discounts IN/d*.xml --dictionary IN/names.csv --large-files")
+    assert values(spark.read.parquet(f"{tmp_path}/out/lines/rows"), "receipt_no") == [(1,), (1,), (2,), (2,)]
+    assert values(spark.read.parquet(f"{tmp_path}/out/promo_day_totals/rows"), "promo_sales", "last_run") == [(180, 1)]
+
+
+def test_some_days_are_reported_from_bucketed_tables(spark, run, awkward_dir, tmp_path):
+    main(f"colocate --data {awkward_dir} --buckets 2 --output {tmp_path}/buckets".split())
+    run(f"report-colocated --store {tmp_path}/buckets --dictionary IN/names.csv --days 2025-03-09")
+    release = Release.current(spark, f"{tmp_path}/out")
+    days = values(release.table("detail"), "oper_day")
+    assert set(days) == {("09-03-2025",)} and len(days) == release.record["rows_read"]["joined"]
+
+
 def test_a_compacted_archive_is_reported_as_of_a_moment(spark, run, awkward_dir, tmp_path):
     main(f"archive --data {awkward_dir} --load first --output {tmp_path}/archive".split())
     main(f"compact --store {tmp_path}/archive --horizon 2025-03-10".split())
@@ -139,7 +155,6 @@ def test_a_query_is_written_under_its_name(spark, run, awkward_dir, tmp_path):
         ("refresh-dictionary --data {0}", "dictionary/rows"),
         ("release-shops --data {0} --run-date 2025-04-29 --no-bom", "29_04_2025/a/by_shop"),
         ("restate-turnover --data {0}", "totals/rows"),
-        ("colocate --data {0} --buckets 2", "lines/rows"),
         ("query --name approx_promo_reach --data {0}", "reach_sketches"),
     ],
 )

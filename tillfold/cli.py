@@ -24,6 +24,7 @@ from tillfold.jobs.restatement import ShopTotals
 from tillfold.jobs.sheets import SheetOptions
 from tillfold.jobs.shop_release import ShopRelease
 from tillfold.report.detail import MISSING_LABELS
+from tillfold.report.enrichment import attach_promotions
 from tillfold.report.queries import enriched_lines, metric_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.session import build_session
@@ -299,13 +300,14 @@ def close_history(
     cut_off: datetime | None = None,
     data: str | None = None,
     shop_totals: bool = False,
+    large_files: bool = False,
 ) -> None:
     """Merge the new files of both feeds into the history, which may start from loaded tables, and update its totals."""
     names = _read(spark, dictionary, read_promo_dictionary)
     if data:
         tables = Tables(spark, data)
         nightly.open_history(tables.lines, tables.discounts, names, output)
-    feeds = [_read(spark, path, read_feed_files) for path in (receipts, discounts)]
+    feeds = [_feed(spark, path, large_files) for path in (receipts, discounts)]
     nightly.close_history(*feeds, names, output, cut_off, shop_totals)
 
 
@@ -379,6 +381,14 @@ def colocate(spark: SparkSession, data: str, output: str, buckets: int | None =
     ColocatedSales(spark, output).put_days(tables.lines, tables.discounts, buckets)
 
 
+def report_colocated(
+    spark: SparkSession, store: str, dictionary: str, output: str, days: list[date] | None = None
+) -> None:
+    """Release the main report from the bucketed tables."""
+    names = _read(spark, dictionary, read_promo_dictionary)
+    reports.report_from_rows(ColocatedSales(spark, store).named(names, days), output)
+
+
 def archive(spark: SparkSession, data: str, output: str, load: str) -> None:
     """Add lines and discounts to the archive of all deliveries."""
     tables = Tables(spark, data)
@@ -393,7 +403,7 @@ def compact(spark: SparkSession, store: str, horizon: datetime) -> None:
 def report_as_of(spark: SparkSession, store: str, dictionary: str, output: str, moment: datetime) -> None:
     """Release the main report from the archive, as it was known at an earlier moment."""
     names = _read(spark, dictionary, read_promo_dictionary)
-    reports.report_from_tables(*DeliveryArchive(spark, store).as_of(moment), names, output)
+    reports.report_from_rows(attach_promotions(*DeliveryArchive(spark, store).as_of(moment), names), output)
 
 
 def store_cards(spark: SparkSession, data: str, output: str) -> None:
@@ -438,6 +448,7 @@ _COMMANDS = (
     summarise_days,
     report_period,
     colocate,
+    report_colocated,
     archive,
     compact,
     report_as_of,

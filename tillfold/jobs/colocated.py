@@ -16,7 +16,7 @@ from tillfold.domain import LINE_KEY
 from tillfold.functions.dates import on_days
 from tillfold.functions.numbers import key_hash
 from tillfold.operators.joins import join_on_stored_hash
-from tillfold.report.enrichment import REPORTED_LINE_COLUMNS, align_discounts, attach_promo_names, exclude_rounding
+from tillfold.report.enrichment import REPORTED_LINE_COLUMNS, align_discounts, attach_promo_names
 from tillfold.sinks.buckets import BucketedTable
 from tillfold.sinks.outputs import side_by_side
 
@@ -58,7 +58,7 @@ class ColocatedSales:
         discounts = self._discounts.read().where(chosen).select(_HASH, *LINE_KEY, *columns)
         return join_on_stored_hash(self._lines.read().where(chosen), discounts, LINE_KEY, _HASH, "left").drop(_HASH)
 
-    def enriched(self, dictionary: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
-        """The rows of `enrich`. Names are attached last, so even a large dictionary leaves the buckets in use."""
+    def named(self, dictionary: DataFrame, days: Collection[date | None] | None = None) -> DataFrame:
+        """The rows of `attach_promotions`. Names come last, so even a large dictionary leaves the buckets in use."""
         rows = self.joined(days).select(*REPORTED_LINE_COLUMNS, "promo_code", "promo_qty")
-        return exclude_rounding(attach_promo_names(rows, dictionary))
+        return attach_promo_names(rows, dictionary)

@@ -14,7 +14,7 @@ from tillfold.operators.joins import join_on
 from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 from tillfold.sources import schemas
-from tillfold.sources.feeds import read_discounts, read_receipt_lines
+from tillfold.sources.feeds import Feed, read_discounts, read_receipt_lines
 from tillfold.sources.layouts import DISCOUNTS, RECEIPTS, Attribute, Carrier, FeedLayout
 
 _WHOLE_DISCOUNTS = DISCOUNTS.extended(
@@ -35,13 +35,13 @@ def discount_history(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/discounts", schema, "oper_day", SHOP_BUCKETS)
 
 
-def merge_receipts(receipt_files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
+def merge_receipts(receipt_files: Feed, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
     """Merge the files' receipts into the folder's history and return all of it; see `merge_line_files`."""
     merge_line_files(receipt_files, folder, layout)
     return line_history(receipt_files.sparkSession, folder).read()
 
 
-def merge_line_files(files: DataFrame, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
+def merge_line_files(files: Feed, folder: str, layout: FeedLayout = RECEIPTS) -> DataFrame:
     """Merge receipt files into the line history, and return the keys of the receipts that they replace or add.
 
     A receipt's lines in the newest file that has any replace all its stored lines, so a line that a
@@ -59,7 +59,7 @@ def merge_line_files(files: DataFrame, folder: str, layout: FeedLayout = RECEIPT
     return side_by_side(spark, steps)["merge"]
 
 
-def merge_discount_files(files: DataFrame, folder: str, refusals_path: str) -> DataFrame:
+def merge_discount_files(files: Feed, folder: str, refusals_path: str) -> DataFrame:
     """`merge_line_files` for discount files, of which the malformed ones are listed at `refusals_path`."""
     spark = files.sparkSession
     reading = read_discounts(files, _WHOLE_DISCOUNTS).parsed_once()

@@ -15,6 +15,8 @@ from tillfold.report.totals import promo_day_totals
 from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.scratch import materialize
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
+from tillfold.sources.feeds import Feed
+from tillfold.sources.large_files import LargeFiles
 
 _TOTALS = """
     oper_day date, shop bigint, promo_name string, promo_sales decimal(28,2), promo_receipts bigint, last_run int
@@ -45,8 +47,8 @@ def open_history(lines: DataFrame, discounts: DataFrame, dictionary: DataFrame,
 
 
 def close_history(
-    receipt_files: DataFrame,
-    discount_files: DataFrame,
+    receipt_files: Feed,
+    discount_files: Feed,
     dictionary: DataFrame,
     folder: str,
     cut_off: datetime | None = None,
@@ -63,11 +65,15 @@ def close_history(
     loaded = ledger.read()
     run = (loaded.agg(F.max("run")).first()[0] or 0) + 1
 
-    def new_in(feed: str, files: DataFrame) -> DataFrame:
-        due = files.where(F.col("received_at") < wall_time_literal(cut_off)) if cut_off else files
-        return due.withColumn("feed", F.lit(feed)).join(loaded, ["feed", "file_id"], "left_anti")
+    def new_in(feed: str, files: Feed) -> tuple[Feed, DataFrame]:
+        """The files to load, and their rows for the ledger."""
+        due = files.listing() if isinstance(files, LargeFiles) else files
+        due = due.where(F.col("received_at") < wall_time_literal(cut_off)) if cut_off else due
+        new = due.withColumn("feed", F.lit(feed)).join(loaded, ["feed", "file_id"], "left_anti")
+        return files.only(new) if isinstance(files, LargeFiles) else new, new.select("feed", "file_id")
 
-    receipts, discounts = new_in("receipts", receipt_files), new_in("discounts", discount_files)
+    receipts, receipt_entries = new_in("receipts", receipt_files)
+    discounts, discount_entries = new_in("discounts", discount_files)
     steps = {
         "lines": partial(merge_line_files, receipts, folder),
         "discounts": partial(merge_discount_files, discounts, folder, f"{folder}/refused_files/run={run}"),
@@ -90,6 +96,6 @@ def close_history(
     totals.replace_groups(touched, promo_day_totals(enriched).withColumn("last_run", F.lit(run)))
 
     # The row without a file counts a run that found nothing.
-    files = receipts.select("feed", "file_id").union(discounts.select("feed", "file_id"))
+    files = receipt_entries.union(discount_entries)
     ledger.append(files.union(spark.sql("SELECT NULL, NULL")).withColumn("run", F.lit(run)))
     return totals.read()

@@ -323,7 +323,7 @@ def colocated_enriched_lines(spark: SparkSession, data_dir: str, folder: str | N
     tables = Tables(spark, data_dir)
     sales = ColocatedSales(spark, folder or scratch_folder(spark, "buckets"))
     sales.put_days(tables.lines, tables.discounts)
-    return sales.enriched(tables.dictionary)
+    return exclude_rounding(sales.named(tables.dictionary))
 
 
 def history_as_of_report(

@@ -113,19 +113,17 @@ def report_from_single_files(
     return report_by_name(*feeds, names, folder, run_date, list_purchases=True, **settings)
 
 
-def report_from_tables(
-    lines: DataFrame,
-    discounts: DataFrame,
-    dictionary: DataFrame,
+def report_from_rows(
+    named: DataFrame,
     folder: str,
     rules: ReportRules = BY_NAME,
     labels: Mapping[str, str] = MISSING_LABELS,
     sheets: SheetOptions | None = None,
 ) -> dict[str, DataFrame]:
-    """Release the tables of `report_by_name` in `folder`, from lines and discounts that are already loaded."""
-    draft = Draft(lines.sparkSession, folder)
-    draft.rows_read |= side_by_side(lines.sparkSession, {"lines": lines.count, "discounts": discounts.count})
-    return _release_by_name(draft, Facts.by_name(lines, discounts, dictionary, rules), labels, sheets, {})
+    """Release the tables of `report_by_name` in `folder` from rows of `attach_promotions`, such as an archive's."""
+    draft, facts = Draft(named.sparkSession, folder), Facts.store(use_promo_names(named), rules)
+    draft.rows_read["joined"] = facts.kept + facts.excluded
+    return _release_by_name(draft, facts, labels, sheets, {})
 
 
 def report_by_code(
@@ -153,7 +151,7 @@ def report_by_code(
     if rules.count_lines_once:
         facts = Facts.store(attach_promotions(lines, discounts, None, rules, RECEIPTS.columns), rules)
     else:
-        facts = Facts(exclude_rounding(joined, rules), rules, meter["shop_days"], meter["excluded"])
+        facts = Facts.metered(exclude_rounding(joined, rules), rules, meter)
 
     def write_detail() -> None:
         metrics = facts.metric_lines()

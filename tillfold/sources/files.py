@@ -1,5 +1,7 @@
 """XML files on storage as the table of deliveries that the feed readers take."""
 
+import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -13,6 +15,11 @@ from tillfold.sources.literals import empty_table
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
+def as_patterns(files: Iterable[str]) -> list[str]:
+    """Spark reads every path as a glob, so brackets and the like in file names are escaped."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+
+
 def _delivery() -> list[Column]:
     return [
         F.xxhash64("path", "modificationTime").alias("file_id"),
@@ -42,11 +49,11 @@ def read_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
     return _as_deliveries(files.union(_empty_files(files)))
 
 
-def list_feed_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The same files unread: without their text, but with the `file_key` of `sources.splits` unless empty."""
+def list_feed_files(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """The same files unread: with their `path`, and unless empty the `file_key` of `sources.splits`, but no text."""
     files = spark.read.format("binaryFile").load(pattern)
-    keyed = files.select(*_delivery(), F.xxhash64("_metadata.file_path").alias("file_key"))
-    return keyed.unionByName(_empty_files(files).select(_delivery()), allowMissingColumns=True)
+    keyed = files.select(*_delivery(), "path", F.xxhash64("_metadata.file_path").alias("file_key"))
+    return keyed.unionByName(_empty_files(files).select(*_delivery(), "path"), allowMissingColumns=True)
 
 
 def watch_feed_files(spark: SparkSession, pattern: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -4,7 +4,7 @@ Every reader in `feeds` takes `LargeFiles` in place of a table of files, and giv
 leave ASCII as it is, as UTF-8 and the Windows code pages do. Entities that a DOCTYPE declares count as damage.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tillfold.functions.xml import DECLARED_ENCODING, WHOLE_ELEMENT, xml_as_text, xml_outline
 from tillfold.operators.joins import join_lookup
 from tillfold.sinks.scratch import materialize
-from tillfold.sources.files import list_feed_files
+from tillfold.sources import schemas
+from tillfold.sources.files import as_patterns, list_feed_files
 from tillfold.sources.layouts import FeedLayout
+from tillfold.sources.literals import empty_table
 from tillfold.sources.splits import BLOCK_BYTES, RecordSyntax, read_records
 
 _PURCHASE_NAME = r"(?:[\w.-]+:)?purchase"
@@ -28,16 +30,25 @@ _PURCHASES_PER_MERGE = 2**22
 
 @dataclass(frozen=True)
 class LargeFiles:
-    """The XML files under a folder or glob, to be read in blocks of `block_bytes`."""
+    """The XML files under a folder or glob, or several, to be read in blocks of `block_bytes`."""
 
     sparkSession: SparkSession
-    pattern: str
+    pattern: str | list[str]
     block_bytes: int = BLOCK_BYTES
 
+    def listing(self) -> DataFrame:
+        """A row for each file, without reading it; see `list_feed_files`."""
+        return list_feed_files(self.sparkSession, self.pattern)
+
+    def only(self, listed: DataFrame) -> "LargeFiles | DataFrame":
+        """The feed of just these rows of the `listing`."""
+        paths = as_patterns(path for (path,) in listed.select("path").collect())
+        return replace(self, pattern=paths) if paths else empty_table(self.sparkSession, schemas.FEED_FILES)
+
     def purchase_texts(self) -> DataFrame:
         """For each purchase: its file, its `purchase_no` there, and the `text` from its start up to the next one."""
         texts = self._texts(_DAMAGED_XML, 1).where(F.col("purchase_no") > 0)
-        return join_lookup(texts, materialize(self._files(), "files"), ["file_key"], ["purchase_no"])
+        return join_lookup(texts, materialize(self.listing(), "files"), ["file_key"], ["purchase_no"])
 
     def checked_purchases(self, layout: FeedLayout) -> DataFrame:
         """Each purchase of a well-formed file with its `own` attributes and `children`; for other files, a `reason`.
@@ -47,7 +58,7 @@ class LargeFiles:
         """
         stretches = self._texts(_SOUND_XML, _PURCHASES_PER_STRETCH)
         parsed = materialize(_parsed(stretches, layout), "stretches")
-        files = materialize(_judged(self._files(), parsed), "files")
+        files = materialize(_judged(self.listing(), parsed), "files")
         sound = join_lookup(parsed, files.where(F.col("reason").isNull()), ["file_key"], ["purchase_no"], "left_semi")
         sound = _with_nests_rejoined(sound, stretches, layout)
         purchases = sound.select("file_key", "purchase_no", F.posexplode("records").alias("place", "record"))
@@ -55,9 +66,6 @@ class LargeFiles:
         accepted = join_lookup(purchases, files, ["file_key"], ["purchase_no"])
         return accepted.unionByName(files.where(F.col("reason").isNotNull()), allowMissingColumns=True)
 
-    def _files(self) -> DataFrame:
-        return list_feed_files(self.sparkSession, self.pattern)
-
     def _texts(self, syntax: RecordSyntax, per_row: int) -> DataFrame:
         found = read_records(self.sparkSession, self.pattern, syntax, per_row, self.block_bytes)
         records = found.records.withColumnRenamed("record_no", "purchase_no")
