@@ -40,8 +40,12 @@ class Location:
 
     def children(self) -> list["Location"]:
         """The entries of this folder; none if it does not exist."""
-        entries = self._call("listStatus") if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        # Joined in the JVM, a long listing takes one call instead of several for each entry.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._call("listStatus"))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [self / path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def modified_at(self) -> datetime:
         """When the file was last written."""

@@ -32,8 +32,10 @@ class MergingTable:
         waiting = batch_id - self._merges.last()
         if waiting < 0:
             return
-        save(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), (self._changes / f"slot={waiting}").path)
-        if waiting + 1 >= merge_every:
+        is_due = waiting + 1 >= merge_every
+        slot = self._changes / f"slot={-1 if is_due else waiting}"
+        save(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), slot.path)
+        if is_due:
             pending = self._pending()
             self._stored.rewrite_around(pending, lambda stored: self._merge(stored, pending))
             # A record's number is that of the first batch which is not merged.
