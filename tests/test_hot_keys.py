@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dictionary, settings, table, values
+from tests.support import dictionary, plan_of, settings, table, values
 from tillfold.models import offers
-from tillfold.operators import itemsets
+from tillfold.operators import itemsets, joins
 from tillfold.operators.joins import join_on, join_salted
 from tillfold.streaming.card_bursts import uses_within
 from tillfold.streaming.promo_days import name_discounts
@@ -55,6 +55,15 @@ def test_a_salted_join_gives_the_same_rows_evenly(rows, how):
     assert largest_share(salted) < 0.15 < 0.33 < largest_share(plain)
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(rows, monkeypatch):
+    lookup = table("key long, name string", [(0, "hot"), (1, None)])
+    broadcast = joins.join_lookup(rows, lookup, ["key"], ["id"], "left")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 64)
+    salted = joins.join_lookup(rows, lookup, ["key"], ["id"], "left")
+    assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
+    assert values(salted) == values(broadcast) and largest_share(salted) < 0.15
+
+
 def test_a_shared_card_is_divided_by_time(rows):
     opening = "TIMESTAMP_NTZ '2025-03-03 08:00:00'"
     uses = rows.selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillfold.domain import RECEIPT_KEY
 from tillfold.functions.dates import wall_time_literal
 from tillfold.functions.predicates import all_present
-from tillfold.operators.joins import join_on
+from tillfold.operators.joins import join_lookup
 from tillfold.report.enrichment import align_discounts
 from tillfold.sinks.commits import Commits
 from tillfold.sinks.days import DayTable
@@ -38,6 +38,10 @@ def _superseded(rows: DataFrame, moment: date) -> DataFrame:
     return materialize(deliveries.where(F.col("loaded_at") < F.col("latest")).drop("latest"), "superseded")
 
 
+def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return join_lookup(rows, deliveries, _DELIVERY, ("line_no", "goods_code"), "left_anti")
+
+
 def _as_moment(moment: date) -> datetime:
     return datetime.fromisoformat(moment.isoformat())
 
@@ -81,7 +85,7 @@ class DeliveryArchive:
 
         def shown(store: str) -> DataFrame:
             loaded = self.stored(store).where(F.col("loaded_at") < wall_time_literal(moment))
-            return join_on(loaded, _superseded(loaded, moment), _DELIVERY, "left_anti")
+            return _without(loaded, _superseded(loaded, moment))
 
         return tuple(side_by_side(self._spark, {store: partial(shown, store) for store in self._stores}).values())
 
@@ -99,7 +103,7 @@ class DeliveryArchive:
             dead = _superseded(rows.where(is_loaded), horizon)
             days = days_in(dead.select("oper_day").union(rows.where(~is_loaded).select("oper_day")), "oper_day")
             days |= store.fragmented_days()
-            store.rewrite(days, lambda old: join_on(old.where(is_loaded), dead, _DELIVERY, "left_anti"))
+            store.rewrite(days, lambda old: _without(old.where(is_loaded), dead))
 
         side_by_side(self._spark, {name: partial(compact_store, store) for name, store in self._stores.items()})
 

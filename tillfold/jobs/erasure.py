@@ -17,7 +17,7 @@ from tillfold.functions.dates import day_of, wall_time_literal
 from tillfold.operators.joins import join_lookup, join_on
 from tillfold.sinks.days import DayTable
 from tillfold.sinks.outputs import side_by_side
-from tillfold.sinks.scratch import materialize
+from tillfold.sinks.scratch import WorkingTable
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class CardStores:
 
     Erasing a card nulls its number in the discounts, deletes its scans and empties its attributes in the files. Only
     days that mention such a card are rewritten, and no copy of their old rows is kept; see `DayTable`. The cards
-    themselves are listed only in scratch tables, which go when the application ends.
+    themselves are listed only in scratch tables, which are removed when the erasure ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -125,9 +125,10 @@ class CardStores:
 
         Erasing makes no card less dormant, so a run that stops between two stores finds the same cards again.
         """
-        mentions = materialize(self.mentions(), "mentions")
-        cards = mentions.groupBy("card_number").agg(F.max("latest").alias("latest"))
-        self._erase(cards.where(F.col("latest") < wall_time_literal(cut_off)), mentions)
+        with WorkingTable("mentions") as working:
+            mentions = working.replace(self.mentions())
+            cards = mentions.groupBy("card_number").agg(F.max("latest").alias("latest"))
+            self._erase(cards.where(F.col("latest") < wall_time_literal(cut_off)), mentions)
 
     def erase(self, cards: DataFrame) -> None:
         """Erase the cards in a table's `card_number`, however recently they were used."""
@@ -145,16 +146,17 @@ class CardStores:
 
     def _erase(self, cards: DataFrame, mentions: DataFrame) -> None:
         cards = cards.where(F.col("card_number") != "").select("card_number", F.lit(True).alias("_erase"))
-        cards = materialize(cards.distinct(), "cards")
-        by_day = mentions.join(cards, "card_number").groupBy("store", _DAY).sum("mentions")
-        # The calendar bounds these counts. Each store commits its own together with its rewrite.
-        counts = {(name, day): erased for name, day, erased in by_day.collect()}
-
-        def erase_in(name: str, store: DayTable) -> None:
-            record = [{_DAY: day, "erased": counts.get((name, day), 0)} for day in store.days()]
-            days = [day for own, day in counts if own == name]
-            store.rewrite(days, partial(_KINDS[name].erase, cards=cards), erased=record)
-            for path in store.abandoned_folders():
-                log.warning("%s was left by a killed job and may hold erased cards; remove it", path)
-
-        side_by_side(self._spark, {name: partial(erase_in, name, store) for name, store in self._stores.items()})
+        with WorkingTable("cards") as working:
+            cards = working.replace(cards.distinct())
+            # The calendar bounds these counts.
+            by_day = mentions.join(cards, "card_number").groupBy("store", _DAY).sum("mentions").collect()
+            counts = {name: {day: erased for store, day, erased in by_day if store == name} for name in _KINDS}
+            side_by_side(self._spark, {name: partial(self._erase_in, name, cards, counts[name]) for name in _KINDS})
+
+    def _erase_in(self, name: str, cards: DataFrame, counts: Mapping[date | None, int]) -> None:
+        """Rewrite the days that have counts. The record is committed with the rewrite, so nothing counts twice."""
+        store = self._stores[name]
+        record = [{_DAY: day, "erased": counts.get(day, 0)} for day in store.days()]
+        store.rewrite(counts, partial(_KINDS[name].erase, cards=cards), erased=record)
+        for path in store.abandoned_folders():
+            log.warning("%s was left by a killed job and may hold erased cards; remove it", path)

@@ -1,7 +1,8 @@
 """XML files of any size, with or without line breaks, that many tasks read and none holds whole.
 
 Every reader in `feeds` takes `LargeFiles` in place of a table of files, and gives the same rows. The encoding must
-leave ASCII as it is, as UTF-8 and the Windows code pages do. Entities that a DOCTYPE declares count as damage.
+leave ASCII as it is, as UTF-8 and the Windows code pages do. What a DOCTYPE declares is not applied, so the use of its
+entities counts as damage.
 """
 
 from dataclasses import dataclass, replace
