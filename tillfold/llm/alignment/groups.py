@@ -160,8 +160,8 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     as a compressed block (see `list_links`). The strings of special tokens are plain text.
 
     A null or empty text has no tokens, nor has one that either side's tokens do not spell, as when it holds U+2581.
-    Null and repeated ids are passed on, other columns are ignored, and an empty table gives no rows. Nothing is
-    shuffled. A text that is longer than a slice takes up to a hundred times its size in memory.
+    Null and repeated ids are passed on, other columns are ignored, and an empty table gives no rows. A text that
+    is longer than a slice takes up to a hundred times its size in memory.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -4,7 +4,7 @@ A source is first taken in as many complete epochs as fit its target. For the fr
 draws an exponential key, divided by its quality weight. In order of these keys, documents are taken until their
 sizes add up to the remainder, so each next one is drawn with a chance in proportion to its quality.
 
-Only Spark's own functions are used. The texts are read once and never shuffled.
+Only Spark's own functions are used. The texts are read once; all else works on ids, sizes and keys.
 """
 
 import math
