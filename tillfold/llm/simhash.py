@@ -203,7 +203,7 @@ def near_duplicate_groups(
 
     Fingerprints link at up to `max_distance` differing bits, and links chain. Null and blank texts share
     fingerprint 0. Rows with a repeated id are grouped each by its own text. A row with a null id takes part, and
-    the component is null only if all its ids are.
+    the component is null only if all its ids are. Other columns are ignored, and an empty table gives no rows.
     """
     prints = spread(docs.select("doc_id", "text")).select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     prints = materialize(prints.withColumn("row", F.monotonically_increasing_id()), "prints")
@@ -217,12 +217,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the `near_duplicate_groups`: that with the least id, null ids last.
 
-    Among rows of the same id, a hash of the text decides.
+    Among rows of the same id, a hash of the text decides. Null and blank texts are one group. All columns are kept,
+    whatever their names, and an empty table stays empty. The losers are found among ids and fingerprints alone, and
+    the texts are shuffled once.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     members = spread(docs.select("doc_id", "text"))
     members = members.select(identity.alias("member"), simhash("text", shingle_words).alias("fingerprint"))
-    keepers = _classes(members, max_distance, node_size).select(F.col("least").alias("member")).distinct()
+    members = materialize(members.distinct(), "members")
+    grouped = join_salted(members, _classes(members, max_distance, node_size), ["fingerprint"], ["member"])
+    losers = grouped.where(F.col("member") != F.col("least")).select("member")
+    # A loser's mark, which has no content, sorts before its rows and takes their place. Repeated rows go likewise.
     rows = docs.select(identity.alias("member"), F.struct("*").alias("content"))
-    rows = first_per_group(rows, ["member"], [F.lit(0)])
-    return rows.join(keepers, "member", "left_semi").select("content.*")
+    rows = rows.unionByName(losers, allowMissingColumns=True).select("member.*", "content")
+    rows = first_per_group(rows, ["text_hash", "doc_id"], [F.col("content").isNotNull()])
+    return rows.where(F.col("content").isNotNull()).select("content.*")
