@@ -9,7 +9,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import table, values
 from tillfold.llm.divergence import SourceProfiles, _share
-from tillfold.llm.iceberg import frequent_terms, surviving_prefixes
+from tillfold.llm.iceberg import count_terms, frequent_terms, surviving_prefixes
 from tillfold.operators import joins
 
 DOCS = "lang string, source string, text string"
@@ -42,6 +42,14 @@ def test_kept_terms_of_any_length_are_those_of_counting_all(docs, monkeypatch, b
     assert values(frequent_terms(table(DOCS, docs).repartition(3), 3)) == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, 0])
+def test_wanted_terms_are_counted_whether_or_not_tasks_know_them(broadcast_bytes):
+    docs = table(DOCS, [("aa", "s", "Ab ab, cd é1é"), ("aa", None, "ab"), ("bb", "s", "ab cd")])
+    wanted = table("lang string, term string", [("aa", "ab"), ("aa", "é"), ("bb", "cd")])
+    found = count_terms(docs, wanted, ["lang", "source"], broadcast_bytes)
+    assert values(found) == [("aa", "", "ab", 1), ("aa", "s", "ab", 2), ("aa", "s", "é", 2), ("bb", "s", "cd", 1)]
+
+
 def test_blocks_of_any_size_give_the_dense_result(docs):
     docs = [doc for doc in docs if len(doc[2] or "") < 1000]
     profiles = SourceProfiles.build(table(DOCS, docs), min_documents=3)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfold.llm.iceberg import frequent_terms, term_occurrences
+from tillfold.llm.iceberg import count_terms, frequent_terms
 from tillfold.llm.tasks import whole_text
 from tillfold.operators.joins import join_lookup
 from tillfold.operators.partitioning import shuffle_tasks
@@ -80,8 +80,7 @@ class SourceProfiles:
         it has no kept term. Other columns are ignored, and an empty table has no profiles.
         """
         kept = frequent_terms(docs, min_documents, ["lang"])
-        counts = term_occurrences(docs, _GROUP).join(kept, ["lang", "term"], "left_semi")
-        counts = materialize(counts.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count")), "term-counts")
+        counts = materialize(count_terms(docs, kept.drop("documents"), _GROUP), "term-counts")
 
         groups = docs.select(*[whole_text(name).alias(name) for name in _GROUP]).distinct()
         groups = groups.join(counts.groupBy(*_GROUP).agg(F.sum("count").alias("total")), list(_GROUP), "left")

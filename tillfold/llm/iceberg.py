@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tillfold.llm.arrays import as_binaries, byte_runs, run_sums, runs_of
 from tillfold.llm.tasks import Columns, map_batches, text_slices, whole_text
-from tillfold.llm.words import Words, split_words
+from tillfold.llm.words import Words, places_in, split_words
 from tillfold.operators.joins import join_lookup
 from tillfold.operators.partitioning import spread
 from tillfold.sinks.scratch import materialize, scratch_folder
 
+MAX_BROADCAST_TERM_BYTES = 16 << 20
+
 _FIRST_PREFIX_BYTES = 4
 _END = b" "
 _ROWS_AT_ONCE = 1 << 20
@@ -69,16 +71,6 @@ def _labelled_texts(docs: DataFrame, by: Sequence[str]) -> tuple[DataFrame, str]
     return spread(texts), ", ".join(f"`{name}` string" for name in by)
 
 
-def term_occurrences(docs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partial sums, made within tasks, of the `count` of each `term` per combination of the columns `by`."""
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _merged(_tally(split_terms(batch["text"]), batch.drop_columns("text")) for batch in text_slices(batches))
-
-    texts, labels = _labelled_texts(docs, by)
-    return map_batches(texts, occurrences, f"{labels}, term string, count long")
-
-
 def _prefix_tallies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each level, how many texts of the slice have each prefix. No text is in two slices, so these add up."""
     terms, _ = split_terms(batch["text"]).bags()
@@ -133,3 +125,29 @@ def frequent_terms(docs: DataFrame, min_documents: int, by: Sequence[str] = ("la
     survivors = reduce(DataFrame.union, surviving_prefixes(docs, min_documents, by))
     complete = survivors.where(F.endswith("prefix", F.lit(_END)))
     return complete.select(*by, F.rtrim(F.col("prefix").cast("string")).alias("term"), "documents")
+
+
+def count_terms(
+    docs: DataFrame, wanted: DataFrame, by: Sequence[str], broadcast_bytes: int = MAX_BROADCAST_TERM_BYTES
+) -> DataFrame:
+    """Per group of the columns `by`, the `count` of each `term` that the stored table `wanted` lists for it.
+
+    `wanted` has `term` and any of those columns. If its terms take at most `broadcast_bytes`, tasks get them and leave
+    out all others at once, which changes no result. Tasks add up their own counts before the shuffle.
+    """
+    terms = wanted.select("term")
+    is_small = (terms.agg(F.sum(F.octet_length("term") + 4)).first()[0] or 0) <= broadcast_bytes
+    known = docs.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].unique() if is_small else None)
+
+    def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = split_terms(batch["text"])
+        if known.value is not None:
+            is_known = (places_in(known.value.cast(pa.string()), found.distinct) >= 0)[found.codes]
+            found = Words(found.distinct, found.codes[is_known], run_sums(is_known, found.lengths))
+        return _tally(found, batch.drop_columns("text"))
+
+    texts, labels = _labelled_texts(docs, by)
+    schema = f"{labels}, term string, count long"
+    partial = map_batches(texts, lambda batches: _merged(map(tally, text_slices(batches))), schema)
+    counts = partial.groupBy(*by, "term").agg(F.sum("count").alias("count"))
+    return counts.join(wanted, wanted.columns, "left_semi").select(*counts.columns)
