@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillfold.functions.numbers import or_zero
 from tillfold.functions.xml import DECLARED_ENCODING, WHOLE_ELEMENT, xml_as_text, xml_outline
 from tillfold.operators.joins import join_lookup
 from tillfold.sinks.scratch import materialize
@@ -61,9 +62,8 @@ class LargeFiles:
         parsed = materialize(_parsed(stretches, layout), "stretches")
         files = materialize(_judged(self.listing(), parsed), "files")
         sound = join_lookup(parsed, files.where(F.col("reason").isNull()), ["file_key"], ["purchase_no"], "left_semi")
-        sound = _with_nests_rejoined(sound, stretches, layout)
-        purchases = sound.select("file_key", "purchase_no", F.posexplode("records").alias("place", "record"))
-        purchases = purchases.select("file_key", F.expr("purchase_no + place AS purchase_no"), "record.*")
+        sound = _with_nests_rejoined(sound, stretches, layout).where(F.col("place").isNotNull())
+        purchases = sound.select("file_key", F.expr("purchase_no + place AS purchase_no"), "record.*")
         accepted = join_lookup(purchases, files, ["file_key"], ["purchase_no"])
         return accepted.unionByName(files.where(F.col("reason").isNotNull()), allowMissingColumns=True)
 
@@ -87,7 +87,10 @@ def _in_order(column: str) -> Column:
 
 
 def _parsed(stretches: DataFrame, layout: FeedLayout) -> DataFrame:
-    """The `outline` of each stretch, and the `records` or the `error` of the document that completes it."""
+    """Each `record` of the document that completes a stretch, with its `place`.
+
+    The first row of a stretch, which it has even without a record, also holds its `outline` and any `error`.
+    """
 
     def counterparts(unmatched: str, tag: str) -> Column:
         names = F.reverse(F.regexp_extract_all("outline", F.lit(unmatched)))
@@ -99,13 +102,16 @@ def _parsed(stretches: DataFrame, layout: FeedLayout) -> DataFrame:
     content = F.concat(F.lit("<_>"), opening, "text", closing, F.lit("</_>"))
     document = F.when(F.col("purchase_no") == 0, beginning).otherwise(content)
     parsed = stretches.withColumn("outline", xml_outline("text")).withColumn("xml", layout.read(document))
-    return parsed.select("file_key", "purchase_no", "outline", "xml.*")
+    records = F.posexplode_outer("xml.records").alias("place", "record")
+    parsed = parsed.select("file_key", "purchase_no", "outline", "xml.error", records)
+    return parsed.withColumn("outline", F.when(or_zero("place") == 0, F.col("outline")))
 
 
 def _judged(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add the `reason` why a file is not well-formed. Outlines are merged in two steps, so no task gets many."""
     fault = F.when(F.col("error").isNotNull(), F.struct("purchase_no", "error"))
-    merged = parsed.withColumns({"fault": fault, "run": F.floor(F.col("purchase_no") / _PURCHASES_PER_MERGE)})
+    run = F.floor(F.col("purchase_no") / _PURCHASES_PER_MERGE)
+    merged = parsed.where(F.col("outline").isNotNull()).withColumns({"fault": fault, "run": run})
     for keys in (["file_key", "run"], ["file_key"]):
         earliest = [F.min(name).alias(name) for name in ("purchase_no", "fault")]
         merged = merged.groupBy(keys).agg(*earliest, _in_order("outline")).withColumn("outline", xml_outline("outline"))

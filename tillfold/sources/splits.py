@@ -31,7 +31,8 @@ BLOCK_BYTES = 2 * 2**20
 
 _OPEN_TEXT = 0
 _OPENING_BYTES = 256
-_BYTES_PER_STORED_FILE = 64 * 2**20
+# A reader unpacks a whole row group at once. Parquet sizes those after compression, so they are limited by rows.
+_STORED_BYTES = {"parquet.block.row.count.limit": 8 * 2**20, "maxRecordsPerFile": 128 * 2**20}
 _PLACE = {"file_key": pa.int64(), "split": pa.int64(), "block": pa.int64()}
 _ENDING = pa.struct(dict.fromkeys(("state", "records", "first", "last"), pa.int32()))
 # The `unread` bytes of a file's blocks add up to what the text reader has dropped. `endings` go by first state.
@@ -177,7 +178,8 @@ def read_records(
     )
     blocks = pieces.toDF("file_key", "split", "file_size", "piece")
     blocks = blocks.mapInArrow(partial(_scan_blocks, syntax, block_bytes), from_arrow_schema(_BLOCKS))
-    blocks = materialize(blocks, "blocks", maxRecordsPerFile=str(_BYTES_PER_STORED_FILE // block_bytes + 1))
+    limits = {option: str(max(size // block_bytes, 1)) for option, size in _STORED_BYTES.items()}
+    blocks = materialize(blocks, "blocks", **limits)
 
     summaries = blocks.drop("text").groupBy("file_key")
     plan = summaries.applyInArrow(lambda own: _chain(syntax.separator, own), from_arrow_schema(_PLAN))
