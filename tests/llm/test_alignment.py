@@ -14,8 +14,8 @@ from tillfold.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, WORD_TOKENIZER
 from tillfold.sinks.scratch import materialize
 
 FRAGMENTS = [
-    *"abAB'.,;)1 \t\r\n\x00\x1f\x85\xa0é日 　﻿�\U0001f375", "  ", " \n", "the", "'s", "<s>", "<0x41>",
-    "<unk>", "<|endoftext|>", " " * 17,
+    *"abAB'.,;)1 \t\r\n\x00\x1f\x85\xa0é日 　﻿�\U0001f375",
+    *["  ", " \n", " " * 17, "the", "'s", "<s>", "<0x41>", "<unk>", "<|endoftext|>"],
 ]
 
 

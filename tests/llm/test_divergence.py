@@ -18,7 +18,7 @@ DOCS = "lang string, source string, text string"
 @pytest.fixture(scope="module")
 def docs():
     chance = random.Random(2)
-    sources = ["hot"] * 5 + [None, "", "b", "é", "z", "\U0001f375", "￿"]
+    sources = ["hot"] * 5 + [None, "", "b", "é", "z", "\U0001f375", "\uffff"]
     rows = [(lang, chance.choice(sources), prose(chance, lang, 30)) for lang in ["aa", "cc"] * 60]
     rows += [(lang, "odd", text) for text in ODD_TEXTS for lang in ("aa", "aa", "aa", None, "")]
     return rows + [("aa", "mute", None), ("aa", "mute too", "12"), ("few", "one", "word"), ("few", "two", "word")]

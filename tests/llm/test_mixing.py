@@ -29,7 +29,7 @@ def test_targets_are_those_of_resharing_the_excess_again_and_again(share):
 
 
 def test_weights_are_dealt_by_code_point_with_null_last():
-    names = ["", "B", "a10", "a2", "￿", "\U0001f375", None]
+    names = ["", "B", "a10", "a2", "\uffff", "\U0001f375", None]
     found = cyclic_weights(table("source string", [(name,) for name in names[::-1] * 2]), (1, 2, 3))
     assert dict(values(found)) == dict(zip(names, [1, 2, 3, 1, 2, 3, 1]))
 
