@@ -39,7 +39,7 @@ def content(chance, depth):
 
 
 def document(chance):
-    prolog = chance.choice(["", "﻿", "<?xml version='1.0'?>\n", "<!DOCTYPE a [<!ELEMENT a ANY>]><!-- c -->"])
+    prolog = chance.choice(["", "\ufeff", "<?xml version='1.0'?>\n", "<!DOCTYPE a [<!ELEMENT a ANY>]><!-- c -->"])
     text = f"{prolog}<a>{content(chance, 3)}</a>{chance.choice(['', '', ' <!-- end -->', '<purchase/>', 'x', '<'])}"
     place = chance.randrange(len(text))
     return chance.choice([text, text, text, text[:place], text[:place] + chance.choice(DAMAGE) + text[place:]])

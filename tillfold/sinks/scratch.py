@@ -84,8 +84,8 @@ class WorkingTable:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files when it ends, not whenever the plan is garbage-collected.
 
-    A job whose steps hand over through written tables then needs the disk of its largest step, not of all. The setting is
-    the session's, so queries that run beside the block free their files too, and shuffle anew if they are run again.
+    A job whose steps hand over through written tables then needs the disk of its largest step, not of all.
+    The setting is the session's, so queries that run meanwhile free their files too, and shuffle anew if repeated.
     """
     if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
         yield
