@@ -12,7 +12,7 @@ from tests.llm import plain
 from tests.llm.corpus import documents
 from tests.support import table, values
 from tillfold.llm.cutting_stock import best_configuration, plan_sequences, solve_fractionally
-from tillfold.llm.packing import assemble, cut_pieces, pack
+from tillfold.llm.packing import assemble, cut_pieces, pack, pack_in_place
 
 
 def sequences_for(histogram, capacity):
@@ -65,9 +65,10 @@ def test_planning_does_not_depend_on_the_number_of_pieces():
     assert sequences_for(histogram, 4096) <= 1.002 * sum(length * count for length, count in histogram.items()) / 4096
 
 
-def test_assembled_sequences_hold_every_document(word_tokenizer):
+@pytest.mark.parametrize("packer", [pack, pack_in_place])
+def test_assembled_sequences_hold_every_document(word_tokenizer, packer):
     texts = ["word " * size for size in (0, 2, 4, 7, 8, 15, 20)]
-    packed = pack(cut_pieces(documents(texts), word_tokenizer.to_str(), 1, 8), 8)
+    packed = packer(cut_pieces(documents(texts), word_tokenizer.to_str(), 1, 8), 8)
     sequences = dict(values(assemble(packed), "sequence_id", "ids"))
     restored = [b""] * len(texts)
     for doc_id, _, sequence, offset, length in values(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
@@ -76,9 +77,10 @@ def test_assembled_sequences_hold_every_document(word_tokenizer):
     assert len(sequences) == 8
 
 
-def test_one_length_is_ranked_across_tasks_and_other_columns_are_kept(spark):
+@pytest.mark.parametrize("packer", [pack, pack_in_place])
+def test_one_length_is_ranked_across_tasks_and_other_columns_are_kept(spark, packer):
     pieces = spark.range(0, 3000, numPartitions=5).selectExpr("id AS rank", "3 AS length", "'old' AS offset")
-    packed = pack(pieces, 10)
+    packed = packer(pieces, 10)
     assert packed.columns == ["rank", "length", "sequence_id", "offset"]
     assert values(packed, "sequence_id", "offset") == [(no, offset) for no in range(1000) for offset in (0, 3, 6)]
     assert packed.select(F.count_distinct("rank")).first()[0] == 3000

@@ -6,6 +6,7 @@ made from it is broadcast, and each piece finds its place by its rank among the
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ from pyspark.sql.types import StructType
 
 from tillfold.llm.arrays import as_binaries, owners_of, ranges
 from tillfold.llm.cutting_stock import plan_sequences
-from tillfold.llm.tasks import map_batches, text_slices, whole_text
+from tillfold.llm.storage import output_folder, read_shard
+from tillfold.llm.tasks import map_batches, runs_by, text_slices, whole_text
 from tillfold.llm.tokenizing import worker_encoder
 from tillfold.operators.partitioning import spread
+from tillfold.sinks.outputs import save
 from tillfold.sinks.scratch import materialize
 
 _RUN = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
@@ -60,15 +63,20 @@ def _runs(plan: list[tuple[Counter, int]]) -> pa.Table:
     return pa.table(list(np.array(runs, np.int64).reshape(-1, len(_RUN)).T), _RUN)
 
 
+def _stored(pieces: DataFrame) -> DataFrame:
+    """A table of each piece's `content` and `length`, with a `row` number that counts through its `stretch`."""
+    content = F.struct(*[pieces[name] for name in pieces.columns if name not in ("sequence_id", "offset")])
+    rows = pieces.select(content.alias("content"), "length", F.monotonically_increasing_id().alias("row"))
+    return materialize(rows, "pieces").withColumn("stretch", F.shiftright("row", _STRETCH_BITS))
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row, of any columns and a `length` from 1 to `capacity`, a `sequence_id` and an `offset` there.
 
     Sequences are numbered from 0 and have no gaps. Pieces of equal length take their places in the order in
     which they are read. Earlier columns of those two names are replaced, and no rows give no rows.
     """
-    content = F.struct(*[pieces[name] for name in pieces.columns if name not in ("sequence_id", "offset")])
-    rows = pieces.select(content.alias("content"), "length", F.monotonically_increasing_id().alias("row"))
-    rows = materialize(rows, "pieces").withColumn("stretch", F.shiftright("row", _STRETCH_BITS))
+    rows = _stored(pieces)
     counts = rows.groupBy("length", "stretch").count()
     histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
     if any(length is None or not 1 <= length <= capacity for length in histogram):
@@ -93,6 +101,24 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_in_place(pieces: DataFrame, capacity: int) -> DataFrame:
+    """`pack` for wide rows, such as pieces with their ids, which are not shuffled.
+
+    Only lengths are packed. The places are saved by stretch, and each task opens those of the rows that it reads.
+    """
+    rows, folder = _stored(pieces), output_folder(pieces.sparkSession, None, "places")
+    save(pack(rows.selectExpr("stretch AS shard", "row", "length"), capacity), f"{folder}/rows", split_by=["shard"])
+
+    def place(batches: Iterator[pa.RecordBatch]):
+        places_of = lru_cache(1)(lambda stretch: read_shard(f"{folder}/rows", stretch).sort_by("row"))
+        for stretch, batch in runs_by(batches, "stretch"):
+            own = places_of(stretch).take(batch["row"].to_numpy() - (stretch << _STRETCH_BITS))
+            yield batch["content"], own["sequence_id"].to_numpy(), own["offset"].to_numpy()
+
+    schema = StructType([rows.schema["content"], *StructType.fromDDL("sequence_id long, offset long")])
+    return map_batches(rows.drop("length"), place, schema).select("content.*", "sequence_id", "offset")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id` of packed pieces, with its `ids` and the `offsets` at which its pieces start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
