@@ -43,7 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is a piece of the end id alone.
     """
     pieces = packing.cut_pieces(docs, read_tokenizer(WORD_TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    packed = packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack_in_place(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
