@@ -20,7 +20,6 @@ from tillfold.llm.storage import output_folder, read_shard
 from tillfold.llm.tasks import map_batches, runs_by, text_slices, whole_text
 from tillfold.llm.tokenizing import worker_encoder
 from tillfold.operators.partitioning import spread
-from tillfold.sinks.outputs import save
 from tillfold.sinks.scratch import materialize
 
 _RUN = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
@@ -107,7 +106,8 @@ def pack_in_place(pieces: DataFrame, capacity: int) -> DataFrame:
     Only lengths are packed. The places are saved by stretch, and each task opens those of the rows that it reads.
     """
     rows, folder = _stored(pieces), output_folder(pieces.sparkSession, None, "places")
-    save(pack(rows.selectExpr("stretch AS shard", "row", "length"), capacity), f"{folder}/rows", split_by=["shard"])
+    places = pack(rows.selectExpr("stretch AS shard", "row", "length"), capacity)
+    places.repartition("shard").write.parquet(f"{folder}/rows", partitionBy="shard")
 
     def place(batches: Iterator[pa.RecordBatch]):
         places_of = lru_cache(1)(lambda stretch: read_shard(f"{folder}/rows", stretch).sort_by("row"))
