@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import documents, prose
-from tests.support import table, values
+from tests.support import plan_of, table, values
 from tillfold.llm.neighbours import HashIndex, SubstringTables
 from tillfold.llm.simhash import hamming_links, near_duplicate_groups
 from tillfold.operators.graph import connected_components
@@ -32,6 +32,7 @@ def as_rows(fingerprints):
 @pytest.mark.parametrize(("distance", "node_size"), [(2, 40), (3, 1000), (0, 1000)])
 def test_the_trie_join_finds_every_near_pair_once(fingerprints, distance, node_size):
     links = hamming_links(as_rows(fingerprints), distance, node_size)
+    assert "Cartesian" not in plan_of(links) and "NestedLoop" not in plan_of(links)
     assert sorted(
         (a % 2**64, b % 2**64) for a, b in links.collect()
     ) == sorted(plain.hamming_pairs(fingerprints, distance))

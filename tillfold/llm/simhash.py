@@ -116,15 +116,19 @@ def _spanning(links: np.ndarray) -> np.ndarray:
 
 
 def _prefix(depth: int) -> Column:
-    return F.shiftrightunsigned("fingerprint", _BITS - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("fingerprint", _BITS - depth)
 
 
 def _small_node_pairs(fingerprints: DataFrame, budget: int, node_size: int) -> Iterator[DataFrame]:
     """For each depth, the leaves `a` and `b` of the node pairs within the budget that first are small there."""
-    size = fingerprints.count()
-    root = "0L AS a", "0L AS b", "0 AS errors", f"{size <= node_size} AS small"
+    if fingerprints.count() <= node_size:
+        # The root is the only node. Joined on its constant prefix, it would be planned as a Cartesian product.
+        whole = fingerprints.agg(F.collect_list("fingerprint").alias("leaves")).where(F.array_size("leaves") > 0)
+        yield whole.selectExpr("leaves AS leaves_a", "leaves AS leaves_b")
+        return
+    root = "0L AS a", "0L AS b", "0 AS errors", "false AS small"
     pairs, depth = fingerprints.sparkSession.range(0, 1, numPartitions=1).selectExpr(*root), 0
-    kinds = {size <= node_size}
+    kinds = {False}
     flips = F.explode(F.lit([flip for flip in range(1 << _BITS_PER_JOIN) if flip.bit_count() <= budget]))
     while True:
         if True in kinds:
