@@ -1,6 +1,7 @@
 """The trie join and multi-index hashing against comparing everything with everything."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,8 +9,10 @@ import pytest
 from tests.llm import plain
 from tests.llm.corpus import documents, prose
 from tests.support import plan_of, table, values
-from tillfold.llm.neighbours import HashIndex, SubstringTables
+from tillfold.llm.code_directory import CodeDirectory
+from tillfold.llm.neighbours import HashIndex
 from tillfold.llm.simhash import hamming_links, near_duplicate_groups
+from tillfold.llm.substrings import SubstringTables, cut_code
 from tillfold.operators.graph import connected_components
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -59,9 +62,55 @@ def test_probing_retrieves_exactly_the_codes_within_each_radius(words):
     codes = np.packbits(bits, axis=1).view("<u8")
     tables = SubstringTables(codes)
     for radius in range(64 * words + 1):
-        assert list(tables.within(codes[radius], radius)) == list(
-            np.flatnonzero((bits != bits[radius]).sum(1) <= radius)
-        )
+        block = slice(radius, radius + (200 if radius < 20 else 2))
+        assert [list(places) for places in tables.within(codes[block], radius)] == [
+            list(np.flatnonzero((bits != own).sum(1) <= radius)) for own in bits[block]
+        ]
+
+
+@pytest.mark.parametrize("width", [16, 19, 30, 43])
+def test_substrings_of_any_width_make_up_the_code(width):
+    codes = np.random.default_rng(width).integers(0, 2**64, (20, 2), np.uint64)
+    joined = sum(part.of(codes).astype(object) << part.start for part in cut_code(128, width))
+    assert list(joined) == [int.from_bytes(code.tobytes(), "little") for code in codes]
+
+
+@pytest.mark.parametrize("scale", [1, 256])
+def test_the_directory_names_exactly_the_shards_with_a_near_code(spark, tmp_path, scale):
+    """A third of the codes are a crowd with one first word. The larger scale has substrings across both words."""
+    chance = np.random.default_rng(scale)
+    bits = (chance.random((150, 128)) < 0.5).repeat(20, axis=0) ^ (chance.random((3000, 128)) < 0.05)
+    bits[2000:, :64] = bits[0, :64]
+    codes, shards = [code.tobytes() for code in np.packbits(bits, axis=1)], chance.integers(0, 500, 3000)
+    directory = CodeDirectory(str(tmp_path), 128, 3000 * scale, 200 * scale)
+    directory.write(table("code binary, shard long", zip(codes, shards.tolist())))
+    sizes = [count for _, count in spark.read.parquet(f"{tmp_path}/parts").groupBy("shard").count().collect()]
+    assert max(sizes) < 900 * scale
+
+    asked = range(0, 3000, 25)
+    queries = table("query long, code binary", [(no, codes[no]) for no in asked])
+    for radius in (0, 11, 26):
+        near = {(no, int(shard)) for no in asked for shard in shards[(bits != bits[no]).sum(1) <= radius]}
+        assert sorted(map(tuple, directory.shards_near(queries, radius, tasks=5).collect())) == sorted(near)
+    assert directory.routes(queries, 7).count() < len(asked) * len(sizes) / 5
+    assert directory.prunes(26, 500) and not directory.prunes(64, 500)
+
+
+def test_routed_queries_find_what_visiting_every_shard_finds():
+    chance = np.random.default_rng(4)
+    points = chance.standard_normal((60, 32)).repeat(30, axis=0) + 0.1 * chance.standard_normal((1800, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[1200:] = points[20]
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(VECTORS, vectors.items())
+    index, queries = HashIndex.build(rows, shard_size=300), rows.where("vec_id % 20 = 0")
+    radius = int(np.searchsorted(index.recall_by_radius(queries, 10), 0.97))
+    assert index.directory.prunes(radius, index.shards)
+
+    found = index.search(queries, 10, radius=radius)
+    assert values(found) == values(replace(index, directory=None).search(queries, 10, radius=radius))
+    truth = {(no, other) for no in range(0, 1800, 20) for other, _ in plain.nearest(vectors, no, 10)}
+    assert len(truth & set(values(found, "query_id", "vec_id"))) >= 0.97 * len(truth)
 
 
 def test_a_sharded_index_reaches_the_recall_that_it_measured(spark, tmp_path):

@@ -5,37 +5,40 @@ cut into m substrings, each with its own table. Two codes within a radius r must
 some substring, so probing that far in each table finds every code within r. Those are ranked by the exact inner
 product. The radius is calibrated against brute force, for a wanted recall.
 
-The index is a table partitioned by a hash of the rows, so that a crowd of equal vectors is spread evenly. Each
-task probes one partition with one block of queries.
+The vectors are stored once, in equal shards in order of their codes, so that neighbours share few shards and a crowd
+of equal vectors fills several. A `CodeDirectory`, partitioned by substring value, tells each query which shards hold
+a code within the radius. The query visits only those, where its candidates are retrieved and ranked.
 """
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.llm.arrays import as_binaries, byte_runs, list_runs, offsets_of, owners_of, ranges
+from tillfold.llm.arrays import list_runs, owners_of, ranges
+from tillfold.llm.code_directory import CodeDirectory
 from tillfold.llm.sampling import draw, lowest_draws
 from tillfold.llm.storage import output_folder, read_file, read_shard, write_file
-from tillfold.llm.tasks import map_batches, numbered
+from tillfold.llm.substrings import SUBSTRING_BITS, SubstringTables, distances, read_codes, write_codes
+from tillfold.llm.tasks import Columns, map_batches, numbered, runs_by
 from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.files import Location
-from tillfold.sinks.outputs import save
 from tillfold.sinks.scratch import materialize
 
-_SUBSTRING = np.dtype("<u2")
-_SUBSTRING_VALUES = 1 << 16
 _NUMBERS_PER_SHARD = 1 << 23
-_QUERIES_PER_BLOCK = 1024
+_QUERIES_PER_TASK = 1024
 _ROTATION_STEPS = 30
 _ROWS = "vec_id long, vector array<double>, code binary, shard long"
+_FOUND = "query long, query_id long, vec_id long, score double"
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -59,8 +62,15 @@ def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     return lowest_draws(vectors.withColumn("draw", draw("vec_id", "embedding")), count, size).toArrow()
 
 
-def _distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return sum(np.bitwise_count(words ^ word).astype(np.int32) for words, word in zip(codes.T, code.T))
+def _with_codes(vectors: DataFrame, dimensions: int, encode: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The `usable_vectors`, each with a unique `row` number and its `code`."""
+
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield *batch.columns, write_codes(encode(_matrix(batch["embedding"], dimensions)))
+
+    rows = numbered(vectors, "vec_id", "embedding")
+    return map_batches(rows, add_codes, "vec_id long, vector array<double>, row long, code binary")
 
 
 @dataclass(frozen=True)
@@ -100,6 +110,10 @@ class _Quantiser:
     def dimensions(self) -> int:
         return len(self.centre) - 1
 
+    @property
+    def bits(self) -> int:
+        return self.rotation.shape[1]
+
     def of_stored(self, vectors: np.ndarray) -> np.ndarray:
         return self._codes(vectors / self.max_norm)
 
@@ -108,55 +122,52 @@ class _Quantiser:
         return self._codes(vectors / np.where(norms > 0, norms, 1))
 
 
-@cache
-def _flips(radius: int) -> np.ndarray:
-    return np.flatnonzero(np.bitwise_count(np.arange(_SUBSTRING_VALUES)).astype(int) <= radius)
-
-
-class SubstringTables:
-    """One table per 16-bit substring of some codes, from the substring's value to the codes that have it."""
-
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        self._tables = []
-        for substrings in codes.view(_SUBSTRING).T:
-            sizes = np.bincount(substrings, minlength=_SUBSTRING_VALUES)
-            self._tables.append((sizes > 0, offsets_of(sizes), sizes, np.argsort(substrings, kind="stable")))
-
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The places of all codes that differ from this one in at most `radius` bits.
-
-        With radius = m * share + rest, such a code is within `share` bits on one of the first rest + 1
-        substrings, or within `share - 1` on one of the others.
-        """
-        share, rest = divmod(radius, len(self._tables))
-        probed = np.zeros(len(self._codes), bool)
-        for number, ((filled, starts, sizes, places), own) in enumerate(zip(self._tables, code.view(_SUBSTRING))):
-            buckets = _flips(share - (number > rest)) ^ own
-            buckets = buckets.compress(filled[buckets])
-            probed[places[ranges(starts[buckets], sizes[buckets])]] = True
-        found = np.flatnonzero(probed)
-        return found[_distances(self._codes.take(found, axis=0), code) <= radius]
-
-
-def _stored_codes(codes: pa.BinaryArray) -> np.ndarray:
-    return byte_runs(codes.cast(pa.binary()))[0].view("<u8").reshape(len(codes), -1)
-
-
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of the k highest scores, ties to the smaller id."""
     contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
     return contenders[np.lexsort([ids[contenders], -scores[contenders]])[:k]]
 
 
+class _Shard:
+    """The rows of a shard that can be among a query's `k` nearest, with their tables."""
+
+    def __init__(self, rows: pa.Table, dimensions: int, k: int):
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), dimensions)
+        # Equal vectors tie, so only their first k ids can win, or one more if the query's own is among those.
+        opens_run = np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1) | (ids[1:] < ids[:-1])]
+        id_number = np.cumsum(opens_run | np.r_[True, ids[1:] != ids[:-1]])
+        can_win = id_number - np.maximum.accumulate(id_number * opens_run) <= k
+        kept = slice(None) if can_win.all() else can_win
+        self._k, self._ids, self._vectors = k, ids[kept], vectors[kept]
+        self._tables = SubstringTables(read_codes(rows["code"].combine_chunks())[kept])
+
+    def search(self, block: pa.RecordBatch, radius: int) -> Columns:
+        """For each query of the block, its number and id with the ids and scores of its best within the radius."""
+        asked, ids, scores = _matrix(block["vector"], self._vectors.shape[1]), [], []
+        candidates = self._tables.within(read_codes(block["code"]), radius)
+        for query_id, vector, near in zip(block["vec_id"].to_pylist(), asked, candidates):
+            near = near[self._ids[near] != query_id]
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
+            products = np.einsum("ij,j->i", self._vectors.take(near, axis=0), vector)
+            best = _best(products, self._ids[near], self._k)
+            ids.append(self._ids[near[best]])
+            scores.append(products[best])
+        askers = block.select(["query", "vec_id"]).take(owners_of(np.fromiter(map(len, ids), int)))
+        return *askers.columns, np.concatenate(ids), np.concatenate(scores)
+
+
 @dataclass(frozen=True)
 class HashIndex:
-    """An index of `size` vectors in `shards` partitions of a table in `folder`. Get one from `build` or `load`."""
+    """An index of `size` vectors in `shards` partitions of a table in `folder`. Get one from `build` or `load`.
+
+    An index of one shard needs no `directory`.
+    """
 
     folder: str
     size: int
     shards: int
     quantiser: _Quantiser
+    directory: CodeDirectory | None
 
     @classmethod
     def build(
@@ -165,7 +176,7 @@ class HashIndex:
         folder: str | None = None,
         bits: int = 128,
         sample_size: int = 8192,
-        shard_size: int = _SUBSTRING_VALUES,
+        shard_size: int = 1 << SUBSTRING_BITS,
     ) -> "HashIndex":
         """Index all `usable_vectors` of the rows. Repeated rows are indexed each time.
 
@@ -186,17 +197,17 @@ class HashIndex:
         quantiser = _Quantiser.fit(sample, max_norm, bits)
         shards = max(math.ceil(size / shard_size), math.ceil(size * dimensions / _NUMBERS_PER_SHARD), 1)
 
-        def encode(batches: Iterator[pa.RecordBatch]):
-            for batch in batches:
-                codes = quantiser.of_stored(_matrix(batch["embedding"], dimensions))
-                codes = as_binaries(codes.ravel(), np.full(len(batch), codes.shape[1]))
-                yield batch["vec_id"], batch["embedding"], codes, batch["shard"]
-
-        placed = numbered(vectors, "vec_id", "embedding").withColumn("shard", draw("row") % shards)
-        save(map_batches(placed, encode, _ROWS), f"{folder}/rows", split_by=["shard"])
+        order = "code", F.xxhash64("vector"), "vec_id", "row"
+        placed = _with_codes(vectors, dimensions, quantiser.of_stored).repartitionByRange(shards, *order)
+        placed = placed.withColumn("shard", F.spark_partition_id()).sortWithinPartitions("shard", *order)
+        placed.drop("row").write.parquet(f"{folder}/rows", partitionBy="shard")
+        if shards > 1:
+            stored = rows.sparkSession.read.schema(_ROWS).parquet(f"{folder}/rows")
+            CodeDirectory(f"{folder}/directory", bits, size, shard_size).write(stored)
+        layout = {"size": size, "shards": shards, "cell_size": shard_size if shards > 1 else None}
         learned = {"max_norm": max_norm, "centre": quantiser.centre.tolist(), "rotation": quantiser.rotation.tolist()}
-        write_file(f"{folder}/index.json", json.dumps({"size": size, "shards": shards, **learned}).encode())
-        return cls(folder, size, shards, quantiser)
+        write_file(f"{folder}/index.json", json.dumps(layout | learned).encode())
+        return cls.load(rows.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HashIndex":
@@ -204,7 +215,9 @@ class HashIndex:
         folder = Location(spark, folder).address()
         stored = json.loads(read_file(f"{folder}/index.json"))
         quantiser = _Quantiser(stored["max_norm"], np.array(stored["centre"]), np.array(stored["rotation"]))
-        return cls(folder, stored["size"], stored["shards"], quantiser)
+        size, cell_size = stored["size"], stored.get("cell_size")
+        directory = CodeDirectory(f"{folder}/directory", quantiser.bits, size, cell_size) if cell_size else None
+        return cls(folder, size, stored["shards"], quantiser, directory)
 
     def recall_by_radius(self, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
         """For each radius from 0 on, the share of the true `k` nearest that a search finds.
@@ -218,21 +231,21 @@ class HashIndex:
 
         def compare(batches: Iterator[pa.RecordBatch]):
             for batch in batches:
-                ids, codes = batch["vec_id"].to_numpy(), _stored_codes(batch["code"])
+                ids, codes = batch["vec_id"].to_numpy(), read_codes(batch["code"])
                 products = asked @ _matrix(batch["vector"], quantiser.dimensions).T
                 found = []
                 for number, (scores, code) in enumerate(zip(products, quantiser.of_queries(asked))):
                     others = np.flatnonzero(ids != query_ids[number])
                     best = others[_best(scores[others], ids[others], k)]
-                    found.append([np.full(len(best), number), ids[best], scores[best], _distances(codes[best], code)])
+                    found.append([np.full(len(best), number), ids[best], scores[best], distances(codes[best], code)])
                 if found:
                     yield [np.concatenate(column) for column in zip(*found)]
 
         stored = queries.sparkSession.read.schema(_ROWS).parquet(f"{self.folder}/rows")
         nearest = map_batches(stored, compare, "query long, vec_id long, score double, distance int")
         nearest = top_k_per_group(nearest, ["query"], [F.desc("score"), "vec_id"], k)
-        distances = nearest.select("distance").toArrow()["distance"].to_numpy()
-        found = np.bincount(distances, minlength=quantiser.rotation.shape[1] + 1).cumsum()
+        apart = nearest.select("distance").toArrow()["distance"].to_numpy()
+        found = np.bincount(apart, minlength=quantiser.bits + 1).cumsum()
         return found / found[-1] if found[-1] else np.ones(len(found))
 
     def search(self, queries: DataFrame, k: int, recall: float = 0.97, radius: int | None = None) -> DataFrame:
@@ -243,48 +256,39 @@ class HashIndex:
         `recall`. Queries that find fewer than `k` are asked again with wider radii, up to the whole index. Other
         columns are ignored, and an empty index or table of queries gives no rows.
         """
-        bits = self.quantiser.rotation.shape[1]
+        quantiser, bits = self.quantiser, self.quantiser.bits
         if radius is None:
             radius = int(np.searchsorted(self.recall_by_radius(queries, k), recall))
-        waiting = materialize(usable_vectors(queries).withColumn("query", F.monotonically_increasing_id()), "queries")
-        answers, count, widening = None, waiting.count(), bits // 16
+        coded = _with_codes(usable_vectors(queries), quantiser.dimensions, quantiser.of_queries)
+        waiting = materialize(coded.withColumnRenamed("row", "query"), "queries")
+        answers, count, widening = [], waiting.count(), bits // 16
         while True:
             found = materialize(self._probe(waiting, count, k, radius), "neighbours")
-            served = found.where((F.col("rank") == k) | F.lit(radius >= bits)).select("query")
-            found = found.join(served, "query", "left_semi").select("query_id", "rank", "vec_id", "score")
-            answers = found if answers is None else answers.union(found)
-            waiting = waiting.join(served, "query", "left_anti")
-            if radius >= bits or not (count := waiting.count()):
-                return answers
-            radius, widening = min(radius + widening, bits), 4 * widening
+            served = found.where(F.col("rank") == k).select("query")
+            if radius >= bits or not (count := count - served.count()):
+                return reduce(DataFrame.union, answers, found).select("query_id", "rank", "vec_id", "score")
+            answers.append(found.join(served, "query", "left_semi"))
+            waiting = materialize(waiting.join(served, "query", "left_anti"), "queries")
+            radius, widening = min(radius + widening, bits), 2 * widening
+
+    def _visits(self, queries: DataFrame, radius: int, tasks: int) -> DataFrame:
+        """Each query with each `shard` that it has to search. Where none can be ruled out, that is all of them."""
+        if self.directory and self.directory.prunes(radius, self.shards):
+            return queries.join(self.directory.shards_near(queries, radius, tasks), "query")
+        return queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
 
     def _probe(self, queries: DataFrame, count: int, k: int, radius: int) -> DataFrame:
-        quantiser, table = self.quantiser, f"{self.folder}/rows"
-
-        def search_shard(shard: pa.Table, block: pa.StructArray) -> Iterator[list[np.ndarray]]:
-            ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"].combine_chunks(), quantiser.dimensions)
-            tables = SubstringTables(_stored_codes(shard["code"].combine_chunks()))
-            asked = _matrix(block.field("embedding"), quantiser.dimensions)
-            names = zip(block.field("query").to_pylist(), block.field("vec_id").to_pylist())
-            for (query, query_id), vector, code in zip(names, asked, quantiser.of_queries(asked)):
-                near = tables.within(code, radius)
-                near = near[ids[near] != query_id]
-                # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-                scores = np.einsum("ij,j->i", vectors.take(near, axis=0), vector)
-                best = _best(scores, ids[near], k)
-                yield [np.full(len(best), query), np.full(len(best), query_id), ids[near[best]], scores[best]]
-
-        def search(batches: Iterator[pa.RecordBatch]):
-            for batch in batches:
-                for number, block in zip(batch["shard"].to_pylist(), batch["queries"]):
-                    if (shard := read_shard(table, number)) is not None:
-                        yield [np.concatenate(column) for column in zip(*search_shard(shard, block.values))]
+        dimensions, table = self.quantiser.dimensions, f"{self.folder}/rows"
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for number, blocks in groupby(runs_by(batches, "shard"), itemgetter(0)):
+                if (rows := read_shard(table, number)) is not None:
+                    shard = _Shard(rows, dimensions, k)
+                    yield from (shard.search(block, radius) for _, block in blocks)
 
         cores = queries.sparkSession.sparkContext.defaultParallelism
-        block_count = max(math.ceil(count / _QUERIES_PER_BLOCK), math.ceil(cores / self.shards))
-        blocks = queries.groupBy(F.pmod(F.xxhash64("query"), F.lit(block_count)))
-        blocks = blocks.agg(F.collect_list(F.struct("query", "vec_id", "embedding")).alias("queries"))
-        work = blocks.select(F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))).alias("shard"), "queries")
-        work = work.repartition(min(block_count * self.shards, max(cores, shuffle_tasks(work))))
-        found = map_batches(work, search, "query long, query_id long, vec_id long, score double")
+        tasks = max(cores, min(math.ceil(count / _QUERIES_PER_TASK) * self.shards, shuffle_tasks(queries)))
+        # Equal ranges of visits give a task few shards to open, and a much visited shard many tasks.
+        visits = self._visits(queries, radius, tasks).repartitionByRange(tasks, "shard", "query")
+        found = map_batches(visits.sortWithinPartitions("shard"), search, _FOUND)
         return top_k_per_group(found, ["query"], [F.desc("score"), "vec_id"], k)
