@@ -52,8 +52,8 @@ class CodeDirectory:
     def _tables(self) -> list[tuple[Substring, Substring]]:
         """For each substring, the bits that choose the cell and those that choose the bucket there."""
         substrings = cut_code(self.bits, max(self.size.bit_length(), SUBSTRING_BITS))
-        heads = [min(self._prefix_bits, width - 1) for _, width in substrings]
-        return [(Substring(at, head), Substring(at + head, width - head)) for (at, width), head in zip(substrings, heads)]
+        cuts = [(start, min(self._prefix_bits, width - 1), width) for start, width in substrings]
+        return [(Substring(start, head), Substring(start + head, width - head)) for start, head, width in cuts]
 
     @property
     def _cells(self) -> int:

@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfold.llm.arrays import list_runs, owners_of, ranges
@@ -32,9 +32,11 @@ from tillfold.llm.tasks import Columns, map_batches, numbered, runs_by
 from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.operators.ranking import top_k_per_group
 from tillfold.sinks.files import Location
+from tillfold.sinks.outputs import save
 from tillfold.sinks.scratch import materialize
 
 _NUMBERS_PER_SHARD = 1 << 23
+_SAMPLES_PER_SHARD = 256
 _QUERIES_PER_TASK = 1024
 _ROTATION_STEPS = 30
 _ROWS = "vec_id long, vector array<double>, code binary, shard long"
@@ -122,6 +124,22 @@ class _Quantiser:
         return self._codes(vectors / np.where(norms > 0, norms, 1))
 
 
+def _shard_by_code(vectors: DataFrame, quantiser: _Quantiser, size: int, shards: int) -> Column:
+    """The shard of a row `_with_codes`: a range of codes whose bounds come from a sample. Ties are broken by lot."""
+    if shards == 1:
+        return F.lit(0)
+    place = F.conv(F.hex(F.substring("code", 1, 4)), 16, 10).cast("double") + draw("row") / 2.0**63
+    sample = vectors.sample(min(_SAMPLES_PER_SHARD * shards / size, 1.0), seed=0)
+    places = _with_codes(sample, quantiser.dimensions, quantiser.of_stored).select(place).toArrow()[0]
+    bounds = np.quantile(places.to_numpy(), np.arange(1, shards) / shards)
+
+    @F.arrow_udf("long")
+    def shard_of(values: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, values.to_numpy()))
+
+    return shard_of(place)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """The places of the k highest scores, ties to the smaller id."""
     contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
@@ -197,10 +215,9 @@ class HashIndex:
         quantiser = _Quantiser.fit(sample, max_norm, bits)
         shards = max(math.ceil(size / shard_size), math.ceil(size * dimensions / _NUMBERS_PER_SHARD), 1)
 
-        order = "code", F.xxhash64("vector"), "vec_id", "row"
-        placed = _with_codes(vectors, dimensions, quantiser.of_stored).repartitionByRange(shards, *order)
-        placed = placed.withColumn("shard", F.spark_partition_id()).sortWithinPartitions("shard", *order)
-        placed.drop("row").write.parquet(f"{folder}/rows", partitionBy="shard")
+        placed = _with_codes(vectors, dimensions, quantiser.of_stored)
+        placed = placed.withColumn("shard", _shard_by_code(vectors, quantiser, size, shards)).drop("row")
+        save(placed, f"{folder}/rows", split_by=["shard"], sort_by=["code", "vector", "vec_id"])
         if shards > 1:
             stored = rows.sparkSession.read.schema(_ROWS).parquet(f"{folder}/rows")
             CodeDirectory(f"{folder}/directory", bits, size, shard_size).write(stored)
