@@ -51,6 +51,10 @@ class Location:
         """When the file was last written."""
         return datetime.fromtimestamp(self._call("getFileStatus").getModificationTime() / 1000, timezone.utc)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._call("getContentSummary").getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._call("open")
