@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import discounts, values
 from tillfold.cli import main
+from tillfold.jobs.history import line_history
 from tillfold.jobs.ingest import RefusedFilesError
 from tillfold.sinks.releases import Release
 from tillfold.streaming.spend_alerts import read_spend_alerts
@@ -86,6 +87,12 @@ def test_the_nightly_close_takes_each_large_file_once(spark, run, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/out/promo_day_totals/rows"), "promo_sales", "last_run") == [(180, 1)]
 
 
+def test_large_files_are_merged_into_the_history_once(spark, run, tmp_path):
+    for flag in ("--large-files", "--no-large-files"):
+        run(f"merge-receipts --receipts IN/r*.xml {flag}")
+        assert values(line_history(spark, f"{tmp_path}/out").read(), "goods_code") == [(100,), (200,)]
+
+
 def test_some_days_are_reported_from_bucketed_tables(spark, run, awkward_dir, tmp_path):
     main(f"colocate --data {awkward_dir} --buckets 2 --output {tmp_path}/buckets".split())
     run(f"report-colocated --store {tmp_path}/buckets --dictionary IN/names.csv --days 2025-03-09")

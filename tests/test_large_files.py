@@ -15,7 +15,7 @@ from tillfold.sources import large_files
 from tillfold.sources.exports import read_export
 from tillfold.sources.feeds import read_discounts, read_receipt_headers, read_receipt_lines
 from tillfold.sources.files import read_feed_files
-from tillfold.sources.large_files import LargeFiles
+from tillfold.sources.large_files import LargeFiles, open_feed
 from tillfold.sources.splits import RecordSyntax, read_records
 
 PURCHASE = '<purchase shop="{0}"><positions><position amount="{0}"/></positions><discount quantity="{0}"/></purchase>'
@@ -120,3 +120,21 @@ def test_a_cell_of_the_wrong_type_fails_a_shared_read_too(spark, tmp_path):
     (tmp_path / "one.csv").write_text("n\n1\nSET-A\n2\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         read_export(spark, str(tmp_path), "n int", {}, large_bytes=0).collect()
+
+
+@pytest.mark.parametrize(
+    ("small_file", "is_shared"),
+    [
+        (f"<a>{PURCHASE.format(7)}</a>".encode(), True),
+        (f"<a>{PURCHASE.format(7)}</a>".encode("utf-16"), False),
+        (f"<!DOCTYPE a [<!ENTITY n '7'>]><a>{PURCHASE.format('&n;')}</a>".encode(), False),
+    ],
+    ids=["plain", "utf-16", "entity"],
+)
+def test_a_feed_is_shared_if_it_has_a_large_file_and_that_loses_no_row(spark, tmp_path, small_file, is_shared):
+    (tmp_path / "large.xml").write_text(f"<a>{PURCHASE.format(1) * 20}</a>")
+    (tmp_path / "small.xml").write_bytes(small_file)
+    assert not isinstance(open_feed(spark, str(tmp_path)), LargeFiles)
+    chosen = open_feed(spark, str(tmp_path), max_whole_bytes=1000)
+    assert isinstance(chosen, LargeFiles) == is_shared
+    assert values(read_discounts(chosen).accepted, "shop") == [(1,)] * 20 + [(7,)]

@@ -33,7 +33,7 @@ from tillfold.sources import schemas
 from tillfold.sources.exports import read_promo_dictionary, read_promo_journal
 from tillfold.sources.feeds import Feed
 from tillfold.sources.files import read_feed_files, watch_feed_files
-from tillfold.sources.large_files import LargeFiles
+from tillfold.sources.large_files import LargeFiles, open_feed
 from tillfold.sources.layouts import RECEIPTS
 from tillfold.sources.tables import Tables
 from tillfold.streaming.card_bursts import start_card_bursts
@@ -85,7 +85,10 @@ _OPTIONS = {
     "tolerance_hours": {"help": "how far deliveries may stray from the order of their load times", "type": int},
     "strict": {"help": "fail if any file is refused", "action": "store_true"},
     "every": {"help": "keep running and look for files this often, such as '5 minutes'"},
-    "large_files": {"help": "let many tasks share each XML file, whatever its size", "action": "store_true"},
+    "large_files": {
+        "help": "let many tasks share each XML file (default: if any is over 64 MB)",
+        "action": argparse.BooleanOptionalAction,
+    },
     "whole_files": {"help": "refuse a damaged receipt file whole, not just its damage", "action": "store_true"},
     "list_purchases": {"help": "add a table that tells what became of each purchase", "action": "store_true"},
     "bom": {"help": "start each CSV file with a byte order mark", "action": argparse.BooleanOptionalAction},
@@ -109,8 +112,8 @@ def _read(spark: SparkSession, path: str, read_files: Callable[[SparkSession, st
     return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_files(spark, path)
 
 
-def _feed(spark: SparkSession, path: str, large_files: bool) -> Feed:
-    return _read(spark, path, LargeFiles if large_files else read_feed_files)
+def _feed(spark: SparkSession, path: str, large_files: bool | None) -> Feed:
+    return _read(spark, path, {None: open_feed, True: LargeFiles, False: read_feed_files}[large_files])
 
 
 def _rules(rules: ReportRules, exclude: list | None, unranked: list | None, corrected: bool) -> ReportRules:
@@ -155,7 +158,7 @@ def report_by_name(
     day_format: str = ISO_DAY,
     keep_extras: bool = False,
     recover: bool = False,
-    large_files: bool = False,
+    large_files: bool | None = None,
     whole_files: bool = False,
     list_purchases: bool = False,
     bom: bool = False,
@@ -190,7 +193,7 @@ def report_by_code(
     day_format: str = ISO_DAY,
     keep_extras: bool = False,
     recover: bool = False,
-    large_files: bool = False,
+    large_files: bool | None = None,
     whole_files: bool = False,
     bom: bool = False,
 ) -> None:
@@ -229,16 +232,23 @@ def show_release(spark: SparkSession, store: str) -> None:
         print(f"table {name}: {release.path(name)}")
     for title, name in release.sheets.items():
         print(f"sheet {title}: {release.path(name)}")
+    for name in release.damaged():
+        print(f"damaged since its release: {release.path(name)}")
     releases.run_records(spark, store).orderBy("run").show(release.run, truncate=False, vertical=True)
 
 
-def ingest_receipts(spark: SparkSession, receipts: str, output: str, large_files: bool = False) -> None:
+def roll_back(spark: SparkSession, store: str) -> None:
+    """Withdraw the current release of a report or snapshot, and restore the one before it."""
+    print(f"Restored the outputs of run {releases.roll_back(spark, store).record['restores']}")
+
+
+def ingest_receipts(spark: SparkSession, receipts: str, output: str, large_files: bool | None = None) -> None:
     """Turn receipt files into typed lines and a quarantine of damaged purchases."""
     ingest.ingest_receipts(_feed(spark, receipts, large_files), output)
 
 
 def ingest_discounts(
-    spark: SparkSession, discounts: str, output: str, strict: bool = False, large_files: bool = False
+    spark: SparkSession, discounts: str, output: str, strict: bool = False, large_files: bool | None = None
 ) -> None:
     """Turn discount files into typed discounts and a list of refused files."""
     ingest.ingest_discounts(_feed(spark, discounts, large_files), output, fail_on_refusal=strict)
@@ -284,11 +294,12 @@ def merge_receipts(
     data: str | None = None,
     day_format: str = ISO_DAY,
     keep_extras: bool = False,
+    large_files: bool | None = None,
 ) -> None:
     """Merge new and corrected receipts into the line history, which may start from the loaded lines."""
     if data:
         history.line_history(spark, output).seed(Tables(spark, data).lines)
-    history.merge_line_files(_read(spark, receipts, read_feed_files), output, RECEIPTS.adapted(day_format, keep_extras))
+    history.merge_line_files(_feed(spark, receipts, large_files), output, RECEIPTS.adapted(day_format, keep_extras))
 
 
 def close_history(
@@ -300,7 +311,7 @@ def close_history(
     cut_off: datetime | None = None,
     data: str | None = None,
     shop_totals: bool = False,
-    large_files: bool = False,
+    large_files: bool | None = None,
 ) -> None:
     """Merge the new files of both feeds into the history, which may start from loaded tables, and update its totals."""
     names = _read(spark, dictionary, read_promo_dictionary)
@@ -429,6 +440,7 @@ _COMMANDS = (
     report_by_code,
     release_shops,
     show_release,
+    roll_back,
     ingest_receipts,
     ingest_discounts,
     follow_receipts,

@@ -2,9 +2,11 @@
 
 Every reader in `feeds` takes `LargeFiles` in place of a table of files, and gives the same rows. The encoding must
 leave ASCII as it is, as UTF-8 and the Windows code pages do. What a DOCTYPE declares is not applied, so the use of its
-entities counts as damage.
+entities counts as damage. `open_feed` chooses between the two ways of reading.
 """
 
+import logging
+from codecs import BOM_UTF16_BE, BOM_UTF16_LE
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,11 +17,17 @@ from tillfold.functions.xml import DECLARED_ENCODING, WHOLE_ELEMENT, xml_as_text
 from tillfold.operators.joins import join_lookup
 from tillfold.sinks.scratch import materialize
 from tillfold.sources import schemas
-from tillfold.sources.files import as_patterns, list_feed_files
+from tillfold.sources.files import as_patterns, list_feed_files, read_feed_files
 from tillfold.sources.layouts import FeedLayout
 from tillfold.sources.literals import empty_table
 from tillfold.sources.splits import BLOCK_BYTES, RecordSyntax, read_records
 
+log = logging.getLogger(__name__)
+
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+
+# What only a reader of whole files can honour, as it opens a file or follows a `<`.
+_WHOLE_FILE_MARKS = (BOM_UTF16_LE, BOM_UTF16_BE, b"!ENTITY", b"!ATTLIST")
 _PURCHASE_NAME = r"(?:[\w.-]+:)?purchase"
 _PURCHASE_START = rf"<{_PURCHASE_NAME}[ \t\r\n/>]".encode()
 _COMMENT, _CDATA, _INSTRUCTION = (rb"<!--", rb".*?-->"), (rb"<!\[CDATA\[", rb".*?\]\]>"), (rb"<\?", rb".*?\?>")
@@ -81,6 +89,23 @@ class LargeFiles:
         return records.withColumn("text", xml_as_text("text", "opening")).drop("opening")
 
 
+def open_feed(spark: SparkSession, pattern: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> LargeFiles | DataFrame:
+    """The XML files under a folder or glob: as `LargeFiles` if any is over `max_whole_bytes`, else as a row each.
+
+    The choice changes no row. A feed with a large file is first searched for UTF-16 and for declared entities or
+    attributes. If it has any, its files are read whole after all, with a warning.
+    """
+    sizes = spark.read.format("binaryFile").load(pattern).select("length")
+    if not sizes.where(F.col("length") > max_whole_bytes).count():
+        return read_feed_files(spark, pattern)
+    is_marked = F.greatest(*[F.startswith(F.col("value").cast("binary"), F.lit(mark)) for mark in _WHOLE_FILE_MARKS])
+    marked = spark.read.text(pattern, lineSep="<").where(is_marked).agg(F.min("_metadata.file_name")).first()[0]
+    if marked is None:
+        return LargeFiles(spark, pattern)
+    log.warning("Each file of %s is read by one task, because %s has UTF-16 or DOCTYPE declarations", pattern, marked)
+    return read_feed_files(spark, pattern)
+
+
 def _in_order(column: str) -> Column:
     """Aggregate: the texts joined in the order of `purchase_no`."""
     return F.array_join(F.sort_array(F.collect_list(F.struct("purchase_no", column)))[column], "").alias(column)
