@@ -73,11 +73,11 @@ def test_a_table_of_many_xml_files_is_scanned_once_and_not_shuffled(tables):
 def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir):
     with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
         plan = plan_of(queries.metric_lines(spark, awkward_dir))
-    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (10, 1)
-    # The unpromoted lines enter at the union, above the only join on the promotion.
-    promotion_join = re.search(r"Union\n.*\n.*SortMergeJoin .*promo_name", plan)
-    assert promotion_join and len(re.findall("Join .*promo_name", plan)) == 1
-    assert "IsNotNull(promo_name)" in re.search("FileScan.*", plan[promotion_join.end() :])[0]
+    assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (2, 1)
+    # Both of those make the shop totals. The lines move once, by shop and day, and none by its promotion.
+    assert re.findall(r"Exchange rangepartitioning\((\w+)#.*?, (\w+)#", plan) == [("shop", "oper_day")]
+    assert not re.search("(Join|Exchange) .*promo_name", plan)
+    assert plan.count("FileScan") == 2
 
 
 def test_too_many_shop_days_are_joined_instead_of_broadcast(spark, awkward_dir, monkeypatch):

@@ -183,7 +183,7 @@ def _release_by_name(
     draft: Draft, facts: Facts, labels: Mapping[str, str], sheets: SheetOptions | None, other_steps: Steps
 ) -> dict[str, DataFrame]:
     def write_lines() -> None:
-        by_shop = draft.write_table("by_shop", facts.metric_lines(), split_by=["shop"])
+        by_shop = draft.write_table("by_shop", facts.metric_lines(), split_by=["shop"], clustered=True)
         draft.write_table("detail", detail_report(by_shop, DETAIL_BY_NAME, labels))
 
     digests = _digest_steps(draft, facts, summaries.promo_summary, summaries.product_summary)
