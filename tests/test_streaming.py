@@ -14,7 +14,7 @@ from tillfold.sources import schemas
 from tillfold.streaming.card_bursts import read_card_bursts, start_card_bursts
 from tillfold.streaming.current_receipts import read_current_receipts, start_current_receipts
 from tillfold.streaming.deliveries import send_heartbeat, watch_deliveries
-from tillfold.streaming.discount_match import read_matched_lines, start_discount_match
+from tillfold.streaming.discount_match import read_matched_lines, read_waiting_rows, start_discount_match
 from tillfold.streaming.feed_ingest import read_ingested_lines, start_feed_ingest
 from tillfold.streaming.hourly_sales import read_hourly_sales, start_hourly_sales
 from tillfold.streaming.merging import MergingTable
@@ -91,6 +91,23 @@ def test_lines_and_discounts_wait_72_hours_for_each_other(spark, job, salts):
     matched = values(read_matched_lines(spark, job.folder), "line_no", "promo_code")
     assert matched == [(1, None), (2, "A"), (3, None), (5, None), (None, "A"), (None, "A")]
     assert job.state_rows == 0
+    assert read_waiting_rows(spark, job.folder).isEmpty()
+
+
+def test_only_rows_that_can_still_match_wait_and_none_in_a_state_store(spark, job):
+    sold = lines({"line_no": 1, "loaded_at": at(4)}, *[{"line_no": 2, "loaded_at": at(20)}] * 300)
+    given = discounts(*[{"line_no": no, "promo_code": "A", "loaded_at": at(day)} for no, day in ((1, 4), (2, 20))])
+    inboxes = {str(job.root / f"inbox-{no}"): rows.schema.toDDL() for no, rows in enumerate((sold, given))}
+    for inbox, rows in zip(inboxes, (sold, given)):
+        rows.write.parquet(inbox)
+    job._run_once(start_discount_match, inboxes)
+    assert job.state_rows == 0
+    waiting = read_waiting_rows(spark, job.folder).groupBy("side", "line_no").count()
+    assert values(waiting) == [("discounts", 2, 1), ("lines", 2, 300)]
+
+    job.run(start_discount_match, (lines(), discounts({"line_no": 2, "promo_code": "B", "loaded_at": at(22)})))
+    matched = read_matched_lines(spark, job.folder).groupBy("line_no", "promo_code").count()
+    assert values(matched) == [(1, "A", 1), (2, "A", 300), (2, "B", 300)]
 
 
 @pytest.mark.parametrize("merge_every", [1, 9])

@@ -35,13 +35,14 @@ def send_heartbeat(spark: SparkSession, path: str, loaded_through: datetime) ->
     beat.withColumn("heartbeat", F.lit(True)).write.parquet(path, mode="append")
 
 
-def _is_heartbeat(stream: DataFrame) -> Column:
+def is_heartbeat(stream: DataFrame) -> Column:
+    """Whether a row of the stream is a heartbeat."""
     return F.col("heartbeat").isNotNull() if "heartbeat" in stream.columns else F.lit(False)
 
 
 def without_heartbeats(stream: DataFrame) -> DataFrame:
     """The stream's real rows."""
-    return stream.where(~_is_heartbeat(stream)).drop("heartbeat", "origin")
+    return stream.where(~is_heartbeat(stream)).drop("heartbeat", "origin")
 
 
 def loaded_on_time(event_time: str, max_delay_hours: int) -> Column:
@@ -54,7 +55,7 @@ def with_watermark(
     stream: DataFrame, wall_time: str, delay_hours: int, keep: Column | None = None, name: str = "event_time"
 ) -> DataFrame:
     """The rows to `keep`, with `wall_time` as the watermarked column `name`, which heartbeats move on too."""
-    heartbeat = _is_heartbeat(stream)
+    heartbeat = is_heartbeat(stream)
     rows = stream if keep is None else stream.where(keep | heartbeat)
     timed = rows.withColumn(name, as_instant(F.when(heartbeat, F.col("loaded_at")).otherwise(F.col(wall_time))))
     marked = timed.withWatermark(name, f"{delay_hours:d} hours")

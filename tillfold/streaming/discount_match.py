@@ -1,15 +1,28 @@
-"""Joining lines to their discounts as both arrive, whichever comes first."""
+"""Joining lines to their discounts as both arrive, whichever comes first.
 
-from pyspark.sql import DataFrame, SparkSession
+A join of two streams would put every row of a batch into the executors' state stores, however soon it is settled.
+Here each batch is joined like a table, and only the rows that can still match are kept, as Parquet under `waiting`.
+That has two slots. A batch reads the slot of the batch before and replaces the other, so it can be run again.
+"""
+
+import json
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillfold.domain import LINE_KEY
 from tillfold.functions.dates import as_instant
+from tillfold.functions.numbers import key_hash
+from tillfold.operators.joins import join_lookup
+from tillfold.operators.partitioning import shuffle_tasks
 from tillfold.report.enrichment import align_discounts
-from tillfold.streaming.deliveries import MAX_DELAY_HOURS, TOLERANCE_HOURS, with_watermark, without_heartbeats
-from tillfold.streaming.stragglers import start_keeping_stragglers
-from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger
+from tillfold.sinks.files import Location, OwnFolder
+from tillfold.sinks.outputs import save, side_by_side, write_table
+from tillfold.streaming.deliveries import MAX_DELAY_HOURS, TOLERANCE_HOURS, is_heartbeat, without_heartbeats
+from tillfold.streaming.writers import AVAILABLE_NOW, BatchTable, Trigger, start_batches
 
 SALTS = 4
 
@@ -18,6 +31,11 @@ _MATCHED_LINES = """
     goods_code bigint, line_amount decimal(18,2), loaded_at timestamp_ntz,
     promo_code string, promo_qty decimal(18,3)
 """
+_SIDES = ("lines", "discounts")
+_MICROSECONDS_PER_HOUR = 3_600_000_000
+# A line that has more rows than this is spread over several tasks.
+_CROWD = 256
+_ROWS_PER_TASK = 1_000_000
 
 
 def start_discount_match(
@@ -32,40 +50,21 @@ def start_discount_match(
     """Append each line with each discount loaded within `wait_hours` of it, or alone once that is over.
 
     Both streams must arrive in the order of `loaded_at`, give or take `tolerance_hours`; rows that are later
-    still go to `late_lines` and `late_discounts`. Rows are forgotten when they can no longer match. Spark does
-    not split hot keys in streams, so the rows of a line are spread over `salts` tasks by a hash, at the price of
-    keeping each waiting discount as many times. The number cannot change once the job has run.
-    """
-    # Structs compare null fields as equal, which makes this one key null-safe.
-    line = F.struct(*LINE_KEY)
-    waiting_lines = with_watermark(lines, "loaded_at", tolerance_hours, name="line_time").select(
-        line.alias("line"),
-        F.pmod(F.xxhash64("origin" if "origin" in lines.columns else "*"), F.lit(salts)).cast("int").alias("salt"),
-        "line_amount", "loaded_at", "line_time",
-    )
-    keyed = align_discounts(discounts)
-    waiting_discounts = with_watermark(keyed, "loaded_at", tolerance_hours, name="discount_time").select(
-        line.alias("discount_line"),
-        F.explode(F.lit(list(range(salts)))).alias("discount_salt"),
-        F.col("loaded_at").alias("discount_loaded_at"),
-        "promo_code", "promo_qty", "discount_time",
-    )
-    # The wall times decide. The event times only tell Spark what to forget, with slack because it adds
-    # intervals to them in the session's zone, across clock changes.
-    wait, memory = (f"INTERVAL {hours:d} HOURS" for hours in (wait_hours, wait_hours + 2))
-    matches = f"""
-        line = discount_line AND salt = discount_salt AND abs(discount_loaded_at - loaded_at) <= {wait}
-        AND discount_time >= line_time - {memory} AND discount_time <= line_time + {memory}
+    still go to `late_lines` and `late_discounts`. Rows are forgotten when they can no longer match. The rows of
+    a line that has very many are spread over `salts` tasks by a hash, and only its discounts are copied to each.
     """
-    matched = waiting_lines.join(waiting_discounts, F.expr(matches), "left")
-    matched = matched.select("line.*", "line_amount", "loaded_at", "promo_code", "promo_qty")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        _matches(batch.sparkSession, folder).add(batch, batch_id)
+    def tagged(side: str, rows: DataFrame, keyed: DataFrame, *values: str | Column) -> DataFrame:
+        whole = F.when(~is_heartbeat(rows), F.struct(*without_heartbeats(rows).columns)).alias(f"late_{side}")
+        marks = F.lit(side).alias("side"), is_heartbeat(rows).alias("heartbeat")
+        return keyed.select(*marks, *LINE_KEY, "loaded_at", *values, whole)
 
-    sides = {"late_lines": lines, "late_discounts": discounts}
-    inputs = {name: (without_heartbeats(rows), as_instant("loaded_at")) for name, rows in sides.items()}
-    return start_keeping_stragglers(matched, inputs, folder, store, trigger)
+    salt = F.pmod(F.xxhash64("origin" if "origin" in lines.columns else "*"), F.lit(salts)).alias("salt")
+    both = tagged("lines", lines, lines, "line_amount", salt).unionByName(
+        tagged("discounts", discounts, align_discounts(discounts), "promo_code", "promo_qty"), allowMissingColumns=True
+    )
+    wait, tolerance = (hours * _MICROSECONDS_PER_HOUR for hours in (wait_hours, tolerance_hours))
+    return start_batches(both, folder, _Matcher(folder, wait, tolerance, salts).store, trigger)
 
 
 def read_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,5 +72,106 @@ def read_matched_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _matches(spark, folder).read().drop("batch_id")
 
 
+def read_waiting_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of each `side`, 'lines' or 'discounts', that could still match after the last batch."""
+    slots = [slot for slot in (_slot(spark, folder, 0), _slot(spark, folder, 1)) if _progress(slot)]
+    if not slots:
+        raise FileNotFoundError(f"No batch has been matched in {folder}")
+    return spark.read.parquet((max(slots, key=lambda slot: _progress(slot)["batch_id"]) / "rows").path)
+
+
 def _matches(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, _MATCHED_LINES)
+
+
+def _slot(spark: SparkSession, folder: str, batch_id: int) -> Location:
+    return Location(spark, f"{folder}/waiting/{batch_id % 2}")
+
+
+def _progress(slot: Location) -> dict:
+    """The `batch_id` that wrote the slot, each side's `latest` load time, and the `watermark`; empty if none has."""
+    record = slot / "progress.json"
+    return json.loads(record.read_text()) if record.exists() else {}
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """The work on one batch. Times, `wait` and `tolerance` are microseconds of wall time."""
+
+    folder: str
+    wait: int
+    tolerance: int
+    salts: int
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier, slot = (_slot(spark, self.folder, number) for number in (batch_id - 1, batch_id))
+        progress = _progress(earlier) if batch_id else {"latest": dict.fromkeys(_SIDES, 0), "watermark": 0}
+        if batch_id and progress.get("batch_id") != batch_id - 1:
+            raise FileNotFoundError(f"{earlier.path} lacks the rows that were waiting; start the job in a new folder")
+
+        is_late = F.isnull("time") | (F.col("time") <= progress["watermark"])
+        whole_if_late = {f"late_{side}": F.when(is_late, F.col(f"late_{side}")) for side in _SIDES}
+        batch = batch.withColumn("time", F.unix_micros(as_instant("loaded_at"))).withColumns(whole_if_late)
+        working = OwnFolder.create(Location(spark, f"{self.folder}/working/{uuid4().hex}"))
+        try:
+            arrived, latest = write_table(batch, (working / "arrived").path), progress["latest"]
+            sides = arrived.groupBy("side").agg(F.max("time"), F.count_if(is_late & ~F.col("heartbeat")))
+            for side, time, late_rows in sides.collect():
+                latest[side] = max(latest[side], time or 0)
+                if late_rows:
+                    late = arrived.where(F.isnotnull(f"late_{side}")).select(f"late_{side}.*")
+                    BatchTable(spark, f"{self.folder}/late_{side}", late.schema).add(late, batch_id)
+            watermark = max(progress["watermark"], min(latest.values()) - self.tolerance)
+
+            rows = arrived.where(~is_late & ~F.col("heartbeat")).drop("heartbeat", *whole_if_late)
+            rows = rows.withColumns({"matched": F.lit(False), "is_new": F.lit(True)})
+            if batch_id:
+                waited = spark.read.schema(rows.schema).parquet((earlier / "rows").path)
+                rows = rows.union(waited.withColumn("is_new", F.lit(False)))
+            settled, waiting = self._match(rows, watermark, working)
+            writes = {
+                "settled": lambda: _matches(spark, self.folder).add(settled, batch_id),
+                "waiting": lambda: save(waiting, (slot / "rows").path),
+            }
+            side_by_side(spark, writes)
+        finally:
+            working.remove()
+        record = {"batch_id": batch_id, "latest": latest, "watermark": watermark}
+        (slot / "progress.json").write_bytes(json.dumps(record).encode(), replace=True)
+
+    def _match(self, rows: DataFrame, watermark: int, working: Location) -> tuple[DataFrame, DataFrame]:
+        """The new pairs together with the lines that are given up on, and the rows that go on waiting."""
+        is_line, can_match = F.col("side") == "lines", F.col("time") > watermark - self.wait
+        tasks = max(shuffle_tasks(rows), rows.count() // _ROWS_PER_TASK)
+        spotted = self._with_spots(rows, is_line, working)
+        lines = spotted.where(is_line).drop("promo_code", "promo_qty").repartition(tasks, "spot")
+
+        def given(discounts: DataFrame) -> DataFrame:
+            renamed = [F.col(name).alias(f"given_{name}") for name in ("spot", *LINE_KEY, "time", "is_new")]
+            return discounts.select(*renamed, "promo_code", "promo_qty").repartition(tasks, "given_spot")
+
+        same_line = F.least(*[F.col(name).eqNullSafe(F.col(f"given_{name}")) for name in LINE_KEY])
+        in_time = F.abs(F.col("time") - F.col("given_time")) <= self.wait
+        matches = [F.col("spot") == F.col("given_spot"), same_line, in_time]
+        is_given_up, is_new_pair = ~F.col("matched") & ~can_match, F.col("is_new") | F.col("given_is_new")
+        joined = lines.join(given(spotted.where(~is_line)), matches, "left")
+        settled = joined.where(F.when(F.isnull("given_spot"), is_given_up).otherwise(is_new_pair))
+
+        staying = lines.where(can_match)
+        in_reach = given(spotted.where(~is_line & (F.col("time") > watermark - 2 * self.wait)))
+        waiting = staying.join(in_reach, matches, "left_semi").withColumn("matched", F.lit(True))
+        waiting = waiting.union(staying.join(in_reach, matches, "left_anti")).drop("spot")
+        return settled, waiting.unionByName(rows.where(~is_line & can_match), allowMissingColumns=True).drop("is_new")
+
+    def _with_spots(self, rows: DataFrame, is_line: Column, working: Location) -> DataFrame:
+        """Add the `spot` at which a line's rows meet its discounts. A crowded line has one for each salt."""
+        rows = rows.withColumn("spot", key_hash(*LINE_KEY))
+        crowds = rows.where(is_line).groupBy("spot").agg(F.count("*").alias("crowd")).where(F.col("crowd") > _CROWD)
+        crowds = write_table(crowds, (working / "crowds").path)
+        if crowds.isEmpty():
+            return rows
+        salts = F.when(is_line, F.array(F.col("salt") % self.salts)).otherwise(F.lit(list(range(self.salts))))
+        salts = F.when(F.isnull("crowd"), F.lit([0])).otherwise(salts)
+        salted = join_lookup(rows, crowds, ["spot"], ["salt"], "left").withColumn("offset", F.explode(salts))
+        return salted.withColumn("spot", F.col("spot").bitwiseXOR(F.col("offset"))).select(*rows.columns)
