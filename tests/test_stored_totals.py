@@ -120,6 +120,20 @@ def test_days_are_replaced_or_emptied_alone_and_counted_across_many_bitmaps(spar
         DaySummaries(spark, str(tmp_path), BY_NAME.corrected()).store(sold(MONDAY, 0, 1))
 
 
+def test_a_summary_takes_room_for_its_receipts_only_and_counts_each_once_per_period(spark, tmp_path):
+    days = ("2025-03-30", "2025-03-31", "2025-04-01", None)
+    sold = lines(*[{"oper_day": day, "fiscal_doc": "7", "line_amount": 1} for day in days])
+    summaries = DaySummaries(spark, str(tmp_path))
+    summaries.store(enrich(sold, discounts(), dictionary()))
+    stored = spark.read.parquet(str(tmp_path / "summaries" / "rows"))
+    assert [len(receipts) for (receipts,) in values(stored, "receipts")] == [1] * 4
+    answer = summaries.calendar_summary()
+    assert set(values(answer, "receipts")) == {(1,)}
+    assert values(answer.where("period <> 'four_weeks'"), "period", "sales") == [
+        ("all", 4), ("month", 1), ("month", 2), ("week", 1), ("week", 2),
+    ]
+
+
 def test_colocated_days_are_replaced_alone_and_joined_without_an_exchange(spark, tmp_path):
     sales = ColocatedSales(spark, str(tmp_path))
     given = discounts({"promo_code": "A"}, {"sale_time": None, "promo_code": "B"})

@@ -1,19 +1,20 @@
 """Daily promotion summaries that add up to any range of days, with exact numbers of distinct receipts.
 
 Distinct counts cannot be added, but sets can be united. Every receipt gets a lasting serial number, and a day keeps
-each promotion's receipts as bitmaps of those. Numbers are given out in order of day and shop, so a day's receipts
-fall into few bitmaps. Each bitmap covers 32,768 numbers and is merged by itself, so no promotion is a hot key.
+each promotion's receipts as sorted lists of those, which take room only for the receipts that they hold. Numbers are
+given out in order of day and shop, so a day's receipts fall into few lists. Each list covers 32,768 numbers, and
+receipts are compared one by one, so no promotion is a hot key.
 """
 
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import SHOP_DAY_KEY
 from tillfold.functions.dates import on_days, week_start
-from tillfold.functions.numbers import money_total
+from tillfold.functions.numbers import money_total, sum_if
 from tillfold.operators.joins import join_on
 from tillfold.operators.ranking import top_k, with_running_totals
 from tillfold.report.enrichment import counted_rows, exclude_from_rankings
@@ -24,8 +25,9 @@ from tillfold.sinks.scratch import materialize
 from tillfold.sinks.stored import StoredTable, days_in
 
 _PROMOTION = ("promo_name", "mechanic")
+_BUCKET_BITS = 15
 _SUMMARIES = """
-    oper_day date, promo_name string, mechanic string, bucket bigint, receipts binary,
+    oper_day date, promo_name string, mechanic string, bucket bigint, receipts array<smallint>,
     sales decimal(28,2), discount decimal(28,2)
 """
 
@@ -34,13 +36,16 @@ def _amounts() -> list[Column]:
     return [money_total(name).alias(name) for name in ("sales", "discount")]
 
 
-def _united(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return summaries.groupBy(*keys, "bucket").agg(F.bitmap_or_agg("receipts").alias("receipts"), *_amounts())
+def _uses(summaries: DataFrame) -> DataFrame:
+    """A row for each `serial` in the summaries' lists. A list's amounts go with its first."""
+    listed = summaries.select("*", F.posexplode("receipts").alias("place", "offset"))
+    amounts = [F.when(F.col("place") == 0, F.col(name)).alias(name) for name in ("sales", "discount")]
+    serial = F.shiftleft("bucket", _BUCKET_BITS) + F.col("offset")
+    return listed.select("oper_day", *_PROMOTION, serial.alias("serial"), *amounts)
 
 
 def _counted(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    receipts = F.sum(F.bitmap_count("receipts")).alias("receipts")
-    totals = _united(summaries, keys).groupBy(*keys).agg(receipts, *_amounts())
+    totals = _uses(summaries).groupBy(*keys).agg(F.count_distinct("serial").alias("receipts"), *_amounts())
     return totals.select(*keys, "sales", "receipts", "discount")
 
 
@@ -63,10 +68,11 @@ class DaySummaries:
         uses = uses.withColumnsRenamed({"line_amount": "sales", "line_discount": "discount"})
         per_receipt = dict.fromkeys((*SHOP_DAY_KEY, *receipt, *_PROMOTION))
         uses = materialize(uses.groupBy(*per_receipt).agg(*_amounts()), "uses")
+        offset = (F.col("serial") % 2**_BUCKET_BITS).cast("smallint")
         summaries = (
             join_on(uses, self._serials(uses), receipt)
-            .groupBy("oper_day", *_PROMOTION, F.bitmap_bucket_number("serial").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("serial")).alias("receipts"), *_amounts())
+            .groupBy("oper_day", *_PROMOTION, F.shiftright("serial", _BUCKET_BITS).alias("bucket"))
+            .agg(F.sort_array(F.collect_set(offset)).alias("receipts"), *_amounts())
         )
         self._summaries.rewrite(lambda _: summaries, days_in(uses, "oper_day") if days is None else days)
 
@@ -85,9 +91,13 @@ class DaySummaries:
         """The `promo_summary` of every `period`, each with its `from_day`.
 
         Periods are the 'week' and the 'four_weeks' from any Monday, every 'month', and 'all', which has no first day
-        and alone includes the rows without a day. Days that lie in the same periods are united first.
+        and alone includes the rows without a day. A receipt counts in a period unless its previous day with the same
+        promotion lies there too, so the receipts are gone through once and only their counts go to each period.
         """
-        days = self._summaries.read().withColumns({"week": week_start("oper_day"), "month": F.trunc("oper_day", "MM")})
+        days = Window.partitionBy("serial", *_PROMOTION).orderBy(F.asc_nulls_last("oper_day"))
+        uses = _uses(self._summaries.read()).withColumn("previous", F.lag("oper_day").over(days))
+        uses = uses.withColumns({"week": week_start("oper_day"), "month": F.trunc("oper_day", "MM")})
+        stretches = uses.groupBy("week", "month", "previous", *_PROMOTION).agg(F.count("*").alias("uses"), *_amounts())
         periods = [
             ("week", F.col("week")),
             *[("four_weeks", F.date_sub("week", 7 * weeks)) for weeks in range(4)],
@@ -95,8 +105,11 @@ class DaySummaries:
             ("all", F.lit(None).cast("date")),
         ]
         listed = F.array(*[F.struct(F.lit(name).alias("period"), first.alias("from_day")) for name, first in periods])
-        stretches = _united(days, ["week", "month", *_PROMOTION]).select("*", F.inline(listed))
-        return _counted(stretches.where("period = 'all' OR from_day IS NOT NULL"), ["period", "from_day", *_PROMOTION])
+        shares = stretches.select("*", F.inline(listed)).where("period = 'all' OR from_day IS NOT NULL")
+        is_first = F.isnull("previous") | (F.col("previous") < F.col("from_day"))
+        keys = ("period", "from_day", *_PROMOTION)
+        totals = shares.groupBy(*keys).agg(sum_if(is_first, "uses").alias("receipts"), *_amounts())
+        return totals.select(*keys, "sales", "receipts", "discount")
 
     def _between(self, first_day: date | None, last_day: date | None) -> DataFrame:
         rows = self._summaries.read()
