@@ -80,6 +80,13 @@ def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir)
     assert plan.count("FileScan") == 2
 
 
+@pytest.mark.parametrize("name", ["corrected_metric_lines"])
+def test_stored_facts_are_read_once_for_the_lines_and_once_for_the_shop_totals(spark, awkward_dir, name):
+    with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(getattr(queries, name)(spark, awkward_dir))
+    assert (plan.count("FileScan"), len(re.findall(r"Exchange \w+partitioning", plan))) == (2, 3)
+
+
 def test_too_many_shop_days_are_joined_instead_of_broadcast(spark, awkward_dir, monkeypatch):
     broadcast = queries.metric_lines(spark, awkward_dir).toArrow()
     monkeypatch.setattr("tillfold.report.metrics.MAX_BROADCAST_SHOP_DAYS", 5)
