@@ -35,6 +35,14 @@ def test_publishing_leaves_other_shops_untouched(tmp_path):
     assert files_under(tmp_path / "by_shop" / "shop=2") == second_shop
 
 
+@pytest.mark.parametrize("write", [outputs.publish_shops])
+def test_rows_clustered_by_shop_are_written_by_the_tasks_that_hold_them(spark, tmp_path, write):
+    rows = spark.range(0, 10, numPartitions=5).selectExpr("id DIV 2 AS shop", "id AS sales")
+    assert values(write(rows, str(tmp_path), clustered=True)) == values(rows)
+    written = sorted((path.parent.name, int(path.name.split("-")[1])) for path in files_under(tmp_path))
+    assert written == [(f"shop={task}", task) for task in range(5)]
+
+
 def test_a_snapshot_replaces_its_own_date_only(spark, tmp_path):
     for run_date, sales in ((MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)):
         releases.write_snapshot(table(SHOPS, [(1, sales)]), str(tmp_path), run_date)

@@ -247,8 +247,8 @@ def publish_shop_tables(
     folder = folder or scratch_folder(spark, "publish")
     run_no = F.when(F.col("oper_day") >= second_run_from, 2).otherwise(1)
     runs = materialize(metric_lines(spark, data_dir).withColumn("run_no", run_no), "runs")
-    publish_shops(runs.where("run_no = 1"), folder)
-    target = publish_shops(runs.where("run_no = 2"), folder)
+    publish_shops(runs.where("run_no = 1"), folder, clustered=True)
+    target = publish_shops(runs.where("run_no = 2"), folder, clustered=True)
     return target.groupBy("shop", "run_no").agg(
         F.count("*").alias("row_count"),
         money_total("line_amount").alias("sales"),
