@@ -35,7 +35,7 @@ def test_publishing_leaves_other_shops_untouched(tmp_path):
     assert files_under(tmp_path / "by_shop" / "shop=2") == second_shop
 
 
-@pytest.mark.parametrize("write", [outputs.publish_shops])
+@pytest.mark.parametrize("write", [outputs.publish_shops, outputs.write_by_shop])
 def test_rows_clustered_by_shop_are_written_by_the_tasks_that_hold_them(spark, tmp_path, write):
     rows = spark.range(0, 10, numPartitions=5).selectExpr("id DIV 2 AS shop", "id AS sales")
     assert values(write(rows, str(tmp_path), clustered=True)) == values(rows)

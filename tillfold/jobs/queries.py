@@ -193,7 +193,8 @@ def nightly_history_close(
 
 def shop_split_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Save the metric lines so that each shop can be read alone; return what each shop's slice holds."""
-    return shop_summary(write_by_shop(metric_lines(spark, data_dir), folder or scratch_folder(spark, "shops")))
+    folder = folder or scratch_folder(spark, "shops")
+    return shop_summary(write_by_shop(metric_lines(spark, data_dir), folder, clustered=True))
 
 
 def promo_split_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
