@@ -8,7 +8,9 @@ import pytest
 from tests.support import assert_same_table, plan_of, settings
 from tillfold.audits.discounts import lost_discounts
 from tillfold.catalog import queries_of
+from tillfold.domain import LINE_KEY
 from tillfold.functions.dates import on_days
+from tillfold.models.incrementality import _companion_spend
 from tillfold.operators.joins import join_on
 from tillfold.plans.calendar import project_items
 from tillfold.report import queries
@@ -109,3 +111,10 @@ def test_one_project_page_reads_one_project(tables):
 def test_lost_discounts_shuffles_the_line_keys_for_one_join_only(tables):
     with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         assert "ReusedExchange" in plan_of(lost_discounts(tables.lines, tables.discounts))
+
+
+def test_the_basket_effect_shuffles_lines_and_discounts_once_and_then_only_totals(tables):
+    given = align_discounts(tables.discounts).where("promo_code IS NOT NULL")
+    with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(_companion_spend(tables.lines, given.selectExpr(*LINE_KEY, "promo_code AS journal_id")))
+    assert (plan.count("Exchange"), plan.count("Join")) == (2, 0)

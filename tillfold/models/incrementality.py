@@ -14,7 +14,7 @@ Promotions that share an article's day, or a receipt, share its effect equally.
 observation, not from an experiment. None is trimmed; the two noisy ones come with their standard errors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfold.domain import LINE_KEY, MONEY_TOTAL, RECEIPT_KEY, TILL_CODES
@@ -22,7 +22,7 @@ from tillfold.functions.numbers import count_keys, or_zero, ratio, ratio_or_null
 from tillfold.functions.predicates import all_present
 from tillfold.operators.joins import join_on
 from tillfold.plans.schedule import has_period, journal_periods, on_trading_days, planned_items, trading_days
-from tillfold.report.enrichment import align_discounts, join_by_line
+from tillfold.report.enrichment import align_discounts
 from tillfold.sinks.scratch import materialize
 
 _ITEM_DAY = ("goods_code", "oper_day")
@@ -197,17 +197,20 @@ def _basket_effects(lines: DataFrame, given: DataFrame) -> DataFrame:
 def _companion_spend(lines: DataFrame, given: DataFrame) -> DataFrame:
     """Per department and journal, or null for no journal: the unpromoted spend elsewhere on a line's receipt.
 
-    Means are taken over lines, so that large baskets weigh the same with and without a promotion.
+    Means are taken over lines, so that large baskets weigh the same with and without a promotion. Lines and
+    discounts are shuffled once, by receipt, and all else is worked out where they meet.
     """
     in_department = (*RECEIPT_KEY, "depart_number")
-    marked = join_by_line(lines, given.distinct(), "left").select(*in_department, "journal_id", "line_amount")
-    marked = materialize(marked, "lines")
-    spend = sum_if(F.col("journal_id").isNull(), "line_amount").cast("double")
-    departments = marked.groupBy(*in_department).agg(spend.alias("department_spend"))
-    receipts = marked.groupBy(*RECEIPT_KEY).agg(spend.alias("spend"), F.count("journal_id").alias("uses"))
-    elsewhere = F.col("spend") - F.col("department_spend")
+    rows = lines.select(*LINE_KEY, "depart_number", "line_amount").unionByName(given, allowMissingColumns=True)
+    journals = F.collect_set("journal_id").over(Window.partitionBy(*LINE_KEY[::-1]))
+    marked = rows.repartition(*RECEIPT_KEY).withColumn("journals", journals).where(F.isnull("journal_id"))
+    marked = marked.select(*in_department, "line_amount", F.explode_outer("journals").alias("journal_id"))
+    receipt, department = Window.partitionBy(*RECEIPT_KEY), Window.partitionBy(*in_department)
+    unpromoted = F.sum(F.when(F.isnull("journal_id"), F.col("line_amount")))
+    spend, department_spend = (or_zero(unpromoted.over(group)).cast("double") for group in (receipt, department))
+    elsewhere = F.col("elsewhere")
     return (
-        join_on(marked, join_on(departments, receipts, RECEIPT_KEY), in_department)
+        marked.withColumns({"elsewhere": spend - department_spend, "uses": F.count("journal_id").over(receipt)})
         .groupBy("depart_number", "journal_id")
         .agg(
             F.avg(elsewhere).alias("mean"),
