@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import dictionary, plan_of, settings, table, values
+from tests.support import dictionary, discounts, lines, plan_of, settings, table, values
 from tillfold.models import offers
 from tillfold.operators import itemsets, joins
 from tillfold.operators.joins import join_on, join_salted
+from tillfold.report.facts import Facts
 from tillfold.streaming.card_bursts import uses_within
 from tillfold.streaming.promo_days import name_discounts
 
@@ -64,6 +65,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(rows, monkeypatch):
     assert values(salted) == values(broadcast) and largest_share(salted) < 0.15
 
 
+def test_metric_lines_without_a_shop_are_divided_by_line(rows):
+    sold = lines({"shop": None}).drop("receipt_no").crossJoin(rows.selectExpr("id AS receipt_no"))
+    metrics = Facts.by_name(sold, discounts(), dictionary()).metric_lines()
+    assert metrics.count() == ROWS and largest_share(metrics) < 0.15
+
+
 def test_a_shared_card_is_divided_by_time(rows):
     opening = "TIMESTAMP_NTZ '2025-03-03 08:00:00'"
     uses = rows.selectExpr(
