@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfold.operators.partitioning import deal_out, has_few_files, spread
+from tillfold.operators.partitioning import deal_out, has_few_files, keep_batches_small, spread
 from tillfold.sinks.outputs import Meter
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.large_files import LargeFiles
@@ -131,6 +131,7 @@ def _shared_out_purchases(files: Feed) -> DataFrame:
     Those of few files are dealt out to all cores. So are those of large ones, if a `size_bytes` column tells
     them from the rest unread. All others are parsed by the task that reads them.
     """
+    keep_batches_small(files.sparkSession)
     if isinstance(files, LargeFiles):
         fragment = F.rtrim(F.regexp_extract("text", _PURCHASE, 1), F.lit(" \t\r\n"))
         return files.purchase_texts().select(*_DELIVERY, "purchase_no", fragment.alias("fragment"))
@@ -144,6 +145,7 @@ def _shared_out_purchases(files: Feed) -> DataFrame:
 
 def _whole_file_purchases(files: Feed, layout: FeedLayout) -> DataFrame:
     """A row with `own` and `children` per purchase, and one without for a file that has a `reason` or no purchase."""
+    keep_batches_small(files.sparkSession)
     if isinstance(files, LargeFiles):
         return files.checked_purchases(layout)
     documents = spread(files).withColumn("xml", layout.read("xml_text"))
