@@ -82,7 +82,7 @@ def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir)
     assert plan.count("FileScan") == 2
 
 
-@pytest.mark.parametrize("name", ["corrected_metric_lines", "metric_lines"])
+@pytest.mark.parametrize("name", ["corrected_metric_lines", "metric_lines", "detail_report"])
 def test_stored_facts_are_read_once_for_the_lines_and_once_for_the_shop_totals(spark, awkward_dir, name):
     with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(getattr(queries, name)(spark, awkward_dir))
