@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import dictionary, discounts, lines, plan_of, settings, table, values
+from tillfold.analytics.baskets import goods_basket_rank
 from tillfold.models import offers
 from tillfold.operators import itemsets, joins
 from tillfold.operators.joins import join_on, join_salted
@@ -95,6 +96,13 @@ def test_a_staple_is_divided_by_basket(rows, salted_joins):
     assert [largest_share(joined) < 0.15 for joined in salted_joins] == [True]
 
 
+def test_goods_are_ranked_without_shuffling_the_lines_by_article(salted_joins):
+    bought = [(1, 10), (1, 20), (2, 10), (2, 20), (2, 30)]
+    ranked = goods_basket_rank(lines(*[{"receipt_no": no, "goods_code": code} for no, code in bought]), iterations=1)
+    assert values(ranked, "goods_code", "neighbours") == [(10, 1), (20, 1), (30, 0)]
+    assert not salted_joins
+
+
 def test_the_heads_of_shelves_are_divided_by_card(rows, salted_joins):
     given = rows.selectExpr(
         "string(id DIV 6) AS card_number",

@@ -43,5 +43,6 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 20, max_size: int = 4)
 def goods_basket_rank(lines: DataFrame, min_baskets: int = 2, iterations: int = 20) -> DataFrame:
     """How central each article is among joint purchases: PageRank over links weighted by shared baskets."""
     items = _basket_items(lines)
-    links = Baskets.of(items, min_baskets).frequent_pairs()
+    # Pruning articles that were sold just once saves less than it moves.
+    links = Baskets.of(items, min_baskets, prune=min_baskets > 2).frequent_pairs()
     return page_rank(items.select("item").distinct(), links, iterations).withColumnRenamed("node", "goods_code")

@@ -35,12 +35,16 @@ class Baskets:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> "Baskets":
-        """Prepare rows of `basket` and non-null `item`, which may repeat. Rare items are pruned first."""
-        common = rows.groupBy("item").count().where(F.col("count") >= min_support)
+    def of(cls, rows: DataFrame, min_support: int, block_size: int = BLOCK_SIZE, prune: bool = True) -> "Baskets":
+        """Prepare rows of `basket` and non-null `item`, which may repeat.
+
+        To `prune` the rare items first changes no frequent set. It saves combinations, but shuffles all rows again.
+        """
         sizes = rows.groupBy("basket").agg(F.count("*").alias("size"))
         oversized = materialize(sizes.where(F.col("size") > block_size), "oversized")
-        rows = join_salted(rows, common.select("item"), ["item"], ["basket"], "left_semi")
+        if prune:
+            common = rows.groupBy("item").count().where(F.col("count") >= min_support)
+            rows = join_salted(rows, common.select("item"), ["item"], ["basket"], "left_semi")
         large = None
         if not oversized.isEmpty():
             large = materialize(join_on(rows, oversized, ["basket"]).distinct(), "large-baskets")
