@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import feed, settings
 from tillfold.operators.partitioning import ARROW_BATCH_SETTING
+from tillfold.sources.exports import read_export
 from tillfold.sources.feeds import read_discounts, read_receipt_lines
 
 
@@ -37,3 +38,9 @@ def test_a_chosen_batch_size_is_kept(spark):
     spark.conf.set(ARROW_BATCH_SETTING, 2**26)
     read_discounts(feed("<purchase/>"))
     assert megabytes_at_once(spark) == 32
+
+
+def test_a_large_export_is_cut_in_small_batches(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a\n1\n2\n")
+    assert read_export(spark, str(tmp_path), "a int", {}, large_bytes=0).count() == 2
+    assert megabytes_at_once(spark) <= 9

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillfold.operators.partitioning import spread
+from tillfold.operators.partitioning import keep_batches_small, spread
 from tillfold.sinks.scratch import materialize
 
 # The functions that run in tasks travel by value, so executors do not need the library.
@@ -173,6 +173,7 @@ def read_records(
     the splits nor `block_bytes` change a record. With `per_row`, a row holds up to that many records under the number
     of the first. A single record has to fit in a task, and so do a few numbers for each block of one file.
     """
+    keep_batches_small(spark)
     pieces = spark.read.text(paths, lineSep=syntax.separator.decode()).select(
         F.xxhash64("_metadata.file_path"), "_metadata.file_block_start", "_metadata.file_size", F.expr("binary(value)")
     )
