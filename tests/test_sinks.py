@@ -5,10 +5,12 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import files_under, settings, table, values
+from tests.support import files_under, plan_of, settings, table, values
 from tillfold.sinks import outputs, releases
+from tillfold.sinks.days import DayTable
 from tillfold.sinks.files import Location
 from tillfold.sinks.scratch import CHECKPOINT_SETTING, WorkingTable, materialize, scratch_folder
 from tillfold.sinks.stored import SHOP_BUCKETS_SETTING, StoredTable
@@ -176,3 +178,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_rewritten_days_are_shuffled_once_and_end_as_one_file_each(spark, tmp_path, monkeypatch):
+    days, shuffles, write_parquet = DayTable(spark, str(tmp_path), "day"), [], DataFrameWriter.parquet
+    for key in range(3):
+        days.append(table(DAYS, [(MONDAY, key, 1), (TUESDAY, key, 2)]))
+
+    def recorded(writer, *arguments, **options):
+        shuffles.append(plan_of(writer._df).count("Exchange"))
+        write_parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    days.rewrite([MONDAY, TUESDAY], lambda rows: rows.where("key > 0"))
+    assert shuffles == [1, 0]
+    assert days.read().count() == 4 and len(files_under(tmp_path / "rows")) == 2

@@ -18,6 +18,8 @@ SMALL_FILE_BYTES = 8 * 2**20
 
 # What the names of the working folders of Spark's writers start with.
 _WORKING_FOLDERS = (".spark-staging", "_temporary")
+# These rows are kept for long and rewritten whole, which repays a stronger codec than Spark's default.
+_CODEC = "zstd"
 
 
 class DayTable:
@@ -59,7 +61,7 @@ class DayTable:
             raise TypeError(f"{', '.join(retyped)} must have the type stored in {self._rows.path}")
         if added := [field for field in rows.schema.toNullable() if field.name not in known.names]:
             self._schemas.add(self._schemas.last() + 1, schema=StructType([*known, *added]).jsonValue())
-        rows.hint("rebalance", self.day_col).write.parquet(self._rows.path, "append", [self.day_col])
+        rows.hint("rebalance", self.day_col).write.parquet(self._rows.path, "append", [self.day_col], _CODEC)
 
     def read(self) -> DataFrame:
         """All rows. A filter on the day reads only that day's files."""
@@ -90,7 +92,8 @@ class DayTable:
         """
         days = {*days, *self._finish()}
         if days:
-            save(change(self.read().where(on_days(self.day_col, days))), self._staged.path, [self.day_col])
+            changed = change(self.read().where(on_days(self.day_col, days)))
+            save(changed, self._staged.path, [self.day_col], compression=_CODEC)
         self.rewrites.add(self.rewrites.last() + 1, days=sorted(days, key=str), **notes)
         self._finish()
         if days:
@@ -109,7 +112,7 @@ class DayTable:
         """Overwrite the days of a committed rewrite with their staged rows, unless that is done; return the days."""
         if days := self._unfinished_days():
             staged = self._scan(self._staged)
-            save(staged, self._rows.path, [self.day_col], keep_other_splits=True)
+            save(staged, self._rows.path, [self.day_col], keep_other_splits=True, clustered=True, compression=_CODEC)
             filled = {child.name for child in self._staged.children()}
             # A day that has lost all its rows is replaced too, by an empty table.
             for name in {f"{self.day_col}={day or NULL_FOLDER}" for day in days} - filled:
