@@ -8,6 +8,7 @@ from tests.support import feed, settings
 from tillfold.operators.partitioning import ARROW_BATCH_SETTING
 from tillfold.sources.exports import read_export
 from tillfold.sources.feeds import read_discounts, read_receipt_lines
+from tillfold.sources.inspection import attribute_census
 
 
 @pytest.fixture(autouse=True)
@@ -44,3 +45,8 @@ def test_a_large_export_is_cut_in_small_batches(spark, tmp_path):
     (tmp_path / "export.csv").write_text("a\n1\n2\n")
     assert read_export(spark, str(tmp_path), "a int", {}, large_bytes=0).count() == 2
     assert megabytes_at_once(spark) <= 9
+
+
+def test_attributes_are_counted_in_small_batches(spark):
+    assert attribute_census({"receipts": feed('<purchase shop="1"/>')}).count() == 1
+    assert megabytes_at_once(spark) <= 9

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tillfold.functions.numbers import sum_if
 from tillfold.functions.xml import xml_attribute_counts, xml_records
 from tillfold.operators.joins import join_on
-from tillfold.operators.partitioning import spread
+from tillfold.operators.partitioning import keep_batches_small, spread
 from tillfold.sinks.scratch import materialize
 from tillfold.sources.layouts import PURCHASE_TAG
 
 
 def _all_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
     labelled = [files.withColumn("feed", F.lit(feed)) for feed, files in feeds.items()]
-    return spread(reduce(DataFrame.unionByName, labelled))
+    together = reduce(DataFrame.unionByName, labelled)
+    keep_batches_small(together.sparkSession)
+    return spread(together)
 
 
 def check_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
