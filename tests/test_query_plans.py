@@ -76,8 +76,8 @@ def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir)
     with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
         plan = plan_of(queries.metric_lines(spark, awkward_dir))
     assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (2, 1)
-    # Both of those make the shop totals. The lines move once, by shop and day, and none by its promotion.
-    assert re.findall(r"Exchange rangepartitioning\((\w+)#.*?, (\w+)#", plan) == [("shop", "oper_day")]
+    # Both of those make the shop totals. The stored lines do not move again, by shop and day or by promotion.
+    assert re.findall(r"Exchange rangepartitioning\((\w+)#.*?, (\w+)#", plan) == []
     assert not re.search("(Join|Exchange) .*promo_name", plan)
     assert plan.count("FileScan") == 2
 
@@ -86,7 +86,7 @@ def test_only_promoted_lines_are_shuffled_on_their_promotion(spark, awkward_dir)
 def test_stored_facts_are_read_once_for_the_lines_and_once_for_the_shop_totals(spark, awkward_dir, name):
     with settings(NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(getattr(queries, name)(spark, awkward_dir))
-    assert (plan.count("FileScan"), len(re.findall(r"Exchange \w+partitioning", plan))) == (2, 3)
+    assert (plan.count("FileScan"), len(re.findall(r"Exchange \w+partitioning", plan))) == (2, 2)
 
 
 def test_too_many_shop_days_are_joined_instead_of_broadcast(spark, awkward_dir, monkeypatch):
