@@ -139,8 +139,10 @@ def attach_promotions_in_shop(
     of_discount = (*_discount_columns(discounts), *DICTIONARY_NAMES)
     named = align_discounts(_named_discounts(discounts, dictionary, rules))
     named = named.select(*LINE_KEY, F.lit(0).alias("_side"), F.struct(*of_discount).alias("_discount"))
-    lines = latest_lines(lines) if rules.count_lines_once else lines
     both = placed(lines.withColumn("_side", F.lit(1)).unionByName(named, allowMissingColumns=True))
+    if rules.count_lines_once:
+        side_before = F.lag("_side", default=0).over(same_line().orderBy("_side", *_latest_first(lines)))
+        both = both.withColumn("_side_before", side_before).where(F.col("_side_before") == 0)
     # The frame ends before a row's own side, so only lines get a list, and a discount without a line is in none.
     earlier_side = same_line().orderBy("_side").rangeBetween(Window.unboundedPreceding, -1)
     met = both.withColumn("_discounts", F.collect_list("_discount").over(earlier_side)).where(F.col("_side") == 1)
