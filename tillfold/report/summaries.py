@@ -25,7 +25,7 @@ from tillfold.report.enrichment import (
     latest_lines,
     promoted_only,
 )
-from tillfold.report.metrics import avg_promo_price, discount_share
+from tillfold.report.metrics import avg_promo_price, discount_share, has_group_totals
 from tillfold.report.rules import BY_NAME, ReportRules
 from tillfold.report.totals import ITEM_DAY_KEY
 
@@ -53,24 +53,14 @@ def product_summary(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFr
 
     The means are those of the metric lines' ratios. A ratio is the same on all rows of an article's
     shop-day, so each shop-day is weighted by its row count and the totals never return to the lines.
+    Rows that already carry their totals are summed where they lie.
     """
-    slices = (
-        counted_rows(enriched, rules)
-        .groupBy(*ITEM_DAY_KEY, "product_name")
-        .agg(
-            F.count("*").alias("row_count"),
-            money_total("line_amount").alias("sales"),
-            money_total("line_discount").alias("discount"),
-            quantity_total(rules.qty_col).alias("qty"),
-        )
-    )
-    item_day = Window.partitionBy(*ITEM_DAY_KEY)
-    with_totals = slices.withColumns(
-        {
-            f"item_{name}": F.when(all_present(*ITEM_DAY_KEY), F.sum(name).over(item_day))
-            for name in ("sales", "discount", "qty")
-        }
-    )
+    rows = counted_rows(enriched, rules)
+    if has_group_totals(rows):
+        own = {"row_count": F.lit(1), "sales": F.col("line_amount"), "qty": F.col(rules.qty_col)}
+        with_totals = rows.withColumns(own)
+    else:
+        with_totals = _item_day_slices(rows, rules)
     means = {"mean_price": avg_promo_price(), "mean_discount_share": discount_share()}
     return with_totals.groupBy("product_name").agg(
         money_total("sales").alias("sales"),
@@ -82,6 +72,23 @@ def product_summary(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFr
     )
 
 
+def _item_day_slices(rows: DataFrame, rules: ReportRules) -> DataFrame:
+    """The sums of each product name within an article's shop-day, beside the totals of that shop-day."""
+    slices = rows.groupBy(*ITEM_DAY_KEY, "product_name").agg(
+        F.count("*").alias("row_count"),
+        money_total("line_amount").alias("sales"),
+        money_total("line_discount").alias("discount"),
+        quantity_total(rules.qty_col).alias("qty"),
+    )
+    item_day = Window.partitionBy(*ITEM_DAY_KEY)
+    return slices.withColumns(
+        {
+            f"item_{name}": F.when(all_present(*ITEM_DAY_KEY), F.sum(name).over(item_day))
+            for name in ("sales", "discount", "qty")
+        }
+    )
+
+
 def recovered_sales(enriched: DataFrame, rules: ReportRules = BY_NAME) -> DataFrame:
     """Each promotion's totals per shop and day, and how much of them comes from `recovered` lines."""
     return (
