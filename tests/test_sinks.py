@@ -115,6 +115,20 @@ def test_a_correction_writes_its_shop_bucket_once_and_no_other(bucketed, tmp_pat
     assert len(writes) == 1 and len(files_under(tmp_path / "superseded")) == 1
 
 
+def test_a_correction_copies_other_rows_apart_from_those_it_shuffles(spark, bucketed, tmp_path):
+    correct(bucketed, 9, 4)
+    files = files_under(tmp_path / "rows" / f"day={MONDAY}" / "shop_bucket=1")
+    assert sorted(values(spark.read.parquet(str(path))) for path in files) == [[(1, 0)], [(4, 9)]]
+
+
+def test_a_part_of_many_files_is_brought_together_again(bucketed, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillfold.sinks.stored._MAX_FILES_PER_PART", 2)
+    for shop, files in ((4, 2), (7, 1)):
+        correct(bucketed, 9, shop)
+        assert len(files_under(tmp_path / "rows" / f"day={MONDAY}" / "shop_bucket=1")) == files
+    assert values(bucketed.read(), "shop", "value") == [(1, 0), (2, 0), (3, 0), (4, 9), (7, 9), (None, 0)]
+
+
 def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tmp_path):
     with settings({SHOP_BUCKETS_SETTING: "50"}):
         StoredTable(spark, str(tmp_path), SHOP_DAYS, "day", shop_buckets=3).seed(table(SHOP_DAYS, [(MONDAY, 49, 0)]))

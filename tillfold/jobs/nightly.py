@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfold.domain import SHOP_DAY_KEY
+from tillfold.domain import LINE_KEY, SHOP_DAY_KEY
 from tillfold.functions.dates import wall_time_literal
 from tillfold.jobs.history import discount_history, line_history, merge_discount_files, merge_line_files
 from tillfold.jobs.restatement import ShopTotals
+from tillfold.operators.joins import join_lookup
 from tillfold.report.enrichment import align_discounts, enrich
 from tillfold.report.totals import promo_day_totals
 from tillfold.sinks.outputs import side_by_side
@@ -82,7 +83,7 @@ def close_history(
     touched = materialize(merged["lines"].union(merged["discounts"]).select(*SHOP_DAY_KEY).distinct(), "shop-days")
 
     def of_touched(history: StoredTable) -> DataFrame:
-        return history.read_around(touched).join(touched, list(SHOP_DAY_KEY), "left_semi")
+        return join_lookup(history.read_around(touched), touched, SHOP_DAY_KEY, LINE_KEY, "left_semi")
 
     enriched = enrich(of_touched(line_history(spark, folder)), of_touched(discount_history(spark, folder)), dictionary)
     turnover = shop_totals(spark, folder)
