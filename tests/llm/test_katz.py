@@ -3,15 +3,18 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pytest import approx
 
 from tests.llm import plain
 from tests.llm.corpus import documents
-from tests.support import values
+from tests.support import plan_of, values
+from tillfold.llm.arrays import sort_order
 from tillfold.llm.blocks import pack, unpack
 from tillfold.llm.katz import KatzModel
-from tillfold.llm.katz.tables import good_turing_discounts
+from tillfold.llm.katz.tables import Order, find_sorted, good_turing_discounts
 from tillfold.llm.storage import read_shard
 from tillfold.llm.vocabulary import UNKNOWN, Vocabulary
 
@@ -73,3 +76,62 @@ def test_ids_do_not_depend_on_how_many_words_are_broadcast():
 def test_blocks_keep_any_integers():
     records = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (4, 1000)) >> np.array([[0], [20], [62], [63]])
     assert (unpack(pack(records)) == records).all() and (unpack(pack(np.abs(records))) == np.abs(records)).all()
+
+
+def test_routing_sorts_words_only_within_a_block(monkeypatch):
+    sorted_sizes = []
+
+    def recorded(columns):
+        sorted_sizes.extend([len(columns[0])] * (len(columns) > 1))
+        return sort_order(columns)
+
+    monkeypatch.setattr("tillfold.llm.blocks.sort_order", recorded)
+    records = np.random.default_rng(3).integers(0, 2**23, (4, 20_000))
+    shards, blocks = Order(3, "", 20, np.array([0])).route(records)
+    assert list(shards) == list(range(20))
+    assert sorted(np.hstack([unpack(block) for block in blocks]).T.tolist()) == sorted(records.T.tolist())
+    assert sum(sorted_sizes) == 20_000 and max(sorted_sizes) < 1200
+
+
+@pytest.mark.parametrize("widths", [(7,), (16,), (17,), (0, 0), (2, 23, 23, 23), (40, 1, 40, 40), (62, 3)])
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_rows_are_sorted_stably_wherever_a_pass_divides_a_column(widths, size):
+    chance = np.random.default_rng(4)
+    columns = [chance.choice(chance.integers(0, 1 << width, 6), size) for width in widths]
+    assert sort_order(columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 3000])
+def test_hot_histories_are_found_even_if_their_hashes_begin_alike(size):
+    hashes = np.r_[-(2**63), 2**63 - 1, -50:50, np.random.default_rng(5).integers(-(2**63), 2**63, 5000)]
+    order = Order(2, "", 1, np.unique(hashes[::2][:size]))
+    assert order.hot_places(hashes).tolist() == find_sorted(order.hot, hashes).tolist()
+
+
+def test_words_that_differ_in_one_byte_keep_their_own_ids():
+    words = ["a" * size + end for size in (0, 6, 7, 8, 15, 16, 31, 32, 40) for end in ("b", "c", "\0", "я")]
+    docs = documents([" ".join(words[::2])])
+    vocabulary = Vocabulary.build(docs)
+    ids = dict(values(vocabulary.rows(docs.sparkSession), "word", "id"))
+    encoded = vocabulary.encode(documents([" ".join(words)]))
+    assert values(encoded, "word_ids") == [([ids.get(word, UNKNOWN) for word in words],)]
+
+
+def test_encoding_stores_lists_of_ids_once_and_runs_no_lambda_over_them(monkeypatch):
+    written, write_parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        written.append(writer._df)
+        write_parquet(writer, *arguments, **options)
+
+    vocabulary = Vocabulary.build(documents(["b a b"]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    encoded = vocabulary.encode(documents(["a b c", "b", "", "c a"]), broadcast_words=1)
+    assert values(encoded, "doc_id", "word_ids") == [(0, [3, 2, UNKNOWN]), (1, [2]), (2, []), (3, [UNKNOWN, 3])]
+    assert [kind for rows in written for _, kind in rows.dtypes].count("array<int>") == 1
+    assert "lambdafunction" not in plan_of(written[-1])
+
+
+def test_packed_and_listed_ids_get_the_same_scores(texts, model):
+    docs = documents([None, *texts[160:180]])
+    assert values(model.score_encoded(model.vocabulary.encode(docs, broadcast_words=9))) == values(model.score(docs))
