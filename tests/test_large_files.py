@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_feeds as plain
-from tests.support import settings, table, values
+from tests.support import plan_of, settings, table, values
 from tillfold.functions.xml import xml_outline
 from tillfold.sources import large_files
 from tillfold.sources.exports import read_export
@@ -138,3 +138,12 @@ def test_a_feed_is_shared_if_it_has_a_large_file_and_that_loses_no_row(spark, tm
     chosen = open_feed(spark, str(tmp_path), max_whole_bytes=1000)
     assert isinstance(chosen, LargeFiles) == is_shared
     assert values(read_discounts(chosen).accepted, "shop") == [(1,)] * 20 + [(7,)]
+
+
+def test_the_text_of_a_file_is_not_sorted_even_if_the_session_broadcasts_nothing(spark, tmp_path):
+    (tmp_path / "rows.txt").write_text("".join(f"{no}\n" for no in range(100)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = read_records(spark, str(tmp_path), RecordSyntax(b"\n", b"\n", ()), block_bytes=50).records
+        assert plan_of(records).count("Join") == plan_of(records).count("BroadcastHashJoin") == 2
+        texts = [text for _, text in values(records, "record_no", "text")]
+    assert b"".join(texts) == (tmp_path / "rows.txt").read_bytes()

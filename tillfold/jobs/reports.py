@@ -22,6 +22,7 @@ from tillfold.report.enrichment import (
     use_promo_names,
 )
 from tillfold.report.facts import Facts
+from tillfold.report.placement import room_for_lines
 from tillfold.report.rules import BY_CODE, BY_NAME, ReportRules
 from tillfold.sinks.outputs import side_by_side
 from tillfold.sinks.releases import Draft
@@ -65,6 +66,10 @@ class _Feeds:
     discounts: FeedReading
     options: FeedOptions
 
+    @property
+    def rows(self) -> int:
+        return self.receipts.accepted_rows + self.discounts.accepted_rows
+
 
 def report_by_name(
     receipt_files: Feed,
@@ -90,7 +95,8 @@ def report_by_name(
     feeds = _parse_feeds(receipt_files, discount_files, options)
     line_columns = (*REPORTED_LINE_COLUMNS, *summaries.PURCHASE_KEY * list_purchases)
     joined = attach_promotions(feeds.lines, feeds.discounts.accepted, dictionary, rules, line_columns)
-    facts = Facts.store(use_promo_names(joined), rules)
+    with room_for_lines(spark, feeds.rows):
+        facts = Facts.store(use_promo_names(joined), rules)
 
     extras = {}
     if options.recover:
@@ -147,11 +153,12 @@ def report_by_code(
     lines, discounts = feeds.lines.drop("purchase_no"), feeds.discounts.accepted
     discount_columns = [column for column in feeds.discounts.accepted_columns if column not in LINE_KEY]
     meter = Facts.meter(rules)
-    joined = draft.write_table("joined", meter.on(attach_discounts(lines, discounts, discount_columns)))
-    if rules.count_lines_once:
-        facts = Facts.store(attach_promotions(lines, discounts, None, rules, RECEIPTS.columns), rules)
-    else:
-        facts = Facts.metered(exclude_rounding(joined, rules), rules, meter)
+    with room_for_lines(spark, feeds.rows):
+        joined = draft.write_table("joined", meter.on(attach_discounts(lines, discounts, discount_columns)))
+        if rules.count_lines_once:
+            facts = Facts.store(attach_promotions(lines, discounts, None, rules, RECEIPTS.columns), rules)
+        else:
+            facts = Facts.metered(exclude_rounding(joined, rules), rules, meter)
 
     def write_detail() -> None:
         metrics = facts.metric_lines()
@@ -161,7 +168,8 @@ def report_by_code(
             export_sheets(draft, {"detail": detail}, sheets)
 
     digests = _digest_steps(draft, facts, rankings.top_items_by_price_ratio)
-    side_by_side(spark, {"detail": write_detail} | digests | _feed_steps(draft, feeds))
+    with room_for_lines(spark, facts.kept):
+        side_by_side(spark, {"detail": write_detail} | digests | _feed_steps(draft, feeds))
     draft.commit()
     return draft.tables
 
@@ -187,7 +195,8 @@ def _release_by_name(
         draft.write_table("detail", detail_report(by_shop, DETAIL_BY_NAME, labels))
 
     digests = _digest_steps(draft, facts, summaries.promo_summary, summaries.product_summary)
-    side_by_side(facts.rows.sparkSession, {"lines": write_lines} | digests | other_steps)
+    with room_for_lines(facts.rows.sparkSession, facts.kept):
+        side_by_side(facts.rows.sparkSession, {"lines": write_lines} | digests | other_steps)
     if sheets:
         shown = _SHEETS_OF_TABLES | {name: name for name in draft.tables if name.startswith("top_")}
         export_sheets(draft, {sheet: draft.tables[table] for sheet, table in shown.items()}, sheets)

@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2 * 2**20
 
+_MAX_BROADCAST_BLOCKS = 2**20
 _OPEN_TEXT = 0
 _OPENING_BYTES = 256
 # A reader unpacks a whole row group at once. Parquet sizes those after compression, so they are limited by rows.
@@ -185,9 +186,11 @@ def read_records(
     summaries = blocks.drop("text").groupBy("file_key")
     plan = summaries.applyInArrow(lambda own: _chain(syntax.separator, own), from_arrow_schema(_PLAN))
     plan = materialize(plan, "block-plan")
+    # Any other join would shuffle and sort the whole text, in tasks that are sized by its compressed bytes.
+    steps = F.broadcast(plan.drop("opening")) if plan.count() <= _MAX_BROADCAST_BLOCKS else plan.drop("opening")
 
     def planned(texts: DataFrame) -> DataFrame:
-        return texts.select(*_PLACE, "text").join(plan.drop("opening"), list(_PLACE))
+        return texts.select(*_PLACE, "text").join(steps, list(_PLACE))
 
     inner = planned(spread(blocks)).where(F.col("records") > 1)
     inner = inner.mapInArrow(partial(_cut_records, syntax, per_row), from_arrow_schema(_RECORDS))
