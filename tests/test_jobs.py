@@ -130,6 +130,15 @@ def test_history_merge_agrees_with_a_plain_merge(spark, data_dir):
     assert Counter(map(tuple, merged.collect())) == Counter(tuple(map(line.get, columns)) for line in expected)
 
 
+def test_the_merged_receipts_are_listed_without_reading_the_feed_again(spark, tmp_path):
+    start = '<purchase operDay="2025-03-03" shop="1" cash="1" shift="1" number="{}"><positions>'
+    files = feed(*[f'{start.format(number)}<position order="1"/></positions></purchase>' for number in (1, 1, "")])
+    merged = history.merge_line_files(files, str(tmp_path))
+    assert values(merged) == [(date(2025, 3, 3), 1, 1, 1, 1)]
+    assert not any("tillfold-feed" in path for path in merged.inputFiles())
+    assert history.line_history(spark, str(tmp_path)).read().count() == 1
+
+
 def test_a_correction_replaces_its_whole_receipt_and_no_other_day(spark, tmp_path):
     history.line_history(spark, str(tmp_path)).seed(lines({}, {"line_no": 2}, {"oper_day": "2025-03-04"}))
     other_day = files_under(tmp_path / "lines" / "rows" / "oper_day=2025-03-04")

@@ -71,6 +71,28 @@ def test_groups_are_replaced_without_touching_other_days(stored, tmp_path):
     assert not files_under(tmp_path / "staged")
 
 
+def test_few_groups_are_replaced_in_one_pass_over_the_stored_rows(stored, monkeypatch):
+    plans = []
+
+    def recorded(rows, *layout):
+        plans.append(plan_of(rows))
+        outputs.save(rows, *layout)
+
+    monkeypatch.setattr("tillfold.sinks.stored.save", recorded)
+    monkeypatch.setattr("tillfold.sinks.stored._MAX_BROADCAST_GROUPS", 1, raising=False)
+    replace(stored, (MONDAY, 1, 11), (date(2025, 3, 5), 1, 50), (date(2025, 3, 5), 2, 60))
+    assert [plan.count("FileScan") for plan in plans] == [1]
+    assert values(stored.read(), "value") == [(11,), (20,), (30,), (40,), (50,), (60,)]
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_null_and_repeated_groups_are_replaced_whether_few_or_many(stored, monkeypatch, most_broadcast):
+    monkeypatch.setattr("tillfold.sinks.stored._MAX_BROADCAST_GROUPS", most_broadcast)
+    replace(stored)
+    replace(stored, (MONDAY, 1, 11), (MONDAY, 1, 11), (MONDAY, None, 12), (None, None, 41), (TUESDAY, 1, None))
+    assert values(stored.read()) == [(MONDAY, 1, 11)] * 2 + [(MONDAY, 2, 20), (MONDAY, None, 12), (None, None, 41)]
+
+
 def test_a_day_can_lose_all_its_rows(stored):
     replace(stored, (TUESDAY, 1, None))
     assert values(stored.read(), "value") == [(10,), (20,), (40,)]

nightly_history_close: list delivered receipts once, copy stored rows in one pass

Symptom: Each nightly merge kept regrouping the parsed feed and read the stored days that it replaces three times.
Evidence: Each merge scanned its parsed feed six times for the same list of receipts, and the touched parts of the lines, discounts and totals three times each.
Fix: The list of delivered receipts is stored once per merge and merge-joined to the feed. When at most 131,072 groups fall on stored days, those are broadcast and the stored rows are filtered in one scan; larger corrections keep the earlier hashed path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3044 -> 2428 s, shuffle 8.91 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.48 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 454 -> 454 MB; at 6 GB of input CPU 11628 -> 8820 s, shuffle 55.98 -> 55.10 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 22.49 GB, longest task 84 -> 65 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2738 -> 2520 s, shuffle 7.79 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.41 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -12,6 +12,7 @@ from tillfold.functions.predicates import all_present
 from tillfold.jobs.ingest import quarantine_purchases, report_refused_files
 from tillfold.operators.joins import join_on
 from tillfold.sinks.outputs import side_by_side
+from tillfold.sinks.scratch import materialize
 from tillfold.sinks.stored import SHOP_BUCKETS, StoredTable
 from tillfold.sources import schemas
 from tillfold.sources.feeds import Feed, read_discounts, read_receipt_lines
@@ -74,8 +75,10 @@ def merge_discount_files(files: Feed, folder: str, refusals_path: str) -> DataFr
 def _replace_receipts(history: StoredTable, delivered: DataFrame) -> DataFrame:
     identified = delivered.where(all_present(*RECEIPT_KEY))
     receipts = identified.groupBy(*RECEIPT_KEY).agg(F.max(F.struct("received_at", "file_id")).alias("file"))
-    receipts = receipts.select(*RECEIPT_KEY, "file.*")
-    newest = join_on(identified, receipts, receipts.columns, "left_semi")
+    # Every step of the merge needs this list, and so does the caller.
+    receipts = materialize(receipts.select(*RECEIPT_KEY, "file.*"), "receipts")
+    # Stored keys compress so well that the planner would broadcast far too many of them.
+    newest = join_on(identified, receipts.hint("merge"), receipts.columns, "left_semi")
     history.replace_groups(receipts.select(*RECEIPT_KEY), newest.withColumnRenamed("received_at", "loaded_at"))
     return receipts.select(*RECEIPT_KEY)
 

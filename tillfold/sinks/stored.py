@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillfold.functions.dates import on_days
 from tillfold.functions.numbers import key_hash
 from tillfold.operators.joins import join_on
 from tillfold.operators.partitioning import in_small_splits
@@ -31,7 +32,9 @@ _SEEDED = "_SEEDED"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 _RENAMES_AT_ONCE = 8
-# Groups to replace are hashed to this many marks, which bounds their broadcast.
+# Up to so many groups to replace are broadcast as they are.
+_MAX_BROADCAST_GROUPS = 2**17
+# More are hashed to this many marks, which bounds their broadcast.
 _MARKS = 2**22
 _MAX_FILES_PER_PART = 8
 _FILES_PER_TASK = 32
@@ -118,23 +121,30 @@ class StoredTable:
         """Delete the stored rows that match `groups` on its columns and insert `rows` in their place.
 
         Stored rows that cannot match are copied without a shuffle, and the others get files of their own. Once the
-        parts have gathered many files that way, all their rows are brought together again.
+        parts have gathered many files that way, all their rows are brought together again. Only groups of stored
+        days can match at all, and as long as those are few, the stored rows are read just once.
         """
-        if not (parts := self._parts_of(groups)):
+        if not (parts := self._groups_per_part(groups)):
             return
         self._finish_stopped_change()
         old = in_small_splits(self.spark, lambda spark: self._read(self._rows, parts, spark), _FILES_PER_TASK)
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = join_on(stored, groups, groups.columns, "left_anti")
+            is_many = sum(parts.values()) > _MAX_BROADCAST_GROUPS
+            kept = join_on(stored, groups.hint("merge") if is_many else groups, groups.columns, "left_anti")
             return self._laid_out(kept.unionByName(self._conformed(rows)))
 
-        if self.day_col and 0 < len(old.inputFiles()) < _MAX_FILES_PER_PART * len(parts):
-            doubtful, safe = self._sifted(old, groups)
-            changed = replaced(doubtful).hint("rebalance", *self._splits)
-            self._replace(self._laid_out(safe).unionByName(changed), parts, clustered=True)
-        else:
+        if not (self.day_col and 0 < len(old.inputFiles()) < _MAX_FILES_PER_PART * len(parts)):
             self._replace(replaced(old), parts)
+            return
+        stored_days = {day for day in {part[0] for part in parts} if self._part_folder(self._rows, (day,)).exists()}
+        if sum(count for part, count in parts.items() if part[0] in stored_days) <= _MAX_BROADCAST_GROUPS:
+            rivals = F.broadcast(groups.where(on_days(self.day_col, stored_days)))
+            safe, changed = join_on(old, rivals, groups.columns, "left_anti"), self._laid_out(rows)
+        else:
+            doubtful, safe = self._sifted(old, groups)
+            changed = replaced(doubtful)
+        self._replace(self._laid_out(safe).unionByName(changed.hint("rebalance", *self._splits)), parts, clustered=True)
 
     def _sifted(self, old: DataFrame, groups: DataFrame) -> list[DataFrame]:
         """The stored rows that share their hash with a group, and the rest. Groups of new days or shops match none."""
@@ -174,6 +184,11 @@ class StoredTable:
         """The calendar and the number of buckets bound these."""
         return self._with_bucket(rows).select(*self._splits).distinct().collect()
 
+    def _groups_per_part(self, groups: DataFrame) -> dict[tuple, int]:
+        """The `_parts_of` the groups, each with how many of them lie there."""
+        counts = self._with_bucket(groups).groupBy(*self._splits).count().collect()
+        return {tuple(part): count for *part, count in counts if count}
+
     def _part_folder(self, root: Location, part: tuple) -> Location:
         names = [f"{split}={NULL_FOLDER if value is None else value}" for split, value in zip(self._splits, part)]
         return root / "/".join(names)
