@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import discounts, files_under, lines, stopping, table, values
+from tests.support import discounts, files_under, lines, plan_of, stopping, table, values
 from tillfold.jobs.archive import BeyondHorizonError, DeliveryArchive
 from tillfold.jobs.erasure import CardStores
 from tillfold.sinks import days
 from tillfold.sinks.commits import Commits
 from tillfold.sinks.days import DayTable
+from tillfold.sinks.scratch import materialize
 from tillfold.sources import schemas
 
 MONDAY, TUESDAY = date(2025, 3, 3), date(2025, 3, 4)
@@ -60,6 +61,45 @@ def test_a_new_column_is_kept_and_a_retyped_one_refused(stored):
         stored.append(table("day date, value string", []))
 
 
+def test_fragmented_days_are_found_without_opening_a_file(stored, tmp_path):
+    stored.append(table("day date, value int", [(MONDAY, 6), (None, 7)]))
+    for path in files_under(tmp_path):
+        # Made up for the test: no reader could open this.
+        path.write_bytes(b"not Parquet")
+    assert stored.fragmented_days() == {MONDAY, None}
+
+
+def test_replaced_deliveries_are_found_once_for_compaction_and_all_moments(spark, tmp_path, monkeypatch):
+    def shown(day):
+        return values(archive.as_of(date(2025, 3, day))[0], "line_amount")
+
+    def counted(rows, label):
+        searches.append(label)
+        return materialize(rows, label)
+
+    archive, searches = DeliveryArchive(spark, str(tmp_path)), []
+    monkeypatch.setattr("tillfold.jobs.archive.materialize", counted)
+    versions = [{"loaded_at": datetime(2025, 3, day), "line_amount": day} for day in (4, 5, 6)]
+    archive.load(lines(*versions), discounts(), "a")
+    archive.compact(date(2025, 3, 6))
+    assert (shown(6), shown(9), len(searches)) == ([(5,)], [(6,)], 2)
+    DeliveryArchive(spark, str(tmp_path)).load(lines({"loaded_at": "2025-03-08", "line_amount": 8}), discounts(), "b")
+    assert (shown(9), len(searches)) == ([(8,)], 4)
+
+
+def test_the_rows_of_all_moments_are_counted_in_one_pass(spark, tmp_path):
+    first, later = {"loaded_at": "2025-03-04"}, {"loaded_at": "2025-03-06"}
+    odd = [first | {"shop": None}, later | {"shop": None}, later | {"shop": 2}, {"loaded_at": None}]
+    archive, moments = DeliveryArchive(spark, str(tmp_path)), [date(2025, 3, day) for day in (4, 6, 7)]
+    archive.load(lines(first, first, later, *odd), discounts(), "all")
+    counts = archive.row_counts("lines", ["shop"], moments)
+    assert plan_of(counts).count("FileScan") == 2
+    assert values(counts, "as_of", "shop", "shown_rows", "stored_rows") == [
+        *[(moments[1], *group) for group in ((1, 2, 4), (None, 1, 2))],
+        *[(moments[2], *group) for group in ((1, 1, 4), (2, 1, 1), (None, 2, 2))],
+    ]
+
+
 def test_the_archive_shows_the_same_from_the_horizon_on_and_frees_the_rest(spark, tmp_path):
     def delivered(day, amount, **other):
         return {"loaded_at": datetime(2025, 3, day), "line_amount": amount, **other}

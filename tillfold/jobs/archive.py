@@ -4,6 +4,7 @@ At a moment, a receipt shows the rows of its latest delivery loaded before then.
 belong to no receipt, so nothing supersedes them. Moments are wall time, and a date stands for its first midnight.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -23,6 +24,7 @@ from tillfold.sinks.scratch import materialize
 from tillfold.sinks.stored import days_in
 
 _DELIVERY = (*RECEIPT_KEY, "loaded_at")
+_WITHIN_DELIVERY = ("line_no", "goods_code")
 _LOAD = "load_no"
 
 
@@ -30,16 +32,23 @@ class BeyondHorizonError(ValueError):
     """The rows that showed at the moment asked for may have been compacted away."""
 
 
-def _superseded(rows: DataFrame, moment: date) -> DataFrame:
-    """The deliveries that a later one had replaced by the moment. They are few, so the wide rows need not move."""
-    loaded = rows.where(all_present(*RECEIPT_KEY) & (F.col("loaded_at") < wall_time_literal(moment)))
-    latest = F.max("loaded_at").over(Window.partitionBy(*RECEIPT_KEY))
-    deliveries = loaded.select(*_DELIVERY).distinct().withColumn("latest", latest)
-    return materialize(deliveries.where(F.col("loaded_at") < F.col("latest")).drop("latest"), "superseded")
+def _superseded(rows: DataFrame) -> DataFrame:
+    """The deliveries that a later one replaced, with `replaced_at`. They are few, so the wide rows need not move."""
+    next_load = F.lead("loaded_at").over(Window.partitionBy(*RECEIPT_KEY).orderBy("loaded_at"))
+    deliveries = rows.where(all_present(*_DELIVERY)).select(*_DELIVERY).distinct().withColumn("replaced_at", next_load)
+    return materialize(deliveries.where(F.col("replaced_at").isNotNull()), "superseded")
+
+
+def _loaded_by(moment: date) -> Column:
+    return F.col("loaded_at") < wall_time_literal(moment)
+
+
+def _replaced_by(moment: date) -> Column:
+    return F.col("replaced_at").isNotNull() & (F.col("replaced_at") < wall_time_literal(moment))
 
 
 def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return join_lookup(rows, deliveries, _DELIVERY, ("line_no", "goods_code"), "left_anti")
+    return join_lookup(rows, deliveries.select(*_DELIVERY), _DELIVERY, _WITHIN_DELIVERY, "left_anti")
 
 
 def _as_moment(moment: date) -> datetime:
@@ -54,6 +63,8 @@ class DeliveryArchive:
         self._stores = {name: DayTable(spark, f"{folder}/{name}", "oper_day") for name in ("lines", "discounts")}
         root = Location(spark, folder)
         self._starts, self._loads, self._horizons = (Commits(root / name) for name in ("starts", "loads", "horizons"))
+        # By store and its latest finished load.
+        self._superseded: dict[tuple[str, int], DataFrame] = {}
 
     def load(self, lines: DataFrame, discounts: DataFrame, name: str) -> None:
         """Add rows to both stores at once, in new files, unless a load of that `name` has finished before.
@@ -80,15 +91,30 @@ class DeliveryArchive:
 
     def as_of(self, moment: date) -> tuple[DataFrame, DataFrame]:
         """The lines and the discounts that showed at the moment. One before the horizon is refused."""
-        if _as_moment(moment) < self.horizon():
-            raise BeyondHorizonError(f"{moment} is before the horizon, {self.horizon()}")
+        self._refuse_before_horizon(moment)
 
         def shown(store: str) -> DataFrame:
-            loaded = self.stored(store).where(F.col("loaded_at") < wall_time_literal(moment))
-            return _without(loaded, _superseded(loaded, moment))
+            replaced = self._superseded_in(store).where(_replaced_by(moment))
+            return _without(self.stored(store).where(_loaded_by(moment)), replaced)
 
         return tuple(side_by_side(self._spark, {store: partial(shown, store) for store in self._stores}).values())
 
+    def row_counts(self, store: str, by: Sequence[str], moments: Sequence[date]) -> DataFrame:
+        """For each moment `as_of` and group `by` that showed rows then: those `shown_rows`, and all its `stored_rows`.
+
+        The store is read once for all moments. One before the horizon is refused.
+        """
+        self._refuse_before_horizon(min(moments, key=_as_moment))
+        rows = join_lookup(self.stored(store), self._superseded_in(store), _DELIVERY, _WITHIN_DELIVERY, "left")
+
+        def shown_at(moment: date) -> Column:
+            shown_rows = F.count_if(_loaded_by(moment) & ~_replaced_by(moment))
+            return F.struct(F.lit(moment).alias("as_of"), shown_rows.alias("shown_rows"))
+
+        shown = F.array(*map(shown_at, moments))
+        counts = rows.groupBy(*by).agg(shown.alias("shown"), F.count("*").alias("stored_rows"))
+        return counts.select(*by, F.inline("shown"), "stored_rows").where(F.col("shown_rows") > 0)
+
     def compact(self, horizon: date) -> None:
         """Delete the rows that show at no moment from the horizon on, and merge small files. Other days stay put.
 
@@ -98,16 +124,30 @@ class DeliveryArchive:
             self._horizons.add(self._horizons.last() + 1, moment=_as_moment(horizon))
         horizon, is_loaded = self.horizon(), self._is_loaded()
 
-        def compact_store(store: DayTable) -> None:
-            rows = store.read()
-            dead = _superseded(rows.where(is_loaded), horizon)
-            days = days_in(dead.select("oper_day").union(rows.where(~is_loaded).select("oper_day")), "oper_day")
-            days |= store.fragmented_days()
+        def compact_store(name: str) -> None:
+            store, superseded = self._stores[name], self._superseded_in(name)
+            dead = superseded.where(_replaced_by(horizon))
+            days = days_in(dead, "oper_day") | store.fragmented_days()
+            if self._stopped_loads():
+                days |= days_in(store.read().where(~is_loaded), "oper_day")
             store.rewrite(days, lambda old: _without(old.where(is_loaded), dead))
+            self._superseded[name, self._loads.last()] = superseded.where(~_replaced_by(horizon))
+
+        side_by_side(self._spark, {name: partial(compact_store, name) for name in self._stores})
+
+    def _refuse_before_horizon(self, moment: date) -> None:
+        if _as_moment(moment) < self.horizon():
+            raise BeyondHorizonError(f"{moment} is before the horizon, {self.horizon()}")
+
+    def _superseded_in(self, store: str) -> DataFrame:
+        """The store's `_superseded` deliveries. Only a load adds to them, so they are found once after each."""
+        key = store, self._loads.last()
+        if key not in self._superseded:
+            self._superseded[key] = _superseded(self.stored(store))
+        return self._superseded[key]
 
-        side_by_side(self._spark, {name: partial(compact_store, store) for name, store in self._stores.items()})
+    def _stopped_loads(self) -> set[int]:
+        return set(self._starts.numbers()) - set(self._loads.numbers())
 
     def _is_loaded(self) -> Column:
-        finished = self._loads.numbers()
-        stopped = set(self._starts.numbers()) - set(finished)
-        return (F.col(_LOAD) <= max(finished, default=0)) & ~F.col(_LOAD).isin(list(stopped))
+        return (F.col(_LOAD) <= self._loads.last()) & ~F.col(_LOAD).isin(list(self._stopped_loads()))

@@ -340,16 +340,17 @@ def history_as_of_report(
     for since, before in pairwise([None, *loads_before, None]):
         archive.load(*_sales_loaded(tables, since, before), name=f"since {since}")
     archive.compact(min(moments))
-    stored = archive.stored("lines").groupBy(*SHOP_DAY_KEY).agg(F.count("*").alias("stored_rows"))
+    keys = ("as_of", *SHOP_DAY_KEY)
+    shown = archive.row_counts("lines", SHOP_DAY_KEY, moments)
+    shown = shown.select(*keys, F.col("shown_rows").alias("line_rows"), "stored_rows")
 
     def known_at(moment: date) -> DataFrame:
-        lines, discounts = archive.as_of(moment)
-        shown = lines.groupBy(F.lit(moment).alias("as_of"), *SHOP_DAY_KEY).agg(F.count("*").alias("line_rows"))
-        reported = enrich(lines, discounts, tables.dictionary).groupBy(*SHOP_DAY_KEY)
+        reported = enrich(*archive.as_of(moment), tables.dictionary).groupBy(*SHOP_DAY_KEY)
         reported = reported.agg(F.count("*").alias("report_rows"), money_total("line_amount").alias("sales"))
-        return join_on(join_on(shown, stored, SHOP_DAY_KEY), reported, SHOP_DAY_KEY, "left")
+        return reported.withColumn("as_of", F.lit(moment))
 
-    return reduce(DataFrame.union, map(known_at, moments)).fillna(0, ["report_rows", "sales"])
+    reported = reduce(DataFrame.union, map(known_at, dict.fromkeys(moments)))
+    return join_on(shown, reported, keys, "left").fillna(0, ["report_rows", "sales"])
 
 
 def dormant_card_erasure(

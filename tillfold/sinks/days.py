@@ -76,10 +76,12 @@ class DayTable:
         return days_in(self.read(), self.day_col)
 
     def fragmented_days(self) -> set[date | None]:
-        """The days that have several small files."""
-        small = self._scan(self._rows).where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-        files = small.select(self.day_col, "_metadata.file_name").distinct()
-        return days_in(files.groupBy(self.day_col).count().where(F.col("count") > 1), self.day_col)
+        """The days that have several small files. No file is opened."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = listing.load([self._rows.path] * self._rows.exists())
+        day = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).try_cast("date").alias(self.day_col)
+        small = files.where(F.col("length") < SMALL_FILE_BYTES).groupBy(day).count()
+        return days_in(small.where(F.col("count") > 1), self.day_col)
 
     def abandoned_folders(self) -> list[str]:
         """Working folders that a killed Spark job has left among the rows. Nothing reads them."""
