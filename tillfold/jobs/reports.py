@@ -190,13 +190,19 @@ def _parse_feeds(receipt_files: Feed, discount_files: Feed, options: FeedOptions
 def _release_by_name(
     draft: Draft, facts: Facts, labels: Mapping[str, str], sheets: SheetOptions | None, other_steps: Steps
 ) -> dict[str, DataFrame]:
+    spark, rules = facts.rows.sparkSession, facts.rules
+
     def write_lines() -> None:
         by_shop = draft.write_table("by_shop", facts.metric_lines(), split_by=["shop"], clustered=True)
-        draft.write_table("detail", detail_report(by_shop, DETAIL_BY_NAME, labels))
+        # The metric lines have each article's totals already. But they show a missing key as 0, so they cannot
+        # tell which rows belong to one line.
+        products = summaries.product_summary(facts.rows if rules.count_lines_once else by_shop, rules)
+        tables = {"detail": detail_report(by_shop, DETAIL_BY_NAME, labels), "product_summary": products}
+        side_by_side(spark, _table_steps(draft, tables))
 
-    digests = _digest_steps(draft, facts, summaries.promo_summary, summaries.product_summary)
-    with room_for_lines(facts.rows.sparkSession, facts.kept):
-        side_by_side(facts.rows.sparkSession, {"lines": write_lines} | digests | other_steps)
+    digests = _digest_steps(draft, facts, summaries.promo_summary)
+    with room_for_lines(spark, facts.kept):
+        side_by_side(spark, {"lines": write_lines} | digests | other_steps)
     if sheets:
         shown = _SHEETS_OF_TABLES | {name: name for name in draft.tables if name.startswith("top_")}
         export_sheets(draft, {sheet: draft.tables[table] for sheet, table in shown.items()}, sheets)

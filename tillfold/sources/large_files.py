@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillfold.functions.numbers import or_zero
 from tillfold.functions.xml import DECLARED_ENCODING, WHOLE_ELEMENT, xml_as_text, xml_outline
 from tillfold.operators.joins import join_lookup
+from tillfold.sinks.outputs import Meter
 from tillfold.sinks.scratch import materialize
 from tillfold.sources import schemas
 from tillfold.sources.files import as_patterns, list_feed_files, read_feed_files
@@ -67,10 +68,13 @@ class LargeFiles:
         tags, their outline, are merged in order, and must reduce to a single element.
         """
         stretches = self._texts(_SOUND_XML, _PURCHASES_PER_STRETCH)
-        parsed = materialize(_parsed(stretches, layout), "stretches")
+        meter = Meter(unbalanced=F.count_if(_nesting_step() != 0))
+        parsed = materialize(meter.on(_parsed(stretches, layout)), "stretches")
         files = materialize(_judged(self.listing(), parsed), "files")
         sound = join_lookup(parsed, files.where(F.col("reason").isNull()), ["file_key"], ["purchase_no"], "left_semi")
-        sound = _with_nests_rejoined(sound, stretches, layout).where(F.col("place").isNotNull())
+        if meter["unbalanced"]:
+            sound = _with_nests_rejoined(sound, stretches, layout)
+        sound = sound.where(F.col("place").isNotNull())
         purchases = sound.select("file_key", F.expr("purchase_no + place AS purchase_no"), "record.*")
         accepted = join_lookup(purchases, files, ["file_key"], ["purchase_no"])
         return accepted.unionByName(files.where(F.col("reason").isNotNull()), allowMissingColumns=True)
@@ -149,10 +153,15 @@ def _judged(files: DataFrame, parsed: DataFrame) -> DataFrame:
     return files.join(merged, "file_key", "left").select(*files.columns, reason.alias("reason"))
 
 
+def _nesting_step() -> Column:
+    """How many more purchases a stretch's `outline` opens than it closes."""
+    opened, closed = (F.regexp_count("outline", F.lit(f"<{slash}{_PURCHASE_NAME}>")) for slash in ("", "/"))
+    return opened - closed
+
+
 def _with_nests_rejoined(parsed: DataFrame, stretches: DataFrame, layout: FeedLayout) -> DataFrame:
     """Where a purchase holds other purchases and so spans stretches, parse those stretches again as one."""
-    opened, closed = (F.regexp_count("outline", F.lit(f"<{slash}{_PURCHASE_NAME}>")) for slash in ("", "/"))
-    steps = parsed.select("file_key", "purchase_no", (opened - closed).alias("step")).where(F.col("step") != 0)
+    steps = parsed.select("file_key", "purchase_no", _nesting_step().alias("step")).where(F.col("step") != 0)
     if steps.isEmpty():
         return parsed
     so_far = Window.partitionBy("file_key").orderBy("purchase_no")

@@ -17,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -181,13 +181,14 @@ def read_records(
     blocks = pieces.toDF("file_key", "split", "file_size", "piece")
     blocks = blocks.mapInArrow(partial(_scan_blocks, syntax, block_bytes), from_arrow_schema(_BLOCKS))
     limits = {option: str(max(size // block_bytes, 1)) for option, size in _STORED_BYTES.items()}
-    blocks = materialize(blocks, "blocks", **limits)
+    stored = Observation()
+    blocks = materialize(blocks.observe(stored, F.count("*").alias("blocks")), "blocks", **limits)
 
     summaries = blocks.drop("text").groupBy("file_key")
     plan = summaries.applyInArrow(lambda own: _chain(syntax.separator, own), from_arrow_schema(_PLAN))
     plan = materialize(plan, "block-plan")
     # Any other join would shuffle and sort the whole text, in tasks that are sized by its compressed bytes.
-    steps = F.broadcast(plan.drop("opening")) if plan.count() <= _MAX_BROADCAST_BLOCKS else plan.drop("opening")
+    steps = F.broadcast(plan.drop("opening")) if stored.get["blocks"] <= _MAX_BROADCAST_BLOCKS else plan.drop("opening")
 
     def planned(texts: DataFrame) -> DataFrame:
         return texts.select(*_PLACE, "text").join(steps, list(_PLACE))
